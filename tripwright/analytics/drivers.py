@@ -40,16 +40,17 @@ def rides(events: DataFrame) -> DataFrame:
 
 def driver_daily_activity(events: DataFrame) -> DataFrame:
     """Each driver's distinct trips, riders and cancellations per date, and the trips of the last seven days."""
-    dated = events.selectExpr("*", "CAST(timestamp AS DATE) AS event_date")
-    trips = dated.groupBy("driver_id", "event_date", "trip_id", "rider_id").agg(
-        F.expr("max(checkpoint <=> 'cancelled') AS cancelled"),
+    # Trips and riders are made distinct in the same shuffle, whose key spreads a shared account over all tasks.
+    mentions = events.selectExpr("*", "stack(2, true, trip_id, false, rider_id) AS (is_trip, id)")
+    met = mentions.groupBy("driver_id", F.expr("CAST(timestamp AS DATE) AS event_date"), "is_trip", "id").agg(
+        F.expr("max(checkpoint = 'cancelled') AS cancelled"),
         F.expr("min(timestamp) AS first_seen"),
         F.expr("max(timestamp) AS last_seen"),
     )
-    days = trips.groupBy("driver_id", "event_date").agg(
-        F.expr("count(DISTINCT trip_id) AS trips"),
-        F.expr("count(DISTINCT rider_id) AS riders"),
-        F.expr("count(DISTINCT trip_id) FILTER (WHERE cancelled) AS cancelled_trips"),
+    days = met.groupBy("driver_id", "event_date").agg(
+        F.expr("count_if(is_trip) AS trips"),
+        F.expr("count_if(NOT is_trip) AS riders"),
+        F.expr("count_if(is_trip AND cancelled) AS cancelled_trips"),
         F.expr("min(first_seen) AS first_seen"),
         F.expr("max(last_seen) AS last_seen"),
     )

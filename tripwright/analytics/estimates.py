@@ -67,9 +67,10 @@ def approx_frequent_addresses(events: DataFrame, share: float = FREQUENT_SHARE)
     sketches = bundles.agg(
         F.expr(f"approx_top_k_accumulate(address, {TRACKED_ADDRESSES}) AS sketch"), F.expr("count(*) AS total")
     )
-    merged = sketches.selectExpr(
-        f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_ADDRESSES}), {ceil(2 / share)}) AS leaders",
-        "sum(total) AS total",
+    # Without a grouping key, Spark fails on a partition that has no sketch to combine.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_ADDRESSES}), {ceil(2 / share)}) AS leaders"),
+        F.expr("sum(total) AS total"),
     )
     leaders = merged.selectExpr("total", "inline(leaders)")
     return leaders.where(f"count >= {share}D * total").selectExpr("item AS address", "count AS pickups")

@@ -140,19 +140,25 @@ def trip_outcome_matrix(events: DataFrame) -> DataFrame:
 def trip_id_conflicts(events: DataFrame) -> DataFrame:
     """The trips whose id is spelled in several ways, or shared by several riders or drivers."""
     keyed = identified_events(events.withColumn("spelling", F.col("trip_id")))
-    # Most trips collapse to one row here, before counting three kinds of distinct values multiplies the rows.
-    variants = keyed.groupBy("trip_id", "spelling", "rider_id", "driver_id").agg(
-        F.expr("count(*) AS events"), F.expr("min(timestamp) AS first_seen"), F.expr("max(timestamp) AS last_seen")
-    )
-    trips = variants.groupBy("trip_id").agg(
-        F.expr("count(DISTINCT spelling) AS spellings"),
-        F.expr("count(DISTINCT rider_id) AS riders"),
-        F.expr("count(DISTINCT driver_id) AS drivers"),
-        F.expr("sum(events) AS events"),
-        F.expr("min(first_seen) AS first_seen"),
-        F.expr("max(last_seen) AS last_seen"),
+    variants = materialize(
+        keyed.groupBy("trip_id", "spelling", "rider_id", "driver_id").agg(
+            F.expr("count(*) AS events"), F.expr("min(timestamp) AS first_seen"), F.expr("max(timestamp) AS last_seen")
+        )
+    )
+    # Counting three kinds of distinct values multiplies the rows, so only the few contested trips get that far.
+    contested = variants.groupBy("trip_id").agg(F.expr("count(*) AS variants")).where("variants > 1")
+    return (
+        lookup(variants, contested, ["trip_id"], "left_semi")
+        .groupBy("trip_id")
+        .agg(
+            F.expr("count(DISTINCT spelling) AS spellings"),
+            F.expr("count(DISTINCT rider_id) AS riders"),
+            F.expr("count(DISTINCT driver_id) AS drivers"),
+            F.expr("sum(events) AS events"),
+            F.expr("min(first_seen) AS first_seen"),
+            F.expr("max(last_seen) AS last_seen"),
+        )
     )
-    return trips.where("greatest(spellings, riders, drivers) > 1")
 
 
 def late_event_report(events: DataFrame) -> DataFrame:

@@ -79,11 +79,9 @@ class ZoneModel:
         return zoned.withColumn("distance_km", great_circle_km(EVENT_POINT, Point(*degrees)))
 
     def _nearest(self, points: DataFrame) -> DataFrame:
-        squares = [
-            " + ".join(f"pow({axis} - {value}D, 2)" for axis, value in zip(_AXES, centre, strict=True))
-            for centre in self.centres
-        ]
-        apart = points.selectExpr("*", f"CAST(array({', '.join(squares)}) AS ARRAY<DOUBLE>) AS squares")
+        centres = f"CAST(array({', '.join(map(_doubles, self.centres))}) AS ARRAY<ARRAY<DOUBLE>>)"
+        square = " + ".join(f"pow({axis} - centre[{index}], 2)" for index, axis in enumerate(_AXES))
+        apart = points.selectExpr("*", f"transform({centres}, centre -> {square}) AS squares")
         return apart.selectExpr(
             *points.columns,
             "array_min(squares) AS squared_km",

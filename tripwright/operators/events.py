@@ -81,9 +81,14 @@ def identified_events(events: DataFrame) -> DataFrame:
     return with_canonical_ids(events).where("trip_id IS NOT NULL")
 
 
+def only_staged(staged: DataFrame, archived: DataFrame) -> DataFrame:
+    """The staged events without those that a flush archived before it stopped."""
+    return staged.join(archived.select("event_id"), "event_id", "left_anti")
+
+
 def event_history(staged: DataFrame, archived: DataFrame) -> DataFrame:
-    """All events once. A flush that stopped leaves some in both tables, and then the archived row counts."""
-    return archived.unionByName(staged.join(archived.select("event_id"), "event_id", "left_anti"))
+    """All events once. Where one is in both tables, the archived row counts."""
+    return archived.unionByName(only_staged(staged, archived))
 
 
 def located_events(events: DataFrame, checkpoint: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Graph algorithms as repeated joins on a table of edges from ``source`` to ``target``.
 
-Every step is written to shared scratch space, so plans stay short and a lost executor costs at most one step.
+Each hop is one join and one aggregation that uses the hop before exactly once, so several run as a single query.
+After every few, the result is written to shared scratch space, which keeps plans short and bounds what a lost
+executor can cost.
 """
 
 from itertools import count
@@ -11,77 +13,85 @@ from pyspark.sql import functions as F
 from tripwright.operators.keyed import lookup
 from tripwright.sources.scratch import materialize, materialize_with
 
+HOPS_PER_QUERY = 5
+
+
+def _hop(edges: DataFrame, nodes: DataFrame, arriving: str, only_if: str = "true") -> DataFrame:
+    """Send the values of each ``node`` along its edges, and aggregate what is ``arriving`` at their targets."""
+    sent = lookup(edges, nodes.withColumnRenamed("node", "source"), ["source"], "inner", only_if)
+    return sent.groupBy(F.expr("target AS node")).agg(F.expr(arriving))
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that is on an edge, with a ``component`` label shared by everything connected to it.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node is renamed to whichever of itself
-    and its neighbours has the lowest hash, and edges that turn into loops are dropped. The graph shrinks by a
-    constant factor per step whatever its shape, so long chains take only logarithmically many steps.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node is renamed to whichever node within
+    a few hops has the lowest hash, and edges that turn into loops are dropped. The graph shrinks by a constant
+    factor each time whatever its shape, so even a long chain takes only logarithmically many steps.
     """
-    renamings = []
-    edges = materialize(edges.select("source", "target"))
+    both_ways = "stack(2, source, target, target, source) AS (source, target)"
+    edges, renamings = materialize(edges.selectExpr(both_ways)), []
     for step in count():
-        ranked = [f"struct(xxhash64({step}, {end}) AS rank, {end} AS node)" for end in ("source", "target")]
-        offers = edges.selectExpr("explode(array(source, target)) AS node", f"least({', '.join(ranked)}) AS offer")
-        renaming = materialize(offers.groupBy("node").agg(F.expr("min(offer).node AS component")))
-        renamings.append(renaming)
+        source, target = (f"struct(xxhash64({step}, {end}) AS rank, {end} AS node)" for end in ("source", "target"))
+        lowest = edges.groupBy(F.expr("target AS node")).agg(F.expr(f"min(least({source}, {target})) AS lowest"))
+        for _ in range(HOPS_PER_QUERY - 1):
+            lowest = _hop(edges, lowest, f"min(least(lowest, {target})) AS lowest")
+        renamings.append(materialize(lowest.selectExpr("node", "lowest.node AS component")))
         for end in ("source", "target"):
-            names = renaming.selectExpr(f"node AS {end}", f"component AS new_{end}")
-            edges = lookup(edges, names, [end], "inner")
-        contracted = edges.where("new_source != new_target").selectExpr(
-            "least(new_source, new_target) AS source", "greatest(new_source, new_target) AS target"
-        )
+            edges = lookup(edges, renamings[-1].toDF(end, f"new_{end}"), [end], "inner")
+        contracted = edges.where("new_source != new_target").select("new_source", "new_target").toDF("source", "target")
         edges, remaining = materialize_with(contracted.distinct(), "count(*)")
         if not remaining:
             break
 
     labels = renamings.pop()
     for renaming in reversed(renamings):
-        later = labels.selectExpr("node AS component", "component AS merged_into")
-        labels = lookup(renaming, later, ["component"]).selectExpr("node", "coalesce(merged_into, component) AS component")
+        merged = lookup(renaming, labels.toDF("component", "merged_into"), ["component"])
+        labels = merged.selectExpr("node", "coalesce(merged_into, component) AS component")
     return labels
 
 
 def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
-    """The ``score`` of each ``node`` after a fixed number of steps, with the ``weight_out`` and ``weight_in`` of it.
+    """The ``score`` of each ``node`` after a fixed number of steps, with its ``weight_out`` and ``weight_in``.
 
     A node passes its score along its edges in proportion to their ``weight``, or to all nodes if it has none.
     """
     edges = materialize(edges)
     ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, leaving, arriving)")
     degrees = ends.groupBy("node").agg(F.expr("sum(leaving) AS weight_out"), F.expr("sum(arriving) AS weight_in"))
-    nodes, size = materialize_with(degrees, "count(*)")
-    if not size:
-        return nodes.selectExpr("*", "0D AS score")
-    shares = lookup(edges, nodes.selectExpr("node AS source", "weight_out"), ["source"], "inner")
-    shares = materialize(shares.selectExpr("source", "target", f"{damping}D * weight / weight_out AS share"))
-
-    # A score is what the node received along edges plus a part that is equal for all nodes: whatever of the total
-    # of 1 did not travel along an edge.
-    received, equal_part = nodes.selectExpr("node", "0D AS received").limit(0), 1 / size
-    for _ in range(steps):
-        passed = lookup(shares, received.withColumnRenamed("node", "source"), ["source"])
-        arriving = F.expr(f"sum(share * (coalesce(received, 0) + {equal_part!r}D)) AS received")
-        received, travelled = materialize_with(passed.groupBy(F.expr("target AS node")).agg(arriving), "sum(received)")
-        equal_part = (1 - travelled) / size
-    scored = nodes.join(received, "node", "left")
-    return scored.selectExpr(*nodes.columns, f"coalesce(received, 0) + {equal_part!r}D AS score")
+    nodes, size = materialize_with(degrees, "greatest(count(*), 1)")
+
+    # Every score is what the node received along edges plus a part that all nodes have in common. The null node
+    # holds that part: dead ends pay into it, and it pays out along every edge. So no step waits for a grand total.
+    linked = lookup(edges, nodes.withColumnRenamed("node", "source"), ["source"], "inner")
+    shares = linked.selectExpr("source", "target", f"{damping}D * weight / weight_out AS share").union(
+        nodes.selectExpr("node", "NULL", f"IF(weight_out = 0, {damping / size}D, 0)")
+    )
+    common = shares.groupBy("target").agg(F.expr("sum(share) AS share")).selectExpr("NULL", "target", "share")
+    transfers = materialize(shares.where("share > 0").union(common))
+
+    held = transfers.where("source IS NULL AND target IS NULL").selectExpr("source AS node", f"{1 / size}D AS amount")
+    for step in range(1, steps + 1):
+        held = _hop(transfers, held, f"sum(share * amount) + IF(target IS NULL, {(1 - damping) / size}D, 0) AS amount")
+        if step % HOPS_PER_QUERY == 0 and step < steps:
+            held = materialize(held)
+    held, in_common = materialize_with(held, "coalesce(sum(IF(node IS NULL, amount, 0)), 0)")
+    return nodes.join(held, "node", "left").selectExpr(*nodes.columns, f"coalesce(amount, 0) + {in_common}D AS score")
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """The least total ``cost`` from any origin ``node`` to each reachable node, and the fewest ``hops`` at that cost.
 
-    This is Bellman-Ford for positive whole costs, where a step follows only the edges of nodes that just improved.
-    ``edges`` is scanned on every step, so it should be already computed.
+    This is Bellman-Ford for positive whole costs. Only a node whose path just improved makes offers to others, and
+    every node keeps its own path by way of a free loop.
     """
-    legs = edges.selectExpr("source AS node", "target", "cost AS leg_cost")
-    best, improved = materialize_with(origins.selectExpr("node", "0L AS cost", "0 AS hops", "true AS is_new"), "count(*)")
+    loops = edges.select("target").union(origins.select("node")).distinct().selectExpr("target", "target", "0L", "0")
+    moves = materialize(edges.selectExpr("source", "target", "cost", "1 AS moved").union(loops))
+    # With all else equal the loop wins, so a path counts as having moved only if it beats the known one.
+    shortest = "min(struct(path.cost + cost AS cost, path.hops + moved AS hops, moved)) AS path"
+    best, improved = origins.selectExpr("node", "struct(0L AS cost, 0 AS hops, 1 AS moved) AS path"), True
     while improved:
-        offers = lookup(legs, best.where("is_new"), ["node"], "inner").selectExpr(
-            "target AS node", "cost + leg_cost AS cost", "hops + 1 AS hops", "is_new"
-        )
-        # False sorts first, so an offer has to beat the known path to count as new.
-        chosen = best.unionByName(offers).groupBy("node").agg(F.expr("min(struct(cost, hops, is_new)) AS path"))
-        best, improved = materialize_with(chosen.select("node", "path.*"), "count_if(is_new)")
-    return best.drop("is_new")
+        for _ in range(HOPS_PER_QUERY):
+            best = _hop(moves, best, shortest, only_if="moved = 0 OR path.moved = 1")
+        best, improved = materialize_with(best, "sum(path.moved)")
+    return best.select("node", "path.cost", "path.hops")

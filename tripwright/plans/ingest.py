@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tripwright.operators.events import FEED_ORDER, assign_event_ids, check_feed, reject_whole_batches
 from tripwright.operators.json_lines import check_lines
 from tripwright.operators.validation import FAULTY, SOUND
-from tripwright.plans.steps import not_stored_yet, reported, side_by_side
+from tripwright.plans.steps import IdRange, reported, side_by_side
 from tripwright.sources.scratch import cached
 from tripwright.sources.warehouse import Warehouse
 
@@ -50,20 +50,18 @@ class Ingester:
         Without a tag, events are recognised by ``feed_id``, so the feed may overlap an earlier one.
         """
         warehouse, whole_batches = self._warehouse, OnInvalid(on_invalid) is OnInvalid.REJECT_BATCH
-        quarantine = warehouse.quarantined_events
-        with cached(check_feed(feed)) as checked:
-            judged = reject_whole_batches(checked) if whole_batches else checked
-            accepted = judged.where(SOUND).drop("sent", "errors")
-            rejected = judged.where(FAULTY).select("feed_id", "batch_id", "sent.*", "errors")
-            if not tag:
-                stored = warehouse.staging.read("feed_id"), warehouse.archive.read("feed_id")
-                accepted = not_stored_yet(accepted, "feed_id", *stored)
-                rejected = not_stored_yet(rejected, "feed_id", quarantine.read())
+        quarantine, feed_ids = warehouse.quarantined_events, None if tag else IdRange.of(feed, "feed_id")
+        if feed_ids:
+            feed = feed_ids.not_stored_in(feed, warehouse.staging.read("feed_id"), warehouse.archive.read("feed_id"))
+        checked = check_feed(feed)
+        with cached(reject_whole_batches(checked) if whole_batches else checked) as judged:
+            faulty = judged.where(FAULTY).select("feed_id", "batch_id", "sent.*", "errors")
+            unreported = feed_ids.not_stored_in(faulty, quarantine.read()) if feed_ids else faulty
             counts = side_by_side(
                 warehouse.spark,
-                lambda: self._stage(accepted, FEED_ORDER, tag),
-                lambda: quarantine.append(rejected, tag),
-                lambda: checked.where(FAULTY).select("batch_id").distinct().count() if whole_batches else 0,
+                lambda: self._stage(judged.where(SOUND), FEED_ORDER, tag),
+                lambda: quarantine.append(unreported, tag),
+                lambda: faulty.select("batch_id").distinct().count() if whole_batches else 0,
             )
         return reported(IngestReport(*counts))
 

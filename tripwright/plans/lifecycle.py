@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tripwright.operators import lifecycle
 from tripwright.operators.events import with_canonical_ids
-from tripwright.plans.steps import not_stored_yet, reported
+from tripwright.plans.steps import IdRange, reported, side_by_side
 from tripwright.schemas import EVENTS_PER_TRIP, FEED_POSITION
 from tripwright.sources.scratch import cached
 from tripwright.sources.warehouse import Warehouse
@@ -62,20 +62,25 @@ def flush_completed_trips(
 ) -> FlushReport:
     """Move the events of complete, unflushed trips to the archive and stamp those trips ``now`` (default: UTC now).
 
-    The three writes work from one reading of the tracker and go in an order that is safe to interrupt: archive,
-    staging, tracker. A trip stays pending until the last, and the archive refuses ids it has, so the next flush
-    finishes the job. With ``up_to_completion``, events sent after the batch that completed their trip stay in
-    staging, as they would if a flush followed every batch.
+    All three changes come from one reading of the tracker. They are written out first and then published in an
+    order that is safe to interrupt: archive, staging, tracker. A trip stays pending until the last, and the archive
+    refuses ids it has, so the next flush finishes the job. With ``up_to_completion``, events sent after the batch
+    that completed their trip stay in staging, as they would if a flush followed every batch.
     """
-    now = now or datetime.now(UTC)
-    with cached(lifecycle.pending_trips(warehouse.tracker.read("completed_batch_id"))) as pending:
-        stamped = lifecycle.mark_flushed(pending, now)
+    staging, archive, tracker = warehouse.staging, warehouse.archive, warehouse.tracker
+    with cached(lifecycle.pending_trips(tracker.read("completed_batch_id"))) as pending:
+        stamped = lifecycle.mark_flushed(pending, now or datetime.now(UTC))
         if not pending.count():
             return reported(FlushReport())
-        snapshot = warehouse.staging.snapshot()
-        staged = warehouse.staging.read(*FEED_POSITION.names, snapshot=snapshot)
-        with cached(lifecycle.select_flushable_events(staged, pending, up_to_completion)) as moving:
-            archived = warehouse.archive.append(not_stored_yet(moving, "event_id", warehouse.archive.read()))
+        snapshot = staging.snapshot()
+        staged = staging.read(*FEED_POSITION.names, snapshot=snapshot)
+        moving = lifecycle.select_flushable_events(staged, pending, up_to_completion)
         remaining = lifecycle.evict_flushed_events(staged, pending, up_to_completion=up_to_completion)
-        warehouse.staging.replace(snapshot, remaining)
-        return reported(FlushReport(warehouse.tracker.upsert(stamped), archived))
+        drafts = side_by_side(
+            warehouse.spark,
+            lambda: archive.draft_append(IdRange.of(moving, "event_id").not_stored_in(moving, archive.read())),
+            lambda: staging.draft_replacement(snapshot, remaining),
+            lambda: tracker.draft_upsert(stamped),
+        )
+    events_archived, _, trips_flushed = (draft.publish() for draft in drafts)
+    return reported(FlushReport(trips_flushed, events_archived))

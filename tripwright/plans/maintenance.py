@@ -46,19 +46,15 @@ def compact_archive(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_B
     scattered = [day for day in dates if day.files > ceil(day.bytes / target_file_bytes)]
     if not scattered:
         return 0
-    shards = {str(day.event_date): ceil(day.bytes / target_file_bytes) for day in scattered}
-
-    def check_row_counts(rewritten: DataFrame) -> None:
-        found = dict(rewritten.groupBy("event_date").count().collect())
-        if found != {day.event_date: day.rows for day in scattered}:
-            raise RowCountMismatch(f"compaction of {archive.location} changed the row counts; the old files stay")
-
-    shard_counts = ", ".join(f"DATE '{day}', {count}" for day, count in shards.items())
-    shard = F.expr(f"pmod(xxhash64(event_id), map({shard_counts})[event_date])")
+    shards = {day.event_date: ceil(day.bytes / target_file_bytes) for day in scattered}
+    shards_of_date = "map(" + ", ".join(f"DATE '{day}', {count}" for day, count in shards.items()) + ")[event_date]"
     rows = (
         archive.read(*FEED_POSITION.names, "event_date", snapshot=snapshot)
-        .where(f"map_contains_key(map({shard_counts}), event_date)")
-        .repartition(sum(shards.values()), "event_date", shard)
+        .where(f"{shards_of_date} IS NOT NULL")
+        .repartition(sum(shards.values()), "event_date", F.expr(f"pmod(xxhash64(event_id), {shards_of_date})"))
     )
-    archive.replace_dates(snapshot, rows, check_row_counts)
+    draft = archive.draft_dates(snapshot, rows)
+    if dict(draft.read().groupBy("event_date").count().collect()) != {day.event_date: day.rows for day in scattered}:
+        raise RowCountMismatch(f"compaction of {archive.location} changed the row counts; the old files stay")
+    draft.publish()
     return len(scattered)

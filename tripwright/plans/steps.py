@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +27,24 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
         return [step.result() for step in running]
 
 
-def not_stored_yet(rows: DataFrame, id_column: str, *stored: DataFrame) -> DataFrame:
-    """The rows whose numeric id occurs in none of the ``stored`` tables.
+class IdRange(NamedTuple):
+    """The lowest and highest value of a numeric id among some incoming rows."""
 
-    Ids grow with arrival, so filtering the stored side to the incoming range lets Parquet statistics skip nearly
-    all of a long history.
-    """
-    low, high = rows.selectExpr(f"min({id_column})", f"max({id_column})").first()
-    if low is None:
-        return rows
-    in_range = [table.select(id_column).where(f"{id_column} >= {low}L AND {id_column} <= {high}L") for table in stored]
-    return rows.join(reduce(DataFrame.union, in_range), id_column, "left_anti")
+    column: str
+    low: int
+    high: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> "IdRange":
+        """Measure the range, which is empty if there are no rows."""
+        return cls(column, *rows.selectExpr(f"coalesce(min({column}), 1)", f"coalesce(max({column}), 0)").first())
+
+    def not_stored_in(self, rows: DataFrame, *stored: DataFrame) -> DataFrame:
+        """Those incoming ``rows`` whose id occurs in none of the ``stored`` tables.
+
+        Ids grow with arrival, so filtering the stored side to the range lets Parquet statistics skip nearly all of
+        a long history.
+        """
+        ids = reduce(DataFrame.union, (table.select(self.column) for table in stored))
+        in_range = ids.where(f"{self.column} >= {self.low}L AND {self.column} <= {self.high}L")
+        return rows.join(in_range, self.column, "left_anti")

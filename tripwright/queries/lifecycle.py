@@ -158,3 +158,11 @@ def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     maintenance.compact_archive(warehouse)
     after = warehouse.archive.data_files().groupBy("event_date").agg(F.expr("count(*) AS files_after"))
     return events_per_date(warehouse.archive.read()).join(before, "event_date").join(after, "event_date")
+
+
+ARCHIVE_PER_DATE_SQL = """
+SELECT timestamp::DATE AS event_date, count(*) AS events, count(DISTINCT trip_id) AS trips,
+    min(event_id) AS min_event_id, max(event_id) AS max_event_id,
+    min(timestamp) AS first_time, max(timestamp) AS last_time
+FROM archived_events GROUP BY event_date
+"""

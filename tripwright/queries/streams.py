@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripwright import schemas
 from tripwright.analytics.health import trip_whereabouts
+from tripwright.operators.events import only_staged
 from tripwright.operators.keyed import lookup
 from tripwright.queries.shared import (
     CHECKED_FEED,
     FLAT_COLUMNS,
+    IDENTIFIED_HISTORY,
     TRIP_STATUS,
     empty_tables,
     seconds_sql,
@@ -89,17 +91,25 @@ FROM valid LEFT JOIN ({STREAM_COMPLETION_SQL}) USING (trip_id)
 def run_timed_loops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each trip stands after the feed arrived while the three loops ran on the existing tables.
 
-    Every event is stored exactly once. Whether a trip with more than two was flushed depends on timing.
+    Each event is counted once, so a trip's total is fixed. Whether a trip with more than two was flushed depends
+    on timing.
     """
     warehouse = working_copy(spark, data_dir, "staged_events", "archived_events", "trip_tracker")
     replay = _feed(spark, data_dir)
     with TimedLoops(warehouse, replay.stream) as loops:
         for _ in replay.deliver():
             loops.catch_up()
-    trips = trip_whereabouts(warehouse.staging.read(), warehouse.archive.read(), warehouse.tracker.read())
+    archived = warehouse.archive.read()
+    trips = trip_whereabouts(only_staged(warehouse.staging.read(), archived), archived, warehouse.tracker.read())
     return trips.selectExpr("* EXCEPT (flushed_at)", "flushed_at IS NOT NULL AS flushed")
 
 
+EVENTS_PER_TRIP_AFTER_FEED_SQL = f"""
+WITH {CHECKED_FEED}, {IDENTIFIED_HISTORY}
+SELECT trip_id, count(*) AS events FROM (SELECT trip_id FROM identified UNION ALL SELECT trip_id FROM valid) GROUP BY ALL
+"""
+
+
 def stream_trip_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live summary of each trip once all its staged events have streamed in."""
     return _watch(monitors.TRIP_SUMMARIES, _events(spark, data_dir))

@@ -13,6 +13,11 @@ EXPORTED_TRIP = schemas.record(
 )
 
 
+def as_json_lines(rows: DataFrame) -> DataFrame:
+    """Each row as the text of one JSON object, with explicit nulls and times to the microsecond."""
+    return rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timestampNTZFormat": JSON_TIME_FORMAT}))
+
+
 def export_trips_json(trips: DataFrame, location: str) -> str:
     """Write one JSON object per trip, with nested lists and explicit nulls, and return the folder of the files.
 
@@ -22,9 +27,7 @@ def export_trips_json(trips: DataFrame, location: str) -> str:
     exports = WriteFolders(trips.sparkSession, location)
     earlier = exports.finished()
     write = earlier[-1].followed_by("export") if earlier else Write(0, 0, "export")
-    trips.select(*schemas.TRIP.names).write.options(
-        ignoreNullFields=False, timestampNTZFormat=JSON_TIME_FORMAT, encoding="UTF-8"
-    ).json(exports.folder(write))
+    as_json_lines(trips.select(*schemas.TRIP.names)).write.text(exports.folder(write))
     exports.finish(write)
     return exports.folder(write)
 

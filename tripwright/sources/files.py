@@ -1,5 +1,7 @@
 """Folder operations on whatever file system Spark is configured to reach."""
 
+from posixpath import basename
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -8,7 +10,8 @@ class Files:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system: JavaObject = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, folder: str) -> list[str]:
@@ -16,7 +19,10 @@ class Files:
         path = self._path(folder)
         if not self._system.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(path))
+        # One string for the whole listing, since every call into the JVM takes a fraction of a millisecond.
+        entries = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(path))
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(entries).mkString("\n")
+        return sorted(basename(entry) for entry in listing.split("\n") if entry)
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents unless they exist."""

@@ -12,8 +12,8 @@ from tripwright.operators.keyed import first_per_key
 from tripwright.schemas import TEXT, record
 from tripwright.sources.writes import READER_GRACE_SECONDS, Write, WriteFolders
 
-# What a write holds: the whole table, new rows, new versions of keyed rows, or all rows of some dates.
-_FULL, _APPEND, _UPSERT, _DATES = "full", "append", "upsert", "dates"
+# What a write holds: the whole table, all rows of some dates, new rows, or new versions of keyed rows.
+_FULL, _DATES, _APPEND, _UPSERT = "full", "dates", "append", "upsert"
 
 MAX_SMALL_WRITES = 64
 
@@ -48,6 +48,14 @@ class Snapshot:
     upserts: list[str]
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Written files that no reader sees yet. ``read`` gives their rows; ``publish`` shows and counts them."""
+
+    read: Callable[[], DataFrame]
+    publish: Callable[[], int]
+
+
 class Table:
     """One stored table. One job may add rows while another rewrites, and any number may read."""
 
@@ -87,7 +95,7 @@ class Table:
             changes, key = self._scan(snapshot.upserts), list(self.spec.key)
             newest = first_per_key(changes, key, ["write DESC"]) if len(snapshot.upserts) > 1 else changes
             rows = rows.join(changes, key, "left_anti").unionByName(newest)
-        return rows.select(*self.spec.schema.names, *extra)
+        return rows.selectExpr(*self.spec.schema.names, *extra)
 
     def data_files(self, snapshot: Snapshot | None = None) -> DataFrame:
         """One row per data file: its date if the table has a layout, its ``path``, ``bytes`` and ``rows``."""
@@ -101,33 +109,35 @@ class Table:
         """Whether rows were added under this tag."""
         return any(write.tag == tag for write in self._finished())
 
-    def append(self, rows: DataFrame, tag: str = "") -> int:
-        """Add rows and return their number. Does nothing if a write with this ``tag`` has already finished."""
-        return 0 if tag and self.has_tag(tag) else self._add(rows, _APPEND, tag)
+    def draft_append(self, rows: DataFrame, tag: str = "") -> Draft:
+        """Write rows to add."""
+        return self._draft(self._balanced(rows), self._finished()[-1].followed_by(_APPEND, tag))
 
-    def upsert(self, rows: DataFrame) -> int:
-        """Add rows with distinct keys, each in place of the stored row with its key, and return their number."""
+    def draft_upsert(self, rows: DataFrame) -> Draft:
+        """Write rows with distinct keys, each to take the place of any stored row with its key."""
         if not self.spec.key:
             raise ValueError(f"table {self.spec.name} has no key to upsert on")
-        return self._add(rows, _UPSERT)
+        return self._draft(self._balanced(rows), self._finished()[-1].followed_by(_UPSERT))
+
+    def draft_replacement(self, snapshot: Snapshot, rows: DataFrame) -> Draft:
+        """Write rows to take the place of a snapshot's rows. Rows added since the snapshot will stay."""
+        return self._draft(self._balanced(rows), snapshot.last.rewritten_as(_FULL))
+
+    def draft_dates(self, snapshot: Snapshot, rows: DataFrame) -> Draft:
+        """Write rows, partitioned as they are, to take the place of a snapshot's rows of the same dates."""
+        return self._draft(self._stored_form(rows), snapshot.last.rewritten_as(_DATES))
+
+    def append(self, rows: DataFrame, tag: str = "") -> int:
+        """Add rows and return their number. Does nothing if rows were already added under this ``tag``."""
+        return 0 if tag and self.has_tag(tag) else self.draft_append(rows, tag).publish()
+
+    def upsert(self, rows: DataFrame) -> int:
+        """Draft and publish an upsert."""
+        return self.draft_upsert(rows).publish()
 
     def replace(self, snapshot: Snapshot, rows: DataFrame) -> int:
-        """Put ``rows`` in place of a snapshot's rows. Rows added since the snapshot stay."""
-        write = snapshot.last.rewritten_as(_FULL)
-        count = self._write(self._balanced(rows), write)
-        self._writes.finish(write)
-        self._writes.retire_before(write)
-        return count
-
-    def replace_dates(self, snapshot: Snapshot, rows: DataFrame, verify: Callable[[DataFrame], None]) -> None:
-        """Put ``rows``, partitioned as they are, in place of a snapshot's rows of the same dates.
-
-        ``verify`` is given the new files before any reader sees them, and raises to keep the old ones.
-        """
-        write = snapshot.last.rewritten_as(_DATES)
-        self._write(self._stored_form(rows), write)
-        verify(self._scan([self._writes.folder(write)]))
-        self._writes.finish(write)
+        """Draft and publish a replacement."""
+        return self.draft_replacement(snapshot, rows).publish()
 
     def merge_small_writes(self, limit: int = MAX_SMALL_WRITES) -> None:
         """Rewrite the table in one piece once more than ``limit`` writes have piled up."""
@@ -162,32 +172,30 @@ class Table:
         schema = record(self.spec.schema, self.spec.bookkeeping, write=TEXT, **dict.fromkeys(self._layout, DateType()))
         return self.spark.read.schema(schema).option("basePath", self.location).parquet(*folders)
 
-    def _add(self, rows: DataFrame, kind: str, tag: str = "") -> int:
-        write = self._finished()[-1].followed_by(kind, tag)
-        count = self._write(self._balanced(rows), write)
-        if count:
-            self._writes.finish(write)
-        else:
-            self._writes.abandon(write)
-        return count
-
     def _stored_form(self, rows: DataFrame) -> DataFrame:
         spec, given = self.spec, set(rows.columns)
         fields = [*spec.schema, *(column for column in spec.bookkeeping if column.name in given)]
-        columns = [f"CAST(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`" for column in fields]
-        if spec.date_column:
-            columns.append(f"CAST({spec.dated_by} AS DATE) AS {spec.date_column}")
-        return rows.selectExpr(*columns)
+        columns = [f"CAST({column.name} AS {column.dataType.simpleString()}) AS {column.name}" for column in fields]
+        return rows.selectExpr(*columns, *(f"CAST({spec.dated_by} AS DATE) AS {name}" for name in self._layout))
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each date into few files. Unlike ``repartition``, rebalancing splits a very busy date."""
         stored = self._stored_form(rows)
         return stored.hint("rebalance", *self._layout) if self._layout else stored
 
-    def _write(self, stored: DataFrame, write: Write) -> int:
+    def _draft(self, stored: DataFrame, write: Write) -> Draft:
         if self.spec.sorted_by:
             stored = stored.sortWithinPartitions(*self._layout, *self.spec.sorted_by)
-        written = Observation()
-        writer = stored.observe(written, F.expr("count(*) AS rows")).write
-        writer.partitionBy(*self._layout).parquet(self._writes.folder(write))
-        return written.get["rows"]
+        folder, written = self._writes.folder(write), Observation()
+        stored.observe(written, F.expr("count(*) AS rows")).write.partitionBy(*self._layout).parquet(folder)
+        return Draft(read=lambda: self._scan([folder]), publish=lambda: self._publish(write, written.get["rows"]))
+
+    def _publish(self, write: Write, row_count: int) -> int:
+        if write.kind == _FULL:
+            self._writes.finish(write)
+            self._writes.retire_before(write)
+        elif row_count:
+            self._writes.finish(write)
+        else:
+            self._writes.abandon(write)
+        return row_count

@@ -1,5 +1,7 @@
 """Ingest, tracking and flush as three streaming queries on shared tables, each at its own pace."""
 
+import math
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Event, Lock
@@ -62,6 +64,12 @@ class TimedLoops:
         """Wait until ingest finds no new files."""
         self.queries["ingest"].processAllAvailable()
 
+    def wait(self, seconds: float | None = None) -> None:
+        """Let the loops run for a time, or for good. Returns early if one fails; leaving the block then raises."""
+        deadline = time.monotonic() + (math.inf if seconds is None else seconds)
+        while time.monotonic() < deadline and all(query.isActive for query in self.queries.values()):
+            self.queries["ingest"].awaitTermination(1)
+
     def _track(self) -> None:
         track_completed_trips(self._warehouse)
 
