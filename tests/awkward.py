@@ -27,11 +27,15 @@ _MOMENTS = [
     datetime(2000, 1, 1),
     datetime(1969, 12, 31, 23, 30),
 ]
-_SECONDS_LATER = [0, 1e-6, 5, 30, 59.999999, 60, 450.25, 900, 900.000001, 1800, 1800.000001, 3600, 3600.000001, 7200, 7201]
+# Lengths of time at which some rule changes its answer, and a microsecond to either side.
+_SECONDS_LATER = [0, 1e-6, 5, 30, 59.999999, 60, 450.25] + [
+    seconds + beyond for seconds in (900, 1800, 3600, 7200) for beyond in (0, 1e-6)
+]
 # A town, the origin, both sides of the date line and both poles.
 _SPOTS = [(48.29, 16.37), (0.0, 0.0), (-41.0, 179.995), (-41.0, -180.0), (89.995, 10.0), (89.995, -170.0), (-90.0, 0.0)]
 _OFF_GLOBE = [(999.0, 1.0), (1.0, 540.0), (nan, 1.0), (1.0, -inf), (1e300, 0.0), (90.0000005, 0.0000015)]
-_ADDRESSES = ["Rail Hall", "RAIL  hall ", "Rail\nHall", "Rail\r\nHall\n\n", "", " ", 'Zum "Bären"\\', "霧舟坂 🚕", "é", "É"]
+_ADDRESSES = ["Rail Hall", "RAIL  hall ", "Rail\nHall", "Rail\r\nHall\n\n", "", " "]
+_ADDRESSES += ['Zum "Bären"\\', "霧舟坂 🚕", "é", "É"]
 _BAD_TIMES = [
     None,
     "",
@@ -111,7 +115,8 @@ class _Draw(random.Random):
         return {**event, "timestamp": self.time_text(event["timestamp"]), **self.rarely(defects, {})}
 
     def line(self, event: dict) -> str:
-        event = self.as_sent({**event, "location": {**event["location"], "lat": self.choice([1, -2.5, 1e-7]), "lon": 0.1}})
+        location = {**event["location"], "lat": self.choice([1, -2.5, 1e-7]), "lon": 0.1}
+        event = self.as_sent({**event, "location": location})
         changes = [
             {"driver_id": 17},
             {"rider_id": 1.0},
@@ -124,7 +129,8 @@ class _Draw(random.Random):
             {"extra": {"trip_id": 5}},
         ]
         text = json.dumps({**event, **self.rarely(changes, {}, 0.3)}, ensure_ascii=self.random() < 0.5)
-        broken = ["", "  ", "null", "{}", "7", text[:-1], text + "}", text + text, f"[{text}]", f"  {text} ", repr(event)]
+        broken = ["", "  ", "null", "{}", "7"]
+        broken += [text[:-1], text + "}", text + text, f"[{text}]", f"  {text} ", repr(event)]
         return self.rarely(broken, text, 0.25)
 
     def trip(self, trip_id: str | None) -> dict:
@@ -138,7 +144,7 @@ class _Draw(random.Random):
             "pickup": self.rarely(odd_lists, [start, None], 0.2),
             "dropoff": self.rarely(odd_lists, [None, end], 0.2),
             "distance_km": self.choice([None, 0.2, 2.5, 3.5, 10.0, 19.49, 19.5, 20.0, 20.5, 20.51, 25.0]),
-            "status": self.choice(["completed", "completed", "completed", "cancelled", "started", "Started", "all", None]),
+            "status": self.choice(["completed"] * 3 + ["cancelled", "started", "Started", "all", None]),
             "route": self.rarely(odd_lists, [start, end], 0.2),
         }
 
@@ -190,7 +196,7 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
                 for trip_id in draw.sample(draw.trip_ids, 130) + stored_ids[-5:]
             ],
             "trips": [draw.trip(trip_id) for trip_id in stored_ids],
-            "incoming_trips": incoming + incoming[:15] + [{**row, "write_id": -row["write_id"] - 1} for row in incoming[:9]],
+            "incoming_trips": incoming + incoming[:15] + [row | {"write_id": ~row["write_id"]} for row in incoming[:9]],
             "search_requests": [draw.request(number) for number in range(250)],
         },
     )

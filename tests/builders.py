@@ -43,7 +43,9 @@ def event(event_id: int, trip: int | str, checkpoint: str | None = "pickup", **v
     }
 
 
-def sent(feed_id: int, batch_id: int, trip: int | str | None, checkpoint: str | None = "pickup", **values: object) -> dict:
+def sent(
+    feed_id: int, batch_id: int, trip: int | str | None, checkpoint: str | None = "pickup", **values: object
+) -> dict:
     """An event of the feed, valid unless ``values`` spoil it."""
     return {
         "feed_id": feed_id,

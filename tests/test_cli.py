@@ -44,7 +44,8 @@ def test_any_query_can_be_run_on_a_dataset(run, datasets):
 
 
 @pytest.mark.parametrize(
-    ("options", "message"), [(["--number-of-trips", "-1"], "negative"), (["--start-time", "soon"], "'soon' is not a time")]
+    ("options", "message"),
+    [(["--number-of-trips", "-1"], "negative"), (["--start-time", "soon"], "'soon' is not a time")],
 )
 def test_a_bad_search_fails_with_a_message(warehouse, capsys, options, message):
     assert main(["search", warehouse.root, *options]) == 2

@@ -87,12 +87,13 @@ def test_lines_may_give_text_as_integers_but_not_numbers_as_text(spark):
         GOOD_LINE + "}": ("raw_line", "not_json"),
     }
     found = records(json_lines.check_lines(lines_of(spark, first_errors)), "line_id")
-    assert [next(((e["field"], e["problem"]) for e in row["errors"]), None) for row in found] == list(first_errors.values())
+    errors = [[(error["field"], error["problem"]) for error in row["errors"]] for row in found]
+    assert [listed[0] if listed else None for listed in errors] == list(first_errors.values())
     assert [row["driver_id"] for row in found[:2]] == ["17", str(10**45)]
 
 
 def test_coordinates_are_rounded_half_to_even_on_their_decimal_form(spark):
-    rounded = {0.0000005: 0.0, 0.0000015: 0.000002, -12.3456785: -12.345678, 999.12345651: 999.123457, 1.5: 1.5, inf: inf}
+    rounded = {5e-7: 0.0, 1.5e-6: 2e-6, -12.3456785: -12.345678, 999.12345651: 999.123457, 1.5: 1.5, inf: inf}
     staged = frame(spark, [event(number, 1, location_lat=lat) for number, lat in enumerate(rounded)])
     once = events.round_coordinates(staged)
     assert [(row["location_lat"], row["changed"]) for row in records(once, "event_id")] == [

@@ -54,7 +54,8 @@ def test_every_spelling_of_a_uuid_has_the_same_canonical_form(spark):
 
 
 def test_other_text_has_no_canonical_form(spark):
-    others = [None, "", f" {UUID}", f"{UUID}\n", f"{{{UUID}", f"{UUID}}}", f"{UUID}-", UUID[1:], UUID.replace("-", "--")]
+    others = [None, "", UUID[1:], UUID.replace("-", "--")]
+    others += [f" {UUID}", f"{UUID}\n", f"{{{UUID}", f"{UUID}}}", f"{UUID}-"]
     assert evaluate(spark, canonical_trip_id("value"), others) == [None] * len(others)
 
 

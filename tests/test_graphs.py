@@ -18,7 +18,8 @@ def edges_of(spark, edges, *values):
 
 
 def test_components_of_a_long_chain_a_star_a_pair_and_a_loop(spark):
-    edges = [(n, n + 1) for n in range(999)] + [(n, 2000) for n in range(2001, 2300)] + [(-1, -2), (-2, -1), (5000, 5000)]
+    chain, star = [(n, n + 1) for n in range(999)], [(n, 2000) for n in range(2001, 2300)]
+    edges = [*chain, *star, (-1, -2), (-2, -1), (5000, 5000)]
     members = defaultdict(list)
     for row in records(connected_components(edges_of(spark, edges)), "node"):
         members[row["component"]].append(row["node"])
@@ -28,7 +29,8 @@ def test_components_of_a_long_chain_a_star_a_pair_and_a_loop(spark):
 @pytest.mark.parametrize(("dead_ends", "steps"), [(8, 7), (0, 5)])
 def test_page_rank_matches_matrix_multiplication(spark, dead_ends, steps):
     draw, size = np.random.default_rng(0), 30
-    weights = draw.integers(1, 4, (size, size)) * (draw.random((size, size)) < 0.08) + np.roll(np.eye(size, dtype=int), 9, 1)
+    ring = np.roll(np.eye(size, dtype=int), 9, axis=1)
+    weights = ring + draw.integers(1, 4, (size, size)) * (draw.random((size, size)) < 0.08)
     weights[:dead_ends] = 0
     leaving = weights.sum(axis=1, keepdims=True)
     transitions, scores = np.where(leaving > 0, weights / np.maximum(leaving, 1), 1 / size), np.full(size, 1 / size)

@@ -40,7 +40,9 @@ def test_new_ids_lie_above_those_of_staging_and_archive(spark, warehouse):
     assert column(warehouse.staging.read(), "event_id") == [7, 51, 52, 53, 54]
 
 
-@pytest.mark.parametrize("stop", [("before", "staged_events"), ("after", "staged_events"), ("before", "quarantined_events")])
+@pytest.mark.parametrize(
+    "stop", [("before", "staged_events"), ("after", "staged_events"), ("before", "quarantined_events")]
+)
 def test_a_rerun_after_a_stop_stores_everything_once(spark, warehouse, stopped, stop):
     feed = frame(spark, FEED, schemas.FEED)
     with stopped(*stop):

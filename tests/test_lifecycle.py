@@ -19,7 +19,7 @@ STATES = {1: (True, None), 2: (True, at(0)), 3: (False, None), 4: (None, None),
 
 @pytest.fixture
 def tracked(spark, warehouse):
-    rows = [{"trip_id": trip_id(n), "is_complete": complete, "flushed_at": stamp} for n, (complete, stamp) in STATES.items()]
+    rows = [{"trip_id": trip_id(n), "is_complete": state[0], "flushed_at": state[1]} for n, state in STATES.items()]
     warehouse.tracker.append(frame(spark, rows, schemas.TRACKER))
     staged = [*(event(n, n) for n in range(1, 7)), event(8, trip_id(1).upper(), "dropoff"), event(9, "trip-7")]
     warehouse.staging.append(frame(spark, staged))

@@ -2,11 +2,14 @@
 
 import pytest
 
-from tests.builders import at, event, frame, records
+from tests.builders import at, event, frame, records, write_file
 from tests.comparison import assert_matches_sql
+from tripwright import schemas
 from tripwright.plans.maintenance import RowCountMismatch, compact_archive, deduplicate_staging
+from tripwright.plans.setup import adopt_tables
 from tripwright.queries import lifecycle as queries
 from tripwright.sources.table import Table
+from tripwright.sources.warehouse import Warehouse
 
 EVENTS = [event(n, n // 2, timestamp=at(1440 * (n % 2) + n)) for n in range(12)] + [event(12, 6, timestamp=at(9000))]
 
@@ -37,6 +40,14 @@ def test_compaction_rewrites_only_scattered_dates(scattered):
     assert records(scattered.archive.read(), "event_id") == EVENTS
 
 
+def test_compaction_lays_an_adopted_archive_out_by_date(spark, tmp_path):
+    write_file(tmp_path / "archived_events.parquet", EVENTS, schemas.EVENT)
+    warehouse = adopt_tables(Warehouse(spark, str(tmp_path / "tables")), str(tmp_path), ["archived_events"])
+    compact_archive(warehouse)
+    assert files_per_date(warehouse) == [1, 1, 1]
+    assert records(warehouse.archive.read(), "event_id") == EVENTS
+
+
 def test_files_of_the_target_size_are_left_alone(scattered):
     assert compact_archive(scattered, target_file_bytes=100) == 0
 
@@ -51,7 +62,9 @@ def test_a_compaction_that_stops_changes_nothing_and_can_be_rerun(scattered, sto
 
 def test_a_compaction_that_lost_a_row_is_not_published(scattered, monkeypatch):
     draft_dates = Table.draft_dates
-    monkeypatch.setattr(Table, "draft_dates", lambda table, seen, rows: draft_dates(table, seen, rows.where("event_id > 0")))
+    monkeypatch.setattr(
+        Table, "draft_dates", lambda table, snapshot, rows: draft_dates(table, snapshot, rows.where("event_id > 0"))
+    )
     with pytest.raises(RowCountMismatch):
         compact_archive(scattered)
     assert records(scattered.archive.read(), "event_id") == EVENTS

@@ -33,7 +33,8 @@ def test_durations_beat_the_median(spark, data_dir):
 
 def test_durations_do_not_depend_on_the_ends_of_later_trips(spark, datasets):
     trips = duration.timed_trips(load(spark, datasets["awkward"], "trips")).drop("duration_seconds")
-    altered = trips.withColumn("end_time", F.expr("IF(start_time < '2024-01-22', end_time, start_time + INTERVAL 1 HOUR)"))
+    other_end = "IF(start_time < '2024-01-22', end_time, start_time + INTERVAL 1 HOUR)"
+    altered = trips.withColumn("end_time", F.expr(other_end))
     first, second = (
         [row["predicted_seconds"] for row in records(duration.predict_trip_duration(rows, HELD_OUT), "trip_id")]
         for rows in (trips, altered)
@@ -45,7 +46,8 @@ def test_durations_do_not_depend_on_the_ends_of_later_trips(spark, datasets):
 def test_cancellation_chances_rank_trips_and_add_up(spark, data_dir):
     found = predictions.predict_cancellation(spark, data_dir).toPandas()
     cancelled, others = found.cancelled.sum(), (~found.cancelled).sum()
-    area_under_curve = (found.probability.rank()[found.cancelled].sum() - cancelled * (cancelled + 1) / 2) / cancelled / others
+    rank_sum = found.probability.rank()[found.cancelled].sum()
+    area_under_curve = (rank_sum - cancelled * (cancelled + 1) / 2) / (cancelled * others)
     assert area_under_curve >= 0.58
     assert found.probability.mean() == pytest.approx(found.cancelled.mean(), abs=0.06)
 
@@ -76,7 +78,8 @@ def test_zones_are_near_and_each_pickup_gets_its_nearest(spark, data_dir):
 
     lat, lon = np.radians(found[list(EVENT_POINT)].to_numpy().T[:, :, None])
     centre_lat, centre_lon = np.radians(centres[["centre_lat", "centre_lon"]].to_numpy().T)
-    haversine = np.sin((lat - centre_lat) / 2) ** 2 + np.cos(lat) * np.cos(centre_lat) * np.sin((lon - centre_lon) / 2) ** 2
+    north, east = np.sin((lat - centre_lat) / 2), np.sin((lon - centre_lon) / 2)
+    haversine = north**2 + np.cos(lat) * np.cos(centre_lat) * east**2
     assert np.allclose(found.distance_km, 12742 * np.arcsin(np.sqrt(haversine.min(axis=1))), rtol=0, atol=1e-3)
 
 
@@ -101,7 +104,8 @@ def test_a_forecast_follows_each_areas_own_rhythm_and_only_the_training_weeks(sp
     def pickups(lat, hour, days):
         return [event(1, 1, timestamp=at(1440 * day + 60 * hour), location_lat=lat) for day in days for _ in range(9)]
 
-    rows = pickups(1.5, 8, range(-3, 21)) + pickups(2.5, 20, range(21)) + pickups(1.5, 3, [21]) + pickups(3.5, 0, [0, 1])
+    mornings, evenings = pickups(1.5, 8, range(-3, 21)), pickups(2.5, 20, range(21))
+    rows = mornings + evenings + pickups(1.5, 3, [21]) + pickups(3.5, 0, [0, 1])
     found = demand.forecast_hourly_pickups(frame(spark, rows), HELD_OUT).toPandas()
     assert found.groupby("area_lat").forecast.sum().to_dict() == pytest.approx({1: 63, 2: 63})
     assert {(row.area_lat, row.hour_start.hour) for row in found[found.forecast > 5].itertuples()} == {(1, 8), (2, 20)}
@@ -132,7 +136,8 @@ def test_planted_faults_get_the_highest_scores(spark):
         place = {"location_lat": 10.5, "location_lon": 10.5}
         return [
             event(2 * number, number, timestamp=at(number), **place),
-            event(2 * number + 1, number, "dropoff", timestamp=at(number + minutes), **place | {"location_lat": lat}, **values),
+            event(2 * number + 1, number, "dropoff", timestamp=at(number + minutes), **place, **values)
+            | {"location_lat": lat},
         ]
 
     rows = [row for number in range(300) for row in ride(number, 15 + number % 10)]
@@ -140,7 +145,8 @@ def test_planted_faults_get_the_highest_scores(spark):
     found = records(unusual.score_unusual_trips(frame(spark, rows), threshold=6), "score")
     assert len(found) == 304
     flagged = {row["trip_id"]: row["main_reason"] for row in found if row["is_unusual"]}
-    assert flagged == {trip_id(301 + n): fault for n, fault in enumerate(["duration", "route_length", "area", "identity"])}
+    planted = {301: "duration", 302: "route_length", 303: "area", 304: "identity"}
+    assert flagged == {trip_id(number): fault for number, fault in planted.items()}
 
 
 @pytest.mark.parametrize("dataset", ["awkward", "small"])

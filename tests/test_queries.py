@@ -19,7 +19,8 @@ def comparisons(request, spark, datasets) -> Iterator[dict[tuple[str, str], Futu
         query, data_dir = QUERIES[name], datasets[dataset]
         assert_matches_sql(query(spark, data_dir), data_dir, sql_of(query))
 
-    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_query_matches_its_sql"]
+    tests = [item for item in request.session.items if item.originalname == "test_query_matches_its_sql"]
+    selected = [test.callspec.params for test in tests]
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["dataset"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

@@ -83,7 +83,8 @@ def test_a_refresh_that_stops_is_finished_by_the_next(spark, warehouse, stopped)
         refresh_stale_trips(warehouse)
     refresh_stale_trips(warehouse)
     after = records(warehouse.trips.read(), "trip_id")
-    assert [(row["end_time"], row["distance_km"] is None) for row in after] == [(at(1), True), (at(2), False), (None, True)]
+    assert [row["end_time"] for row in after] == [at(1), at(2), None]
+    assert [row["distance_km"] is None for row in after] == [True, False, True]
     assert column(refresh_stale_trips(warehouse), "action") == ["no_events", "unchanged", "unchanged"]
     assert records(warehouse.trips.read(), "trip_id") == after
 

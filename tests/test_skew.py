@@ -46,7 +46,8 @@ def test_ordered_groups_agree_with_a_plain_loop(spark, readings, keys):
         for position, row in enumerate(group, start=1):
             before = values[-1] if values else None
             values += [] if row["value"] is None else [row["value"]]
-            expected.append({**row, "n": position, "total": sum(values), "top": max(values, default=None), "before": before})
+            running = {"n": position, "total": sum(values), "top": max(values, default=None), "before": before}
+            expected.append(row | running)
 
     ordered = OrderedGroups.of(frame(spark, readings, READING), keys, ["time", "id"])
     found = ordered.running_sum(n="1L", total="coalesce(value, 0)").running_max(top="value").previous(before="value")

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import at, column, event, frame, records
+from tests.builders import at, column, event, frame, records, write_file
 from tripwright import schemas
 from tripwright.plans.setup import load_tables
 from tripwright.schemas import LONG, record
@@ -37,6 +37,19 @@ def test_setting_up_and_loading_again_changes_nothing(spark, warehouse, datasets
     assert again.staging.read().count() == 700
 
 
+def test_adopted_files_are_read_in_place_and_never_changed(spark, tmp_path):
+    source = Path(write_file(tmp_path / "old.parquet", [{"id": n, "value": 0} for n in range(3)], NUMBERS.schema))
+    original = source.read_bytes()
+    Table(spark, str(tmp_path), NUMBERS).create(adopt=str(source)).append(numbers(spark, 3, 4))
+    reopened = Table(spark, str(tmp_path), NUMBERS, grace_seconds=0).create()
+    reopened.upsert(numbers(spark, 1, 2, value=1))
+    assert ([row["value"] for row in records(reopened.read(), "id")], reopened.unused_folders()) == ([0, 1, 0, 0], [])
+    reopened.rewrite()
+    assert [row["value"] for row in records(reopened.read(), "id")] == [0, 1, 0, 0]
+    assert reopened.snapshot().adopted is None
+    assert source.read_bytes() == original
+
+
 def test_a_wrong_location_is_an_error_and_not_an_empty_table(spark, tmp_path):
     with pytest.raises(TableNotFound):
         Table(spark, str(tmp_path), NUMBERS).read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripwright.functions.geo import EVENT_POINT, Point, great_circle_km, usable
 from tripwright.functions.times import seconds_between, week_start
-from tripwright.functions.trips import first_event
+from tripwright.functions.trips import POINT_FIELD, first_event
 from tripwright.operators.keyed import top_per_key
 from tripwright.operators.ordered import OrderedGroups
 from tripwright.sources.scratch import materialize_with
@@ -17,15 +17,16 @@ TOP_DRIVERS = 10
 # A move is impossible if it is longer than position noise can explain and faster than a car.
 POSITION_NOISE_KM, TOP_SPEED_KMH = 1, 200
 
-_POINT = "struct(location_lat AS lat, location_lon AS lon) AS point"
-
 
 def rides(events: DataFrame) -> DataFrame:
     """The trips whose first pickup precedes their first dropoff, with that pickup's ``driver_id``."""
     ends = (
         events.where("checkpoint IN ('pickup', 'dropoff')")
         .groupBy("trip_id")
-        .agg(first_event("pickup", "driver_id", _POINT).alias("pickup"), first_event("dropoff", _POINT).alias("dropoff"))
+        .agg(
+            first_event("pickup", "driver_id", POINT_FIELD).alias("pickup"),
+            first_event("dropoff", POINT_FIELD).alias("dropoff"),
+        )
     )
     return ends.where("pickup.timestamp < dropoff.timestamp").selectExpr(
         "trip_id",
@@ -102,7 +103,7 @@ def driver_overlapping_rides(events: DataFrame) -> DataFrame:
 
 def impossible_driver_moves(events: DataFrame) -> DataFrame:
     """The events too far from the same account's previous one for the time between them."""
-    located = events.where(usable(EVENT_POINT)).selectExpr("event_id", "driver_id", "timestamp", _POINT)
+    located = events.where(usable(EVENT_POINT)).selectExpr("event_id", "driver_id", "timestamp", POINT_FIELD)
     in_turn = OrderedGroups.of(located, ["driver_id"], ["timestamp", "event_id"])
     moves = in_turn.previous(before="struct(event_id, timestamp, point)").rows.select(
         "event_id",

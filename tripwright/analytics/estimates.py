@@ -29,7 +29,7 @@ def approx_active_people(events: DataFrame) -> DataFrame:
     """
     # The sketch skips empty text, but not its hash.
     daily = events.groupBy(F.expr("CAST(timestamp AS DATE) AS day")).agg(
-        *(F.expr(f"hll_sketch_agg(xxhash64({column}), {DISTINCT_SKETCH_BITS}) AS {name}") for name, column in _COUNTED.items())
+        *(F.hll_sketch_agg(F.xxhash64(column), DISTINCT_SKETCH_BITS).alias(name) for name, column in _COUNTED.items())
     )
     periods = daily.withColumn("week", week_start("day")).selectExpr(
         *_COUNTED, "stack(3, 'day', day, 'week', week, 'month', trunc(day, 'month')) AS (grain, period_start)"
@@ -69,7 +69,7 @@ def approx_frequent_addresses(events: DataFrame, share: float = FREQUENT_SHARE)
     )
     # Without a grouping key, Spark fails on a partition that has no sketch to combine.
     merged = sketches.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_ADDRESSES}), {ceil(2 / share)}) AS leaders"),
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_ADDRESSES}) AS sketch"),
         F.expr("sum(total) AS total"),
     )
     leaders = merged.selectExpr("total", "inline(leaders)")

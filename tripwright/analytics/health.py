@@ -31,7 +31,9 @@ def batch_ingest_report(feed: DataFrame) -> DataFrame:
     )
     parts = materialize(
         judged.groupBy("batch_id", "trip_id").agg(
-            F.expr("count(*) AS events"), F.expr("count(invalid_id) AS invalid"), F.expr("min(invalid_id) AS invalid_id")
+            F.expr("count(*) AS events"),
+            F.expr("count(invalid_id) AS invalid"),
+            F.expr("min(invalid_id) AS invalid_id"),
         )
     )
     batches = parts.groupBy("batch_id").agg(

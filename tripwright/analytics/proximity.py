@@ -5,8 +5,11 @@ small as towns get denser:
 
 * The search starts with a radius at which cubes hold few dropoffs. Only pickups that find nothing go on to a wider
   one, so a busy venue is settled within metres.
-* Dropoffs piled on one exact point, which no grid separates, enter the search as a single site. The winner within
-  a pile is read from a few representatives per block of time.
+* Dropoffs on one exact point, which no grid separates, enter the search as a single *site* per slot. A site
+  normally lists its dropoffs. For a *pile*, which has too many for that, the winner is read from a few
+  representatives per block of time.
+
+Times are in microseconds. ``window`` is how far back a dropoff counts, and also the length of a slot.
 """
 
 from dataclasses import dataclass
@@ -15,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.functions.geo import EVENT_POINT, Point, cartesian_km, great_circle_km
+from tripwright.functions.geo import AXES, EVENT_POINT, Point, cartesian_km, great_circle_km
 from tripwright.functions.times import MICROS_PER_MINUTE, epoch_micros
 from tripwright.operators.events import located_events
 from tripwright.operators.keyed import lookup, top_per_key
@@ -23,10 +26,11 @@ from tripwright.sources.scratch import materialize, materialize_with
 
 NEARBY_KM, RECENT_MINUTES = 3.0, 15
 
+# A cube's side in radii, the factor between one radius and the next, and the smallest radius worth trying.
 _RADII_PER_CUBE, _WIDENING, _FINEST_KM = 3, 4, 1e-5
-_AXES = ("x", "y", "z")
-_SITE = ["site_lat", "site_lon"]
-_ELIGIBLE = "other_driver_id != driver_id AND other_trip_id != trip_id"
+_SITE = Point("site_lat", "site_lon")
+_DROPOFF = ["dropoff_event_id", "other_driver_id", "other_trip_id"]
+_OFFER = ["distance_km", "dropoff_event_id", "other_driver_id"]
 
 
 @dataclass(frozen=True)
@@ -34,15 +38,51 @@ class Crowding:
     """When to switch to the more elaborate methods. The answer is the same for any values."""
 
     sites_per_cube: float = 64
-    dropoffs_per_site: int = 2000
+    dropoffs_per_site: int = 1000
+
 
+def nearest_recent_dropoff(
+    events: DataFrame, max_km: float = NEARBY_KM, minutes: int = RECENT_MINUTES, crowding: Crowding | None = None
+) -> DataFrame:
+    """For each pickup, the closest dropoff by another driver on another trip in the minutes before, or nulls.
 
-def _slot(micros: str, window: int) -> str:
-    return f"({micros} - pmod({micros}, {window})) DIV {window}"
+    Of equally close dropoffs, the one with the smaller id wins.
+    """
+    window, crowding = minutes * MICROS_PER_MINUTE, crowding or Crowding()
+    waiting = _placed(events, "pickup", window).withColumnRenamed("event_id", "pickup_event_id")
+    dropoffs = _placed(events, "dropoff", window).toDF(*_DROPOFF, *_SITE, *AXES, "dropped_at", "slot")
+
+    is_pile = F.expr(f"count(*) > {crowding.dropoffs_per_site} AS is_pile")
+    sites, pile_count = materialize_with(dropoffs.groupBy(*_SITE, *AXES, "slot").agg(is_pile), "count_if(is_pile)")
+    piles, representatives = sites.where("is_pile"), None
+    if pile_count:
+        piled = lookup(dropoffs, piles, [*_SITE, "slot"], "left_semi")
+        representatives = materialize(_representatives(piled, window))
+        dropoffs = lookup(dropoffs, piles, [*_SITE, "slot"], "left_anti")
+
+    settled = []
+    for radius in _radii(sites, max_km, crowding.sites_per_cube):
+        offers = _offers_from_lists(waiting, dropoffs, radius, window)
+        if representatives is not None:
+            offers = offers.union(_offers_from_piles(_within(waiting, piles, radius), representatives, window))
+        searched = waiting.join(_best_offers(offers, radius), "pickup_event_id", "left")
+        if radius < max_km:
+            searched = materialize(searched)
+            waiting, searched = searched.where("best IS NULL").drop("best"), searched.where("best IS NOT NULL")
+        settled.append(searched)
+    return reduce(DataFrame.union, settled).select(
+        "pickup_event_id", "best.dropoff_event_id", "best.other_driver_id", "best.distance_km"
+    )
+
+
+def _placed(events: DataFrame, checkpoint: str, window: int) -> DataFrame:
+    columns = ["event_id", "driver_id", "trip_id", *EVENT_POINT, *cartesian_km(EVENT_POINT)]
+    timed = located_events(events, checkpoint).select(*columns, epoch_micros("timestamp").alias("micros"))
+    return timed.selectExpr("*", f"(micros - pmod(micros, {window})) DIV {window} AS slot")
 
 
 def _cube(radius_km: float, offset_km: float = 0.0) -> list[str]:
-    return [f"floor(({axis} + {offset_km}D) / {_RADII_PER_CUBE * radius_km}D)" for axis in _AXES]
+    return [f"floor(({axis} + {offset_km}D) / {_RADII_PER_CUBE * radius_km}D)" for axis in AXES]
 
 
 def _radii(sites: DataFrame, max_km: float, sites_per_cube: float) -> list[float]:
@@ -57,19 +97,35 @@ def _radii(sites: DataFrame, max_km: float, sites_per_cube: float) -> list[float
 
 
 def _within(pickups: DataFrame, sites: DataFrame, radius_km: float, only_if: str = "true") -> DataFrame:
-    """Each pickup with the sites at most ``radius_km`` away in its own slot or the one before."""
-    # A straight line is never longer than the way over the surface. The margin absorbs rounding.
+    """Each pickup with the sites about ``radius_km`` away or less, in its own slot or the one before."""
+    # A straight line is never longer than the way over the surface. The margin absorbs floating-point error.
     reach = radius_km + 1e-9
     probes = pickups
-    for axis, low, high in zip(_AXES, _cube(radius_km, -reach), _cube(radius_km, reach), strict=True):
+    for axis, low, high in zip(AXES, _cube(radius_km, -reach), _cube(radius_km, reach), strict=True):
         probes = probes.selectExpr("*", f"explode(sequence({low}, {high})) AS cube_{axis}")
     probes = probes.selectExpr(*pickups.columns, "xxhash64(cube_x, cube_y, cube_z, slot) AS cube")
+
     home = ", ".join(_cube(radius_km))
     placed = sites.selectExpr("*", f"explode(array(xxhash64({home}, slot), xxhash64({home}, slot + 1))) AS cube")
-    placed = placed.withColumnsRenamed({name: f"site_{name}" for name in (*_AXES, "slot")})
-    line = " + ".join(f"({axis} - site_{axis}) * ({axis} - site_{axis})" for axis in _AXES)
-    close = lookup(probes, placed, ["cube"], "inner", f"{line} <= {reach**2}D AND {only_if}")
-    return close.withColumn("distance_km", great_circle_km(EVENT_POINT, Point(*_SITE))).where(f"distance_km <= {radius_km}D")
+    placed = placed.withColumnsRenamed({name: f"site_{name}" for name in (*AXES, "slot")})
+
+    squared_line = " + ".join(f"({axis} - site_{axis}) * ({axis} - site_{axis})" for axis in AXES)
+    close = lookup(probes, placed, ["cube"], "inner", f"{squared_line} <= {reach**2}D AND {only_if}")
+    return close.withColumn("distance_km", great_circle_km(EVENT_POINT, _SITE))
+
+
+def _offers_from_lists(pickups: DataFrame, dropoffs: DataFrame, radius_km: float, window: int) -> DataFrame:
+    """The first eligible dropoff, or nulls, of each site near each pickup. No site here may be a pile."""
+    sites = dropoffs.groupBy(*_SITE, *AXES, "slot").agg(
+        F.expr(f"sort_array(collect_list(struct({', '.join(_DROPOFF)}, dropped_at))) AS dropoffs"),
+        F.expr("min(dropped_at) AS first_at"),
+        F.expr("max(dropped_at) AS last_at"),
+    )
+    near = _within(pickups, sites, radius_km, f"first_at <= micros AND last_at >= micros - {window}")
+    eligible = f"""d.dropped_at <= micros AND d.dropped_at >= micros - {window}
+                   AND d.other_driver_id != driver_id AND d.other_trip_id != trip_id"""
+    chosen = near.selectExpr("pickup_event_id", "distance_km", f"get(filter(dropoffs, d -> {eligible}), 0) AS dropoff")
+    return chosen.select("pickup_event_id", "distance_km", "dropoff.dropoff_event_id", "dropoff.other_driver_id")
 
 
 def _representatives(piled: DataFrame, window: int) -> DataFrame:
@@ -78,15 +134,15 @@ def _representatives(piled: DataFrame, window: int) -> DataFrame:
     They include the smallest id that remains when any one driver and any one trip are ruled out: with two dropoffs
     kept per driver and per trip, at most four can be ruled out ahead of it.
     """
-    blocks = piled.selectExpr("*", f"explode(sequence(0, {window.bit_length()})) AS level").selectExpr(
-        *_SITE, "level", "shiftright(dropped_at, level) AS block", "dropoff_event_id", "other_driver_id", "other_trip_id"
-    )
-    for keys, kept in ((["other_driver_id", "other_trip_id"], 1), (["other_driver_id"], 2), (["other_trip_id"], 2), ([], 5)):
+    levels = piled.selectExpr("*", f"explode(sequence(0, {window.bit_length()})) AS level")
+    blocks = levels.selectExpr(*_SITE, "level", "shiftright(dropped_at, level) AS block", *_DROPOFF)
+    thinning = [(["other_driver_id", "other_trip_id"], 1), (["other_driver_id"], 2), (["other_trip_id"], 2), ([], 5)]
+    for keys, kept in thinning:
         blocks = top_per_key(blocks, [*_SITE, "level", "block", *keys], ["dropoff_event_id"], kept).drop("position")
     return blocks
 
 
-def _from_piles(near_piles: DataFrame, representatives: DataFrame, window: int) -> DataFrame:
+def _offers_from_piles(near_piles: DataFrame, representatives: DataFrame, window: int) -> DataFrame:
     """The eligible representatives of the aligned blocks that exactly cover each pickup's window."""
     levels = near_piles.selectExpr("*", f"explode(sequence(0, {window.bit_length()})) AS level").selectExpr(
         "*", f"-shiftright({window} - micros, level) AS low", "shiftright(micros + 1, level) AS high"
@@ -94,47 +150,13 @@ def _from_piles(near_piles: DataFrame, representatives: DataFrame, window: int)
     # Of the blocks low to high - 1, only an odd one out at either end is not covered by a block of the next level.
     ends = "explode(array(IF(low & 1 = 1, low, NULL), IF(high & 1 = 1, high - 1, NULL))) AS block"
     cover = levels.where("low < high").selectExpr("*", ends).where("block IS NOT NULL")
-    return lookup(cover, representatives, [*_SITE, "level", "block"], "inner", _ELIGIBLE)
-
-
-def _placed(events: DataFrame, checkpoint: str, window: int) -> DataFrame:
-    columns = ["event_id", "trip_id", "driver_id", *EVENT_POINT, *cartesian_km(EVENT_POINT)]
-    timed = located_events(events, checkpoint).select(*columns, epoch_micros("timestamp").alias("micros"))
-    return timed.selectExpr("*", f"{_slot('micros', window)} AS slot")
-
+    eligible = "other_driver_id != driver_id AND other_trip_id != trip_id"
+    offers = lookup(cover, representatives, [*_SITE, "level", "block"], "inner", eligible)
+    return offers.select("pickup_event_id", *_OFFER)
 
-def nearest_recent_dropoff(
-    events: DataFrame, max_km: float = NEARBY_KM, minutes: int = RECENT_MINUTES, crowding: Crowding | None = None
-) -> DataFrame:
-    """For each pickup, the closest dropoff by another driver on another trip in the minutes before, or nulls.
-
-    Of equally close dropoffs, the one with the smaller id wins.
-    """
-    window, crowding = minutes * MICROS_PER_MINUTE, crowding or Crowding()
-    waiting = _placed(events, "pickup", window).withColumnRenamed("event_id", "pickup_event_id")
-    dropoffs = _placed(events, "dropoff", window).toDF(
-        "dropoff_event_id", "other_trip_id", "other_driver_id", *_SITE, *_AXES, "dropped_at", "slot"
-    )
-    sites = dropoffs.groupBy(*_SITE, *_AXES, "slot").agg(F.expr(f"count(*) > {crowding.dropoffs_per_site} AS is_pile"))
-    sites, pile_count = materialize_with(sites, "count_if(is_pile)")
-    piles, representatives = sites.where("is_pile"), None
-    if pile_count:
-        pile_keys = piles.select(*_SITE, "slot")
-        representatives = materialize(_representatives(lookup(dropoffs, pile_keys, pile_keys.columns, "left_semi"), window))
-        dropoffs = lookup(dropoffs, pile_keys, pile_keys.columns, "left_anti")
 
-    offer = ["pickup_event_id", "struct(distance_km, dropoff_event_id, other_driver_id) AS offer"]
-    recent = f"dropped_at <= micros AND dropped_at >= micros - {window} AND {_ELIGIBLE}"
-    settled = []
-    for radius in _radii(sites, max_km, crowding.sites_per_cube):
-        offers = _within(waiting, dropoffs, radius, recent).selectExpr(*offer)
-        if representatives is not None:
-            offers = offers.union(_from_piles(_within(waiting, piles, radius), representatives, window).selectExpr(*offer))
-        searched = waiting.join(offers.groupBy("pickup_event_id").agg(F.expr("min(offer) AS best")), "pickup_event_id", "left")
-        if radius < max_km:
-            searched = materialize(searched)
-            waiting, searched = searched.where("best IS NULL").drop("best"), searched.where("best IS NOT NULL")
-        settled.append(searched)
-    return reduce(DataFrame.union, settled).select(
-        "pickup_event_id", "best.dropoff_event_id", "best.other_driver_id", "best.distance_km"
-    )
+def _best_offers(offers: DataFrame, radius_km: float) -> DataFrame:
+    # As a plain filter, this would be moved into the join and work out every distance a second time.
+    counts = f"dropoff_event_id IS NOT NULL AND distance_km <= {radius_km}D"
+    best = f"min(struct({', '.join(_OFFER)})) FILTER (WHERE {counts}) AS best"
+    return offers.groupBy("pickup_event_id").agg(F.expr(best))

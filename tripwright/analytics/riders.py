@@ -37,7 +37,11 @@ def rider_rebooking(events: DataFrame, within_minutes: int = REBOOKING_MINUTES)
     )
     # At one instant a cancellation is read first, because a pickup at that very instant is not after it.
     timeline = cancellations.unionByName(pickups, allowMissingColumns=True).withColumns(
-        {"time_left": -epoch_micros("timestamp"), "is_pickup": F.expr("pickup IS NOT NULL"), "ids_left": F.expr("~event_id")}
+        {
+            "time_left": -epoch_micros("timestamp"),
+            "is_pickup": F.expr("pickup IS NOT NULL"),
+            "ids_left": F.bitwise_not("event_id"),
+        }
     )
     backwards = (
         OrderedGroups.of(timeline, ["rider_id"], ["time_left", "is_pickup", "ids_left"])

@@ -16,7 +16,7 @@ from tripwright.queries.catalog import all_queries
 from tripwright.session import build_session
 from tripwright.sources.export import as_json_lines, export_trips_json
 from tripwright.sources.table import TableNotFound
-from tripwright.sources.warehouse import Warehouse, create_tables, read_trips
+from tripwright.sources.warehouse import MAIN_TABLES, Warehouse, create_tables, read_trips
 from tripwright.streaming import ingest as live
 from tripwright.streaming.loops import TimedLoops
 from tripwright.streaming.monitors import MONITORS
@@ -38,11 +38,18 @@ def _timing(args: Namespace) -> dict[str, str]:
 
 
 def _create_tables(spark: SparkSession, args: Namespace) -> object:
-    """Set up the tables that are missing, and optionally load them from a dataset."""
+    """Set up the tables that are missing: empty, on top of a dataset's files, or with a copy of them."""
+    if args.adopt:
+        setup.adopt_tables(Warehouse(spark, args.root), args.adopt)
     warehouse = create_tables(spark, args.root)
     return setup.load_tables(warehouse, args.load_from) if args.load_from else list(warehouse.main_tables)
 
 
+def _import_postgres(spark: SparkSession, args: Namespace) -> object:
+    """Copy a PostgreSQL table into one of the main tables."""
+    return {args.table: setup.import_from_postgres(create_tables(spark, args.root), args.url, args.source, args.table)}
+
+
 def _describe(spark: SparkSession, args: Namespace) -> object:
     """Show the columns, rows and nulls of the main tables; fails if one cannot be read."""
     return setup.describe_tables(Warehouse(spark, args.root))
@@ -168,7 +175,13 @@ def build_parser() -> ArgumentParser:
     wanted.add_argument("--number-of-trips", type=int, default=DEFAULT_LIMIT, help="row limit; 0 for all")
     timing.add_argument("--trigger", help=f"an interval such as '5 seconds', or {UNTIL_DRAINED}")
 
-    command(_create_tables, tables).add_argument("--load-from", metavar="DATA_DIR")
+    contents = command(_create_tables, tables).add_mutually_exclusive_group()
+    contents.add_argument("--adopt", metavar="DATA_DIR", help="start from this dataset without copying it")
+    contents.add_argument("--load-from", metavar="DATA_DIR", help="copy this dataset in")
+    database = command(_import_postgres, tables)
+    database.add_argument("url", help="a JDBC URL")
+    database.add_argument("source", help="the table's name in the database")
+    database.add_argument("table", choices=[spec.name for spec in MAIN_TABLES])
     command(_ingest, tables, source).add_argument(
         "--on-invalid", type=ingest.OnInvalid, choices=list(ingest.OnInvalid), default=ingest.OnInvalid.REJECT_BATCH
     )
@@ -205,7 +218,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tripwright").setLevel(logging.INFO)
     try:
         _show(args.run(SparkSession.getActiveSession() or build_session(args.master), args))
-    except (ValueError, TableNotFound) as error:
+    except (ValueError, FileNotFoundError, TableNotFound) as error:
         print(f"tripwright: {error}", file=sys.stderr)
         return 2
     return 0

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
+AXES = ("x", "y", "z")
 CELLS_PER_DEGREE = 100
 # Cell numbers run from minus these to plus these.
 _LAT_CELLS, LON_CELLS = 90 * CELLS_PER_DEGREE, 180 * CELLS_PER_DEGREE
@@ -58,8 +59,8 @@ def cell_of(point: Point, name: str = "cell", per_degree: int = CELLS_PER_DEGREE
 def cartesian_km(point: Point) -> list[Column]:
     """The columns ``x``, ``y`` and ``z`` from the Earth's centre, which have no seam at a pole or the date line."""
     lat, lon = f"radians({point.lat})", f"radians({point.lon})"
-    axes = {"x": f"cos({lat}) * cos({lon})", "y": f"cos({lat}) * sin({lon})", "z": f"sin({lat})"}
-    return [F.expr(f"{EARTH_RADIUS_KM}D * {unit} AS {axis}") for axis, unit in axes.items()]
+    units = (f"cos({lat}) * cos({lon})", f"cos({lat}) * sin({lon})", f"sin({lat})")
+    return [F.expr(f"{EARTH_RADIUS_KM}D * {unit} AS {axis}") for axis, unit in zip(AXES, units, strict=True)]
 
 
 def cell_id(name: str = "cell") -> Column:

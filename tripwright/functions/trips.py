@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 MIN_DISTANCE_KM, MAX_DISTANCE_KM = 2, 50
 DISTANCE_SEED = 42
 
+# An event's position as a field for :func:`first_event`.
+POINT_FIELD = "struct(location_lat AS lat, location_lon AS lon) AS point"
+
 
 def location_object(with_address: bool = True) -> Column:
     """An event's position as ``{lat, lon, address}`` or ``{lat, lon}``."""
@@ -18,12 +21,13 @@ def location_object(with_address: bool = True) -> Column:
 
 def first_event(checkpoint: str, *fields: str) -> Column:
     """Aggregate: ``timestamp``, ``event_id`` and ``fields`` of the earliest event at a checkpoint, or null."""
-    return F.expr(f"min(struct({', '.join(('timestamp', 'event_id', *fields))})) FILTER (WHERE checkpoint = '{checkpoint}')")
+    event = ", ".join(("timestamp", "event_id", *fields))
+    return F.expr(f"min(struct({event})) FILTER (WHERE checkpoint = '{checkpoint}')")
 
 
 def first_point(checkpoint: str) -> Column:
     """Aggregate: ``{lat, lon}`` of the earliest event at a checkpoint, or null."""
-    return first_event(checkpoint, "struct(location_lat AS lat, location_lon AS lon) AS point")["point"]
+    return first_event(checkpoint, POINT_FIELD)["point"]
 
 
 def time_bounds() -> list[Column]:

@@ -82,7 +82,8 @@ class CancellationModel:
 
         features = f"array({', '.join(_log_odds(base_rate, leave_own_out=True))}) AS features"
         examples = materialize(_with_history(trips, history).selectExpr("CAST(cancelled AS DOUBLE) AS label", features))
-        fitted = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples.withColumn("features", array_to_vector("features")))
+        vectors = examples.withColumn("features", array_to_vector("features"))
+        fitted = LogisticRegression(regParam=0.01, tol=1e-4).fit(vectors)
         return cls(history, base_rate, fitted.intercept, fitted.coefficients.toArray().tolist())
 
     def predict(self, pickups: DataFrame) -> DataFrame:

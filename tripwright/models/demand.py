@@ -44,7 +44,8 @@ def forecast_hourly_pickups(events: DataFrame, week_start: str | datetime, weeks
     start = parse_time_argument(week_start)
     pickups = located_events(events, "pickup").withColumn("origin", time_literal(start - timedelta(weeks=weeks)))
     in_period = pickups.where(f"timestamp >= origin AND timestamp < origin + INTERVAL {7 * (weeks + 1):d} DAYS")
-    timed = in_period.select(*cell_of(EVENT_POINT, "area", 1), F.expr("(timestamp - origin) DIV INTERVAL 1 HOUR AS age"))
+    age = F.expr("(timestamp - origin) DIV INTERVAL 1 HOUR AS age")
+    timed = in_period.select(*cell_of(EVENT_POINT, "area", 1), age)
     counts = materialize(
         timed.groupBy("area_lat", "area_lon", F.expr(f"CAST(pmod(age, {HOURS_PER_WEEK}) AS INT) AS slot")).agg(
             F.expr(f"count_if(age < {weeks * HOURS_PER_WEEK}) AS past"),

@@ -11,6 +11,9 @@ from tripwright.sources.scratch import materialize
 SUGGESTIONS = 3
 
 _CELL = ["cell_lat", "cell_lon"]
+_AREA = f"struct(floor(cell_lat / {CELLS_PER_DEGREE}), floor(cell_lon / {CELLS_PER_DEGREE}))"
+# Only ever applied to groups already cut down to their best few cells.
+_CELLS_BY_POSITION = "sort_array(collect_list(struct(position, struct(cell_lat, cell_lon) AS cell))).cell"
 
 
 def suggest_destinations(events: DataFrame, n: int = SUGGESTIONS) -> DataFrame:
@@ -21,14 +24,22 @@ def suggest_destinations(events: DataFrame, n: int = SUGGESTIONS) -> DataFrame:
     """
     dropoffs = located_events(events, "dropoff").groupBy("rider_id", *cell_of(EVENT_POINT))
     visits = materialize(dropoffs.agg(F.expr("count(*) AS visits")))
-    area = f"struct({', '.join(f'floor({axis} / {CELLS_PER_DEGREE})' for axis in _CELL)}) AS area"
-    cells = materialize(visits.groupBy(*_CELL).agg(F.expr("sum(visits) AS popularity"), F.expr(area)))
-
-    ranking = "sort_array(collect_list(struct(position, struct(cell_lat, cell_lon) AS cell))).cell"
-    own = top_per_key(lookup(visits, cells, _CELL), ["rider_id"], ["visits DESC", "popularity DESC", *_CELL], n)
-    riders = own.groupBy("rider_id").agg(F.expr(f"{ranking} AS own"), F.expr("min_by(area, position) AS area"))
-    local = top_per_key(cells, ["area"], ["popularity DESC", *_CELL], n).groupBy("area").agg(F.expr(f"{ranking} AS local"))
+    cells = materialize(visits.groupBy(*_CELL).agg(F.expr("sum(visits) AS popularity"), F.expr(f"{_AREA} AS area")))
+
+    own = (
+        top_per_key(lookup(visits, cells, _CELL), ["rider_id"], ["visits DESC", "popularity DESC", *_CELL], n)
+        .groupBy("rider_id")
+        .agg(F.expr(f"{_CELLS_BY_POSITION} AS own"), F.expr("min_by(area, position) AS area"))
+    )
+    local = (
+        top_per_key(cells, ["area"], ["popularity DESC", *_CELL], n)
+        .groupBy("area")
+        .agg(F.expr(f"{_CELLS_BY_POSITION} AS local"))
+    )
     leaders = cells.orderBy(F.desc("popularity"), *_CELL).limit(n).selectExpr("*", "-popularity AS position")
-    offers = lookup(riders, local, ["area"]).withColumn("anywhere", leaders.selectExpr(ranking).scalar())
-    listed = offers.selectExpr("rider_id", f"posexplode(slice(array_distinct(concat(own, local, anywhere)), 1, {n:d}))")
-    return listed.selectExpr("rider_id", "pos + 1 AS position", "col.*")
+    anywhere = leaders.selectExpr(_CELLS_BY_POSITION).scalar()
+
+    offers = lookup(own, local, ["area"]).withColumn("anywhere", anywhere)
+    chosen = f"slice(array_distinct(concat(own, local, anywhere)), 1, {n:d})"
+    listed = offers.selectExpr("rider_id", f"posexplode({chosen}) AS (offset, cell)")
+    return listed.selectExpr("rider_id", "offset + 1 AS position", "cell.*")

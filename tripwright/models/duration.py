@@ -51,7 +51,8 @@ class DurationModel:
         training = _described(trips).selectExpr("*", "ln(duration_seconds) AS label")
         formula = f"{log(SHORTEST_SECONDS * LONGEST_SECONDS) / 2}D"
         if not training.isEmpty():
-            examples = training.select("label", array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")).alias("features"))
+            features = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})"))
+            examples = training.select("label", features.alias("features"))
             fitted = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
             terms = (f"{weight}D * {feature}" for weight, feature in zip(fitted.coefficients, _FEATURES, strict=True))
             formula = " + ".join([f"{fitted.intercept}D", *terms])

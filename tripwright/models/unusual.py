@@ -5,6 +5,7 @@ distribution, and each score comes with the aspect that contributed most.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,10 +53,11 @@ def trip_profiles(events: DataFrame) -> DataFrame:
         F.expr("min(driver_id) != max(driver_id) AS several_drivers"),
     )
     opening, closing = Point.inside("opening"), Point.inside("closing")
+    duration = seconds_between("opening.timestamp", "closing.timestamp")
     measured = trips.select(
         "*",
         *cell_of(opening, "area", 1),
-        F.when(F.expr("events > 1"), seconds_between("opening.timestamp", "closing.timestamp")).alias("duration_seconds"),
+        F.when(F.expr("events > 1"), duration).alias("duration_seconds"),
         F.when(F.expr("driven"), great_circle_km(opening, closing)).alias("route_km"),
     )
     return measured.selectExpr(
@@ -83,26 +85,29 @@ class NormalTrips:
         return cls(histograms, dict(histograms.groupBy("aspect").max("trips").collect()))
 
     def score(self, profiles: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
-        """Add ``score``, which is 0 for a trip in the fullest bin of every aspect, ``main_reason`` and ``is_unusual``."""
-        scored, surprises = profiles, {}
-        for aspect, rule in _ASPECTS.items():
-            bins = self.histograms.where(f"aspect = '{aspect}'").selectExpr(f"bin AS {aspect}_bin", f"trips AS {aspect}_trips")
-            # No aspect has more bins than the globe has whole-degree areas, which bounds the broadcast.
-            scored = scored.join(F.broadcast(bins), F.expr(f"{aspect}_bin = {rule}"), "left")
-            rarity = f"ln({self.peaks.get(aspect, 0) + 1} / (coalesce({aspect}_trips, 0) + 1))"
-            surprises[aspect] = f"IF(({rule}) IS NULL, 0, {rarity}) AS {aspect}_surprise"
-        ranked = ", ".join(f"struct({aspect}_surprise AS surprise, '{aspect}' AS aspect)" for aspect in surprises)
-        total = " + ".join(f"{aspect}_surprise" for aspect in surprises)
-        return scored.selectExpr("*", *surprises.values()).selectExpr(
+        """Add ``score``, ``main_reason`` and ``is_unusual``. A trip in the fullest bin of every aspect scores 0."""
+        scored = reduce(self._with_surprise, _ASPECTS, profiles)
+        ranked = ", ".join(f"struct({aspect}_surprise AS surprise, '{aspect}' AS aspect)" for aspect in _ASPECTS)
+        total = " + ".join(f"{aspect}_surprise" for aspect in _ASPECTS)
+        return scored.selectExpr(
             *profiles.columns,
             f"{total} AS score",
             f"greatest({ranked}).aspect AS main_reason",
             f"{total} >= {threshold}D AS is_unusual",
         )
 
+    def _with_surprise(self, profiles: DataFrame, aspect: str) -> DataFrame:
+        """Add the logarithm of how much rarer each trip's bin is than the aspect's fullest."""
+        bins, own_bin = self.histograms.where(f"aspect = '{aspect}'"), _ASPECTS[aspect]
+        rarity = f"ln({self.peaks.get(aspect, 0) + 1} / (coalesce(trips, 0) + 1))"
+        # No aspect has more bins than the globe has whole-degree areas, which bounds the broadcast.
+        counted = profiles.join(F.broadcast(bins), F.expr(f"bin = {own_bin}"), "left")
+        return counted.selectExpr(*profiles.columns, f"IF(({own_bin}) IS NULL, 0, {rarity}) AS {aspect}_surprise")
+
 
 def score_unusual_trips(events: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
     """Learn what is normal from all trips, and score every one of them against it."""
     profiles = materialize(trip_profiles(events))
+    scored = NormalTrips.fit(profiles).score(profiles, threshold)
     measures = ["start_time", "events", "duration_seconds", "route_km", "speed_kmh"]
-    return NormalTrips.fit(profiles).score(profiles, threshold).select("trip_id", *measures, "score", "main_reason", "is_unusual")
+    return scored.select("trip_id", *measures, "score", "main_reason", "is_unusual")

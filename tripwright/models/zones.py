@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.functions.geo import EARTH_RADIUS_KM, EVENT_POINT, Point, cartesian_km, great_circle_km
+from tripwright.functions.geo import AXES, EARTH_RADIUS_KM, EVENT_POINT, Point, cartesian_km, great_circle_km
 from tripwright.operators.events import located_events
 from tripwright.sources.scratch import materialize
 
@@ -22,16 +22,14 @@ POOL_KM = 0.5
 SEED_CANDIDATES, SEED_KM = 1000, 4
 REFINEMENTS = 4
 
-_AXES = ("x", "y", "z")
-
 
 def _pooled(points: DataFrame, *keys: str) -> DataFrame:
-    means = [F.expr(f"sum({axis} * weight) / sum(weight) AS {axis}") for axis in _AXES]
+    means = [F.expr(f"sum({axis} * weight) / sum(weight) AS {axis}") for axis in AXES]
     return points.groupBy(*map(F.expr, keys)).agg(*means, F.expr("sum(weight) AS weight"))
 
 
 def _cubes(side_km: float) -> list[str]:
-    return [f"floor({axis} / {side_km}D) AS cube_{axis}" for axis in _AXES]
+    return [f"floor({axis} / {side_km}D) AS cube_{axis}" for axis in AXES]
 
 
 def _on_surface(points: np.ndarray) -> np.ndarray:
@@ -40,8 +38,8 @@ def _on_surface(points: np.ndarray) -> np.ndarray:
 
 def _first_centres(pools: DataFrame, zones: int) -> np.ndarray:
     """Among the busiest spots, keep picking the one that shortens the way to a centre the most."""
-    spots = _pooled(pools, *_cubes(SEED_KM)).orderBy(F.desc("weight"), *(f"cube_{axis}" for axis in _AXES))
-    busiest = np.array(spots.limit(SEED_CANDIDATES).select(*_AXES, "weight").collect()).reshape(-1, 4)
+    spots = _pooled(pools, *_cubes(SEED_KM)).orderBy(F.desc("weight"), *(f"cube_{axis}" for axis in AXES))
+    busiest = np.array(spots.limit(SEED_CANDIDATES).select(*AXES, "weight").collect()).reshape(-1, 4)
     points, weights = busiest[:, :3], busiest[:, 3]
     apart = np.linalg.norm(points[:, None] - points[None, :], axis=2)
     way, chosen = np.full(len(points), float(REACH_KM)), []
@@ -60,7 +58,8 @@ class ZoneModel:
     @classmethod
     def fit(cls, pickups: DataFrame, zones: int = MAX_ZONES) -> "ZoneModel":
         """Learn at most ``zones`` centres from events with usable points."""
-        pools = materialize(_pooled(pickups.select(*cartesian_km(EVENT_POINT), F.expr("1 AS weight")), *_cubes(POOL_KM)))
+        points = pickups.select(*cartesian_km(EVENT_POINT), F.expr("1 AS weight"))
+        pools = materialize(_pooled(points, *_cubes(POOL_KM)))
         centres = _first_centres(pools, zones)
         for _ in range(REFINEMENTS if len(centres) else 0):
             served = cls(centres)._nearest(pools).where(f"squared_km <= {REACH_KM**2}")
@@ -80,7 +79,7 @@ class ZoneModel:
 
     def _nearest(self, points: DataFrame) -> DataFrame:
         centres = f"CAST(array({', '.join(map(_doubles, self.centres))}) AS ARRAY<ARRAY<DOUBLE>>)"
-        square = " + ".join(f"pow({axis} - centre[{index}], 2)" for index, axis in enumerate(_AXES))
+        square = " + ".join(f"pow({axis} - centre[{index}], 2)" for index, axis in enumerate(AXES))
         apart = points.selectExpr("*", f"transform({centres}, centre -> {square}) AS squares")
         return apart.selectExpr(
             *points.columns,

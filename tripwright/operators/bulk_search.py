@@ -16,8 +16,8 @@ from tripwright.sources.scratch import materialize, materialize_with
 
 # Trips per page, and pages per page of the next level.
 PAGE_SIZE = 32
-# An estimate is unsure about one quantile of starts and one of ends: 2/128 of the lane, or 1.6%.
-QUANTILES = 128
+# An estimate is unsure about one quantile of starts and one of ends: at most 2/128 + 4/2000 of the lane, or 1.8%.
+QUANTILES, _QUANTILE_ACCURACY = 128, 2000
 
 # Stand-ins, in microseconds, for an absent bound or end. Both lie far outside any real time.
 _DAWN, _NEVER = -(2**61), 2**61
@@ -25,7 +25,7 @@ _TRIP_VALUES = ("trip_id", "start_time", "end_time", "distance_km")
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """Each request's ``lane``, ``earliest`` start, ``latest`` end and ``wanted`` rows, and whether it is ``readable``."""
+    """Each request's ``lane``, ``earliest`` start, ``latest`` end and ``wanted`` rows, and if it is ``readable``."""
     parsed = requests.withColumns({"since": parse_event_time("start_time"), "until": parse_event_time("end_time")})
     return parsed.withColumns({name: epoch_micros(name) for name in ("since", "until")}).selectExpr(
         "request_id",
@@ -115,20 +115,25 @@ def answer_search_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
 
 def _histogram(trips: DataFrame) -> DataFrame:
     """Each lane's trips counted in boxes bounded by its quantiles of start and end time."""
-    laned = _in_lanes(trips).select("lane", "starts", "ends")
+    laned, times = _in_lanes(trips).select("lane", "starts", "ends"), ("starts", "ends")
     shares = ", ".join(f"{part / QUANTILES}D" for part in range(1, QUANTILES + 1))
     quantiles = laned.groupBy("lane").agg(
-        *(F.expr(f"percentile_approx({time}, array({shares}), 2000) AS {time}") for time in ("starts", "ends"))
+        *(F.expr(f"percentile_approx({time}, array({shares}), {_QUANTILE_ACCURACY}) AS {time}") for time in times)
     )
     # A quantile gets a bucket to itself, so that trips tied at one instant are never in doubt.
-    edges = quantiles.selectExpr(
-        "lane",
-        *(f"sort_array(array_union({time}, transform({time}, at -> at + 1))) AS {time}_edges" for time in ("starts", "ends")),
+    edges = [f"sort_array(array_union({time}, transform({time}, at -> at + 1))) AS {time}_edges" for time in times]
+    buckets = [bucket_number(time, f"{time}_edges", 2 * QUANTILES).alias(f"{time}_bucket") for time in times]
+    return (
+        lookup(laned, materialize(quantiles.selectExpr("lane", *edges)), ["lane"], "inner")
+        .groupBy("lane", *buckets)
+        .agg(
+            F.expr("min(starts) AS first_start"),
+            F.expr("max(starts) AS last_start"),
+            F.expr("min(ends) AS first_end"),
+            F.expr("max(ends) AS last_end"),
+            F.expr("count(*) AS trips"),
+        )
     )
-    buckets = [bucket_number(time, f"{time}_edges", 2 * QUANTILES).alias(f"{time}_bucket") for time in ("starts", "ends")]
-    extent = ["min(starts) AS first_start", "max(starts) AS last_start", "min(ends) AS first_end", "max(ends) AS last_end"]
-    boxed = lookup(laned, materialize(edges), ["lane"], "inner").groupBy("lane", *buckets)
-    return boxed.agg(*map(F.expr, [*extent, "count(*) AS trips"]))
 
 
 def estimate_search_counts(requests: DataFrame, trips: DataFrame) -> DataFrame:

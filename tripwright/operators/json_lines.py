@@ -90,7 +90,10 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
     type_checks = [
         error_if("_text.location IS NOT NULL AND NOT _has_location", "location", "wrong_type", "_text.location"),
-        *(error_if(f"{text} IS NOT NULL AND {name} IS NULL", name, "wrong_type", text) for name, (*_, text) in fields.items()),
+        *(
+            error_if(f"{text} IS NOT NULL AND {name} IS NULL", name, "wrong_type", text)
+            for name, (_, _, text) in fields.items()
+        ),
     ]
     whole_line = "array(named_struct('field', 'raw_line', 'problem', _defect, 'bad_value', CAST(NULL AS STRING)))"
     checked = check_events(add_errors(flat, type_checks))

@@ -20,7 +20,9 @@ def lookup(
     return rows.join(renamed, matches, how).drop(*(f"_{key}" for key in keys))
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, name: str = "position") -> DataFrame:
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, name: str = "position"
+) -> DataFrame:
     """The first ``n`` rows of each key, numbered from 1 in the column ``name``.
 
     For small ``n`` Spark applies the limit before the shuffle too, so a task sends at most ``n`` rows per key.

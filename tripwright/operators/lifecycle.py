@@ -31,7 +31,8 @@ def completing_batches(counts: DataFrame) -> DataFrame:
     everything before the others. Every batch adds an event, so only the first two of a trip can matter.
     """
     earliest = top_per_key(counts, ["trip_id"], ["batch_id NULLS FIRST"], EVENTS_PER_TRIP)
-    running = earliest.selectExpr("*", "sum(events) OVER (PARTITION BY trip_id ORDER BY batch_id NULLS FIRST) AS so_far")
+    so_far = "sum(events) OVER (PARTITION BY trip_id ORDER BY batch_id NULLS FIRST)"
+    running = earliest.selectExpr("*", f"{so_far} AS so_far")
     return running.where(f"so_far = {EVENTS_PER_TRIP}").selectExpr("trip_id", "batch_id AS completed_batch_id")
 
 
@@ -51,32 +52,39 @@ def pending_trips(tracker: DataFrame) -> DataFrame:
     return tracker.where(PENDING)
 
 
-def _against_trips(staging: DataFrame, trips: DataFrame, how: str, up_to_completion: bool) -> DataFrame:
-    """Semi or anti join of staged events with tracker rows, adding the canonical id as ``trip_key``."""
-    keys = trips.withColumnRenamed("trip_id", "trip_key")
+def match_events(staging: DataFrame, trips: DataFrame, up_to_completion: bool = False) -> DataFrame:
+    """Add ``leaves_as``: the canonical id of an event whose trip is among the tracker rows ``trips``, else null.
+
+    With ``up_to_completion``, events from a ``batch_id`` after the trip's ``completed_batch_id`` do not match.
+    """
+    cutoff = ["completed_batch_id"] if up_to_completion else []
     in_time = "(batch_id > completed_batch_id) IS NOT TRUE" if up_to_completion else "true"
-    return lookup(staging.withColumn("trip_key", canonical_trip_id()), keys, ["trip_key"], how, only_if=in_time)
+    keys = trips.selectExpr("trip_id AS trip_key", "true AS leaves", *cutoff)
+    matched = lookup(staging.withColumn("trip_key", canonical_trip_id()), keys, ["trip_key"], only_if=in_time)
+    return matched.selectExpr(*staging.columns, "IF(leaves, trip_key, NULL) AS leaves_as")
 
 
-def select_flushable_events(staging: DataFrame, tracker: DataFrame, up_to_completion: bool = False) -> DataFrame:
-    """The staged events of pending trips, under their canonical trip id.
+def split_events(matched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events of :func:`match_events` that leave, under their canonical trip id, and those that stay, unchanged."""
+    leaving = matched.where("leaves_as IS NOT NULL").withColumn("trip_id", F.expr("leaves_as"))
+    return leaving.drop("leaves_as"), matched.where("leaves_as IS NULL").drop("leaves_as")
 
-    With ``up_to_completion``, events from a ``batch_id`` after the trip's ``completed_batch_id`` are left out.
-    """
-    flushable = _against_trips(staging, pending_trips(tracker), "left_semi", up_to_completion)
-    return flushable.withColumn("trip_id", F.col("trip_key")).drop("trip_key")
+
+def select_flushable_events(staging: DataFrame, tracker: DataFrame) -> DataFrame:
+    """The staged events of pending trips, as the archive gets them."""
+    leaving, _ = split_events(match_events(staging, pending_trips(tracker)))
+    return leaving
 
 
-def evict_flushed_events(
-    staging: DataFrame, tracker: DataFrame, require_complete: bool = True, up_to_completion: bool = False
-) -> DataFrame:
-    """The staged events that :func:`select_flushable_events` leaves behind, unchanged.
+def evict_flushed_events(staging: DataFrame, tracker: DataFrame, require_complete: bool = True) -> DataFrame:
+    """The staged events that remain after a flush.
 
     Without ``require_complete``, events of unstamped trips that are not complete go too, although no flush
     archives them.
     """
-    leaving = pending_trips(tracker) if require_complete else tracker.where("flushed_at IS NULL")
-    return _against_trips(staging, leaving, "left_anti", up_to_completion).drop("trip_key")
+    evicted = pending_trips(tracker) if require_complete else tracker.where("flushed_at IS NULL")
+    _, staying = split_events(match_events(staging, evicted))
+    return staying
 
 
 def mark_flushed(tracker: DataFrame, now: str | datetime) -> DataFrame:
@@ -86,4 +94,6 @@ def mark_flushed(tracker: DataFrame, now: str | datetime) -> DataFrame:
 
 def tracker_state() -> Column:
     """Where a tracker row stands: ``stamped``, ``pending`` or ``incomplete``."""
-    return F.expr("CASE WHEN flushed_at IS NOT NULL THEN 'stamped' WHEN is_complete THEN 'pending' ELSE 'incomplete' END")
+    return F.expr(
+        "CASE WHEN flushed_at IS NOT NULL THEN 'stamped' WHEN is_complete THEN 'pending' ELSE 'incomplete' END"
+    )

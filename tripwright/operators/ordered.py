@@ -18,10 +18,10 @@ from tripwright.functions.times import JSON_TIME_FORMAT
 
 # The sample, and with it the broadcast table of slices, has about this many rows at most.
 MAX_CUTS = 50_000
-CUTS_PER_PARTITION = 8
+CUTS_PER_PARTITION = 24
 ROWS_PER_SLICE = 1_000_000
-# A group that is drawn this often holds about half a shuffle partition or more.
-LARGE_GROUP_DRAWS = 4
+# A group that is drawn this often holds about a third of a shuffle partition or more.
+LARGE_GROUP_DRAWS = 8
 
 _JSON_OPTIONS = {"timestampNTZFormat": JSON_TIME_FORMAT}
 

@@ -101,7 +101,8 @@ def compare_with_stored(events: DataFrame, stored: DataFrame) -> DataFrame:
     summary = F.struct(*time_bounds(), overall_status().alias("status"), F.expr("count(*) AS slots"))
     current = events.groupBy("trip_id").agg(summary.alias("current"))
     earlier = stored.selectExpr(
-        "trip_id", "struct(start_time, end_time, status, coalesce(array_size(pickup), event_count, 0) AS slots) AS stored"
+        "trip_id",
+        "struct(start_time, end_time, status, coalesce(array_size(pickup), event_count, 0) AS slots) AS stored",
     )
     compared = current.join(earlier, "trip_id", "full").selectExpr(
         "trip_id",

@@ -93,6 +93,8 @@ class Ingester:
         return highest
 
 
-def ingest_events(warehouse: Warehouse, feed: DataFrame, on_invalid: OnInvalid = OnInvalid.REJECT_BATCH) -> IngestReport:
+def ingest_events(
+    warehouse: Warehouse, feed: DataFrame, on_invalid: OnInvalid = OnInvalid.REJECT_BATCH
+) -> IngestReport:
     """Validate, flatten and number nested events and append them to staging; by default each batch all or nothing."""
     return Ingester(warehouse).add_feed(feed, on_invalid)

@@ -74,13 +74,14 @@ def flush_completed_trips(
             return reported(FlushReport())
         snapshot = staging.snapshot()
         staged = staging.read(*FEED_POSITION.names, snapshot=snapshot)
-        moving = lifecycle.select_flushable_events(staged, pending, up_to_completion)
-        remaining = lifecycle.evict_flushed_events(staged, pending, up_to_completion=up_to_completion)
-        drafts = side_by_side(
-            warehouse.spark,
-            lambda: archive.draft_append(IdRange.of(moving, "event_id").not_stored_in(moving, archive.read())),
-            lambda: staging.draft_replacement(snapshot, remaining),
-            lambda: tracker.draft_upsert(stamped),
-        )
+        with cached(lifecycle.match_events(staged, pending, up_to_completion)) as matched:
+            leaving, staying = lifecycle.split_events(matched)
+            unarchived = IdRange.of(leaving, "event_id").not_stored_in(leaving, archive.read())
+            drafts = side_by_side(
+                warehouse.spark,
+                lambda: archive.draft_append(unarchived),
+                lambda: staging.draft_replacement(snapshot, staying),
+                lambda: tracker.draft_upsert(stamped),
+            )
     events_archived, _, trips_flushed = (draft.publish() for draft in drafts)
     return reported(FlushReport(trips_flushed, events_archived))

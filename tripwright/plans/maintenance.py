@@ -1,5 +1,6 @@
 """Upkeep of staging and the archive."""
 
+from datetime import date
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from tripwright.operators.events import distinct_events
 from tripwright.operators.keyed import lookup
 from tripwright.schemas import EVENTS_PER_TRIP, FEED_POSITION
 from tripwright.sources.scratch import materialize
+from tripwright.sources.table import Draft, Table
 from tripwright.sources.warehouse import Warehouse
 
 TARGET_FILE_BYTES = 512 << 20
@@ -34,12 +36,31 @@ def deduplicate_staging(warehouse: Warehouse) -> DataFrame:
     return lookup(kept.select("event_id", "trip_id", "timestamp", "checkpoint", "copies"), completeness, ["trip_id"])
 
 
+def _rows_per_date(events: DataFrame) -> dict[date, int]:
+    return dict(events.groupBy("event_date").count().collect())
+
+
+def _publish_if_whole(draft: Draft, expected: dict[date, int]) -> None:
+    if _rows_per_date(draft.read()) != expected:
+        raise RowCountMismatch("rewriting the archive changed its row counts; the old files stay in use")
+    draft.publish()
+
+
+def _lay_out_by_date(archive: Table) -> None:
+    snapshot = archive.snapshot()
+    events = archive.read(*FEED_POSITION.names, "event_date", snapshot=snapshot)
+    _publish_if_whole(archive.draft_replacement(snapshot, events), _rows_per_date(events))
+
+
 def compact_archive(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
     """Rewrite the archive's dates that have more files than their size calls for, and return how many there were.
 
     Readers switch to the new files all at once, and only after each date's rows have been counted in them.
+    Adopted files are first copied into the archive's own layout.
     """
     archive = warehouse.archive
+    if archive.snapshot().adopted:
+        _lay_out_by_date(archive)
     snapshot = archive.snapshot()
     totals = ["count(*) AS files", "sum(bytes) AS bytes", "sum(rows) AS rows"]
     dates = archive.data_files(snapshot).groupBy("event_date").agg(*map(F.expr, totals)).collect()
@@ -53,8 +74,5 @@ def compact_archive(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_B
         .where(f"{shards_of_date} IS NOT NULL")
         .repartition(sum(shards.values()), "event_date", F.expr(f"pmod(xxhash64(event_id), {shards_of_date})"))
     )
-    draft = archive.draft_dates(snapshot, rows)
-    if dict(draft.read().groupBy("event_date").count().collect()) != {day.event_date: day.rows for day in scattered}:
-        raise RowCountMismatch(f"compaction of {archive.location} changed the row counts; the old files stay")
-    draft.publish()
+    _publish_if_whole(archive.draft_dates(snapshot, rows), {day.event_date: day.rows for day in scattered})
     return len(scattered)

@@ -6,12 +6,20 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from tripwright.plans.steps import reported, side_by_side
-from tripwright.sources.datasets import load
+from tripwright.sources.datasets import load, table_path
+from tripwright.sources.postgres import read_postgres_table
 from tripwright.sources.warehouse import Warehouse
 
 _INITIAL_LOAD = "initial-load"
 
 
+def adopt_tables(warehouse: Warehouse, data_dir: str, names: Iterable[str] | None = None) -> Warehouse:
+    """Set up missing main tables on top of a dataset's files, which are neither copied nor ever changed."""
+    for name in warehouse.main_tables if names is None else names:
+        warehouse.main_tables[name].create(adopt=table_path(data_dir, name))
+    return warehouse.create_missing()
+
+
 def load_tables(warehouse: Warehouse, data_dir: str, names: Iterable[str] | None = None) -> dict[str, int]:
     """Copy main tables unchanged from a dataset and return the rows loaded into each. A table is loaded only once."""
     spark, tables = warehouse.spark, warehouse.main_tables
@@ -20,6 +28,12 @@ def load_tables(warehouse: Warehouse, data_dir: str, names: Iterable[str] | None
     return reported(dict(zip(names, side_by_side(spark, *copies), strict=True)))
 
 
+def import_from_postgres(warehouse: Warehouse, url: str, source_table: str, name: str) -> int:
+    """Copy a database table into the main table ``name`` and return its rows. A table is loaded only once."""
+    table = warehouse.main_tables[name]
+    return table.append(read_postgres_table(warehouse.spark, url, source_table, table.spec.schema), _INITIAL_LOAD)
+
+
 def describe_tables(warehouse: Warehouse) -> DataFrame:
     """One row per column of each main table, with its position, the table's rows and the column's nulls."""
     profiles = []

@@ -65,7 +65,8 @@ def refresh_stale_trips(
     events, stored = identified_events(warehouse.events()), warehouse.trips.read("event_count")
     verdicts = materialize(rollup.compare_with_stored(events, stored))
     changed = verdicts.where("action IN ('inserted', 'updated')").select("trip_id")
-    with cached(_trip_rows(warehouse, lookup(events, changed, ["trip_id"], "left_semi"), seed, max_list_bytes)) as rebuilt:
+    changed_events = lookup(events, changed, ["trip_id"], "left_semi")
+    with cached(changed_events), cached(_trip_rows(warehouse, changed_events, seed, max_list_bytes)) as rebuilt:
         warehouse.trips.upsert(rebuilt.drop("distance_km").join(stored.select("trip_id", "distance_km"), "trip_id"))
         warehouse.trips.append(rebuilt.join(stored, "trip_id", "left_anti"))
     return verdicts

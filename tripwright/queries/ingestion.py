@@ -8,9 +8,9 @@ from tripwright.functions import addresses, ids, times
 from tripwright.operators import events, json_lines, validation
 from tripwright.plans import ingest, setup
 from tripwright.queries.shared import CHECKED_FEED, FLAT_COLUMNS, empty_tables, staged, time_sql, uuid_sql
-from tripwright.sources.datasets import load
+from tripwright.sources.datasets import load, load_spread
 from tripwright.sources.scratch import scratch_folder
-from tripwright.sources.warehouse import ARCHIVE, STAGING, TRACKER, TRIPS
+from tripwright.sources.warehouse import MAIN_TABLES
 from tripwright.streaming import ingest as live
 
 
@@ -33,7 +33,7 @@ CREATE_TABLES_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{table.name}' AS table_name, '{column}' AS column_name, {position} AS position,
         0::BIGINT AS rows_when_created, count(*) AS row_count, count(*) - count({column}) AS null_count
     FROM {table.name}"""
-    for table in (STAGING, ARCHIVE, TRACKER, TRIPS)
+    for table in MAIN_TABLES
     for position, column in enumerate(table.schema.names, start=1)
 )
 
@@ -55,7 +55,7 @@ FROM valid WHERE batch_id NOT IN (SELECT batch_id FROM checked WHERE NOT is_vali
 def ingest_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each event line once the lines were ingested as a folder of files: staged or quarantined."""
     warehouse, folder = empty_tables(spark), scratch_folder(spark, "lines")
-    load(spark, data_dir, "event_lines").select("raw_line").write.mode("append").text(folder)
+    load_spread(spark, data_dir, "event_lines").select("raw_line").write.mode("append").text(folder)
     live.ingest_json_files(warehouse, folder)
     accepted = warehouse.staging.read().selectExpr("true AS accepted", *schemas.FLAT_EVENT.names)
     rejected = warehouse.quarantined_lines.read().selectExpr("false AS accepted", "raw_line AS rejected_line")
@@ -67,7 +67,8 @@ def _json_text_sql(path: str) -> str:
 
 
 def _json_number_sql(path: str) -> str:
-    return f"CASE WHEN json_type(doc, '$.{path}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (doc ->> '$.{path}')::DOUBLE END"
+    is_number = f"json_type(doc, '$.{path}') IN ('DOUBLE', 'BIGINT', 'UBIGINT')"
+    return f"CASE WHEN {is_number} THEN (doc ->> '$.{path}')::DOUBLE END"
 
 
 _DOCUMENTS = "documents AS (SELECT *, CASE WHEN json_valid(raw_line) THEN raw_line END AS doc FROM event_lines)"
@@ -96,7 +97,7 @@ SELECT accepted, raw_line AS rejected_line FROM judged WHERE NOT accepted
 
 def validate_event_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each event line has the shape of an event, and which fields fail if not."""
-    return json_lines.validate_event_shape(load(spark, data_dir, "event_lines")).drop("raw_line")
+    return json_lines.validate_event_shape(load_spread(spark, data_dir, "event_lines")).drop("raw_line")
 
 
 _FAILING_FIELDS = ", ".join(

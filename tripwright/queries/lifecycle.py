@@ -15,8 +15,8 @@ from tripwright.queries.shared import (
     FLUSH_TIME,
     empty_tables,
     staged,
+    tables_from,
     uuid_sql,
-    working_copy,
 )
 from tripwright.sources.datasets import load
 
@@ -38,7 +38,7 @@ WHERE trip_id IS NOT NULL GROUP BY trip_id HAVING count(*) = 2
 
 def track_completed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracker after newly complete trips were added to it; ``is_new`` marks those."""
-    warehouse = working_copy(spark, data_dir, "staged_events", "trip_tracker")
+    warehouse = tables_from(spark, data_dir, "staged_events", "trip_tracker")
     before = warehouse.tracker.read().selectExpr("trip_id", "false AS is_new")
     jobs.track_completed_trips(warehouse)
     return warehouse.tracker.read().join(before, "trip_id", "left").fillna({"is_new": True})
@@ -83,7 +83,7 @@ FROM trip_tracker
 
 def flush_completed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of staging and the archive after a flush, with its trip's stamp."""
-    warehouse = working_copy(spark, data_dir, "staged_events", "archived_events", "trip_tracker")
+    warehouse = tables_from(spark, data_dir, "staged_events", "archived_events", "trip_tracker")
     jobs.flush_completed_trips(warehouse, FLUSH_TIME)
     stamps = warehouse.tracker.read().selectExpr("trip_id AS trip_key", "flushed_at")
     placed = warehouse.placed_events().withColumn("trip_key", canonical_trip_id())
@@ -105,7 +105,7 @@ FROM placed LEFT JOIN ({MARK_FLUSHED_SQL}) stamps ON stamps.trip_id = {uuid_sql(
 
 def run_service_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each trip stands after the feed went through ingest, tracking and flush on the existing tables."""
-    warehouse = working_copy(spark, data_dir, "staged_events", "archived_events", "trip_tracker")
+    warehouse = tables_from(spark, data_dir, "staged_events", "archived_events", "trip_tracker")
     service.run_service_cycle(warehouse, load(spark, data_dir, "event_feed"), FLUSH_TIME)
     return trip_whereabouts(warehouse.staging.read(), warehouse.archive.read(), warehouse.tracker.read())
 
@@ -138,7 +138,7 @@ FROM staging FULL JOIN archive USING (trip_id) FULL JOIN tracker USING (trip_id)
 
 def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events left in staging once resent ones are removed, and what that does to their trip's completeness."""
-    return maintenance.deduplicate_staging(working_copy(spark, data_dir, "staged_events"))
+    return maintenance.deduplicate_staging(tables_from(spark, data_dir, "staged_events"))
 
 
 DEDUPLICATE_EVENTS_SQL = f"""

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripwright.operators import bulk_search, search
 from tripwright.operators.search import TripSearch
-from tripwright.plans import service
-from tripwright.queries.shared import CHECKED_FEED, POINT, TRIP_STATUS, time_sql, working_copy
+from tripwright.plans import service, setup
+from tripwright.queries.shared import CHECKED_FEED, POINT, TRIP_STATUS, empty_tables, tables_from, time_sql
 from tripwright.sources import export, warehouse
 from tripwright.sources.datasets import load
 from tripwright.sources.scratch import scratch_folder
@@ -20,7 +20,9 @@ _ROUNDED_KM = """CASE WHEN abs(distance_km - trunc(distance_km)) = 0.5 THEN 2 *
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip, read back from a stored trips table, with the date under which it is filed."""
-    return warehouse.read_trips(spark, working_copy(spark, data_dir, "trips").root)
+    tables = empty_tables(spark)
+    setup.load_tables(tables, data_dir, ["trips"])
+    return warehouse.read_trips(spark, tables.root)
 
 
 READ_TRIPS_SQL = "SELECT *, start_time::DATE AS start_date FROM trips"
@@ -60,7 +62,7 @@ LIMIT_TRIPS_SQL = "SELECT * FROM trips ORDER BY start_time, trip_id LIMIT 10"
 
 def search_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten trips of about 20 km that ran between 5 and 25 January 2024."""
-    return TWENTY_KM_IN_JANUARY.apply(load(spark, data_dir, "trips"))
+    return TWENTY_KM_IN_JANUARY.apply(warehouse.read_trips(spark, tables_from(spark, data_dir, "trips").root))
 
 
 SEARCH_TRIPS_SQL = f"""
@@ -167,7 +169,7 @@ def approx_search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 EXACT_SEARCH_COUNTS_SQL = f"""
 WITH {_MATCHES}
 SELECT request_id, readable,
-    CASE WHEN readable THEN (SELECT count(*) FROM matches WHERE matches.request_id = requests.request_id) END AS matches,
+    CASE WHEN readable THEN (SELECT count(*) FROM matches m WHERE m.request_id = requests.request_id) END AS matches,
     (SELECT count(*) FROM trips WHERE km IS NULL OR {_ROUNDED_KM} = km) AS same_distance
 FROM requests
 """

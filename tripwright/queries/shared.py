@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwright.operators.events import event_history
-from tripwright.plans.setup import load_tables
+from tripwright.plans.setup import adopt_tables
 from tripwright.sources.datasets import load
 from tripwright.sources.scratch import scratch_folder
 from tripwright.sources.warehouse import Warehouse, create_tables
@@ -26,11 +26,9 @@ def empty_tables(spark: SparkSession) -> Warehouse:
     return create_tables(spark, scratch_folder(spark, "tables"))
 
 
-def working_copy(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
-    """New stored tables in scratch space, of which the named ones are loaded from the dataset."""
-    warehouse = empty_tables(spark)
-    load_tables(warehouse, data_dir, names)
-    return warehouse
+def tables_from(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
+    """New stored tables in scratch space, of which the named ones start out with the dataset's rows."""
+    return adopt_tables(Warehouse(spark, scratch_folder(spark, "tables")), data_dir, names)
 
 
 def uuid_sql(text: str = "trip_id") -> str:

@@ -16,8 +16,8 @@ from tripwright.queries.shared import (
     empty_tables,
     seconds_sql,
     staged,
+    tables_from,
     usable_sql,
-    working_copy,
 )
 from tripwright.sources.datasets import load
 from tripwright.sources.scratch import scratch_folder
@@ -94,7 +94,7 @@ def run_timed_loops(spark: SparkSession, data_dir: str) -> DataFrame:
     Each event is counted once, so a trip's total is fixed. Whether a trip with more than two was flushed depends
     on timing.
     """
-    warehouse = working_copy(spark, data_dir, "staged_events", "archived_events", "trip_tracker")
+    warehouse = tables_from(spark, data_dir, "staged_events", "archived_events", "trip_tracker")
     replay = _feed(spark, data_dir)
     with TimedLoops(warehouse, replay.stream) as loops:
         for _ in replay.deliver():
@@ -106,7 +106,8 @@ def run_timed_loops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EVENTS_PER_TRIP_AFTER_FEED_SQL = f"""
 WITH {CHECKED_FEED}, {IDENTIFIED_HISTORY}
-SELECT trip_id, count(*) AS events FROM (SELECT trip_id FROM identified UNION ALL SELECT trip_id FROM valid) GROUP BY ALL
+SELECT trip_id, count(*) AS events
+FROM (SELECT trip_id FROM identified UNION ALL SELECT trip_id FROM valid) GROUP BY trip_id
 """
 
 
@@ -203,7 +204,7 @@ FROM shifts GROUP BY driver_id, shift
 
 def stream_events_after_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed events whose trip had already been flushed."""
-    return _watch(monitors.EVENTS_AFTER_FLUSH, _feed(spark, data_dir), working_copy(spark, data_dir, "trip_tracker"))
+    return _watch(monitors.EVENTS_AFTER_FLUSH, _feed(spark, data_dir), tables_from(spark, data_dir, "trip_tracker"))
 
 
 STREAM_EVENTS_AFTER_FLUSH_SQL = f"""

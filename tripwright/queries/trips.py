@@ -13,8 +13,8 @@ from tripwright.queries.shared import (
     TRIP_STATUS,
     history,
     staged,
+    tables_from,
     uuid_sql,
-    working_copy,
 )
 from tripwright.sources.datasets import load
 
@@ -61,7 +61,9 @@ def lookup_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.lookup_checkpoint(_events(spark, data_dir), "pickup", "dropoff")
 
 
-LOOKUP_CHECKPOINT_SQL = _per_trip_sql(f"{_first_point_sql('pickup')} AS pickup, {_first_point_sql('dropoff')} AS dropoff")
+LOOKUP_CHECKPOINT_SQL = _per_trip_sql(
+    f"{_first_point_sql('pickup')} AS pickup, {_first_point_sql('dropoff')} AS dropoff"
+)
 
 
 def trip_route(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +123,8 @@ BUILD_TRIPS_SQL = _per_trip_sql(f"""{_TIMES},
 
 def rollup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips table after every trip with events but no row was rolled up into it; ``is_new`` marks those."""
-    warehouse = working_copy(spark, data_dir, "staged_events", "archived_events", "trips")
-    before = load(spark, data_dir, "trips").selectExpr("trip_id", "false AS is_new")
+    warehouse = tables_from(spark, data_dir, "staged_events", "archived_events", "trips")
+    before = warehouse.trips.read().selectExpr("trip_id", "false AS is_new")
     jobs.rollup_trips(warehouse)
     return warehouse.trips.read().join(before, "trip_id", "left").fillna({"is_new": True})
 
@@ -144,7 +146,7 @@ ROLLUP_FINISHED_TRIPS_SQL = f"{BUILD_TRIPS_SQL} HAVING count(*) = 2"
 
 def refresh_stale_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """What bringing the trips table into line with the event history did to each trip."""
-    return jobs.refresh_stale_trips(working_copy(spark, data_dir, "staged_events", "archived_events", "trips"))
+    return jobs.refresh_stale_trips(tables_from(spark, data_dir, "staged_events", "archived_events", "trips"))
 
 
 REFRESH_STALE_TRIPS_SQL = f"""
@@ -204,7 +206,7 @@ QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY write_id) = 1
 
 def insert_trips_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips table after the incoming rows were merged into it, with the ``write_id`` of those that won."""
-    warehouse = working_copy(spark, data_dir, "trips")
+    warehouse = tables_from(spark, data_dir, "trips")
     jobs.insert_trips_if_absent(warehouse, load(spark, data_dir, "incoming_trips"))
     return warehouse.trips.read("write_id")
 

@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwright import schemas
+from tripwright.sources.files import Files
+
+# The usual size of a Parquet row group, which is the least that one task can read.
+_ROW_GROUP_BYTES = 128 << 20
 
 DATASET_SCHEMAS = {
     "event_feed": schemas.FEED,
@@ -16,6 +20,18 @@ DATASET_SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a dataset keeps a table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a dataset with its declared schema."""
-    return spark.read.schema(DATASET_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(DATASET_SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`load` ahead of costly work per row: a table too small to be read by all cores is dealt out to them."""
+    path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
+    rows = load(spark, data_dir, name)
+    return rows.repartition(cores) if Files(spark, path).size(path) < cores * _ROW_GROUP_BYTES else rows

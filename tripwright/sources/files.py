@@ -1,5 +1,6 @@
 """Folder operations on whatever file system Spark is configured to reach."""
 
+from contextlib import closing
 from posixpath import basename
 
 from py4j.java_gateway import JavaObject
@@ -14,6 +15,11 @@ class Files:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system: JavaObject = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def is_local(self) -> bool:
+        """Whether this is the machine's own file system."""
+        return self._system.getUri().getScheme() == "file"
+
     def names(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if the folder does not exist."""
         path = self._path(folder)
@@ -24,13 +30,29 @@ class Files:
         listing = getattr(self._jvm, "scala.Predef").genericWrapArray(entries).mkString("\n")
         return sorted(basename(entry) for entry in listing.split("\n") if entry)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents unless they exist."""
         self._system.mkdirs(self._path(folder))
 
-    def make_marker(self, file: str) -> None:
-        """Create an empty file, failing if it exists."""
-        self._system.create(self._path(file), False).close()
+    def write_text(self, file: str, text: str = "") -> None:
+        """Create a small file, failing if it exists."""
+        with closing(self._system.create(self._path(file), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, file: str) -> str:
+        """The contents of a small file."""
+        with closing(self._system.open(self._path(file))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def absolute(self, path: str) -> str:
+        """The full URI of a file or folder, failing if it does not exist."""
+        if not self._system.exists(self._path(path)):
+            raise FileNotFoundError(f"{path} does not exist")
+        return self._system.makeQualified(self._path(path)).toString()
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 from posixpath import basename
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,10 +11,13 @@ from pyspark.sql.types import DateType, StructType
 
 from tripwright.operators.keyed import first_per_key
 from tripwright.schemas import TEXT, record
+from tripwright.sources.files import Files
 from tripwright.sources.writes import READER_GRACE_SECONDS, Write, WriteFolders
 
 # What a write holds: the whole table, all rows of some dates, new rows, or new versions of keyed rows.
 _FULL, _DATES, _APPEND, _UPSERT = "full", "dates", "append", "upsert"
+# A first write that holds no rows, but names Parquet files elsewhere in a file of this name.
+_ADOPTED, _ADOPTED_PATH = "adopted", "_adopted_path"
 
 MAX_SMALL_WRITES = 64
 
@@ -46,6 +50,7 @@ class Snapshot:
     last: Write
     folders: list[str]
     upserts: list[str]
+    adopted: str | None
 
 
 @dataclass(frozen=True)
@@ -66,39 +71,52 @@ class Table:
         self._layout = [spec.date_column] if spec.date_column else []
         self._writes = WriteFolders(spark, self.location, grace_seconds)
 
-    def create(self) -> "Table":
-        """Set the table up, empty, unless it exists."""
+    def create(self, adopt: str | None = None) -> "Table":
+        """Set the table up unless it exists: empty, or with the rows of the Parquet files at ``adopt``.
+
+        Adopted files are read where they are, and never changed, until the table is first replaced.
+        """
         if not self._writes.finished():
-            first = Write(0, 0, _FULL)
-            self._writes.files.make_folder(self._writes.folder(first))
+            first, files = Write(0, 0, _ADOPTED if adopt else _FULL), self._writes.files
+            files.make_folder(self._writes.folder(first))
+            if adopt:
+                source = Files(self.spark, adopt).absolute(adopt)
+                files.write_text(f"{self._writes.folder(first)}/{_ADOPTED_PATH}", source)
             self._writes.finish(first)
         return self
 
     def snapshot(self) -> Snapshot:
         """Fix the table's present contents, to read them and later replace exactly them."""
         writes = self._finished()
-        base = max(index for index, write in enumerate(writes) if write.kind == _FULL)
-        folders, upserts = [], []
-        for write in writes[base:]:
+        writes = writes[max(index for index, write in enumerate(writes) if write.kind in (_FULL, _ADOPTED)) :]
+        folders, upserts, adopted = [], [], None
+        for write in writes:
             folder = self._writes.folder(write)
             if write.kind == _DATES:
                 replaced = set(map(basename, self._date_folders(folder)))
                 folders = [day for old in folders for day in self._date_folders(old) if basename(day) not in replaced]
-            (upserts if write.kind == _UPSERT else folders).append(folder)
-        return Snapshot(writes[-1], folders, upserts)
+            if write.kind == _ADOPTED:
+                adopted = self._writes.files.read_text(f"{folder}/{_ADOPTED_PATH}")
+            else:
+                (upserts if write.kind == _UPSERT else folders).append(folder)
+        return Snapshot(writes[-1], folders, upserts, adopted)
 
     def read(self, *extra: str, snapshot: Snapshot | None = None) -> DataFrame:
         """The declared columns, followed by the bookkeeping or date columns named in ``extra``."""
-        snapshot = snapshot or self.snapshot()
-        rows = self._scan(snapshot.folders)
-        if snapshot.upserts:
-            changes, key = self._scan(snapshot.upserts), list(self.spec.key)
-            newest = first_per_key(changes, key, ["write DESC"]) if len(snapshot.upserts) > 1 else changes
-            rows = rows.join(changes, key, "left_anti").unionByName(newest)
-        return rows.selectExpr(*self.spec.schema.names, *extra)
+        snapshot, columns = snapshot or self.snapshot(), [*self.spec.schema.names, *extra]
+        parts = [self._scan(snapshot.folders)] if snapshot.folders else []
+        if snapshot.adopted:
+            schema = record(self.spec.schema, self.spec.bookkeeping)
+            parts.append(self._stored_form(self.spark.read.schema(schema).parquet(snapshot.adopted)))
+        rows = reduce(DataFrame.union, (part.selectExpr(*columns) for part in parts))
+        if not snapshot.upserts:
+            return rows
+        changes, key = self._scan(snapshot.upserts), list(self.spec.key)
+        newest = first_per_key(changes, key, ["write DESC"]) if len(snapshot.upserts) > 1 else changes
+        return newest.selectExpr(*columns).unionByName(rows.join(changes, key, "left_anti"))
 
     def data_files(self, snapshot: Snapshot | None = None) -> DataFrame:
-        """One row per data file: its date if the table has a layout, its ``path``, ``bytes`` and ``rows``."""
+        """One row per data file that the table wrote: its date if it has one, ``path``, ``bytes`` and ``rows``."""
         snapshot = snapshot or self.snapshot()
         origins = self._scan(snapshot.folders + snapshot.upserts).selectExpr(
             *self._layout, "_metadata.file_path AS path", "_metadata.file_size AS bytes"
@@ -139,11 +157,16 @@ class Table:
         """Draft and publish a replacement."""
         return self.draft_replacement(snapshot, rows).publish()
 
+    def rewrite(self) -> None:
+        """Store the table's rows anew, in one piece."""
+        snapshot = self.snapshot()
+        self.replace(snapshot, self.read(*self.spec.bookkeeping.names, snapshot=snapshot))
+
     def merge_small_writes(self, limit: int = MAX_SMALL_WRITES) -> None:
-        """Rewrite the table in one piece once more than ``limit`` writes have piled up."""
+        """Rewrite the table once more than ``limit`` writes have piled up."""
         snapshot = self.snapshot()
         if len(snapshot.folders) + len(snapshot.upserts) > limit:
-            self.replace(snapshot, self.read(*self.spec.bookkeeping.names, snapshot=snapshot))
+            self.rewrite()
 
     def unused_folders(self) -> list[str]:
         """Folders that no reader needs: replaced ones, and those of writes that have stopped or are still running."""
@@ -151,7 +174,7 @@ class Table:
         used, unused = {*snapshot.folders, *snapshot.upserts}, []
         for name in self._writes.files.names(self.location):
             folder = f"{self.location}/{name}"
-            if name.startswith("write=") and folder not in used:
+            if name.startswith("write=") and folder not in used and Write.named(name).kind != _ADOPTED:
                 days = self._date_folders(folder)
                 unused += [folder] if used.isdisjoint(days) else [day for day in days if day not in used]
         return unused

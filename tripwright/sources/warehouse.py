@@ -28,6 +28,8 @@ TRIPS = TableSpec(
     date_column="start_date",
     dated_by="start_time",
 )
+MAIN_TABLES = (STAGING, ARCHIVE, TRACKER, TRIPS)
+
 OVERSIZED_TRIP_SLOTS = TableSpec("oversized_trip_slots", schemas.TRIP_SLOT, key=("trip_id", "slot"))
 QUARANTINED_EVENTS = TableSpec("quarantined_events", record(schemas.FEED, errors=ERRORS))
 QUARANTINED_LINES = TableSpec("quarantined_lines", record(source_file=TEXT, raw_line=TEXT, errors=ERRORS))

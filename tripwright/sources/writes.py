@@ -70,7 +70,7 @@ class WriteFolders:
 
     def finish(self, write: Write) -> None:
         """Make a written folder visible to readers."""
-        self.files.make_marker(self._marker(write))
+        self.files.write_text(self._marker(write))
         self._own.add(write)
 
     def abandon(self, write: Write) -> None:

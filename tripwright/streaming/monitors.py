@@ -184,7 +184,13 @@ def events_after_flush(events: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 _SUMMARY = record(
-    trip_id=TEXT, start_time=TIME, end_time=TIME, event_count=LONG, status=TEXT, pickup_address=TEXT, dropoff_address=TEXT
+    trip_id=TEXT,
+    start_time=TIME,
+    end_time=TIME,
+    event_count=LONG,
+    status=TEXT,
+    pickup_address=TEXT,
+    dropoff_address=TEXT,
 )
 _RATE = record(window_start=TIME, events=LONG, pickups=LONG, dropoffs=LONG, cancellations=LONG, cancel_rate=DOUBLE)
 _RIDE = record(pickup_event_id=LONG, dropoff_event_id=LONG, trip_id=TEXT, pickup_time=TIME, duration_seconds=DOUBLE)

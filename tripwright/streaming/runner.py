@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripwright import schemas
+from tripwright.sources.files import Files
 
 # In place of an interval: handle whatever has arrived, then stop.
 UNTIL_DRAINED = "until-drained"
@@ -20,6 +22,14 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk, the default way of saving progress starts several shell commands for every file it renames.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+_starting = Lock()
+
 
 def read_stream(
     spark: SparkSession,
@@ -36,16 +46,17 @@ def read_stream(
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in, for a moment, those settings that the session leaves open. A query copies them when it starts."""
+    with _starting:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def start_stream(
@@ -68,5 +79,5 @@ def start_stream(
 
     timing = {"availableNow": True} if trigger == UNTIL_DRAINED else {"processingTime": trigger}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_trigger).trigger(**timing)
-    with _state_defaults(spark):
+    with _defaults(spark, _STATE_DEFAULTS | (_LOCAL_DISK_DEFAULTS if Files(spark, progress_folder).is_local else {})):
         return writer.option("checkpointLocation", progress_folder).start()
