@@ -35,8 +35,13 @@ def readings():
     ]
 
 
+@pytest.fixture
+def stored_readings(spark, readings, tmp_path):
+    return spark.read.parquet(write_file(tmp_path / "readings.parquet", readings, READING))
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_ordered_groups_agree_with_a_plain_loop(spark, readings, keys):
+def test_ordered_groups_agree_with_a_plain_loop(readings, stored_readings, keys):
     def group_of(row):
         return [str(row[key]) for key in keys]
 
@@ -49,13 +54,13 @@ def test_ordered_groups_agree_with_a_plain_loop(spark, readings, keys):
             running = {"n": position, "total": sum(values), "top": max(values, default=None), "before": before}
             expected.append(row | running)
 
-    ordered = OrderedGroups.of(frame(spark, readings, READING), keys, ["time", "id"])
+    ordered = OrderedGroups.of(stored_readings, keys, ["time", "id"])
     found = ordered.running_sum(n="1L", total="coalesce(value, 0)").running_max(top="value").previous(before="value")
     assert records(found.rows, "id") == sorted(expected, key=lambda row: row["id"])
 
 
-def test_hot_groups_are_cut_into_slices_even_within_one_instant(spark, readings):
-    sliced = OrderedGroups.of(frame(spark, readings, READING), ["key"], ["time", "id"]).sliced
+def test_hot_groups_are_cut_into_slices_even_within_one_instant(stored_readings):
+    sliced = OrderedGroups.of(stored_readings, ["key"], ["time", "id"]).sliced
     assert max(Counter(sliced.select("key", "_slice").collect()).values()) < len(readings) / 10
 
 
@@ -73,8 +78,8 @@ def test_a_lookup_between_two_groupings_still_has_its_hot_partition_split(spark,
     assert "skew=true" in plan_of(joined)
 
 
-def test_the_first_rows_of_a_key_are_picked_before_the_shuffle(spark, readings):
-    plan = plan_of(top_per_key(frame(spark, readings, READING), ["key"], ["id"], 3))
+def test_the_first_rows_of_a_key_are_picked_before_the_shuffle(stored_readings):
+    plan = plan_of(top_per_key(stored_readings, ["key"], ["id"], 3))
     assert plan.index("Exchange") < plan.index("row_number(), 3, Partial")
 
 

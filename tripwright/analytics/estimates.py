@@ -72,5 +72,5 @@ def approx_frequent_addresses(events: DataFrame, share: float = FREQUENT_SHARE)
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_ADDRESSES}) AS sketch"),
         F.expr("sum(total) AS total"),
     )
-    leaders = merged.selectExpr("total", "inline(leaders)")
+    leaders = merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {ceil(2 / share)}))")
     return leaders.where(f"count >= {share}D * total").selectExpr("item AS address", "count AS pickups")
