@@ -46,7 +46,7 @@ def test_flattening_drops_unknown_columns(spark):
 
 
 def test_shape_of_lines(spark):
-    verdicts = {
+    expected = {
         GOOD_LINE: "",
         f"\t {GOOD_LINE}\r": "",
         ending_with('"extra": {"a": 1, "a": 2}'): "",
@@ -70,8 +70,8 @@ def test_shape_of_lines(spark):
         ending_with('"note": "\\x"'): "not_json",
         ending_with(""): "not_json",
     }
-    found = json_lines.validate_event_shape(lines_of(spark, verdicts)).collect()
-    assert {row.raw_line: row.errors for row in found} == verdicts
+    found = json_lines.validate_event_shape(lines_of(spark, expected)).collect()
+    assert {row.raw_line: row.errors for row in found} == expected
     assert all(row.is_valid == (row.errors == "") for row in found)
 
 

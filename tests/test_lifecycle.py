@@ -8,7 +8,13 @@ from tests.builders import at, column, event, frame, records, sent, trip_id
 from tripwright import schemas
 from tripwright.operators.lifecycle import evict_flushed_events
 from tripwright.operators.search import TripSearch
-from tripwright.plans.lifecycle import FlushReport, TrackReport, flush_completed_trips, track_completed_trips
+from tripwright.plans.lifecycle import (
+    FlushReport,
+    TrackReport,
+    archive_silent_trips,
+    flush_completed_trips,
+    track_completed_trips,
+)
 from tripwright.plans.service import feed_to_search, run_service_cycle
 from tripwright.sources.export import read_export
 
@@ -64,6 +70,14 @@ def test_a_flush_that_stops_between_writes_loses_and_doubles_nothing(tracked, st
     assert_flushed(tracked)
 
 
+def test_clearing_out_silent_trips_keeps_active_and_malformed_ones_and_survives_a_stop(tracked, stopped):
+    with stopped("after", "archived_events"):
+        archive_silent_trips(tracked, since=at(5))
+    assert archive_silent_trips(tracked, since=at(5)) == FlushReport()
+    assert column(tracked.archive.read(), "event_id") == [2, 3, 4]
+    assert column(tracked.staging.read(), "event_id") == [1, 5, 6, 8, 9]
+
+
 def test_eviction_can_be_widened_to_every_unstamped_trip(tracked):
     remaining = evict_flushed_events(tracked.staging.read(), tracked.tracker.read(), require_complete=False)
     assert column(remaining, "event_id") == [2, 5, 6, 9]

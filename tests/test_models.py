@@ -1,4 +1,4 @@
-"""Models are judged on held-out data, and must not be able to see it."""
+"""Models are measured on held-out data, and must not be able to see it."""
 
 from collections import defaultdict
 from datetime import datetime

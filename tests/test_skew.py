@@ -61,7 +61,7 @@ def test_ordered_groups_agree_with_a_plain_loop(readings, stored_readings, keys)
 
 def test_hot_groups_are_cut_into_slices_even_within_one_instant(stored_readings):
     sliced = OrderedGroups.of(stored_readings, ["key"], ["time", "id"]).sliced
-    assert max(Counter(sliced.select("key", "_slice").collect()).values()) < len(readings) / 10
+    assert max(Counter(sliced.select("key", "_slice").collect()).values()) < stored_readings.count() / 10
 
 
 def test_a_lookup_between_two_groupings_still_has_its_hot_partition_split(spark, settings):

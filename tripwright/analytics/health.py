@@ -26,11 +26,11 @@ def batch_ingest_report(feed: DataFrame) -> DataFrame:
     ``lost_valid_events`` counts the sound events that go down with the batch, and ``trips_cut`` their trips that
     are left half-stored because another batch was accepted.
     """
-    judged = check_feed(feed).selectExpr(
+    vetted = check_feed(feed).selectExpr(
         "batch_id", f"IF({SOUND}, trip_id, NULL) AS trip_id", f"IF({FAULTY}, feed_id, NULL) AS invalid_id"
     )
     parts = materialize(
-        judged.groupBy("batch_id", "trip_id").agg(
+        vetted.groupBy("batch_id", "trip_id").agg(
             F.expr("count(*) AS events"),
             F.expr("count(invalid_id) AS invalid"),
             F.expr("min(invalid_id) AS invalid_id"),

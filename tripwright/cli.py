@@ -75,6 +75,11 @@ def _flush(spark: SparkSession, args: Namespace) -> object:
     return lifecycle.flush_completed_trips(Warehouse(spark, args.root))
 
 
+def _archive_silent(spark: SparkSession, args: Namespace) -> object:
+    """Move the trips without a recent event to the archive, complete or not."""
+    return lifecycle.archive_silent_trips(Warehouse(spark, args.root), args.since)
+
+
 def _cycle(spark: SparkSession, args: Namespace) -> object:
     """Ingest a feed, track and flush."""
     return service.run_service_cycle(Warehouse(spark, args.root), _feed(spark, args))
@@ -188,6 +193,7 @@ def build_parser() -> ArgumentParser:
     command(_ingest_lines, tables).add_argument("folder")
     for run in (_track, _flush, _rollup, _refresh, _deduplicate, _compact, _describe, _unused_folders):
         command(run, tables)
+    command(_archive_silent, tables).add_argument("since", help="an ISO date or time")
     command(_cycle, tables, source)
     command(_merge_trips, tables, source)
     command(_search, tables, wanted).add_argument("--export", metavar="FOLDER")

@@ -52,8 +52,8 @@ def valid_events(feed: DataFrame) -> DataFrame:
 def reject_whole_batches(checked: DataFrame) -> DataFrame:
     """Report ``batch_rejected`` for sound events that were sent together with a faulty one."""
     spoiled = checked.where(FAULTY).selectExpr("batch_id", "true AS _spoiled").distinct()
-    verdict = error_if(f"_spoiled AND {SOUND}", "batch_id", "batch_rejected", "batch_id")
-    return add_errors(lookup(checked, spoiled, ["batch_id"]), [verdict]).drop("_spoiled")
+    rejection = error_if(f"_spoiled AND {SOUND}", "batch_id", "batch_rejected", "batch_id")
+    return add_errors(lookup(checked, spoiled, ["batch_id"]), [rejection]).drop("_spoiled")
 
 
 def assign_event_ids(

@@ -39,8 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         renamings.append(materialize(lowest.selectExpr("node", "lowest.node AS component")))
         for end in ("source", "target"):
             edges = lookup(edges, renamings[-1].toDF(end, f"new_{end}"), [end], "inner")
-        contracted = edges.where("new_source != new_target").select("new_source", "new_target").toDF("source", "target")
-        edges, remaining = materialize_with(contracted.distinct(), "count(*)")
+        renamed = edges.where("new_source != new_target").select("new_source", "new_target").toDF("source", "target")
+        edges, remaining = materialize_with(renamed.distinct(), "count(*)")
         if not remaining:
             break
 

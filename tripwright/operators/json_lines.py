@@ -68,8 +68,8 @@ def validate_event_shape(lines: DataFrame) -> DataFrame:
     passes = {name: _is_string(f"_typed.{name}", f"_text.{name}") for name in _TEXT_FIELDS}
     passes["location"] = "_has_location"
     failing = ", ".join(f"IF({passes[name]}, NULL, '{name}')" for name in schemas.SENT_EVENT.names)
-    judged = _parse(lines).selectExpr(*lines.columns, f"coalesce(_defect, concat_ws(',', {failing})) AS errors")
-    return judged.selectExpr(*lines.columns, "errors = '' AS is_valid", "errors")
+    vetted = _parse(lines).selectExpr(*lines.columns, f"coalesce(_defect, concat_ws(',', {failing})) AS errors")
+    return vetted.selectExpr(*lines.columns, "errors = '' AS is_valid", "errors")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:

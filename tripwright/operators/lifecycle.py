@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripwright.functions.ids import canonical_trip_id
 from tripwright.functions.times import time_literal
-from tripwright.operators.events import identified_events, with_canonical_ids
+from tripwright.operators.events import identified_events
 from tripwright.operators.keyed import lookup, top_per_key
 from tripwright.schemas import EVENTS_PER_TRIP
 
@@ -52,8 +52,14 @@ def pending_trips(tracker: DataFrame) -> DataFrame:
     return tracker.where(PENDING)
 
 
+def silent_trips(staging: DataFrame, since: str | datetime) -> DataFrame:
+    """The ids of the trips that have no staged event from ``since`` on."""
+    trips = identified_events(staging).groupBy("trip_id").agg(F.expr("max(timestamp) AS last_seen"))
+    return trips.where(F.col("last_seen") < time_literal(since)).select("trip_id")
+
+
 def match_events(staging: DataFrame, trips: DataFrame, up_to_completion: bool = False) -> DataFrame:
-    """Add ``leaves_as``: the canonical id of an event whose trip is among the tracker rows ``trips``, else null.
+    """Add ``leaves_as``: the canonical id of an event whose trip is among ``trips``, else null.
 
     With ``up_to_completion``, events from a ``batch_id`` after the trip's ``completed_batch_id`` do not match.
     """

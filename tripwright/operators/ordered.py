@@ -19,7 +19,7 @@ from tripwright.functions.times import JSON_TIME_FORMAT
 # The sample, and with it the broadcast table of slices, has about this many rows at most.
 MAX_CUTS = 50_000
 CUTS_PER_PARTITION = 24
-ROWS_PER_SLICE = 1_000_000
+MIN_SLICE_ROWS, MAX_SLICE_ROWS = 20, 1_000_000
 # A group that is drawn this often holds about a third of a shuffle partition or more.
 LARGE_GROUP_DRAWS = 8
 
@@ -43,16 +43,19 @@ class OrderedGroups:
         The ``order`` columns should tell the rows of a group apart, since tied rows share a slice. ``rows`` is
         scanned several times, so it should be a plain read or already computed. A rough ``row_count`` saves a scan.
         """
+        row_count = rows.count() if row_count is None else row_count
+        if row_count < MIN_SLICE_ROWS * LARGE_GROUP_DRAWS:
+            # A handful of rows, as in one trigger of a quiet stream, make a single slice.
+            together = rows.repartition(1).selectExpr("*", "false AS _large", "spark_partition_id() AS _slice")
+            return cls(together, tuple(keys), tuple(order))
+
         group = f"xxhash64({', '.join(keys)})" if keys else "0L"
         placed = rows.selectExpr("*", f"struct({group} AS _group, {', '.join(order)}) AS _place")
-        large_groups, cuts = _draw_cuts(placed, rows.count() if row_count is None else row_count)
-        cut_type = ArrayType(placed.schema["_place"].dataType)
+        large_groups, cuts = _draw_cuts(placed, row_count)
         is_large = f"{group} IN ({', '.join(f'{value}L' for value in large_groups)})" if cuts else "false"
-        sliced = (
-            placed.withColumn("_cuts", F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type, _JSON_OPTIONS)))
-            .withColumn("_large", F.expr(is_large))
-            .withColumn("_slice", F.when(F.expr("_large"), bucket_number("_place", "_cuts", len(cuts))))
-        )
+        cut_list = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(placed.schema["_place"].dataType), _JSON_OPTIONS)
+        marked = placed.withColumns({"_cuts": F.sort_array(cut_list), "_large": F.expr(is_large)})
+        sliced = marked.withColumn("_slice", F.when(F.expr("_large"), bucket_number("_place", "_cuts", len(cuts))))
         return cls(sliced.drop("_place", "_cuts"), tuple(keys), tuple(order))
 
     @property
@@ -91,16 +94,14 @@ class OrderedGroups:
             of_row="coalesce(last({term}, true) OVER ({window} AND 1 PRECEDING), {carried})",
         )
 
-    def _window(self, partition: Sequence[str], order: Sequence[str]) -> str:
-        clause = f"PARTITION BY {', '.join(partition)} " if partition else ""
-        return f"{clause}ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING"
-
     def _accumulate(
         self, terms: Mapping[str, str], of_slice: str, of_earlier_slices: str, of_row: str
     ) -> "OrderedGroups":
+        """Add a column per term from three SQL templates: a slice's total, the carry into a slice, a row's result."""
         order, slice_key = ", ".join(self.order), (*self.keys, "_slice")
         totals = [F.expr(f"{of_slice.format(term=term, order=order)} AS {name}") for name, term in terms.items()]
-        earlier = f"OVER ({self._window(self.keys, ['_slice'])} AND 1 PRECEDING)"
+        # This window sees one row per slice. Its always-true key spares the log Spark's warning about keyless ones.
+        earlier = f"OVER ({_window([*self.keys, '_slice >= 0'], ['_slice'])} AND 1 PRECEDING)"
         carried = (
             self.sliced.where("_large")
             .groupBy(*slice_key)
@@ -111,7 +112,7 @@ class OrderedGroups:
             )
         )
         same_slice = F.expr(" AND ".join(f"{key} <=> _of_{key}" for key in slice_key))
-        window = self._window(slice_key, self.order)
+        window = _window(slice_key, self.order)
         results = [
             f"{of_row.format(term=term, window=window, carried=f'_carried_{name}')} AS {name}"
             for name, term in terms.items()
@@ -120,11 +121,15 @@ class OrderedGroups:
         return replace(self, sliced=joined.selectExpr("*", *results).drop(*carried.columns))
 
 
+def _window(partition: Sequence[str], order: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING"
+
+
 def _draw_cuts(placed: DataFrame, row_count: int) -> tuple[list[int], list[str]]:
     """The hashes of the large groups, and the places inside them, as JSON, at which a new slice begins."""
     partitions = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(MAX_CUTS, max(CUTS_PER_PARTITION * partitions, row_count // ROWS_PER_SLICE))
-    sample = placed.select("_place").sample(min(1.0, wanted / max(row_count, 1)), seed=0)
+    wanted = min(MAX_CUTS, max(CUTS_PER_PARTITION * partitions, row_count // MAX_SLICE_ROWS))
+    sample = placed.select("_place").sample(min(wanted / row_count, 1 / MIN_SLICE_ROWS), seed=0)
     drawn = sample.select("_place._group", F.to_json("_place", _JSON_OPTIONS)).collect()
     draws = Counter(group for group, _ in drawn)
     large = {group for group, count in draws.items() if count >= LARGE_GROUP_DRAWS}

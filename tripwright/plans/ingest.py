@@ -54,12 +54,12 @@ class Ingester:
         if feed_ids:
             feed = feed_ids.not_stored_in(feed, warehouse.staging.read("feed_id"), warehouse.archive.read("feed_id"))
         checked = check_feed(feed)
-        with cached(reject_whole_batches(checked) if whole_batches else checked) as judged:
-            faulty = judged.where(FAULTY).select("feed_id", "batch_id", "sent.*", "errors")
+        with cached(reject_whole_batches(checked) if whole_batches else checked) as vetted:
+            faulty = vetted.where(FAULTY).select("feed_id", "batch_id", "sent.*", "errors")
             unreported = feed_ids.not_stored_in(faulty, quarantine.read()) if feed_ids else faulty
             counts = side_by_side(
                 warehouse.spark,
-                lambda: self._stage(judged.where(SOUND), FEED_ORDER, tag),
+                lambda: self._stage(vetted.where(SOUND), FEED_ORDER, tag),
                 lambda: quarantine.append(unreported, tag),
                 lambda: faulty.select("batch_id").distinct().count() if whole_batches else 0,
             )

@@ -62,26 +62,44 @@ def flush_completed_trips(
 ) -> FlushReport:
     """Move the events of complete, unflushed trips to the archive and stamp those trips ``now`` (default: UTC now).
 
-    All three changes come from one reading of the tracker. They are written out first and then published in an
-    order that is safe to interrupt: archive, staging, tracker. A trip stays pending until the last, and the archive
+    All three changes come from one reading of the tracker. They are written side by side and published in an order
+    that is safe to interrupt: archive, staging, tracker. A trip stays pending until the last, and the archive
     refuses ids it has, so the next flush finishes the job. With ``up_to_completion``, events sent after the batch
     that completed their trip stay in staging, as they would if a flush followed every batch.
     """
-    staging, archive, tracker = warehouse.staging, warehouse.archive, warehouse.tracker
-    with cached(lifecycle.pending_trips(tracker.read("completed_batch_id"))) as pending:
+    with cached(lifecycle.pending_trips(warehouse.tracker.read("completed_batch_id"))) as pending:
         stamped = lifecycle.mark_flushed(pending, now or datetime.now(UTC))
         if not pending.count():
             return reported(FlushReport())
-        snapshot = staging.snapshot()
-        staged = staging.read(*FEED_POSITION.names, snapshot=snapshot)
-        with cached(lifecycle.match_events(staged, pending, up_to_completion)) as matched:
-            leaving, staying = lifecycle.split_events(matched)
-            unarchived = IdRange.of(leaving, "event_id").not_stored_in(leaving, archive.read())
-            drafts = side_by_side(
-                warehouse.spark,
-                lambda: archive.draft_append(unarchived),
-                lambda: staging.draft_replacement(snapshot, staying),
-                lambda: tracker.draft_upsert(stamped),
-            )
-    events_archived, _, trips_flushed = (draft.publish() for draft in drafts)
-    return reported(FlushReport(trips_flushed, events_archived))
+        events_archived, stamps = side_by_side(
+            warehouse.spark,
+            lambda: _move_to_archive(warehouse, pending, up_to_completion),
+            lambda: warehouse.tracker.draft_upsert(stamped),
+        )
+    return reported(FlushReport(stamps.publish(), events_archived))
+
+
+def archive_silent_trips(warehouse: Warehouse, since: str | datetime) -> FlushReport:
+    """Move the trips that have had no event since a time to the archive, complete or not. The tracker is untouched.
+
+    Trips with one event or too many, and events that came after their trip's flush, otherwise stay in staging for
+    good and are read and rewritten by every flush. The rollup finds them in the archive just the same.
+    """
+    silent = lifecycle.silent_trips(warehouse.staging.read(), since)
+    return reported(FlushReport(events_archived=_move_to_archive(warehouse, silent)))
+
+
+def _move_to_archive(warehouse: Warehouse, trips: DataFrame, up_to_completion: bool = False) -> int:
+    """Archive the staged events of some trips and then evict them. Returns how many the archive did not have."""
+    staging, archive, snapshot = warehouse.staging, warehouse.archive, warehouse.staging.snapshot()
+    staged = staging.read(*FEED_POSITION.names, snapshot=snapshot)
+    with cached(lifecycle.match_events(staged, trips, up_to_completion)) as matched:
+        leaving, staying = lifecycle.split_events(matched)
+        added, remaining = side_by_side(
+            warehouse.spark,
+            lambda: archive.draft_append(IdRange.of(leaving, "event_id").not_stored_in(leaving, archive.read())),
+            lambda: staging.draft_replacement(snapshot, staying),
+        )
+    events_archived = added.publish()
+    remaining.publish()
+    return events_archived

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from typing import NamedTuple, TypeVar
+from typing import Any, NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ def reported(report: T) -> T:
     return report
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that write to different tables at the same time, and return their results in order."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]

@@ -63,13 +63,13 @@ def refresh_stale_trips(
     Only missing and outdated trips are rebuilt and written. An updated trip keeps its stored distance.
     """
     events, stored = identified_events(warehouse.events()), warehouse.trips.read("event_count")
-    verdicts = materialize(rollup.compare_with_stored(events, stored))
-    changed = verdicts.where("action IN ('inserted', 'updated')").select("trip_id")
+    actions = materialize(rollup.compare_with_stored(events, stored))
+    changed = actions.where("action IN ('inserted', 'updated')").select("trip_id")
     changed_events = lookup(events, changed, ["trip_id"], "left_semi")
     with cached(changed_events), cached(_trip_rows(warehouse, changed_events, seed, max_list_bytes)) as rebuilt:
         warehouse.trips.upsert(rebuilt.drop("distance_km").join(stored.select("trip_id", "distance_km"), "trip_id"))
         warehouse.trips.append(rebuilt.join(stored, "trip_id", "left_anti"))
-    return verdicts
+    return actions
 
 
 def insert_trips_if_absent(warehouse: Warehouse, incoming: DataFrame) -> InsertReport:

@@ -21,12 +21,12 @@ def batch_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BATCH_INGEST_REPORT_SQL = f"""
-WITH {CHECKED_FEED}, judged AS (SELECT *, bool_and(is_valid) OVER (PARTITION BY batch_id) AS accepted FROM checked)
+WITH {CHECKED_FEED}, vetted AS (SELECT *, bool_and(is_valid) OVER (PARTITION BY batch_id) AS accepted FROM checked)
 SELECT batch_id, count(*) AS events, count(*) FILTER (NOT is_valid) AS invalid_events, accepted,
     min(feed_id) FILTER (NOT is_valid) AS first_invalid_feed_id,
     count(*) FILTER (is_valid AND NOT accepted) AS lost_valid_events,
     count(DISTINCT trip_id) FILTER (is_valid AND NOT accepted AND partly_stored) AS trips_cut
-FROM (SELECT *, bool_or(accepted) OVER (PARTITION BY trip_id) AS partly_stored FROM judged)
+FROM (SELECT *, bool_or(accepted) OVER (PARTITION BY trip_id) AS partly_stored FROM vetted)
 GROUP BY batch_id, accepted
 """
 

@@ -81,7 +81,7 @@ WITH {_DOCUMENTS}, fields AS (
         {_json_text_sql("location.address")} AS address, doc ->> '$.status' AS status,
         doc ->> '$.checkpoint' AS checkpoint
     FROM documents WHERE replace(raw_line, ' ', '') != ''
-), judged AS (
+), vetted AS (
     SELECT *,
         trip_id IS NOT NULL AND rider_id IS NOT NULL AND driver_id IS NOT NULL AND timestamp IS NOT NULL
         AND location_lat IS NOT NULL AND location_lon IS NOT NULL AND address IS NOT NULL
@@ -89,9 +89,9 @@ WITH {_DOCUMENTS}, fields AS (
         AND coalesce(checkpoint IN ('pickup', 'dropoff', 'cancelled'), true) AS accepted
     FROM fields
 )
-SELECT accepted, {FLAT_COLUMNS} FROM judged WHERE accepted
+SELECT accepted, {FLAT_COLUMNS} FROM vetted WHERE accepted
 UNION ALL BY NAME
-SELECT accepted, raw_line AS rejected_line FROM judged WHERE NOT accepted
+SELECT accepted, raw_line AS rejected_line FROM vetted WHERE NOT accepted
 """
 
 
@@ -107,14 +107,14 @@ _FAILING_FIELDS = ", ".join(
 )
 
 VALIDATE_EVENT_SHAPE_SQL = f"""
-WITH {_DOCUMENTS}, judged AS (
+WITH {_DOCUMENTS}, vetted AS (
     SELECT line_id,
         CASE WHEN doc IS NULL THEN 'not_json'
              WHEN json_type(doc) != 'OBJECT' THEN 'not_object'
              ELSE concat_ws(',', {_FAILING_FIELDS}) END AS errors
     FROM documents
 )
-SELECT line_id, errors = '' AS is_valid, errors FROM judged
+SELECT line_id, errors = '' AS is_valid, errors FROM vetted
 """
 
 

@@ -21,6 +21,7 @@ from tripwright.queries.shared import (
 from tripwright.sources.datasets import load
 
 ARCHIVE_APPENDS = 3
+SILENT_SINCE = "2024-01-22"
 
 _PENDING = "pending AS (SELECT trip_id FROM trip_tracker WHERE is_complete AND flushed_at IS NULL)"
 
@@ -136,6 +137,26 @@ FROM staging FULL JOIN archive USING (trip_id) FULL JOIN tracker USING (trip_id)
 """
 
 
+def archive_silent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each event is after the trips without an event since 22 January 2024 were cleared out of staging."""
+    warehouse = tables_from(spark, data_dir, "staged_events", "archived_events")
+    jobs.archive_silent_trips(warehouse, SILENT_SINCE)
+    return warehouse.placed_events().select("place", "event_id", "trip_id", "timestamp")
+
+
+ARCHIVE_SILENT_TRIPS_SQL = f"""
+WITH staging AS (
+    SELECT *, canonical IS NOT NULL AND max(timestamp) OVER (PARTITION BY canonical) < '{SILENT_SINCE}' AS silent
+    FROM (SELECT *, {uuid_sql()} AS canonical FROM staged_events)
+)
+SELECT 'staging' AS place, event_id, trip_id, timestamp FROM staging WHERE NOT silent
+UNION ALL
+SELECT 'archive', event_id, trip_id, timestamp FROM archived_events
+UNION ALL
+SELECT 'archive', event_id, canonical, timestamp FROM staging ANTI JOIN archived_events USING (event_id) WHERE silent
+"""
+
+
 def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events left in staging once resent ones are removed, and what that does to their trip's completeness."""
     return maintenance.deduplicate_staging(tables_from(spark, data_dir, "staged_events"))
@@ -152,8 +173,10 @@ FROM staged_events GROUP BY {FLAT_COLUMNS}
 def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's contents and file counts after the archive was stored in several appends and then compacted."""
     warehouse, archived = empty_tables(spark), load(spark, data_dir, "archived_events")
-    for part in archived.randomSplit([1.0] * ARCHIVE_APPENDS, seed=0):
-        warehouse.archive.append(part)
+    # Dealt by hash, every row is in exactly one append however the input happens to be split on each read.
+    turn = F.expr(f"width_bucket(hash(event_id), {-(2**31)}, {2**31}, {ARCHIVE_APPENDS})")
+    for number in range(1, ARCHIVE_APPENDS + 1):
+        warehouse.archive.append(archived.where(turn == number))
     before = warehouse.archive.data_files().groupBy("event_date").agg(F.expr("count(*) AS files_before"))
     maintenance.compact_archive(warehouse)
     after = warehouse.archive.data_files().groupBy("event_date").agg(F.expr("count(*) AS files_after"))
