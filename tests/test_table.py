@@ -78,14 +78,15 @@ def test_a_replacement_keeps_rows_added_in_the_meantime(spark, table):
     assert column(table.read(), "id") == [1, 10, 20]
 
 
-def test_the_latest_upsert_wins_before_and_after_merging(spark, table):
-    table.append(numbers(spark, 0, 3))
-    table.upsert(numbers(spark, 1, 4, value=1))
-    table.upsert(numbers(spark, 2, 3, value=2))
-    assert [row["value"] for row in records(table.read(), "id")] == [0, 1, 2, 1]
-    table.merge_small_writes(limit=2)
-    assert [row["value"] for row in records(table.read(), "id")] == [0, 1, 2, 1]
-    assert (len(table.snapshot().folders), table.snapshot().upserts) == (1, [])
+def test_merging_small_writes_keeps_the_rows_and_bounds_the_folders(spark, table):
+    table, expected = Table(spark, str(Path(table.location).parent), NUMBERS, grace_seconds=0), {}
+    for step, action in enumerate("append append append upsert upsert upsert upsert append upsert".split()):
+        ids = range(step if action == "append" else step - 3, step + 1)
+        getattr(table, action)(numbers(spark, ids.start, ids.stop, value=step))
+        expected |= dict.fromkeys(ids, step)
+        table.merge_small_writes(limit=2)
+        assert sorted(table.read().collect()) == sorted(expected.items())
+        assert len(table.snapshot().folders + table.snapshot().upserts) <= 4
 
 
 def test_only_folders_written_by_the_same_run_are_removed(spark, table):
@@ -95,7 +96,7 @@ def test_only_folders_written_by_the_same_run_are_removed(spark, table):
     later_run.append(numbers(spark, 1, 2), "trigger-1")
     later_run.append(numbers(spark, 2, 3), "trigger-2")
     *_, first, second = later_run.snapshot().folders
-    later_run.merge_small_writes(limit=1)
+    later_run.rewrite()
     assert [Path(folder).exists() for folder in (*inherited, first, second)] == [True, True, False, True]
     assert later_run.has_tag("trigger-2")
     assert column(table.read(), "id") == [0, 1, 2]

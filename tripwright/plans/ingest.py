@@ -63,6 +63,7 @@ class Ingester:
                 lambda: quarantine.append(unreported, tag),
                 lambda: faulty.select("batch_id").distinct().count() if whole_batches else 0,
             )
+        quarantine.merge_small_writes()
         return reported(IngestReport(*counts))
 
     def add_lines(self, lines: DataFrame, tag: str) -> IngestReport:

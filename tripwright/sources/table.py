@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import takewhile
 from posixpath import basename
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -61,6 +62,22 @@ class Draft:
     publish: Callable[[], int]
 
 
+def _is_increment(write: Write) -> bool:
+    return write.kind in (_APPEND, _UPSERT) and not write.revision
+
+
+def _in_force(writes: list[Write]) -> list[Write]:
+    """Leave out what comes before the last full write, and the increments that were merged into the next write."""
+    kept = []
+    for write in writes:
+        if write.kind == _FULL:
+            kept.clear()
+        while write.kind in (_APPEND, _UPSERT) and write.revision and kept and _is_increment(kept[-1]):
+            kept.pop()
+        kept.append(write)
+    return kept
+
+
 class Table:
     """One stored table. One job may add rows while another rewrites, and any number may read."""
 
@@ -87,19 +104,7 @@ class Table:
 
     def snapshot(self) -> Snapshot:
         """Fix the table's present contents, to read them and later replace exactly them."""
-        writes = self._finished()
-        writes = writes[max(index for index, write in enumerate(writes) if write.kind in (_FULL, _ADOPTED)) :]
-        folders, upserts, adopted = [], [], None
-        for write in writes:
-            folder = self._writes.folder(write)
-            if write.kind == _DATES:
-                replaced = set(map(basename, self._date_folders(folder)))
-                folders = [day for old in folders for day in self._date_folders(old) if basename(day) not in replaced]
-            if write.kind == _ADOPTED:
-                adopted = self._writes.files.read_text(f"{folder}/{_ADOPTED_PATH}")
-            else:
-                (upserts if write.kind == _UPSERT else folders).append(folder)
-        return Snapshot(writes[-1], folders, upserts, adopted)
+        return self._snapshot_of(_in_force(self._finished()))
 
     def read(self, *extra: str, snapshot: Snapshot | None = None) -> DataFrame:
         """The declared columns, followed by the bookkeeping or date columns named in ``extra``."""
@@ -108,12 +113,11 @@ class Table:
         if snapshot.adopted:
             schema = record(self.spec.schema, self.spec.bookkeeping)
             parts.append(self._stored_form(self.spark.read.schema(schema).parquet(snapshot.adopted)))
-        rows = reduce(DataFrame.union, (part.selectExpr(*columns) for part in parts))
-        if not snapshot.upserts:
-            return rows
-        changes, key = self._scan(snapshot.upserts), list(self.spec.key)
-        newest = first_per_key(changes, key, ["write DESC"]) if len(snapshot.upserts) > 1 else changes
-        return newest.selectExpr(*columns).unionByName(rows.join(changes, key, "left_anti"))
+        if snapshot.upserts:
+            changes, key = self._scan(snapshot.upserts), list(self.spec.key)
+            newest = first_per_key(changes, key, ["write DESC"]) if len(snapshot.upserts) > 1 else changes
+            parts = [newest, *(part.join(changes, key, "left_anti") for part in parts)]
+        return reduce(DataFrame.union, (part.selectExpr(*columns) for part in parts))
 
     def data_files(self, snapshot: Snapshot | None = None) -> DataFrame:
         """One row per data file that the table wrote: its date if it has one, ``path``, ``bytes`` and ``rows``."""
@@ -163,10 +167,18 @@ class Table:
         self.replace(snapshot, self.read(*self.spec.bookkeeping.names, snapshot=snapshot))
 
     def merge_small_writes(self, limit: int = MAX_SMALL_WRITES) -> None:
-        """Rewrite the table once more than ``limit`` writes have piled up."""
-        snapshot = self.snapshot()
-        if len(snapshot.folders) + len(snapshot.upserts) > limit:
+        """Keep a table that a stream writes to readable, by merging every ``limit`` new writes into one.
+
+        The whole table is rewritten only when that many merged writes have piled up in turn.
+        """
+        writes = _in_force(self._finished())
+        recent = list(takewhile(_is_increment, reversed(writes)))[::-1]
+        if len(writes) - len(recent) > limit:
             self.rewrite()
+        elif len(recent) >= limit:
+            added = self._snapshot_of(recent)
+            rows = self.read(*self.spec.bookkeeping.names, snapshot=added)
+            self._draft(self._balanced(rows), added.last.rewritten_as(_UPSERT if added.upserts else _APPEND)).publish()
 
     def unused_folders(self) -> list[str]:
         """Folders that no reader needs: replaced ones, and those of writes that have stopped or are still running."""
@@ -185,6 +197,19 @@ class Table:
             raise TableNotFound(f"there is no table at {self.location}; create the tables first")
         return writes
 
+    def _snapshot_of(self, writes: list[Write]) -> Snapshot:
+        folders, upserts, adopted = [], [], None
+        for write in writes:
+            folder = self._writes.folder(write)
+            if write.kind == _DATES:
+                replaced = set(map(basename, self._date_folders(folder)))
+                folders = [day for old in folders for day in self._date_folders(old) if basename(day) not in replaced]
+            if write.kind == _ADOPTED:
+                adopted = self._writes.files.read_text(f"{folder}/{_ADOPTED_PATH}")
+            else:
+                (upserts if write.kind == _UPSERT else folders).append(folder)
+        return Snapshot(writes[-1], folders, upserts, adopted)
+
     def _date_folders(self, folder: str) -> list[str]:
         prefix = f"{self.spec.date_column}="
         if basename(folder).startswith(prefix):
@@ -214,11 +239,11 @@ class Table:
         return Draft(read=lambda: self._scan([folder]), publish=lambda: self._publish(write, written.get["rows"]))
 
     def _publish(self, write: Write, row_count: int) -> int:
-        if write.kind == _FULL:
-            self._writes.finish(write)
-            self._writes.retire_before(write)
-        elif row_count:
+        if row_count or write.kind == _FULL:
             self._writes.finish(write)
         else:
             self._writes.abandon(write)
+        if write.revision:
+            writes = self._finished()
+            self._writes.retire(set(writes) - set(_in_force(writes)))
         return row_count

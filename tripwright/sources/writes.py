@@ -9,6 +9,7 @@ an empty marker with that folder's name exists::
 
 import time
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
@@ -77,17 +78,15 @@ class WriteFolders:
         """Remove the folder of a write that this run started and will not finish."""
         self.files.remove(self.folder(write))
 
-    def retire_before(self, replacement: Write) -> None:
-        """Note that older writes are no longer needed, and remove those whose grace period is over.
+    def retire(self, replaced: Iterable[Write]) -> None:
+        """Note that some writes are no longer needed, and remove those whose grace period is over.
 
         Only writes finished through this object are ever removed. The newest tagged one stays, because its marker
         is what tells a restarted stream that its last trigger was stored.
         """
-        now, own = time.monotonic(), sorted(self._own)
+        now, own = time.monotonic(), self._own.copy()
         newest_tagged = max((write for write in own if write.tag), default=None)
-        for write in own:
-            if write >= replacement or write == newest_tagged:
-                continue
+        for write in own.intersection(replaced) - {newest_tagged}:
             if now - self._replaced_at.setdefault(write, now) >= self._grace_seconds:
                 self.files.remove(self._marker(write))
                 self.files.remove(self.folder(write))

@@ -1,14 +1,13 @@
 """Reading folders as streams and starting restartable queries on them."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripwright import schemas
+from tripwright.session import default_settings
 from tripwright.sources.files import Files
 
 # In place of an interval: handle whatever has arrived, then stop.
@@ -28,7 +27,6 @@ _LOCAL_DISK_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
-_starting = Lock()
 
 
 def read_stream(
@@ -45,20 +43,6 @@ def read_stream(
     return reader.load(folder)
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in, for a moment, those settings that the session leaves open. A query copies them when it starts."""
-    with _starting:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
-
-
 def start_stream(
     stream: DataFrame,
     handle: Callable[[DataFrame, str], object],
@@ -79,5 +63,6 @@ def start_stream(
 
     timing = {"availableNow": True} if trigger == UNTIL_DRAINED else {"processingTime": trigger}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_trigger).trigger(**timing)
-    with _defaults(spark, _STATE_DEFAULTS | (_LOCAL_DISK_DEFAULTS if Files(spark, progress_folder).is_local else {})):
+    on_local_disk = Files(spark, progress_folder).is_local
+    with default_settings(spark, _STATE_DEFAULTS | (_LOCAL_DISK_DEFAULTS if on_local_disk else {})):
         return writer.option("checkpointLocation", progress_folder).start()
