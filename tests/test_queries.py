@@ -1,10 +1,12 @@
 """Every query against the SQL beside it, on sample data, on odd rows and on no rows at all."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from tests.builders import plan_of
 from tests.comparison import assert_matches_sql
 from tripwright.queries.catalog import all_queries, sql_of
 
@@ -17,7 +19,9 @@ def comparisons(request, spark, datasets) -> Iterator[dict[tuple[str, str], Futu
 
     def compare(name: str, dataset: str) -> None:
         query, data_dir = QUERIES[name], datasets[dataset]
-        assert_matches_sql(query(spark, data_dir), data_dir, sql_of(query))
+        result = query(spark, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+        assert_matches_sql(result, data_dir, sql_of(query))
 
     tests = [item for item in request.session.items if item.originalname == "test_query_matches_its_sql"]
     selected = [test.callspec.params for test in tests]
@@ -37,5 +41,18 @@ def test_query_without_sql_gives_no_rows_for_no_rows(spark, datasets, name):
     assert QUERIES[name](spark, datasets["empty"]).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("name", "columns"),
+    [
+        ("detect_complete_trips", "trip_id:string"),
+        ("late_event_report", "event_id:bigint,timestamp:timestamp_ntz"),
+        ("single_line_address", "feed_id:bigint,location:struct<address:string>"),
+    ],
+)
+def test_scans_read_only_the_columns_they_need(spark, datasets, name, columns):
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(QUERIES[name](spark, datasets["small"])))
+    assert set(scans) == {columns}
+
+
 def test_every_query_says_what_it_returns():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []

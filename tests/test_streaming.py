@@ -48,6 +48,13 @@ def events(spark, tmp_path):
     return Inbox(spark, tmp_path / "events", schemas.EVENT)
 
 
+def wait_until(condition):
+    deadline = time.monotonic() + 300
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.05)
+
+
 def feed_ids(table):
     return column(table.read("feed_id"), "feed_id")
 
@@ -133,16 +140,22 @@ def test_a_replay_never_splits_a_batch(spark, tmp_path):
 def test_the_loops_flush_while_they_run_and_drain_when_they_end(spark, warehouse, feed):
     with TimedLoops(warehouse, feed.stream, Intervals("1 second", "1 second", "2 seconds")) as loops:
         feed.drop(BATCHES[0] + BATCHES[1])
-        deadline = time.monotonic() + 300
-        while warehouse.archive.read().isEmpty():
-            assert time.monotonic() < deadline
-            loops.wait(1)
+        wait_until(lambda: not warehouse.archive.read().isEmpty())
         feed.drop([*BATCHES[2], sent(9, 4, 3, "cancelled")])
     assert (feed_ids(warehouse.archive), feed_ids(warehouse.staging)) == ([1, 4, 8, 9], [2, 5, 6, 7])
     assert column(warehouse.placed_events(), "event_id") == list(range(1, 9))
     assert not any(query.isActive for query in loops.queries.values())
 
 
+def test_loops_that_end_in_the_middle_of_an_ingest_still_store_it_once(spark, warehouse, feed):
+    feed.drop(BATCHES[0] + BATCHES[1])
+    with TimedLoops(warehouse, feed.stream) as loops:
+        ingest_jobs = partial(spark.sparkContext.statusTracker().getJobIdsForGroup, loops.queries["ingest"].runId)
+        wait_until(ingest_jobs)
+    assert (feed_ids(warehouse.archive), feed_ids(warehouse.staging)) == ([1, 4], [2, 5, 6])
+    assert column(warehouse.quarantined_events.read(), "feed_id") == [3]
+
+
 def test_a_failing_loop_stops_the_others_and_is_reported(warehouse, feed, stopped):
     feed.drop(BATCHES[0] + BATCHES[1])
     with stopped("before", "trip_tracker"), TimedLoops(warehouse, feed.stream, Intervals(track="1 second")) as loops:

@@ -37,7 +37,7 @@ _OFFER = ["distance_km", "dropoff_event_id", "other_driver_id"]
 class Crowding:
     """When to switch to the more elaborate methods. The answer is the same for any values."""
 
-    sites_per_cube: float = 64
+    sites_per_cube: int = 256
     dropoffs_per_site: int = 1000
 
 
@@ -85,12 +85,12 @@ def _cube(radius_km: float, offset_km: float = 0.0) -> list[str]:
     return [f"floor(({axis} + {offset_km}D) / {_RADII_PER_CUBE * radius_km}D)" for axis in AXES]
 
 
-def _radii(sites: DataFrame, max_km: float, sites_per_cube: float) -> list[float]:
-    """Search radii in ascending order, from one at which a typical site shares its cube with few others."""
+def _radii(sites: DataFrame, max_km: float, sites_per_cube: int) -> list[float]:
+    """Search radii in ascending order, from the widest at which no cube holds more than ``sites_per_cube``."""
     radii = [max_km]
     while radii[0] > _FINEST_KM:
-        cubes = sites.groupBy("slot", *map(F.expr, _cube(radii[0]))).agg(F.expr("CAST(count(*) AS DOUBLE) AS n"))
-        if (cubes.selectExpr("sum(n * n) / sum(n)").first()[0] or 0) <= sites_per_cube:
+        cubes = sites.groupBy("slot", *map(F.expr, _cube(radii[0]))).agg(F.expr("count(*) AS sites"))
+        if cubes.selectExpr("coalesce(max(sites), 0)").first()[0] <= sites_per_cube:
             break
         radii.insert(0, radii[0] / _WIDENING)
     return radii

@@ -24,6 +24,7 @@ from tripwright.sources.scratch import scratch_folder
 from tripwright.sources.warehouse import Warehouse
 from tripwright.streaming import ingest, monitors
 from tripwright.streaming.loops import TimedLoops
+from tripwright.streaming.monitors import Monitor
 from tripwright.streaming.replay import Replay
 
 
@@ -31,13 +32,13 @@ def _feed(spark: SparkSession, data_dir: str) -> Replay:
     return Replay(load(spark, data_dir, "event_feed"), arrival="batch_id")
 
 
-def _events(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(staged(spark, data_dir), arrival="event_id")
-
-
-def _watch(monitor: monitors.Monitor, replay: Replay, warehouse: Warehouse | None = None) -> DataFrame:
-    spark = replay.stream.sparkSession
+def _watch(spark: SparkSession, data_dir: str, monitor: Monitor, warehouse: Warehouse | None = None) -> DataFrame:
+    """A monitor's view after the feed, or the staged events if it follows flat ones, streamed past it."""
     warehouse = warehouse or Warehouse(spark, scratch_folder(spark, "tables"))
+    if monitor.source == schemas.FEED:
+        replay = _feed(spark, data_dir)
+    else:
+        replay = Replay(staged(spark, data_dir).select(*monitor.source.names), arrival="event_id")
     replay.through(partial(monitor.start, warehouse))
     return monitor.read(warehouse)
 
@@ -113,7 +114,7 @@ FROM (SELECT trip_id FROM identified UNION ALL SELECT trip_id FROM valid) GROUP
 
 def stream_trip_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live summary of each trip once all its staged events have streamed in."""
-    return _watch(monitors.TRIP_SUMMARIES, _events(spark, data_dir))
+    return _watch(spark, data_dir, monitors.TRIP_SUMMARIES)
 
 
 STREAM_TRIP_SUMMARIES_SQL = f"""
@@ -127,7 +128,7 @@ FROM staged_events GROUP BY trip_id
 
 def stream_deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct valid event of the streamed feed, emitted once however often it was resent."""
-    return _watch(monitors.DISTINCT_EVENTS, _feed(spark, data_dir))
+    return _watch(spark, data_dir, monitors.DISTINCT_EVENTS)
 
 
 STREAM_DEDUPLICATE_EVENTS_SQL = f"WITH {CHECKED_FEED} SELECT DISTINCT {FLAT_COLUMNS} FROM valid"
@@ -135,7 +136,7 @@ STREAM_DEDUPLICATE_EVENTS_SQL = f"WITH {CHECKED_FEED} SELECT DISTINCT {FLAT_COLU
 
 def stream_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups, dropoffs and the cancellation rate of the hour from every quarter of an hour."""
-    return _watch(monitors.CANCELLATION_RATE, _events(spark, data_dir))
+    return _watch(spark, data_dir, monitors.CANCELLATION_RATE)
 
 
 STREAM_CANCELLATION_RATE_SQL = """
@@ -149,7 +150,7 @@ FROM (SELECT *, unnest([0, 15, 30, 45]) AS minutes_back FROM staged_events) GROU
 
 def stream_match_dropoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed pickup paired with the dropoffs of its trip and rider in the next two hours."""
-    return _watch(monitors.MATCHED_RIDES, _events(spark, data_dir))
+    return _watch(spark, data_dir, monitors.MATCHED_RIDES)
 
 
 STREAM_MATCH_DROPOFFS_SQL = f"""
@@ -162,7 +163,7 @@ WHERE p.checkpoint = 'pickup' AND d.checkpoint = 'dropoff' AND duration_seconds
 
 def stream_overdue_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed trips that were neither dropped off nor cancelled within two hours of their pickup."""
-    return _watch(monitors.OVERDUE_TRIPS, _events(spark, data_dir))
+    return _watch(spark, data_dir, monitors.OVERDUE_TRIPS)
 
 
 STREAM_OVERDUE_TRIPS_SQL = """
@@ -175,7 +176,7 @@ HAVING due_at < (SELECT max(timestamp) FROM staged_events) AND coalesce(closed_a
 
 def stream_driver_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's last known position, and whether they are carrying a rider."""
-    return _watch(monitors.DRIVER_POSITIONS, _events(spark, data_dir))
+    return _watch(spark, data_dir, monitors.DRIVER_POSITIONS)
 
 
 STREAM_DRIVER_POSITIONS_SQL = f"""
@@ -188,7 +189,7 @@ QUALIFY row_number() OVER (PARTITION BY driver_id ORDER BY timestamp DESC, event
 
 def stream_driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's working shifts, which more than an hour of silence separates."""
-    return _watch(monitors.DRIVER_SHIFTS, _events(spark, data_dir))
+    return _watch(spark, data_dir, monitors.DRIVER_SHIFTS)
 
 
 STREAM_DRIVER_SHIFTS_SQL = """
@@ -204,7 +205,7 @@ FROM shifts GROUP BY driver_id, shift
 
 def stream_events_after_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed events whose trip had already been flushed."""
-    return _watch(monitors.EVENTS_AFTER_FLUSH, _feed(spark, data_dir), tables_from(spark, data_dir, "trip_tracker"))
+    return _watch(spark, data_dir, monitors.EVENTS_AFTER_FLUSH, tables_from(spark, data_dir, "trip_tracker"))
 
 
 STREAM_EVENTS_AFTER_FLUSH_SQL = f"""

@@ -17,6 +17,7 @@ from tripwright.plans.ingest import Ingester, IngestReport, OnInvalid
 from tripwright.plans.lifecycle import TrackReport, add_to_tracker, flush_completed_trips, track_completed_trips
 from tripwright.plans.service import CycleReport
 from tripwright.plans.steps import reported
+from tripwright.sources.files import Files
 from tripwright.sources.scratch import cached
 from tripwright.sources.warehouse import Warehouse
 from tripwright.streaming.runner import UNTIL_DRAINED, start_stream
@@ -93,11 +94,16 @@ def stream_flush(
 
 
 def ingest_json_files(warehouse: Warehouse, folder: str) -> IngestReport:
-    """Ingest the JSON Lines files in ``folder`` that no earlier run has, quarantining lines that cannot be stored."""
+    """Ingest the JSON Lines files in ``folder`` that no earlier run has, quarantining lines that cannot be stored.
+
+    This is a stream that stops when drained, because a stream's progress is Spark's own record of the files read.
+    Lines are taken as text, so that a rejected one can be kept exactly as it came.
+    """
     files = warehouse.spark.readStream.option("lineSep", "\n").option("maxFileAge", "36500d").text(folder)
     lines = files.selectExpr("_metadata.file_path AS source_file", "value AS raw_line")
     ingester, reports = Ingester(warehouse), []
-    progress = warehouse.progress_folder(f"lines-{sha256(folder.rstrip('/').encode()).hexdigest()[:16]}")
+    uri = Files(warehouse.spark, folder).absolute(folder)
+    progress = warehouse.progress_folder(f"lines-{sha256(uri.encode()).hexdigest()[:16]}")
     query = start_stream(lines, lambda new, tag: reports.append(ingester.add_lines(new, tag)), progress, UNTIL_DRAINED)
     query.awaitTermination()
     return IngestReport(sum(each.events_inserted for each in reports), sum(each.events_quarantined for each in reports))

@@ -50,12 +50,14 @@ class TimedLoops:
             raise
         return self
 
-    def __exit__(self, failure: type[BaseException] | None, *_: object) -> None:
+    def __exit__(self, raised: type[BaseException] | None, *_: object) -> None:
+        # Asked first, because stopping ingest in mid-trigger can itself leave an error behind. Draining replays it.
+        failures = [error for query in self.queries.values() if (error := query.exception())]
         self._stop()
-        if failure:
+        if raised:
             return
-        for query in self.queries.values():
-            query.awaitTermination()
+        if failures:
+            raise failures[0]
         stream_ingest(self._warehouse, self._feed, UNTIL_DRAINED).awaitTermination()
         self._track()
         self._flush()

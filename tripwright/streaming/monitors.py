@@ -183,41 +183,105 @@ def events_after_flush(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     return stranded.selectExpr("*", "timestamp < flushed_at AS happened_before_flush")
 
 
-_SUMMARY = record(
-    trip_id=TEXT,
-    start_time=TIME,
-    end_time=TIME,
-    event_count=LONG,
-    status=TEXT,
-    pickup_address=TEXT,
-    dropoff_address=TEXT,
+def _events_with(*columns: str) -> StructType:
+    return StructType([schemas.EVENT[name] for name in ("event_id", "timestamp", "checkpoint", *columns)])
+
+
+TRIP_SUMMARIES = Monitor(
+    source=_events_with("trip_id", "status", "address"),
+    follow=trip_summaries,
+    table=TableSpec(
+        "trip_summaries",
+        record(
+            trip_id=TEXT,
+            start_time=TIME,
+            end_time=TIME,
+            event_count=LONG,
+            status=TEXT,
+            pickup_address=TEXT,
+            dropoff_address=TEXT,
+        ),
+        key=("trip_id",),
+    ),
 )
-_RATE = record(window_start=TIME, events=LONG, pickups=LONG, dropoffs=LONG, cancellations=LONG, cancel_rate=DOUBLE)
-_RIDE = record(pickup_event_id=LONG, dropoff_event_id=LONG, trip_id=TEXT, pickup_time=TIME, duration_seconds=DOUBLE)
-_MILESTONES = record(trip_id=TEXT, pickup_time=TIME, closed_at=TIME, last_seen=TIME)
-_POSITION = record(
-    driver_id=TEXT, event_id=LONG, trip_id=TEXT, timestamp=TIME, location_lat=DOUBLE, location_lon=DOUBLE, on_trip=FLAG
-)
-_HOUR = record(driver_id=TEXT, hour_start=TIME, start_time=TIME, end_time=TIME, events=LONG, pickups=LONG)
-_STRANDED = record(
-    feed_id=LONG, trip_id=TEXT, timestamp=TIME, checkpoint=TEXT, flushed_at=TIME, happened_before_flush=FLAG
+
+DISTINCT_EVENTS = Monitor(
+    source=schemas.FEED,
+    follow=first_sightings,
+    table=TableSpec("distinct_events", schemas.FLAT_EVENT),
 )
 
-TRIP_SUMMARIES = Monitor(TableSpec("trip_summaries", _SUMMARY, ("trip_id",)), trip_summaries, schemas.EVENT)
-DISTINCT_EVENTS = Monitor(TableSpec("distinct_events", schemas.FLAT_EVENT), first_sightings, schemas.FEED)
 CANCELLATION_RATE = Monitor(
-    TableSpec("cancellation_rate", _RATE, ("window_start",)), hourly_checkpoint_counts, schemas.EVENT
+    source=_events_with(),
+    follow=hourly_checkpoint_counts,
+    table=TableSpec(
+        "cancellation_rate",
+        record(window_start=TIME, events=LONG, pickups=LONG, dropoffs=LONG, cancellations=LONG, cancel_rate=DOUBLE),
+        key=("window_start",),
+    ),
 )
-MATCHED_RIDES = Monitor(TableSpec("matched_rides", _RIDE), matched_rides, schemas.EVENT, output_mode="append")
+
+MATCHED_RIDES = Monitor(
+    source=_events_with("trip_id", "rider_id"),
+    follow=matched_rides,
+    output_mode="append",
+    table=TableSpec(
+        "matched_rides",
+        record(pickup_event_id=LONG, dropoff_event_id=LONG, trip_id=TEXT, pickup_time=TIME, duration_seconds=DOUBLE),
+    ),
+)
+
 OVERDUE_TRIPS = Monitor(
-    TableSpec("trip_milestones", _MILESTONES, ("trip_id",)), trip_milestones, schemas.EVENT, present=overdue_trips
+    source=_events_with("trip_id"),
+    follow=trip_milestones,
+    table=TableSpec(
+        "trip_milestones",
+        record(trip_id=TEXT, pickup_time=TIME, closed_at=TIME, last_seen=TIME),
+        key=("trip_id",),
+    ),
+    present=overdue_trips,
 )
-DRIVER_POSITIONS = Monitor(TableSpec("driver_positions", _POSITION, ("driver_id",)), driver_positions, schemas.EVENT)
+
+DRIVER_POSITIONS = Monitor(
+    source=_events_with("driver_id", "trip_id", *EVENT_POINT),
+    follow=driver_positions,
+    table=TableSpec(
+        "driver_positions",
+        record(
+            driver_id=TEXT,
+            event_id=LONG,
+            trip_id=TEXT,
+            timestamp=TIME,
+            location_lat=DOUBLE,
+            location_lon=DOUBLE,
+            on_trip=FLAG,
+        ),
+        key=("driver_id",),
+    ),
+)
+
 DRIVER_SHIFTS = Monitor(
-    TableSpec("driver_hours", _HOUR, ("driver_id", "hour_start")), driver_hours, schemas.EVENT, present=driver_shifts
+    source=_events_with("driver_id"),
+    follow=driver_hours,
+    table=TableSpec(
+        "driver_hours",
+        record(driver_id=TEXT, hour_start=TIME, start_time=TIME, end_time=TIME, events=LONG, pickups=LONG),
+        key=("driver_id", "hour_start"),
+    ),
+    present=driver_shifts,
 )
+
 EVENTS_AFTER_FLUSH = Monitor(
-    TableSpec("events_after_flush", _STRANDED), valid_events, schemas.FEED, "append", enrich=events_after_flush
+    source=schemas.FEED,
+    follow=valid_events,
+    output_mode="append",
+    enrich=events_after_flush,
+    table=TableSpec(
+        "events_after_flush",
+        record(
+            feed_id=LONG, trip_id=TEXT, timestamp=TIME, checkpoint=TEXT, flushed_at=TIME, happened_before_flush=FLAG
+        ),
+    ),
 )
 
 MONITORS = {
