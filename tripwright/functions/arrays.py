@@ -1,4 +1,4 @@
-"""Sorted arrays."""
+"""Small techniques built on arrays."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +9,11 @@ def bucket_number(value: str, edges: str, max_edges: int) -> Column:
     steps = ", ".join(str(1 << bit) for bit in reversed(range(max(max_edges, 1).bit_length())))
     advance = f"IF(get({edges}, _passed + _step - 1) <= {value}, _passed + _step, _passed)"
     return F.expr(f"aggregate(array({steps}), 0, (_passed, _step) -> {advance})")
+
+
+def computed_once(**columns: Column) -> Column:
+    """The named columns, for a ``select``, in a form that a later filter cannot be pushed through.
+
+    Spark would otherwise copy a costly expression into every condition that mentions its column.
+    """
+    return F.inline_outer(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwright import schemas
+from tripwright.functions.arrays import computed_once
 from tripwright.functions.geo import EVENT_POINT, usable
 from tripwright.functions.ids import canonical_trip_id
 from tripwright.functions.times import parse_event_time
@@ -78,7 +79,8 @@ def with_canonical_ids(events: DataFrame) -> DataFrame:
 
 def identified_events(events: DataFrame) -> DataFrame:
     """The events whose ``trip_id`` is a UUID, under its canonical spelling."""
-    return with_canonical_ids(events).where("trip_id IS NOT NULL")
+    parsed = events.select("*", computed_once(_canonical=canonical_trip_id())).where("_canonical IS NOT NULL")
+    return parsed.withColumn("trip_id", F.expr("_canonical")).drop("_canonical")
 
 
 def only_staged(staged: DataFrame, archived: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright import schemas
+from tripwright.functions.arrays import computed_once
 from tripwright.functions.ids import canonical_trip_id
 from tripwright.operators.keyed import lookup
 
@@ -44,7 +45,7 @@ def check_domains(rows: DataFrame, domains: Mapping[str, Sequence[str]]) -> Data
 
 def parse_columns(rows: DataFrame, parsers: Mapping[str, Callable[[str], Column]]) -> DataFrame:
     """Replace text columns by their parsed values, and report ``malformed`` for text that parses to null."""
-    parsed = rows.withColumns({f"_{name}": parse(name) for name, parse in parsers.items()})
+    parsed = rows.select("*", computed_once(**{f"_{name}": parse(name) for name, parse in parsers.items()}))
     checks = (error_if(f"{name} IS NOT NULL AND _{name} IS NULL", name, "malformed", name) for name in parsers)
     replaced = add_errors(parsed, checks).withColumns({name: F.expr(f"_{name}") for name in parsers})
     return replaced.drop(*(f"_{name}" for name in parsers))

@@ -13,9 +13,6 @@ from tripwright.plans.steps import IdRange, reported, side_by_side
 from tripwright.sources.scratch import cached
 from tripwright.sources.warehouse import Warehouse
 
-# Lines carry no position, so their events are numbered by time. The line's hash spreads events of one instant.
-_LINE_ORDER = ("timestamp", "line_hash")
-
 
 class OnInvalid(StrEnum):
     """What an invalid event takes with it into quarantine."""
@@ -49,8 +46,9 @@ class Ingester:
         Nothing is stored twice. A stream passes its trigger's ``tag``, which is checked without reading any data.
         Without a tag, events are recognised by ``feed_id``, so the feed may overlap an earlier one.
         """
-        warehouse, whole_batches = self._warehouse, OnInvalid(on_invalid) is OnInvalid.REJECT_BATCH
-        quarantine, feed_ids = warehouse.quarantined_events, None if tag else IdRange.of(feed, "feed_id")
+        warehouse, quarantine = self._warehouse, self._warehouse.quarantined_events
+        whole_batches = OnInvalid(on_invalid) is OnInvalid.REJECT_BATCH
+        feed_ids = None if tag else IdRange.of(feed, "feed_id")
         if feed_ids:
             feed = feed_ids.not_stored_in(feed, warehouse.staging.read("feed_id"), warehouse.archive.read("feed_id"))
         checked = check_feed(feed)
@@ -69,11 +67,12 @@ class Ingester:
     def add_lines(self, lines: DataFrame, tag: str) -> IngestReport:
         """Stage the events on JSON lines, and quarantine each other line that is not blank. Done once per ``tag``."""
         quarantine = self._warehouse.quarantined_lines
-        with cached(check_lines(lines.where("trim(raw_line) != ''"))) as checked:
-            accepted = checked.where(SOUND).selectExpr("*", "xxhash64(raw_line) AS line_hash")
+        # Files are split and read the same way on a retry, so a recomputed line gets the same position.
+        placed = lines.where("trim(raw_line) != ''").selectExpr("*", "monotonically_increasing_id() AS position")
+        with cached(check_lines(placed)) as checked:
             counts = side_by_side(
                 self._warehouse.spark,
-                lambda: self._stage(accepted, _LINE_ORDER, tag),
+                lambda: self._stage(checked.where(SOUND), ["position"], tag),
                 lambda: quarantine.append(checked.where(FAULTY), tag),
             )
         return reported(IngestReport(*counts))
