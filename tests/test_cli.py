@@ -4,7 +4,8 @@ import json
 
 import pytest
 
-from tests.builders import event, sent, trip_id, write_file
+from tests.awkward import write_empty_dataset
+from tests.builders import event, sent, trip, trip_id, write_file
 from tripwright import schemas
 from tripwright.cli import main
 
@@ -33,6 +34,41 @@ def test_batch_commands(run, tmp_path):
     assert run("search", root, "--end-time", "2024-01-01") == []
 
 
+def test_upkeep_commands_on_adopted_files(run, tmp_path):
+    root, data_dir = tmp_path / "tables", write_empty_dataset(tmp_path / "data")
+    write_file(tmp_path / "data/staged_events.parquet", [event(1, 1), event(1, 1) | {"event_id": 2}], schemas.EVENT)
+    incoming = write_file(tmp_path / "incoming.parquet", [trip(1, write_id=1)], schemas.INCOMING_TRIP)
+    run("create-tables", root, "--adopt", data_dir)
+    assert run("deduplicate", root) == [{"events_kept": 1, "events_removed": 1}]
+    assert run("archive-silent", root, "2024-02-01") == [{"trips_flushed": 0, "events_archived": 1}]
+    assert run("merge-trips", root, incoming) == [{"rows_inserted": 1, "rows_skipped": 0, "rows_unacceptable": 0}]
+    assert run("refresh", root) == [{"action": "updated", "count": 1}]
+    assert run("compact", root) == [{"dates_compacted": 0}]
+
+    (unused,) = run("unused-folders", root)
+    assert [len(folders) for folders in unused.values()] == [1, 1, 0, 0]
+    sizes = {row["table_name"]: row["row_count"] for row in run("describe", root)}
+    assert sizes == {"staged_events": 0, "archived_events": 1, "trip_tracker": 0, "trips": 1}
+
+
+def test_service_commands_take_over_from_each_other(run, tmp_path):
+    root, inbox = tmp_path / "tables", tmp_path / "inbox"
+
+    def send_trip(number):
+        pair = [sent(2 * number, number, number), sent(2 * number + 1, number, number, "dropoff")]
+        write_file(inbox / f"{number}.parquet", pair, schemas.FEED)
+
+    send_trip(1)
+    (streamed,) = run("stream", root, inbox, "--trigger", "until-drained")
+    send_trip(2)
+    run("loops", root, inbox, "--seconds", 0)
+    send_trip(3)
+    (cycled,) = run("cycle", root, inbox)
+    assert streamed == cycled
+    assert cycled["flush"] == {"trips_flushed": 1, "events_archived": 2}
+    assert run("feed-to-search", root, inbox, "--export", tmp_path / "export") == [{"matches": 3}]
+
+
 def test_a_monitor_can_be_drained_and_viewed(run, tmp_path):
     write_file(tmp_path / "events" / "1.parquet", [event(1, 1)], schemas.EVENT)
     run("monitor", tmp_path / "tables", tmp_path / "events", "driver-positions", "--trigger", "until-drained")

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from tripwright.functions.geo import AXES, EARTH_RADIUS_KM, EVENT_POINT, Point, cartesian_km, great_circle_km
 from tripwright.operators.events import located_events
-from tripwright.sources.scratch import materialize
+from tripwright.sources.scratch import materialize_with
 
 MAX_ZONES = 40
 REACH_KM = 50
 # Pickups are pooled in cubes of this size, so fitting costs the same however dense they become.
 POOL_KM = 0.5
-# The first centres are picked among this many of the busiest cubes of this size.
-SEED_CANDIDATES, SEED_KM = 1000, 4
+# The first centres are picked on a summary of this many cubes, of the smallest size at which they hold nearly all
+# pickups. The refinements then use every pickup.
+SUMMARY_CUBES, SUMMARY_SIZES_KM, NEARLY_ALL = 1000, (4, 8, 16, 32), 0.99
 REFINEMENTS = 4
 
 
@@ -36,11 +37,19 @@ def _on_surface(points: np.ndarray) -> np.ndarray:
     return points * (EARTH_RADIUS_KM / np.linalg.norm(points, axis=1, keepdims=True))
 
 
-def _first_centres(pools: DataFrame, zones: int) -> np.ndarray:
-    """Among the busiest spots, keep picking the one that shortens the way to a centre the most."""
-    spots = _pooled(pools, *_cubes(SEED_KM)).orderBy(F.desc("weight"), *(f"cube_{axis}" for axis in AXES))
-    busiest = np.array(spots.limit(SEED_CANDIDATES).select(*AXES, "weight").collect()).reshape(-1, 4)
-    points, weights = busiest[:, :3], busiest[:, 3]
+def _summary(pools: DataFrame, pickups: int) -> np.ndarray:
+    """The mean position and the weight of each of the busiest cubes."""
+    for side_km in SUMMARY_SIZES_KM:
+        cubes = _pooled(pools, *_cubes(side_km)).orderBy(F.desc("weight"), *(f"cube_{axis}" for axis in AXES))
+        busiest = np.array(cubes.limit(SUMMARY_CUBES).select(*AXES, "weight").collect()).reshape(-1, 4)
+        if busiest[:, 3].sum() >= NEARLY_ALL * pickups:
+            break
+    return busiest
+
+
+def _first_centres(summary: np.ndarray, zones: int) -> np.ndarray:
+    """Keep picking the spot that shortens the way to a centre the most."""
+    points, weights = summary[:, :3], summary[:, 3]
     apart = np.linalg.norm(points[:, None] - points[None, :], axis=2)
     way, chosen = np.full(len(points), float(REACH_KM)), []
     for _ in range(min(zones, len(points))):
@@ -59,8 +68,8 @@ class ZoneModel:
     def fit(cls, pickups: DataFrame, zones: int = MAX_ZONES) -> "ZoneModel":
         """Learn at most ``zones`` centres from events with usable points."""
         points = pickups.select(*cartesian_km(EVENT_POINT), F.expr("1 AS weight"))
-        pools = materialize(_pooled(points, *_cubes(POOL_KM)))
-        centres = _first_centres(pools, zones)
+        pools, total = materialize_with(_pooled(points, *_cubes(POOL_KM)), "coalesce(sum(weight), 0)")
+        centres = _first_centres(_summary(pools, total), zones)
         for _ in range(REFINEMENTS if len(centres) else 0):
             served = cls(centres)._nearest(pools).where(f"squared_km <= {REACH_KM**2}")
             for zone, *mean, _weight in _pooled(served, "zone").collect():
