@@ -1,6 +1,7 @@
 """Checking and cleaning events. The broken lines and values are made up for the tests."""
 
 import json
+import random
 from math import inf
 
 from pyspark.sql import functions as F
@@ -75,6 +76,37 @@ def test_shape_of_lines(spark):
     assert all(row.is_valid == (row.errors == "") for row in found)
 
 
+def shape_by_python(line: str) -> str:
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        value = json.loads(line, parse_constant=refuse)
+    except ValueError:
+        return "not_json"
+    if not isinstance(value, dict):
+        return "not_object"
+    kinds = {name: dict if name == "location" else str for name in schemas.SENT_EVENT.names}
+    return ",".join(name for name, kind in kinds.items() if not isinstance(value.get(name), kind))
+
+
+def test_randomly_damaged_lines_are_read_as_python_reads_them(spark):
+    draw = random.Random(0)
+    scraps = [*'{}[]",:\\ \t\r\'/-+.e01é\x00\x7f\xa0\ufeff', "", "null", "true", "\\u12"]
+    scraps += ['"status": 1,', '"location": {},']
+
+    def damaged(line):
+        for _ in range(draw.randint(1, 3)):
+            start = draw.choice([0, 1, len(line), draw.randrange(len(line) + 1), draw.randrange(len(line) + 1)])
+            line = line[:start] + draw.choice(scraps) + line[start + draw.choice([0, 0, 0, 1, 5, 500]) :]
+        return line
+
+    lines = [damaged(GOOD_LINE) for _ in range(20_000)]
+    found = records(json_lines.validate_event_shape(lines_of(spark, lines)), "line_id")
+    assert [row for row in found if row["errors"] != shape_by_python(row["raw_line"])] == []
+    assert len(found) == len(lines)
+
+
 def test_lines_may_give_text_as_integers_but_not_numbers_as_text(spark):
     first_errors = {
         ending_with('"driver_id": 17'): None,

@@ -15,10 +15,10 @@ from tripwright.operators.ordered import OrderedGroups
 from tripwright.operators.validation import (
     FAULTY,
     SOUND,
+    Check,
     add_errors,
     check_domains,
     check_required,
-    error_if,
     parse_columns,
 )
 
@@ -53,7 +53,7 @@ def valid_events(feed: DataFrame) -> DataFrame:
 def reject_whole_batches(checked: DataFrame) -> DataFrame:
     """Report ``batch_rejected`` for sound events that were sent together with a faulty one."""
     spoiled = checked.where(FAULTY).selectExpr("batch_id", "true AS _spoiled").distinct()
-    rejection = error_if(f"_spoiled AND {SOUND}", "batch_id", "batch_rejected", "batch_id")
+    rejection = Check(f"_spoiled AND {SOUND}", "batch_id", "batch_rejected", "batch_id")
     return add_errors(lookup(checked, spoiled, ["batch_id"]), [rejection]).drop("_spoiled")
 
 

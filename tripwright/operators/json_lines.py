@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripwright import schemas
 from tripwright.operators.events import check_events
-from tripwright.operators.validation import add_errors, error_if
+from tripwright.operators.validation import Check, add_errors
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _TEXT_FIELDS = [name for name in schemas.SENT_EVENT.names if name != "location"]
@@ -89,9 +89,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .selectExpr("*", *(f"{read(typed, text)} AS {name}" for name, (read, typed, text) in fields.items()))
     )
     type_checks = [
-        error_if("_text.location IS NOT NULL AND NOT _has_location", "location", "wrong_type", "_text.location"),
+        Check("_text.location IS NOT NULL AND NOT _has_location", "location", "wrong_type", "_text.location"),
         *(
-            error_if(f"{text} IS NOT NULL AND {name} IS NULL", name, "wrong_type", text)
+            Check(f"{text} IS NOT NULL AND {name} IS NULL", name, "wrong_type", text)
             for name, (_, _, text) in fields.items()
         ),
     ]

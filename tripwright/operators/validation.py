@@ -3,7 +3,8 @@
 An error names the ``field``, the ``problem`` and the ``bad_value`` as it was sent.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,36 +18,46 @@ SOUND = "size(errors) = 0"
 FAULTY = "size(errors) > 0"
 
 
-def error_if(condition: str, field: str, problem: str, bad_value: str = "NULL") -> str:
-    """SQL for a list that holds one error where ``condition`` is true, and is otherwise empty."""
-    error = f"named_struct('field', '{field}', 'problem', '{problem}', 'bad_value', CAST({bad_value} AS STRING))"
-    return f"IF({condition}, array({error}), array())"
+class Check(NamedTuple):
+    """An error to report where the SQL ``condition`` is true. ``bad_value`` is SQL too."""
 
+    condition: str
+    field: str
+    problem: str
+    bad_value: str = "NULL"
 
-def add_errors(rows: DataFrame, checks: Iterable[str]) -> DataFrame:
-    """Extend ``errors`` by the outcome of each :func:`error_if` in ``checks``."""
+    @property
+    def errors(self) -> str:
+        """SQL for a list that holds the error, or is empty where the check passes."""
+        value = f"CAST({self.bad_value} AS STRING)"
+        error = f"named_struct('field', '{self.field}', 'problem', '{self.problem}', 'bad_value', {value})"
+        return f"IF({self.condition}, array({error}), array())"
+
+
+def add_errors(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Extend ``errors`` by what the checks find."""
     earlier = ["errors"] if "errors" in rows.columns else []
-    return rows.withColumn("errors", F.expr(f"concat({', '.join([*earlier, *checks])})"))
+    return rows.withColumn("errors", F.expr(f"concat({', '.join(earlier + [check.errors for check in checks])})"))
 
 
 def check_required(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Report ``missing`` for a null in any of ``columns``. Empty text is not null."""
-    return add_errors(rows, (error_if(f"{name} IS NULL", name, "missing") for name in columns))
+    return add_errors(rows, [Check(f"{name} IS NULL", name, "missing") for name in columns])
 
 
 def check_domains(rows: DataFrame, domains: Mapping[str, Sequence[str]]) -> DataFrame:
     """Report ``not_allowed`` for a value outside its column's list of words. Null passes."""
-    checks = (
-        error_if(f"{name} NOT IN ({', '.join(map(repr, allowed))})", name, "not_allowed", name)
+    checks = [
+        Check(f"{name} NOT IN ({', '.join(map(repr, allowed))})", name, "not_allowed", name)
         for name, allowed in domains.items()
-    )
+    ]
     return add_errors(rows, checks)
 
 
 def parse_columns(rows: DataFrame, parsers: Mapping[str, Callable[[str], Column]]) -> DataFrame:
     """Replace text columns by their parsed values, and report ``malformed`` for text that parses to null."""
     parsed = rows.select("*", computed_once(**{f"_{name}": parse(name) for name, parse in parsers.items()}))
-    checks = (error_if(f"{name} IS NOT NULL AND _{name} IS NULL", name, "malformed", name) for name in parsers)
+    checks = [Check(f"{name} IS NOT NULL AND _{name} IS NULL", name, "malformed", name) for name in parsers]
     replaced = add_errors(parsed, checks).withColumns({name: F.expr(f"_{name}") for name in parsers})
     return replaced.drop(*(f"_{name}" for name in parsers))
 
@@ -74,8 +85,8 @@ def trip_violations(incoming: DataFrame, stored: DataFrame) -> DataFrame:
         .join(stored.selectExpr("trip_id", "true AS stored"), "trip_id", "left")
     )
     key_checks = [
-        error_if("write_id > first_write_id", "trip_id", "repeated_key"),
-        error_if("stored", "trip_id", "already_stored"),
+        Check("write_id > first_write_id", "trip_id", "repeated_key"),
+        Check("stored", "trip_id", "already_stored"),
     ]
     errors = list_errors(add_errors(lookup(writes, claims, ["trip_id"]), key_checks), "write_id", "sent_trip_id")
     return errors.selectExpr(
