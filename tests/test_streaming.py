@@ -2,6 +2,7 @@
 
 import time
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -127,6 +128,15 @@ def test_a_late_dropoff_takes_a_trip_off_the_overdue_list(warehouse, events):
     assert monitors.OVERDUE_TRIPS.read(warehouse).isEmpty()
 
 
+def test_a_stream_gets_its_own_state_settings_and_leaves_the_sessions_alone(spark, warehouse, events):
+    events.drop([event(1, 1)])
+    events.drain(monitors.DRIVER_POSITIONS.start, warehouse, state_partitions=2)
+    logs = Path(warehouse.progress_folder("driver_positions")).glob("state/0/*/1.changelog")
+    assert sorted(log.parent.name for log in logs) == ["0", "1"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_replay_never_splits_a_batch(spark, tmp_path):
     rows, triggers = [sent(number, number // 4, 1) for number in range(22)], []
     replay = Replay(frame(spark, rows, schemas.FEED), arrival="batch_id")

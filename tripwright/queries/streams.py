@@ -39,7 +39,7 @@ def _watch(spark: SparkSession, data_dir: str, monitor: Monitor, warehouse: Ware
         replay = _feed(spark, data_dir)
     else:
         replay = Replay(staged(spark, data_dir).select(*monitor.source.names), arrival="event_id")
-    replay.through(partial(monitor.start, warehouse))
+    replay.through(partial(monitor.start, warehouse, state_partitions=replay.state_partitions))
     return monitor.read(warehouse)
 
 
@@ -59,8 +59,8 @@ SELECT feed_id, batch_id, row_number() OVER (ORDER BY batch_id, feed_id) AS even
 
 def stream_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracker after the feed was streamed past it, with the batch that completed each trip."""
-    warehouse = empty_tables(spark)
-    _feed(spark, data_dir).through(partial(ingest.stream_completion, warehouse))
+    warehouse, replay = empty_tables(spark), _feed(spark, data_dir)
+    replay.through(partial(ingest.stream_completion, warehouse, state_partitions=replay.state_partitions))
     return warehouse.tracker.read("completed_batch_id").drop("flushed_at")
 
 

@@ -19,17 +19,24 @@ _changing_settings = Lock()
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in, for one call that takes a copy of the session's settings, those that the session leaves open."""
+def temporary_settings(
+    spark: SparkSession, defaults: Mapping[str, str], overrides: Mapping[str, str] | None = None
+) -> Iterator[None]:
+    """Change the settings for one call that copies them. ``defaults`` apply only where the session has no value."""
     with _changing_settings:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
+        changes = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        changes.update(overrides or {})
+        earlier = {key: spark.conf.get(key, None) for key in changes}
+        for key, value in changes.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.session import default_settings
+from tripwright.session import temporary_settings
 from tripwright.sources.files import Files
 
 
@@ -56,7 +56,7 @@ def materialize_with(rows: DataFrame, measure: str) -> tuple[DataFrame, Any]:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are recomputed."""
     # Otherwise a small result keeps every shuffle partition, and whatever is written from it gets a file for each.
-    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+    with temporary_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
         rows.persist()
     try:
         yield rows

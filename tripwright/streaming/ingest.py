@@ -50,6 +50,7 @@ def stream_completion(
     feed: DataFrame,
     trigger: str = TRACK_INTERVAL,
     on_report: Callable[[TrackReport], None] = _unheard,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep tracking the trips that have exactly two valid events at the end of a batch, without reading staging.
 
@@ -66,7 +67,8 @@ def stream_completion(
             on_report(reported(TrackReport(add_to_tracker(warehouse, complete) if complete.count() else 0)))
         warehouse.tracker.merge_small_writes()
 
-    return start_stream(totals.unionByName(arrivals), track, warehouse.progress_folder("completion"), trigger, "update")
+    progress = warehouse.progress_folder("completion")
+    return start_stream(totals.unionByName(arrivals), track, progress, trigger, "update", state_partitions)
 
 
 def stream_flush(

@@ -44,7 +44,13 @@ class Monitor:
     enrich: Callable[[DataFrame, Warehouse], DataFrame] = lambda rows, _: rows
     present: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
-    def start(self, warehouse: Warehouse, stream: DataFrame, trigger: str = MONITOR_INTERVAL) -> StreamingQuery:
+    def start(
+        self,
+        warehouse: Warehouse,
+        stream: DataFrame,
+        trigger: str = MONITOR_INTERVAL,
+        state_partitions: int | None = None,
+    ) -> StreamingQuery:
         """Start following a stream, or resume with the state of the last run."""
         table = warehouse.side_table(self.table)
 
@@ -59,7 +65,7 @@ class Monitor:
             table.merge_small_writes()
 
         progress = warehouse.progress_folder(self.table.name)
-        return start_stream(self.follow(stream), store, progress, trigger, self.output_mode)
+        return start_stream(self.follow(stream), store, progress, trigger, self.output_mode, state_partitions)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The view as of the last finished trigger."""

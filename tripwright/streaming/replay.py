@@ -10,6 +10,7 @@ from tripwright.sources.scratch import scratch_folder
 from tripwright.streaming.runner import UNTIL_DRAINED, read_stream
 
 DELIVERIES = 3
+ROWS_PER_STATE_PARTITION = 1_000_000
 
 
 class Replay:
@@ -25,13 +26,21 @@ class Replay:
         self._files = Files(spark, folder)
         self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
         shares = ", ".join(f"{(part + 1) / deliveries}D" for part in range(deliveries))
-        ends = rows.selectExpr(f"percentile_approx({arrival}, array({shares}), 100)").first()[0] or [0]
-        number = " + ".join(f"CAST({arrival} > {end}L AS INT)" for end in ends)
+        quantiles = f"percentile_approx({arrival}, array({shares}), 100)"
+        ends, self._row_count = rows.selectExpr(quantiles, "count(*)").first()
+        number = " + ".join(f"CAST({arrival} > {end}L AS INT)" for end in ends or [0])
         numbered = rows.selectExpr("*", f"format_string('%05d', {number}) AS delivery")
         numbered.write.partitionBy("delivery").parquet(self._waiting)
         self._files.make_folder(self._inbox)
         self.stream = read_stream(spark, self._inbox, rows.schema)
 
+    @property
+    def state_partitions(self) -> int:
+        """Enough partitions for the state of these rows. Each one costs time on every trigger, even when empty."""
+        spark = self.stream.sparkSession
+        needed = max(spark.sparkContext.defaultParallelism, self._row_count // ROWS_PER_STATE_PARTITION)
+        return min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
     def deliver(self) -> Iterator[str]:
         """Move one delivery at a time into the stream's folder, yielding its name."""
         for name in self._files.names(self._waiting):

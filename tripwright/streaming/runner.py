@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripwright import schemas
-from tripwright.session import default_settings
+from tripwright.session import temporary_settings
 from tripwright.sources.files import Files
 
 # In place of an interval: handle whatever has arrived, then stop.
@@ -49,11 +49,13 @@ def start_stream(
     progress_folder: str,
     trigger: str,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Call ``handle(rows, tag)`` on every trigger, resuming from ``progress_folder`` if the query has run before.
 
     After a stop, Spark repeats the unfinished trigger with the same rows, and it gets the same tag.
-    ``trigger`` is an interval such as ``"5 seconds"``, or :data:`UNTIL_DRAINED`.
+    ``trigger`` is an interval such as ``"5 seconds"``, or :data:`UNTIL_DRAINED`. The number of
+    ``state_partitions``, by default the session's shuffle partitions, is fixed when the query first runs.
     """
     spark = stream.sparkSession
 
@@ -63,6 +65,7 @@ def start_stream(
 
     timing = {"availableNow": True} if trigger == UNTIL_DRAINED else {"processingTime": trigger}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_trigger).trigger(**timing)
-    on_local_disk = Files(spark, progress_folder).is_local
-    with default_settings(spark, _STATE_DEFAULTS | (_LOCAL_DISK_DEFAULTS if on_local_disk else {})):
+    defaults = _STATE_DEFAULTS | (_LOCAL_DISK_DEFAULTS if Files(spark, progress_folder).is_local else {})
+    overrides = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with temporary_settings(spark, defaults, overrides):
         return writer.option("checkpointLocation", progress_folder).start()
