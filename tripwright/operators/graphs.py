@@ -22,9 +22,11 @@ def _hop(edges: DataFrame, nodes: DataFrame, arriving: str, only_if: str = "true
     return sent.groupBy(F.expr("target AS node")).agg(F.expr(arriving))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, smallest: bool = False) -> DataFrame:
     """Each ``node`` that is on an edge, with a ``component`` label shared by everything connected to it.
 
+    The label is some node of the component, or with ``smallest`` its least one.
+
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node is renamed to whichever node within
     a few hops has the lowest hash, and edges that turn into loops are dropped. The graph shrinks by a constant
     factor each time whatever its shape, so even a long chain takes only logarithmically many steps.
@@ -48,7 +50,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for renaming in reversed(renamings):
         merged = lookup(renaming, labels.toDF("component", "merged_into"), ["component"])
         labels = merged.selectExpr("node", "coalesce(merged_into, component) AS component")
-    return labels
+    if not smallest:
+        return labels
+    least = labels.groupBy("component").agg(F.expr("min(node) AS least"))
+    return materialize(lookup(labels, least, ["component"], "inner").selectExpr("node", "least AS component"))
 
 
 def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:

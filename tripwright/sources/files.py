@@ -38,10 +38,14 @@ class Files:
         """Create a folder and its parents unless they exist."""
         self._system.mkdirs(self._path(folder))
 
-    def write_text(self, file: str, text: str = "") -> None:
+    def write_bytes(self, file: str, content: bytes) -> None:
         """Create a small file, failing if it exists."""
         with closing(self._system.create(self._path(file), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def write_text(self, file: str, text: str = "") -> None:
+        """Create a small text file, failing if it exists."""
+        self.write_bytes(file, text.encode())
 
     def read_text(self, file: str) -> str:
         """The contents of a small file."""

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tripwright.session import temporary_settings
 from tripwright.sources.files import Files
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -33,15 +35,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them from there.
 
     This cuts the lineage in a way that outlives any executor. Unlike ``checkpoint()``, it also lets later scans
-    prune columns and tells the planner the true size.
+    prune columns and tells the planner the true size. With ``free_shuffles``, the shuffle files behind ``rows`` go at
+    once and not at some later garbage collection, which matters where one large step follows another.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
+    with temporary_settings(spark, _FREE_SHUFFLES) if free_shuffles else nullcontext():
+        rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
