@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.llm import ragged
-from tripwright.llm.tasks import map_batches, ship_library, slices, text_slices, whole_text
+from tripwright.llm.tasks import map_batches, prepare_workers, slices, text_slices, whole_text
 
 # The pre-tokeniser of the 50k byte-level vocabularies: contractions, then letters, digits, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -81,7 +81,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Cast it to a string for the text. It is null where the list is null or holds a null or an unknown id.
     """
-    ship_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
 
     def decode(ids: pa.Array) -> pa.Array:
         sizes = pc.list_value_length(ids).fill_null(0).to_numpy() + 1

@@ -20,12 +20,18 @@ from tripwright.sources.scratch import materialize, scratch_folder
 # The working arrays for this much text stay in a processor's cache.
 BLOCK_BYTES = 256 << 10
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import this library even if it is installed only where the application was started."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors import this library even if it is installed only where the application was started.
+
+    Unless the session sets a size for the batches sent to Python, it gets one at which each worker stays small.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     context = spark.sparkContext
     if context in _supplied or not _PACKAGE.is_dir():
         return
@@ -70,7 +76,7 @@ def text_slices(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[slice]:
 
 def text_function(spark: SparkSession, function: Callable[..., pa.Array], returns: str, *others: Column) -> Column:
     """The column that ``function`` computes from blocks of ``text`` and the same rows of any ``others``."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def by_blocks(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in text_slices(columns[0])])
@@ -83,7 +89,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Iterator[dict]], schema: str
 ) -> DataFrame:
     """The rows that ``function`` yields, as mappings from names to columns, for each batch of ``rows``."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
