@@ -88,7 +88,7 @@ def test_insert_if_absent_keeps_the_first_row_of_each_new_key(spark):
     assert column(insert_if_absent(frame(spark, [{"key": "a"}], READING), incoming, "key", ["id"]), "id") == [1, 3]
 
 
-@pytest.mark.parametrize("crowding", [Crowding(sites_per_cube=2), Crowding(4, dropoffs_per_site=3), Crowding(99, 0)])
+@pytest.mark.parametrize("crowding", [Crowding(0, box_size=2), Crowding(20, box_size=5), Crowding()])
 def test_nearest_dropoffs_in_a_crowd_match_comparing_all_pairs(spark, tmp_path, crowding):
     draw = random.Random(0)
 
@@ -108,3 +108,16 @@ def test_nearest_dropoffs_in_a_crowd_match_comparing_all_pairs(spark, tmp_path,
     write_file(tmp_path / "staged_events.parquet", map(crowded, range(900)), schemas.EVENT)
     found = nearest_recent_dropoff(load(spark, str(tmp_path), "staged_events"), crowding=crowding)
     assert_matches_sql(found, str(tmp_path), NEAREST_RECENT_DROPOFF_SQL)
+
+
+def test_nearest_dropoffs_in_a_crowd_some_way_off_match_comparing_all_pairs(spark, tmp_path):
+    draw = random.Random(1)
+
+    def at_airport(event_id):
+        checkpoint, lat = [("pickup", 10.0), ("dropoff", 10.01)][event_id % 2]
+        place = {"location_lat": lat + draw.random() / 1000, "location_lon": 20 + draw.random() / 1000}
+        return event(event_id, event_id, checkpoint, driver_id=str(event_id), timestamp=at(draw.uniform(0, 20)), **place)
+
+    write_file(tmp_path / "staged_events.parquet", map(at_airport, range(3000)), schemas.EVENT)
+    found = nearest_recent_dropoff(load(spark, str(tmp_path), "staged_events"))
+    assert_matches_sql(found, str(tmp_path), NEAREST_RECENT_DROPOFF_SQL)

@@ -1,44 +1,53 @@
 """The nearest recent dropoff to each pickup: an exact nearest-neighbour join in space and time.
 
-Events meet in the cubes of a grid around the Earth's centre, per time slot. Two things keep the work per pickup
-small as towns get denser:
-
-* The search starts with a radius at which cubes hold few dropoffs. Only pickups that find nothing go on to a wider
-  one, so a busy venue is settled within metres.
-* Dropoffs on one exact point, which no grid separates, enter the search as a single *site* per slot. A site
-  normally lists its dropoffs. For a *pile*, which has too many for that, the winner is read from a few
-  representatives per block of time.
+Events meet in the cubes of a grid around the Earth's centre, per time slot. A pickup is compared with every dropoff
+of a quiet cube. The dropoffs of a crowded cube are ordered along a space-filling curve and packed into nested boxes.
+A pickup descends them level by level: a few dropoffs kept with each box give it a bound, and it opens only the boxes
+that could match that bound. Dropoffs on one exact point are ordered by time, so they are boxed like any others.
 
 Times are in microseconds. ``window`` is how far back a dropoff counts, and also the length of a slot.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.functions.geo import AXES, EVENT_POINT, Point, cartesian_km, great_circle_km
 from tripwright.functions.times import MICROS_PER_MINUTE, epoch_micros
 from tripwright.operators.events import located_events
-from tripwright.operators.keyed import lookup, top_per_key
+from tripwright.operators.keyed import lookup
+from tripwright.operators.ordered import OrderedGroups
 from tripwright.sources.scratch import materialize, materialize_with
 
 NEARBY_KM, RECENT_MINUTES = 3.0, 15
 
-# A cube's side in radii, the factor between one radius and the next, and the smallest radius worth trying.
-_RADII_PER_CUBE, _WIDENING, _FINEST_KM = 3, 4, 1e-5
-_SITE = Point("site_lat", "site_lon")
-_DROPOFF = ["dropoff_event_id", "other_driver_id", "other_trip_id"]
-_OFFER = ["distance_km", "dropoff_event_id", "other_driver_id"]
+# A cube's side in search radii, and the bits per axis of the curve through it.
+_RADII_PER_CUBE, _CURVE_BITS = 3, 20
+# A straight line is never longer than the way over the surface. This margin absorbs floating-point error.
+_MARGIN_KM = 1e-9
+_SITE, _SITE_AXES = Point("site_lat", "site_lon"), [f"site_{axis}" for axis in AXES]
+_DROPOFF = ["dropoff_event_id", "other_driver_id", "other_trip_id", "dropped_at", *_SITE]
+# The dropoffs kept with each box: those at the extremes of whatever can make a dropoff ineligible or break a tie.
+_EXTREMES = {
+    "earliest": ("min", "dropped_at"),
+    "latest": ("max", "dropped_at"),
+    "first_driver": ("min", "other_driver_id"),
+    "last_driver": ("max", "other_driver_id"),
+    "lowest": ("min", "dropoff_event_id"),
+}
 
 
 @dataclass(frozen=True)
 class Crowding:
-    """When to switch to the more elaborate methods. The answer is the same for any values."""
+    """How many dropoffs make a cube crowded, and how many entries fill a box. The answer is the same for any."""
+
+    dropoffs_per_cube: int = 256
+    box_size: int = 8
 
-    sites_per_cube: int = 256
-    dropoffs_per_site: int = 1000
+    def __post_init__(self) -> None:
+        if self.box_size < 2:
+            raise ValueError("a box holds at least two entries")
 
 
 def nearest_recent_dropoff(
@@ -49,114 +58,119 @@ def nearest_recent_dropoff(
     Of equally close dropoffs, the one with the smaller id wins.
     """
     window, crowding = minutes * MICROS_PER_MINUTE, crowding or Crowding()
-    waiting = _placed(events, "pickup", window).withColumnRenamed("event_id", "pickup_event_id")
-    dropoffs = _placed(events, "dropoff", window).toDF(*_DROPOFF, *_SITE, *AXES, "dropped_at", "slot")
-
-    is_pile = F.expr(f"count(*) > {crowding.dropoffs_per_site} AS is_pile")
-    sites, pile_count = materialize_with(dropoffs.groupBy(*_SITE, *AXES, "slot").agg(is_pile), "count_if(is_pile)")
-    piles, representatives = sites.where("is_pile"), None
-    if pile_count:
-        piled = lookup(dropoffs, piles, [*_SITE, "slot"], "left_semi")
-        representatives = materialize(_representatives(piled, window))
-        dropoffs = lookup(dropoffs, piles, [*_SITE, "slot"], "left_anti")
-
-    settled = []
-    for radius in _radii(sites, max_km, crowding.sites_per_cube):
-        offers = _offers_from_lists(waiting, dropoffs, radius, window)
-        if representatives is not None:
-            offers = offers.union(_offers_from_piles(_within(waiting, piles, radius), representatives, window))
-        searched = waiting.join(_best_offers(offers, radius), "pickup_event_id", "left")
-        if radius < max_km:
-            searched = materialize(searched)
-            waiting, searched = searched.where("best IS NULL").drop("best"), searched.where("best IS NOT NULL")
-        settled.append(searched)
-    return reduce(DataFrame.union, settled).select(
+    pickups = _placed(events, "pickup", window).withColumnRenamed("event_id", "pickup_event_id")
+    dropoffs = _placed(events, "dropoff", window).selectExpr("*", f"xxhash64({', '.join(_cube(max_km))}, slot)")
+    dropoffs = dropoffs.drop("slot").toDF(*_DROPOFF, *_SITE_AXES, "cube")
+    probes = _probes(pickups, max_km, window)
+
+    sizes = dropoffs.groupBy("cube").count().where(f"count > {crowding.dropoffs_per_cube:d}")
+    crowded, fullest = materialize_with(sizes, "max(count)")
+    if fullest:
+        packed = _packed(lookup(dropoffs, crowded, ["cube"], "left_semi"), max_km)
+        offers = _offers(probes, lookup(dropoffs, crowded, ["cube"], "left_anti"), ["cube"])
+        offers = offers.union(_offers_from_boxes(probes, packed, fullest, crowding.box_size))
+    else:
+        offers = _offers(probes, dropoffs, ["cube"])
+    # As a plain filter, this would be moved into the join and work out every distance a second time.
+    nearest = F.expr(f"min(offer) FILTER (WHERE offer.distance_km <= {max_km}D) AS best")
+    return pickups.join(offers.groupBy("pickup_event_id").agg(nearest), "pickup_event_id", "left").select(
         "pickup_event_id", "best.dropoff_event_id", "best.other_driver_id", "best.distance_km"
     )
 
 
 def _placed(events: DataFrame, checkpoint: str, window: int) -> DataFrame:
-    columns = ["event_id", "driver_id", "trip_id", *EVENT_POINT, *cartesian_km(EVENT_POINT)]
-    timed = located_events(events, checkpoint).select(*columns, epoch_micros("timestamp").alias("micros"))
+    columns = ["event_id", "driver_id", "trip_id", epoch_micros("timestamp").alias("micros"), *EVENT_POINT]
+    timed = located_events(events, checkpoint).select(*columns, *cartesian_km(EVENT_POINT))
     return timed.selectExpr("*", f"(micros - pmod(micros, {window})) DIV {window} AS slot")
 
 
-def _cube(radius_km: float, offset_km: float = 0.0) -> list[str]:
-    return [f"floor(({axis} + {offset_km}D) / {_RADII_PER_CUBE * radius_km}D)" for axis in AXES]
-
+def _cube(max_km: float, offset_km: float = 0.0) -> list[str]:
+    return [f"floor(({axis} + {offset_km}D) / {_RADII_PER_CUBE * max_km}D)" for axis in AXES]
 
-def _radii(sites: DataFrame, max_km: float, sites_per_cube: int) -> list[float]:
-    """Search radii in ascending order, from the widest at which no cube holds more than ``sites_per_cube``."""
-    radii = [max_km]
-    while radii[0] > _FINEST_KM:
-        cubes = sites.groupBy("slot", *map(F.expr, _cube(radii[0]))).agg(F.expr("count(*) AS sites"))
-        if cubes.selectExpr("coalesce(max(sites), 0)").first()[0] <= sites_per_cube:
-            break
-        radii.insert(0, radii[0] / _WIDENING)
-    return radii
 
-
-def _within(pickups: DataFrame, sites: DataFrame, radius_km: float, only_if: str = "true") -> DataFrame:
-    """Each pickup with the sites about ``radius_km`` away or less, in its own slot or the one before."""
-    # A straight line is never longer than the way over the surface. The margin absorbs floating-point error.
-    reach = radius_km + 1e-9
-    probes = pickups
-    for axis, low, high in zip(AXES, _cube(radius_km, -reach), _cube(radius_km, reach), strict=True):
+def _probes(pickups: DataFrame, max_km: float, window: int) -> DataFrame:
+    """Each pickup once per ``cube`` in reach, with the ``bound`` that no dropoff worth looking at can exceed."""
+    reach, probes = max_km + _MARGIN_KM, pickups
+    for axis, low, high in zip(AXES, _cube(max_km, -reach), _cube(max_km, reach), strict=True):
         probes = probes.selectExpr("*", f"explode(sequence({low}, {high})) AS cube_{axis}")
-    probes = probes.selectExpr(*pickups.columns, "xxhash64(cube_x, cube_y, cube_z, slot) AS cube")
-
-    home = ", ".join(_cube(radius_km))
-    placed = sites.selectExpr("*", f"explode(array(xxhash64({home}, slot), xxhash64({home}, slot + 1))) AS cube")
-    placed = placed.withColumnsRenamed({name: f"site_{name}" for name in (*AXES, "slot")})
-
-    squared_line = " + ".join(f"({axis} - site_{axis}) * ({axis} - site_{axis})" for axis in AXES)
-    close = lookup(probes, placed, ["cube"], "inner", f"{squared_line} <= {reach**2}D AND {only_if}")
-    return close.withColumn("distance_km", great_circle_km(EVENT_POINT, _SITE))
-
-
-def _offers_from_lists(pickups: DataFrame, dropoffs: DataFrame, radius_km: float, window: int) -> DataFrame:
-    """The first eligible dropoff, or nulls, of each site near each pickup. No site here may be a pile."""
-    sites = dropoffs.groupBy(*_SITE, *AXES, "slot").agg(
-        F.expr(f"sort_array(collect_list(struct({', '.join(_DROPOFF)}, dropped_at))) AS dropoffs"),
-        F.expr("min(dropped_at) AS first_at"),
-        F.expr("max(dropped_at) AS last_at"),
+    return probes.selectExpr(
+        *pickups.drop("slot").columns,
+        f"micros - {window} AS since",
+        f"struct({max_km}D AS km, {2**63 - 1}L AS id) AS bound",
+        "explode(array(xxhash64(cube_x, cube_y, cube_z, slot), xxhash64(cube_x, cube_y, cube_z, slot - 1))) AS cube",
     )
-    near = _within(pickups, sites, radius_km, f"first_at <= micros AND last_at >= micros - {window}")
-    eligible = f"""d.dropped_at <= micros AND d.dropped_at >= micros - {window}
-                   AND d.other_driver_id != driver_id AND d.other_trip_id != trip_id"""
-    chosen = near.selectExpr("pickup_event_id", "distance_km", f"get(filter(dropoffs, d -> {eligible}), 0) AS dropoff")
-    return chosen.select("pickup_event_id", "distance_km", "dropoff.dropoff_event_id", "dropoff.other_driver_id")
-
 
-def _representatives(piled: DataFrame, window: int) -> DataFrame:
-    """For each pile and each aligned ``block`` of ``2 ** level`` microseconds, at most five of its dropoffs.
 
-    They include the smallest id that remains when any one driver and any one trip are ruled out: with two dropoffs
-    kept per driver and per trip, at most four can be ruled out ahead of it.
-    """
-    levels = piled.selectExpr("*", f"explode(sequence(0, {window.bit_length()})) AS level")
-    blocks = levels.selectExpr(*_SITE, "level", "shiftright(dropped_at, level) AS block", *_DROPOFF)
-    thinning = [(["other_driver_id", "other_trip_id"], 1), (["other_driver_id"], 2), (["other_trip_id"], 2), ([], 5)]
-    for keys, kept in thinning:
-        blocks = top_per_key(blocks, [*_SITE, "level", "block", *keys], ["dropoff_event_id"], kept).drop("position")
-    return blocks
-
-
-def _offers_from_piles(near_piles: DataFrame, representatives: DataFrame, window: int) -> DataFrame:
-    """The eligible representatives of the aligned blocks that exactly cover each pickup's window."""
-    levels = near_piles.selectExpr("*", f"explode(sequence(0, {window.bit_length()})) AS level").selectExpr(
-        "*", f"-shiftright({window} - micros, level) AS low", "shiftright(micros + 1, level) AS high"
-    )
-    # Of the blocks low to high - 1, only an odd one out at either end is not covered by a block of the next level.
-    ends = "explode(array(IF(low & 1 = 1, low, NULL), IF(high & 1 = 1, high - 1, NULL))) AS block"
-    cover = levels.where("low < high").selectExpr("*", ends).where("block IS NOT NULL")
-    eligible = "other_driver_id != driver_id AND other_trip_id != trip_id"
-    offers = lookup(cover, representatives, [*_SITE, "level", "block"], "inner", eligible)
-    return offers.select("pickup_event_id", *_OFFER)
-
-
-def _best_offers(offers: DataFrame, radius_km: float) -> DataFrame:
-    # As a plain filter, this would be moved into the join and work out every distance a second time.
-    counts = f"dropoff_event_id IS NOT NULL AND distance_km <= {radius_km}D"
-    best = f"min(struct({', '.join(_OFFER)})) FILTER (WHERE {counts}) AS best"
-    return offers.groupBy("pickup_event_id").agg(F.expr(best))
+def _is_eligible(prefix: str = "") -> str:
+    return f"""{prefix}dropped_at >= since AND {prefix}dropped_at <= micros
+               AND {prefix}other_driver_id != driver_id AND {prefix}other_trip_id != trip_id"""
+
+
+def _at_least_km(gaps: list[str]) -> str:
+    return f"sqrt({' + '.join(f'({gap}) * ({gap})' for gap in gaps)}) - {_MARGIN_KM}D"
+
+
+def _offers(probes: DataFrame, dropoffs: DataFrame, keys: list[str]) -> DataFrame:
+    line = _at_least_km([f"{axis} - site_{axis}" for axis in AXES])
+    close = lookup(probes, dropoffs, keys, "inner", f"{line} <= bound.km AND {_is_eligible()}")
+    offer = F.struct(great_circle_km(EVENT_POINT, _SITE).alias("distance_km"), "dropoff_event_id", "other_driver_id")
+    return close.select("pickup_event_id", offer.alias("offer"))
+
+
+def _packed(dropoffs: DataFrame, max_km: float) -> DataFrame:
+    """Add each dropoff's ``position`` in its cube, from 0, along a Z-order curve and then by time."""
+    steps = {
+        f"step_{axis}": F.expr(f"floor(pmod(site_{axis} / {_RADII_PER_CUBE * max_km}D, 1) * {1 << _CURVE_BITS})")
+        for axis in AXES
+    }
+    bits = [
+        " | ".join(f"shiftleft(step_{axis} & {1 << bit}, {2 * bit + place})" for place, axis in enumerate(AXES))
+        for bit in range(_CURVE_BITS)
+    ]
+    curved = dropoffs.withColumns(steps).selectExpr(*dropoffs.columns, f"({') | ('.join(bits)}) AS curve")
+    curved, count = materialize_with(curved, "count(*)")
+    order = ["curve", *_SITE, "dropped_at", "dropoff_event_id"]
+    numbered = OrderedGroups.of(curved, ["cube"], order, count).numbered("position").rows
+    return materialize(numbered.selectExpr(*dropoffs.columns, "position - 1 AS position"))
+
+
+def _boxes(packed: DataFrame, spans: list[int]) -> DataFrame:
+    """The extent and the extreme dropoffs of each ``box`` of ``span`` consecutive dropoffs."""
+    levels = packed.selectExpr("*", f"explode(array({', '.join(f'{span}L' for span in spans)})) AS span")
+    extent = [f"{end}(site_{axis}) AS {end}_{axis}" for axis in AXES for end in ("min", "max")]
+    extremes = [f"{end}_by(struct({', '.join(_DROPOFF)}), {key}) AS {name}" for name, (end, key) in _EXTREMES.items()]
+    summary = [
+        "min(site_lat) = max(site_lat) AND min(site_lon) = max(site_lon) AS is_point",
+        "IF(min(other_trip_id) = max(other_trip_id), min(other_trip_id), NULL) AS only_trip_id",
+    ]
+    boxes = levels.groupBy("cube", "span", F.expr("position DIV span AS box"))
+    return materialize(boxes.agg(*map(F.expr, extent + extremes + summary)))
+
+
+def _standing(dropoff: str) -> Column:
+    """Where one of a box's dropoffs would rank for a pickup, in the form of a bound."""
+    site = Point(*(f"{dropoff}.{name}" for name in _SITE))
+    return F.struct(great_circle_km(EVENT_POINT, site).alias("km"), F.col(f"{dropoff}.dropoff_event_id").alias("id"))
+
+
+def _offers_from_boxes(probes: DataFrame, packed: DataFrame, fullest: int, box_size: int) -> DataFrame:
+    """Descend the boxes. The one that holds the best dropoff always matches the bound, so that dropoff is offered."""
+    spans = [box_size]
+    while spans[0] * box_size < fullest:
+        spans.insert(0, spans[0] * box_size)
+    boxes = _boxes(packed, spans).withColumn("parent", F.expr(f"box DIV {box_size}"))
+    line = _at_least_km([f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D)" for axis in AXES])
+    may_be_eligible = """earliest.dropped_at <= micros AND latest.dropped_at >= since AND NOT only_trip_id <=> trip_id
+        AND (first_driver.other_driver_id != driver_id OR last_driver.other_driver_id != driver_id)"""
+    known = F.least("bound", *(F.when(F.expr(_is_eligible(f"{name}.")), _standing(name)) for name in _EXTREMES))
+    at_best = F.when(F.col("is_point"), _standing("lowest")).otherwise(F.expr(f"struct({line} AS km, 0L AS id)"))
+
+    frontier = probes
+    for span in spans:
+        keys = ["cube"] if span == spans[0] else ["cube", "parent"]
+        level = boxes.where(f"span = {span}")
+        opened = lookup(frontier, level, keys, "inner", f"{line} <= bound.km AND {may_be_eligible}")
+        bound = F.min(known).over(Window.partitionBy("pickup_event_id"))
+        promising = opened.withColumn("at_best", at_best).withColumn("bound", bound).where("at_best <= bound")
+        frontier = promising.selectExpr(*probes.columns, "box AS parent")
+    return _offers(frontier, packed.withColumn("parent", F.expr(f"position DIV {box_size}")), ["cube", "parent"])
