@@ -1,9 +1,10 @@
 """Models are measured on held-out data, and must not be able to see it."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,7 +45,12 @@ def test_durations_do_not_depend_on_the_ends_of_later_trips(spark, datasets):
 
 
 def test_cancellation_chances_rank_trips_and_add_up(spark, data_dir):
+    events = pd.read_parquet(f"{data_dir}/staged_events.parquet")
+    picked_up = events[events.checkpoint == "pickup"].groupby("trip_id").timestamp.min()
+    ends = events[events.checkpoint.isin(["dropoff", "cancelled"]) & events.trip_id.map(picked_up).ge(HELD_OUT)]
     found = predictions.predict_cancellation(spark, data_dir).toPandas()
+    labels = ends.checkpoint.eq("cancelled").groupby(ends.trip_id).any()
+    assert sorted(zip(found.trip_id, found.cancelled)) == sorted(labels.items())
     cancelled, others = found.cancelled.sum(), (~found.cancelled).sum()
     rank_sum = found.probability.rank()[found.cancelled].sum()
     area_under_curve = (rank_sum - cancelled * (cancelled + 1) / 2) / (cancelled * others)
@@ -83,6 +89,17 @@ def test_zones_are_near_and_each_pickup_gets_its_nearest(spark, data_dir):
     assert np.allclose(found.distance_km, 12742 * np.arcsin(np.sqrt(haversine.min(axis=1))), rtol=0, atol=1e-3)
 
 
+def test_zones_reach_every_one_of_many_wide_towns_among_stray_points(spark):
+    random = np.random.default_rng(0)
+    towns = np.repeat(random.uniform((-50, -170), (50, 170), (30, 2)), [1500] * 15 + [200] * 15, axis=0)
+    points = np.vstack([towns + random.laplace(0, 0.027, towns.shape), random.uniform((-90, -180), (90, 180), (900, 2))])
+    rows = [event(n, n, location_lat=lat, location_lon=lon) for n, (lat, lon) in enumerate(points)]
+    found = zones.cluster_pickup_zones(frame(spark, rows)).toPandas()
+    assert found.distance_km.median() <= 5
+    assert (found.distance_km <= 20).mean() >= 0.95
+    assert found.distance_km[found.event_id < len(towns)].max() < 60
+
+
 def test_one_zone_serves_a_town_on_the_date_line_and_ignores_a_stray_point(spark):
     town = [event(n, n, location_lat=0.0, location_lon=lon) for n, lon in enumerate([179.99, -179.99] * 5)]
     *served, stray = records(zones.cluster_pickup_zones(frame(spark, [*town, event(99, 99)]), zones=1), "event_id")
@@ -96,7 +113,14 @@ def test_forecasts_beat_each_areas_mean_hour(spark, datasets, dataset, allowed):
     areas = found.groupby(["area_lat", "area_lon"])
     assert set(areas.hour_start.nunique()) == set(areas.size()) == {168}
     assert (found.forecast >= 0).all()
-    mean_hour = areas.forecast.transform("mean")
+
+    events = pd.read_parquet(f"{datasets[dataset]}/staged_events.parquet")
+    pickups = events.query("checkpoint == 'pickup' and abs(location_lat) <= 90 and abs(location_lon) <= 180")
+    keys = list(zip(pickups.location_lat // 1, pickups.location_lon // 1, pickups.timestamp.dt.floor("h")))
+    hourly, trained = Counter(keys), Counter(key[:2] for key in keys if at(0) <= key[2] < HELD_OUT)
+    assert set(areas.groups) == {area for area, count in trained.items() if count >= 21}
+    assert found.actual.tolist() == [hourly[key] for key in zip(found.area_lat, found.area_lon, found.hour_start)]
+    mean_hour = np.array([trained[area] / 504 for area in zip(found.area_lat, found.area_lon)])
     assert ((found.actual - found.forecast) ** 2).sum() <= allowed * ((found.actual - mean_hour) ** 2).sum()
 
 

@@ -1,27 +1,27 @@
 """Service zones: a few centres that most pickups are close to.
 
 Plain k-means spends its centres on stray positions in the ocean, because it squares distances. Here a pickup
-beyond a centre's reach has no pull on it, so centres go where demand is.
+beyond a centre's reach has no pull on it, so centres go where demand is. They are seeded as in k-means||
+(Bahmani and others, 2012) and refined until they settle. Every step reads all pickups.
 """
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripwright.functions.geo import AXES, EARTH_RADIUS_KM, EVENT_POINT, Point, cartesian_km, great_circle_km
 from tripwright.operators.events import located_events
-from tripwright.sources.scratch import materialize_with
+from tripwright.sources.scratch import materialize
 
 MAX_ZONES = 40
 REACH_KM = 50
 # Pickups are pooled in cubes of this size, so fitting costs the same however dense they become.
 POOL_KM = 0.5
-# The first centres are picked on a summary of this many cubes, of the smallest size at which they hold nearly all
-# pickups. The refinements then use every pickup.
-SUMMARY_CUBES, SUMMARY_SIZES_KM, NEARLY_ALL = 1000, (4, 8, 16, 32), 0.99
-REFINEMENTS = 4
+SEEDING_PASSES, CANDIDATES_PER_ZONE = 3, 8
+SETTLED_KM = 0.1
 
 
 def _pooled(points: DataFrame, *keys: str) -> DataFrame:
@@ -37,14 +37,32 @@ def _on_surface(points: np.ndarray) -> np.ndarray:
     return points * (EARTH_RADIUS_KM / np.linalg.norm(points, axis=1, keepdims=True))
 
 
-def _summary(pools: DataFrame, pickups: int) -> np.ndarray:
-    """The mean position and the weight of each of the busiest cubes."""
-    for side_km in SUMMARY_SIZES_KM:
-        cubes = _pooled(pools, *_cubes(side_km)).orderBy(F.desc("weight"), *(f"cube_{axis}" for axis in AXES))
-        busiest = np.array(cubes.limit(SUMMARY_CUBES).select(*AXES, "weight").collect()).reshape(-1, 4)
-        if busiest[:, 3].sum() >= NEARLY_ALL * pickups:
-            break
-    return busiest
+def _with_nearest_candidate(pools: DataFrame, candidates: list[Row]) -> DataFrame:
+    """Add the ``way`` from each pool to the nearest candidate, at most the reach, and that ``candidate`` if any."""
+    places = json.dumps([[candidate[axis] for axis in AXES] for candidate in candidates])
+    spots = pools.sparkSession.sql(f"SELECT posexplode(from_json('{places}', 'array<array<double>>')) AS (number, at)")
+    for index, axis in enumerate(AXES):
+        cube = f"floor(at[{index}] / {REACH_KM}D)"
+        spots = spots.selectExpr("*", f"explode(sequence({cube} - 1, {cube} + 1)) AS cube_{axis}")
+    near = pools.selectExpr("*", *_cubes(REACH_KM)).join(F.broadcast(spots), [f"cube_{axis}" for axis in AXES], "left")
+    line = " + ".join(f"pow({axis} - at[{index}], 2)" for index, axis in enumerate(AXES))
+    nearest = [f"least(min(km), {REACH_KM}D) AS way", f"IF(min(km) < {REACH_KM}, min_by(number, km), NULL) AS candidate"]
+    return near.selectExpr("*", f"sqrt({line}) AS km").groupBy(*pools.columns).agg(*map(F.expr, nearest))
+
+
+def _summary(pools: DataFrame, zones: int) -> np.ndarray:
+    """The mean position and the weight of the pickups around each of some candidate centres.
+
+    Each pass draws candidates from all pools, in proportion to their pickups times the way to an earlier candidate.
+    """
+    pools, candidates = pools.select(*AXES, "weight"), []
+    for number in range(SEEDING_PASSES):
+        uniform = f"(shiftrightunsigned(xxhash64({number}, floor(x * 8), floor(y * 8), floor(z * 8)), 12) + 0.5D)"
+        key = F.expr(f"-ln({uniform} / {2**52}D) / (weight * way)")
+        unserved = _with_nearest_candidate(pools, candidates).where("way > 0")
+        candidates += unserved.orderBy(key).limit(CANDIDATES_PER_ZONE * zones).collect()
+    around = _pooled(_with_nearest_candidate(pools, candidates).where("candidate IS NOT NULL"), "candidate")
+    return np.array(sorted(around.collect())).reshape(-1, 5)[:, 1:]
 
 
 def _first_centres(summary: np.ndarray, zones: int) -> np.ndarray:
@@ -68,13 +86,13 @@ class ZoneModel:
     def fit(cls, pickups: DataFrame, zones: int = MAX_ZONES) -> "ZoneModel":
         """Learn at most ``zones`` centres from events with usable points."""
         points = pickups.select(*cartesian_km(EVENT_POINT), F.expr("1 AS weight"))
-        pools, total = materialize_with(_pooled(points, *_cubes(POOL_KM)), "coalesce(sum(weight), 0)")
-        centres = _first_centres(_summary(pools, total), zones)
-        for _ in range(REFINEMENTS if len(centres) else 0):
-            served = cls(centres)._nearest(pools).where(f"squared_km <= {REACH_KM**2}")
+        pools = materialize(_pooled(points, *_cubes(POOL_KM)))
+        centres, moved_km = _first_centres(_summary(pools, zones), zones), np.inf
+        while len(centres) and moved_km > SETTLED_KM:
+            served, means = cls(centres)._nearest(pools).where(f"squared_km <= {REACH_KM**2}"), centres.copy()
             for zone, *mean, _weight in _pooled(served, "zone").collect():
-                centres[zone] = mean
-            centres = _on_surface(centres)
+                means[zone] = mean
+            moved_km, centres = np.linalg.norm(_on_surface(means) - centres, axis=1).max(), _on_surface(means)
         return cls(centres)
 
     def assign(self, pickups: DataFrame) -> DataFrame:
