@@ -9,7 +9,8 @@ import pytest
 from tests.builders import at, column, frame, plan_of, trip, trip_id
 from tripwright import schemas
 from tripwright.operators.search import search_trips
-from tripwright.sources.export import current_export, export_trips_json, read_export
+from tripwright.sources.export import export_trips_json, read_export
+from tripwright.sources.files import Files
 from tripwright.sources.warehouse import read_trips
 
 
@@ -57,7 +58,7 @@ def test_a_search_skips_earlier_dates_and_does_not_sort_everything(spark, wareho
 
 def test_exported_lines_are_plain_json_with_explicit_nulls(spark, tmp_path):
     place = {"lat": 5e-05, "lon": None, "address": 'Zum "Bären"\n霧'}
-    folder = export_trips_json(frame(spark, [trip(1, pickup=[place, None])], schemas.TRIP), str(tmp_path))
+    folder = export_trips_json(frame(spark, [trip(1, pickup=[place, None])], schemas.TRIP), str(tmp_path / "export"))
     (line,) = [line for file in Path(folder).glob("part-*") for line in file.read_text("utf-8").splitlines()]
     assert json.loads(line) == {
         **dict.fromkeys(schemas.TRIP.names),
@@ -67,13 +68,28 @@ def test_exported_lines_are_plain_json_with_explicit_nulls(spark, tmp_path):
     }
 
 
-def test_an_export_replaces_the_last_one_only_when_complete(spark, trips, tmp_path, stopped):
-    location = str(tmp_path / "export")
-    with pytest.raises(FileNotFoundError):
-        current_export(spark, location)
+def test_an_export_replaces_the_last_one_only_when_complete(spark, trips, tmp_path, monkeypatch):
+    location, move = str(tmp_path / "export"), Files.move
+
+    def move_all_but_drafts(files, source, target):
+        if "/draft-" in source:
+            raise OSError("stopped by the test")
+        move(files, source, target)
+
     export_trips_json(trips, location)
-    with stopped("before", "export"):
+    with pytest.raises(Exception, match="stopped by the test"):
+        export_trips_json(trips.where("assert_true(trip_id < 'd', 'stopped by the test') IS NULL"), location)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped by the test"):
+        patch.setattr(Files, "move", move_all_but_drafts)
         export_trips_json(trips.where("trip_id = 'a'"), location)
     assert column(read_export(spark, location), "trip_id") == list("abcd")
     export_trips_json(trips.where("trip_id = 'b'"), location)
-    assert column(read_export(spark, location), "trip_id") == ["b"]
+    plainly_read = spark.read.json(location)
+    assert (column(plainly_read, "trip_id"), plainly_read.columns) == (["b"], sorted(schemas.TRIP.names))
+
+
+def test_an_export_refuses_a_folder_with_other_files(trips, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(ValueError, match="not an export"):
+        export_trips_json(trips, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]

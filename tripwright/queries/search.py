@@ -84,7 +84,7 @@ SELECT * FROM trips WHERE start_time >= TIMESTAMP '2024-01-05' AND end_time <= T
 
 def export_trips_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip, exported as JSON Lines and read back from the files."""
-    location = scratch_folder(spark, "export")
+    location = f"{scratch_folder(spark, 'export')}/trips"
     export.export_trips_json(load(spark, data_dir, "trips"), location)
     return export.read_export(spark, location)
 
@@ -100,7 +100,7 @@ FROM trips
 def feed_to_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips between 30 January and 3 February 2024, found after the raw feed went through every stage."""
     root, feed = scratch_folder(spark, "tables"), load(spark, data_dir, "event_feed")
-    matches = service.feed_to_search(spark, root, feed, MIDDLE_OF_FEED_WEEK, scratch_folder(spark, "export"))
+    matches = service.feed_to_search(spark, root, feed, MIDDLE_OF_FEED_WEEK, f"{root}/export")
     return matches.join(warehouse.Warehouse(spark, root).tracker.read(), "trip_id", "left").selectExpr(
         "trip_id",
         "start_time",

@@ -1,11 +1,16 @@
 """Trips as JSON Lines, for consumers outside Spark."""
 
+import uuid
+from posixpath import split
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright import schemas
 from tripwright.functions.times import JSON_TIME_FORMAT
-from tripwright.sources.writes import Write, WriteFolders
+from tripwright.sources.files import Files
+
+_EXPORT_MARKER = "_trips_export"
 
 # A trip as it stands in the files, where times are text.
 EXPORTED_TRIP = schemas.record(
@@ -19,31 +24,32 @@ def as_json_lines(rows: DataFrame) -> DataFrame:
 
 
 def export_trips_json(trips: DataFrame, location: str) -> str:
-    """Write one JSON object per trip, with nested lists and explicit nulls, and return the folder of the files.
+    """Write one JSON object per trip, with nested lists and explicit nulls, to the folder ``location``; return it.
 
-    The new export replaces the one at ``location`` at the moment it is complete, so a failed run leaves the earlier
-    one in force. :func:`current_export` names the folder to read.
+    The files are written in the hidden folder ``.<name>.exports`` beside it and swapped in when they are complete,
+    so any JSON reader sees exactly one export, and a failed run leaves the earlier one. That is not deleted, but
+    kept in the hidden folder. A location that holds anything other than an export is refused.
     """
-    exports = WriteFolders(trips.sparkSession, location)
-    earlier = exports.finished()
-    write = earlier[-1].followed_by("export") if earlier else Write(0, 0, "export")
-    as_json_lines(trips.select(*schemas.TRIP.names)).write.text(exports.folder(write))
-    exports.finish(write)
-    return exports.folder(write)
-
-
-def current_export(spark: SparkSession, location: str) -> str:
-    """The folder of the newest complete export at ``location``."""
-    exports = WriteFolders(spark, location)
-    finished = exports.finished()
-    if not finished:
-        raise FileNotFoundError(f"there is no finished export at {location}")
-    return exports.folder(finished[-1])
+    files = Files(trips.sparkSession, location)
+    if (earlier := files.names(location)) and _EXPORT_MARKER not in earlier:
+        raise ValueError(f"{location} holds files that are not an export of trips")
+    files.make_folder(location)
+    parent, name = split(files.absolute(location))
+    draft, replaced = (f"{parent}/.{name}.exports/{state}-{uuid.uuid4().hex}" for state in ("draft", "replaced"))
+    as_json_lines(trips.select(*schemas.TRIP.names)).write.text(draft)
+    files.write_text(f"{draft}/{_EXPORT_MARKER}")
+    files.move(location, replaced)
+    try:
+        files.move(draft, location)
+    except BaseException:
+        files.move(replaced, location)
+        raise
+    return location
 
 
 def read_export(spark: SparkSession, location: str) -> DataFrame:
     """The exported trips as a consumer sees them, with ``field_count``, the number of keys on each line."""
-    lines = spark.read.text(current_export(spark, location))
+    lines = spark.read.text(location)
     parsed = lines.select(
         F.from_json("value", EXPORTED_TRIP).alias("trip"), F.expr("size(json_object_keys(value)) AS field_count")
     )
