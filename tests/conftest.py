@@ -35,7 +35,9 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Dataset folders by name: two sample sizes, one full of odd rows and one without any rows."""
-    samples = os.environ["TEST_DATA_DIR"]
+    samples = os.environ.get("TEST_DATA_DIR")
+    if not samples:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return {
         "small": f"{samples}/sf0.01",
         "large": f"{samples}/sf0.1",

@@ -7,6 +7,7 @@ from tripwright import schemas
 from tripwright.operators import rollup
 from tripwright.operators.lifecycle import detect_complete_trips
 from tripwright.plans.trips import InsertReport, RollupReport, insert_trips_if_absent, refresh_stale_trips, rollup_trips
+from tripwright.queries import trips as queries
 from tripwright.sources.warehouse import Warehouse
 
 # Events as checkpoint/status; then which of them fills each slot of pickup, dropoff and route; then the status.
@@ -89,16 +90,29 @@ def test_a_refresh_that_stops_is_finished_by_the_next(spark, warehouse, stopped)
     assert records(warehouse.trips.read(), "trip_id") == after
 
 
-def test_lists_too_large_for_a_row_are_stored_slot_by_slot(spark, warehouse):
-    events = frame(spark, [event(n, 1 if n < 60 else n, ["pickup", "dropoff", None][n % 3]) for n in range(64)])
-    whole, *ordinary = records(rollup.build_trips(events).drop("event_count"), "trip_id")
-    warehouse.staging.append(events)
-    rollup_trips(warehouse, max_list_bytes=1000)
+def test_a_much_reused_id_has_one_slot_per_event_in_order(spark, warehouse):
+    events = [event(n, 1, ["pickup", "dropoff", None][n % 3], timestamp=at(-(n // 2))) for n in range(30_000)]
+    warehouse.staging.append(frame(spark, events).repartition(5))
+    rollup_trips(warehouse)
 
-    assert records(warehouse.trips.read(), "trip_id") == [{**whole, "pickup": None, "dropoff": None}, *ordinary]
-    slots = records(warehouse.oversized_trip_slots.read(), "slot")
-    assert [[row[name] for row in slots] for name in ("pickup", "dropoff")] == [whole["pickup"], whole["dropoff"]]
-    assert set(column(refresh_stale_trips(warehouse, max_list_bytes=1000), "action")) == {"unchanged"}
+    (stored,) = records(warehouse.trips.read())
+    ordered = sorted(events, key=lambda row: (row["timestamp"], row["event_id"]))
+    for name in ("pickup", "dropoff"):
+        expected = [row["address"] if row["checkpoint"] == name else None for row in ordered]
+        assert [slot and slot["address"] for slot in stored[name]] == expected
+
+
+def test_a_refresh_repairs_a_row_whose_lists_are_null(spark, warehouse):
+    warehouse.staging.append(frame(spark, [event(1, 1)]))
+    warehouse.trips.append(rollup.build_trips(warehouse.staging.read()).selectExpr("* EXCEPT (pickup)", "NULL AS pickup"))
+    assert column(refresh_stale_trips(warehouse), "action") == ["updated"]
+
+
+def test_building_the_plan_for_all_trips_starts_no_job(spark, datasets):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs())
+    queries.build_trips(spark, datasets["awkward"])
+    assert set(jobs()) <= before
 
 
 def test_merging_trip_rows_reports_and_quarantines_once(spark, warehouse):

@@ -9,7 +9,7 @@ from tripwright import schemas
 from tripwright.plans.setup import load_tables
 from tripwright.schemas import LONG, record
 from tripwright.sources.scratch import materialize
-from tripwright.sources.table import Table, TableNotFound, TableSpec
+from tripwright.sources.table import PART, Table, TableNotFound, TableSpec
 from tripwright.sources.warehouse import create_tables
 
 NUMBERS = TableSpec("numbers", record(id=LONG, value=LONG), key=("id",))
@@ -97,11 +97,24 @@ def test_only_folders_written_by_the_same_run_are_removed(spark, table):
     later_run.append(numbers(spark, 2, 3), "trigger-2")
     *_, first, second = later_run.snapshot().folders
     later_run.rewrite()
-    assert [Path(folder).exists() for folder in (*inherited, first, second)] == [True, True, False, True]
+    assert [Path(folder).exists() for folder in (*inherited, first, second)] == [True, True, False, False]
     assert later_run.has_tag("trigger-2")
     assert column(table.read(), "id") == [0, 1, 2]
 
 
+def test_removing_rows_rewrites_and_frees_only_the_files_that_held_them(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "a folder, oddly named"), NUMBERS, grace_seconds=0).create()
+    table.append(numbers(spark, 0, 4))
+    table.append(numbers(spark, 4, 8))
+    before = set(table.read().inputFiles())
+    for gone in (1, 99):
+        table.draft_removal(table.snapshot(), table.read(PART), f"id = {gone}").publish()
+    assert column(table.read(), "id") == [0, 2, 3, 4, 5, 6, 7]
+    assert len(before & set(table.read().inputFiles())) == 3
+    assert table.bytes_freed > 0
+    assert table.unused_folders() == []
+
+
 def test_replacing_a_date_leaves_the_other_dates(spark, warehouse):
     archive = warehouse.archive
     archive.append(frame(spark, [event(1, 1), event(2, 1, timestamp=at(1440))]))

@@ -1,7 +1,5 @@
 """From events to one row per trip. Events are grouped by ``trip_id`` as given and ordered by time, then id."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +20,6 @@ from tripwright.sources.scratch import materialize_with
 EVENT_ORDER = ("timestamp", "event_id")
 LISTED_CHECKPOINTS = ("pickup", "dropoff")
 
-# A Spark row cannot exceed 2 GiB. One slot takes about this many bytes besides its address.
-MAX_LIST_BYTES = 1 << 30
-_SLOT_BYTES = 100
-
 
 def trip_time_bounds(events: DataFrame) -> DataFrame:
     """The earliest and latest event time of each trip."""
@@ -57,30 +51,29 @@ def collect_checkpoint_locations(events: DataFrame) -> DataFrame:
     return numbered.rows.select(*schemas.TRIP_SLOT.names)
 
 
-def oversized_trips(events: DataFrame, max_list_bytes: int = MAX_LIST_BYTES) -> list[str]:
-    """The ids reused so often that their lists cannot fit in a row. There is at most one per ``max_list_bytes``."""
-    sizes = events.groupBy("trip_id").agg(F.expr(f"sum({_SLOT_BYTES} + octet_length(address)) AS bytes"))
-    return [row.trip_id for row in sizes.where(f"bytes > {max_list_bytes:d}").collect()]
-
-
-def build_trips(events: DataFrame, seed: int = DISTANCE_SEED, oversized: Sequence[str] = ()) -> DataFrame:
+def build_trips(events: DataFrame, seed: int = DISTANCE_SEED) -> DataFrame:
     """One row per trip, finished or not, with the columns of the trips table and ``event_count``.
 
-    This is a single aggregation. The lists of ``oversized`` trips are never gathered and come out null;
-    :func:`collect_checkpoint_locations` gives them slot by slot.
+    This is a single aggregation, which gathers one flat record per event and spreads it over both lists at the end.
+    A row has to fit into one task. If an id is reused so often that it does not, the job fails;
+    :func:`collect_checkpoint_locations` gives such lists slot by slot.
     """
-    slot = F.struct(*EVENT_ORDER, *_slot_columns())
-    if oversized:
-        slot = F.when(~F.col("trip_id").isin(*oversized), slot)
+    code = f"tinyint(array_position(array{LISTED_CHECKPOINTS}, checkpoint))"
+    slot = f"""struct({", ".join(EVENT_ORDER)}, {code} AS list, location_lat AS lat, location_lon AS lon,
+                      IF({code} > 0, address, NULL) AS address)"""
     trips = events.groupBy("trip_id").agg(
         *time_bounds(),
-        F.sort_array(F.collect_list(slot)).alias("slots"),
+        F.expr(f"sort_array(collect_list({slot})) AS slots"),
         placeholder_distance(seed=seed).alias("distance_km"),
         overall_status().alias("status"),
         trip_route(first_point("pickup"), first_point("dropoff")).alias("route"),
         F.expr("count(*) AS event_count"),
     )
-    lists = {name: F.expr(f"IF(size(slots) > 0, slots.{name}, NULL)") for name in LISTED_CHECKPOINTS}
+    location = "named_struct('lat', slot.lat, 'lon', slot.lon, 'address', slot.address)"
+    lists = {
+        name: F.expr(f"transform(slots, slot -> IF(slot.list = {number}, {location}, NULL))")
+        for number, name in enumerate(LISTED_CHECKPOINTS, start=1)
+    }
     return trips.withColumns(lists).select(*schemas.TRIP.names, "event_count")
 
 
@@ -95,14 +88,13 @@ def compare_with_stored(events: DataFrame, stored: DataFrame) -> DataFrame:
     """Say for each trip whether its stored row is missing, out of date, current or without events.
 
     ``action`` is ``inserted``, ``updated``, ``unchanged`` or ``no_events``. Times, status and the number of
-    ``slots`` are those of the events, or the stored ones if no event is left. ``stored`` includes ``event_count``,
-    which stands in for the list length of an oversized trip.
+    ``slots`` are those of the events, or the stored ones if no event is left.
     """
     summary = F.struct(*time_bounds(), overall_status().alias("status"), F.expr("count(*) AS slots"))
     current = events.groupBy("trip_id").agg(summary.alias("current"))
     earlier = stored.selectExpr(
         "trip_id",
-        "struct(start_time, end_time, status, coalesce(array_size(pickup), event_count, 0) AS slots) AS stored",
+        "struct(start_time, end_time, status, coalesce(array_size(pickup), 0L) AS slots) AS stored",
     )
     compared = current.join(earlier, "trip_id", "full").selectExpr(
         "trip_id",

@@ -31,44 +31,31 @@ class InsertReport:
     rows_unacceptable: int
 
 
-def _trip_rows(warehouse: Warehouse, events: DataFrame, seed: int, max_list_bytes: int) -> DataFrame:
-    """Roll events up, after storing slot by slot the lists that no single row could hold."""
-    oversized = rollup.oversized_trips(events, max_list_bytes)
-    if oversized:
-        slots = rollup.collect_checkpoint_locations(events.where(events.trip_id.isin(oversized)))
-        warehouse.oversized_trip_slots.upsert(slots)
-    return rollup.build_trips(events, seed, oversized)
-
-
-def rollup_trips(
-    warehouse: Warehouse, seed: int = DISTANCE_SEED, max_list_bytes: int = rollup.MAX_LIST_BYTES
-) -> RollupReport:
+def rollup_trips(warehouse: Warehouse, seed: int = DISTANCE_SEED) -> RollupReport:
     """Create any missing table, then insert a row for each trip that has events but is not stored yet.
 
     The first write wins: a trip rolled up before its last event keeps that row until
     :func:`refresh_stale_trips` runs.
     """
-    stored = warehouse.create_missing().trips.read().select("trip_id")
+    stored = warehouse.create_missing().trips.versions().select("trip_id")
     with cached(lookup(with_canonical_ids(warehouse.events()), stored, ["trip_id"], "left_anti")) as unstored:
         malformed = unstored.where("trip_id IS NULL").count()
-        trips = _trip_rows(warehouse, unstored.where("trip_id IS NOT NULL"), seed, max_list_bytes)
-        return reported(RollupReport(warehouse.trips.append(trips), malformed))
+        trips = rollup.build_trips(unstored.where("trip_id IS NOT NULL"), seed)
+        return reported(RollupReport(warehouse.trips.append(trips, merge=True), malformed))
 
 
-def refresh_stale_trips(
-    warehouse: Warehouse, seed: int = DISTANCE_SEED, max_list_bytes: int = rollup.MAX_LIST_BYTES
-) -> DataFrame:
+def refresh_stale_trips(warehouse: Warehouse, seed: int = DISTANCE_SEED) -> DataFrame:
     """Bring the trips table into line with the event history, and return what was done for each trip.
 
     Only missing and outdated trips are rebuilt and written. An updated trip keeps its stored distance.
     """
-    events, stored = identified_events(warehouse.events()), warehouse.trips.read("event_count")
+    events, stored = identified_events(warehouse.events()), warehouse.trips.read()
     actions = materialize(rollup.compare_with_stored(events, stored))
     changed = actions.where("action IN ('inserted', 'updated')").select("trip_id")
     changed_events = lookup(events, changed, ["trip_id"], "left_semi")
-    with cached(changed_events), cached(_trip_rows(warehouse, changed_events, seed, max_list_bytes)) as rebuilt:
+    with cached(changed_events), cached(rollup.build_trips(changed_events, seed)) as rebuilt:
         warehouse.trips.upsert(rebuilt.drop("distance_km").join(stored.select("trip_id", "distance_km"), "trip_id"))
-        warehouse.trips.append(rebuilt.join(stored, "trip_id", "left_anti"))
+        warehouse.trips.append(rebuilt.join(stored, "trip_id", "left_anti"), merge=True)
     return actions
 
 

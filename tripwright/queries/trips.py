@@ -110,12 +110,8 @@ FROM identified
 
 
 def build_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One full row for every trip in the event history, without storing it.
-
-    Should a trip's lists be too large for any row, they are null here; ``collect_checkpoint_locations`` has them.
-    """
-    events = _events(spark, data_dir)
-    return rollup.build_trips(events, oversized=rollup.oversized_trips(events)).drop("event_count")
+    """One full row for every trip in the event history, without storing it."""
+    return rollup.build_trips(_events(spark, data_dir)).drop("event_count")
 
 
 BUILD_TRIPS_SQL = _per_trip_sql(f"""{_TIMES},

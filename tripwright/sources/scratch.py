@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,7 +23,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tripwright-"))
+    folder = Path(tempfile.mkdtemp(prefix="tripwright-")).as_uri()
+    Files(spark, folder).remove_at_exit(folder)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

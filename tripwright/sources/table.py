@@ -1,10 +1,11 @@
 """Parquet tables that a job can append to, upsert into and rewrite without leaving them half-changed."""
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 from itertools import takewhile
-from posixpath import basename
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,12 @@ from tripwright.sources.writes import READER_GRACE_SECONDS, Write, WriteFolders
 _FULL, _DATES, _APPEND, _UPSERT = "full", "dates", "append", "upsert"
 # A first write that holds no rows, but names Parquet files elsewhere in a file of this name.
 _ADOPTED, _ADOPTED_PATH = "adopted", "_adopted_path"
+# A write that is the whole table together with the earlier parts that it lists in a file of this name.
+_REST, _KEPT_PARTS = "rest", "_kept_parts"
 
 MAX_SMALL_WRITES = 64
+# A column to ask ``read`` for: the smallest piece that can be rewritten alone, a date's folder or else a file.
+PART = "stored_part"
 
 
 class TableNotFound(LookupError):
@@ -70,7 +75,7 @@ def _in_force(writes: list[Write]) -> list[Write]:
     """Leave out what comes before the last full write, and the increments that were merged into the next write."""
     kept = []
     for write in writes:
-        if write.kind == _FULL:
+        if write.kind in (_FULL, _REST):
             kept.clear()
         while write.kind in (_APPEND, _UPSERT) and write.revision and kept and _is_increment(kept[-1]):
             kept.pop()
@@ -87,13 +92,18 @@ class Table:
         self.location = f"{root.rstrip('/')}/{spec.name}"
         self._layout = [spec.date_column] if spec.date_column else []
         self._writes = WriteFolders(spark, self.location, grace_seconds)
+        self.bytes_freed = 0
+
+    def exists(self) -> bool:
+        """Whether the table has been set up."""
+        return bool(self._writes.finished())
 
     def create(self, adopt: str | None = None) -> "Table":
         """Set the table up unless it exists: empty, or with the rows of the Parquet files at ``adopt``.
 
         Adopted files are read where they are, and never changed, until the table is first replaced.
         """
-        if not self._writes.finished():
+        if not self.exists():
             first, files = Write(0, 0, _ADOPTED if adopt else _FULL), self._writes.files
             files.make_folder(self._writes.folder(first))
             if adopt:
@@ -107,17 +117,20 @@ class Table:
         return self._snapshot_of(_in_force(self._finished()))
 
     def read(self, *extra: str, snapshot: Snapshot | None = None) -> DataFrame:
-        """The declared columns, followed by the bookkeeping or date columns named in ``extra``."""
-        snapshot, columns = snapshot or self.snapshot(), [*self.spec.schema.names, *extra]
-        parts = [self._scan(snapshot.folders)] if snapshot.folders else []
-        if snapshot.adopted:
-            schema = record(self.spec.schema, self.spec.bookkeeping)
-            parts.append(self._stored_form(self.spark.read.schema(schema).parquet(snapshot.adopted)))
+        """The declared columns, followed by the bookkeeping, date or ``PART`` columns named in ``extra``."""
+        snapshot, key = snapshot or self.snapshot(), list(self.spec.key)
+        parts = self._added(snapshot)
         if snapshot.upserts:
-            changes, key = self._scan(snapshot.upserts), list(self.spec.key)
+            changes = self._scan(snapshot.upserts)
             newest = first_per_key(changes, key, ["write DESC"]) if len(snapshot.upserts) > 1 else changes
             parts = [newest, *(part.join(changes, key, "left_anti") for part in parts)]
-        return reduce(DataFrame.union, (part.selectExpr(*columns) for part in parts))
+        return reduce(DataFrame.union, (part.selectExpr(*self.spec.schema.names, *extra) for part in parts))
+
+    def versions(self, *extra: str, snapshot: Snapshot | None = None) -> DataFrame:
+        """Like :meth:`read`, but with the rows that upserts have replaced. It is a plain scan that filters reach."""
+        snapshot = snapshot or self.snapshot()
+        parts = self._added(snapshot) + ([self._scan(snapshot.upserts)] if snapshot.upserts else [])
+        return reduce(DataFrame.union, (part.selectExpr(*self.spec.schema.names, *extra) for part in parts))
 
     def data_files(self, snapshot: Snapshot | None = None) -> DataFrame:
         """One row per data file that the table wrote: its date if it has one, ``path``, ``bytes`` and ``rows``."""
@@ -149,9 +162,35 @@ class Table:
         """Write rows, partitioned as they are, to take the place of a snapshot's rows of the same dates."""
         return self._draft(self._stored_form(rows), snapshot.last.rewritten_as(_DATES))
 
-    def append(self, rows: DataFrame, tag: str = "") -> int:
-        """Add rows and return their number. Does nothing if rows were already added under this ``tag``."""
-        return 0 if tag and self.has_tag(tag) else self.draft_append(rows, tag).publish()
+    def draft_removal(self, snapshot: Snapshot, rows: DataFrame, leaves: str) -> Draft:
+        """Drop those of a snapshot's ``rows``, read with ``PART``, that meet the SQL condition ``leaves``.
+
+        Only the parts that lose a row are rewritten, unless the table has adopted files or unmerged upserts.
+        """
+        touched = [part for (part,) in rows.where(leaves).select(PART).distinct().collect()]
+        staying = rows.where(f"({leaves}) IS NOT TRUE")
+        if not touched:
+            return Draft(read=lambda: staying.limit(0), publish=lambda: 0)
+        if snapshot.adopted or snapshot.upserts:
+            return self.draft_replacement(snapshot, staying)
+        paths = {f"{self.location}/{part}" for part in touched}
+        opened = set(map(dirname, paths))
+        parts = [part for old in snapshot.folders for part in (self._parts(old) if old in opened else [old])]
+        rewritten = staying.where(f"{PART} IN ({', '.join(map(repr, touched))})")
+        return self._draft_rest(snapshot, rewritten, [part for part in parts if part not in paths])
+
+    def append(self, rows: DataFrame, tag: str = "", merge: bool = False) -> int:
+        """Add rows and return their number. Does nothing if rows were already added under this ``tag``.
+
+        With ``merge``, small writes are merged when they are due, which counts as rewriting the table.
+        """
+        writes = self._finished()
+        if tag and any(write.tag == tag for write in writes):
+            return 0
+        added = self._draft(self._balanced(rows), writes[-1].followed_by(_APPEND, tag)).publish()
+        if merge and len(_in_force(writes)) >= MAX_SMALL_WRITES:
+            self.merge_small_writes()
+        return added
 
     def upsert(self, rows: DataFrame) -> int:
         """Draft and publish an upsert."""
@@ -166,31 +205,56 @@ class Table:
         snapshot = self.snapshot()
         self.replace(snapshot, self.read(*self.spec.bookkeeping.names, snapshot=snapshot))
 
-    def merge_small_writes(self, limit: int = MAX_SMALL_WRITES) -> None:
-        """Keep a table that a stream writes to readable, by merging every ``limit`` new writes into one.
+    def merge_small_writes(self, limit: int | None = None) -> None:
+        """Keep a table that is written often readable, by merging every ``limit`` new writes into one.
 
-        The whole table is rewritten only when that many merged writes have piled up in turn.
+        When that many older folders have piled up in turn, the smaller half of them is merged. Only upserts, which
+        apply to everything before them, then call for a rewrite of the whole table.
         """
-        writes = _in_force(self._finished())
-        recent = list(takewhile(_is_increment, reversed(writes)))[::-1]
-        if len(writes) - len(recent) > limit:
+        limit, writes = limit or MAX_SMALL_WRITES, _in_force(self._finished())
+        recent, snapshot = list(takewhile(_is_increment, reversed(writes)))[::-1], self._snapshot_of(writes)
+        is_scattered = len(set(map(self._writes.write_of, snapshot.folders + snapshot.upserts))) - len(recent) > limit
+        if is_scattered and (snapshot.upserts or snapshot.adopted):
             self.rewrite()
+        elif is_scattered:
+            self._merge_smaller_half(snapshot)
         elif len(recent) >= limit:
             added = self._snapshot_of(recent)
             rows = self.read(*self.spec.bookkeeping.names, snapshot=added)
             self._draft(self._balanced(rows), added.last.rewritten_as(_UPSERT if added.upserts else _APPEND)).publish()
 
     def unused_folders(self) -> list[str]:
-        """Folders that no reader needs: replaced ones, and those of writes that have stopped or are still running."""
-        snapshot = self.snapshot()
+        """Folders and files that no reader needs: replaced ones, and those of writes that stopped or still run."""
+        writes = _in_force(self._finished())
+        snapshot = self._snapshot_of(writes)
         used, unused = {*snapshot.folders, *snapshot.upserts}, []
+        needed = {*writes, *map(self._writes.write_of, used)}
         for name in self._writes.files.names(self.location):
             folder = f"{self.location}/{name}"
-            if name.startswith("write=") and folder not in used and Write.named(name).kind != _ADOPTED:
-                days = self._date_folders(folder)
-                unused += [folder] if used.isdisjoint(days) else [day for day in days if day not in used]
+            if name.startswith("write=") and folder not in used and (write := Write.named(name)).kind != _ADOPTED:
+                unused += [part for part in self._parts(folder) if part not in used] if write in needed else [folder]
         return unused
 
+    def free_replaced(self) -> None:
+        """Remove what this object wrote and later replaced, once the grace period is over. See ``bytes_freed``."""
+        self.bytes_freed += self._writes.retire(self.unused_folders())
+
+    def _merge_smaller_half(self, snapshot: Snapshot) -> None:
+        sizes = Counter()
+        for path in snapshot.folders:
+            sizes[self._writes.write_of(path)] += self._writes.files.size(path)
+        large = dict(sizes.most_common(len(sizes) // 2))
+        kept = [path for path in snapshot.folders if self._writes.write_of(path) in large]
+        small = Snapshot(snapshot.last, sorted(set(snapshot.folders) - set(kept)), [], None)
+        self._draft_rest(snapshot, self.read(*self.spec.bookkeeping.names, snapshot=small), kept).publish()
+
+    def _draft_rest(self, snapshot: Snapshot, rows: DataFrame, kept: list[str]) -> Draft:
+        write = snapshot.last.rewritten_as(_REST)
+        draft = self._draft(self._balanced(rows), write)
+        listing = "\n".join(path.removeprefix(f"{self.location}/") for path in kept)
+        self._writes.files.write_text(f"{self._writes.folder(write)}/{_KEPT_PARTS}", listing)
+        return draft
+
     def _finished(self) -> list[Write]:
         writes = self._writes.finished()
         if not writes:
@@ -202,23 +266,36 @@ class Table:
         for write in writes:
             folder = self._writes.folder(write)
             if write.kind == _DATES:
-                replaced = set(map(basename, self._date_folders(folder)))
-                folders = [day for old in folders for day in self._date_folders(old) if basename(day) not in replaced]
+                replaced = set(map(basename, self._parts(folder)))
+                folders = [day for old in folders for day in self._parts(old) if basename(day) not in replaced]
+            if write.kind == _REST:
+                kept = self._writes.files.read_text(f"{folder}/{_KEPT_PARTS}").splitlines()
+                folders = [f"{self.location}/{part}" for part in kept]
             if write.kind == _ADOPTED:
                 adopted = self._writes.files.read_text(f"{folder}/{_ADOPTED_PATH}")
             else:
                 (upserts if write.kind == _UPSERT else folders).append(folder)
         return Snapshot(writes[-1], folders, upserts, adopted)
 
-    def _date_folders(self, folder: str) -> list[str]:
-        prefix = f"{self.spec.date_column}="
-        if basename(folder).startswith(prefix):
-            return [folder]
-        return [f"{folder}/{name}" for name in self._writes.files.names(folder) if name.startswith(prefix)]
+    def _parts(self, path: str) -> list[str]:
+        prefix = f"{self.spec.date_column}=" if self._layout else "part-"
+        if basename(path).startswith(prefix):
+            return [path]
+        return [f"{path}/{name}" for name in self._writes.files.names(path) if name.startswith(prefix)]
+
+    def _added(self, snapshot: Snapshot) -> list[DataFrame]:
+        """Scans of all rows that did not come from an upsert."""
+        scans = [self._scan(snapshot.folders)] if snapshot.folders else []
+        if snapshot.adopted:
+            adopted = self.spark.read.schema(record(self.spec.schema, self.spec.bookkeeping)).parquet(snapshot.adopted)
+            scans.append(self._stored_form(adopted).selectExpr("*", f"'{_ADOPTED}' AS {PART}"))
+        return scans
 
     def _scan(self, folders: list[str]) -> DataFrame:
         schema = record(self.spec.schema, self.spec.bookkeeping, write=TEXT, **dict.fromkeys(self._layout, DateType()))
-        return self.spark.read.schema(schema).option("basePath", self.location).parquet(*folders)
+        rows = self.spark.read.schema(schema).option("basePath", self.location).parquet(*folders)
+        name = f"'{self.spec.date_column}=' || {self.spec.date_column}" if self._layout else "_metadata.file_name"
+        return rows.selectExpr("*", f"'write=' || write || '/' || {name} AS {PART}")
 
     def _stored_form(self, rows: DataFrame) -> DataFrame:
         spec, given = self.spec, set(rows.columns)
@@ -239,11 +316,10 @@ class Table:
         return Draft(read=lambda: self._scan([folder]), publish=lambda: self._publish(write, written.get["rows"]))
 
     def _publish(self, write: Write, row_count: int) -> int:
-        if row_count or write.kind == _FULL:
+        if row_count or write.kind in (_FULL, _REST):
             self._writes.finish(write)
         else:
             self._writes.abandon(write)
         if write.revision:
-            writes = self._finished()
-            self._writes.retire(set(writes) - set(_in_force(writes)))
+            self.free_replaced()
         return row_count

@@ -8,6 +8,7 @@ from tripwright import schemas
 from tripwright.operators.events import event_history
 from tripwright.schemas import ERRORS, LONG, TEXT, record
 from tripwright.sources.table import Table, TableSpec
+from tripwright.sources.writes import READER_GRACE_SECONDS
 
 # Events remember their position in the feed, which is how a rerun recognises what it has stored.
 STAGING = TableSpec("staged_events", schemas.EVENT, bookkeeping=schemas.FEED_POSITION)
@@ -30,22 +31,28 @@ TRIPS = TableSpec(
 )
 MAIN_TABLES = (STAGING, ARCHIVE, TRACKER, TRIPS)
 
-OVERSIZED_TRIP_SLOTS = TableSpec("oversized_trip_slots", schemas.TRIP_SLOT, key=("trip_id", "slot"))
+# The ids of resent events that were removed from staging, which no ingest may store or hand out again.
+REMOVED_EVENTS = TableSpec("removed_events", record(event_id=LONG, feed_id=LONG))
 QUARANTINED_EVENTS = TableSpec("quarantined_events", record(schemas.FEED, errors=ERRORS))
 QUARANTINED_LINES = TableSpec("quarantined_lines", record(source_file=TEXT, raw_line=TEXT, errors=ERRORS))
 QUARANTINED_TRIPS = TableSpec("quarantined_trips", record(schemas.INCOMING_TRIP, errors=ERRORS))
 
 
 class Warehouse:
-    """The four main tables under ``root``, and the side tables, which are set up on first use."""
+    """The four main tables under ``root``, and the side tables, which are set up on first use.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Files that this object wrote are removed ``grace_seconds`` after it replaced them. Allow for the longest read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, grace_seconds: float = READER_GRACE_SECONDS):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.staging = Table(spark, root, STAGING)
-        self.archive = Table(spark, root, ARCHIVE)
-        self.tracker = Table(spark, root, TRACKER)
-        self.trips = Table(spark, root, TRIPS)
+        self.grace_seconds = grace_seconds
+        self.staging = Table(spark, root, STAGING, grace_seconds)
+        self.archive = Table(spark, root, ARCHIVE, grace_seconds)
+        self.tracker = Table(spark, root, TRACKER, grace_seconds)
+        self.trips = Table(spark, root, TRIPS, grace_seconds)
+        self.removed_events = Table(spark, root, REMOVED_EVENTS, grace_seconds)
 
     @property
     def main_tables(self) -> dict[str, Table]:
@@ -60,7 +67,7 @@ class Warehouse:
 
     def side_table(self, spec: TableSpec) -> Table:
         """Any further table under the same root, created if it is absent."""
-        return Table(self.spark, self.root, spec).create()
+        return Table(self.spark, self.root, spec, self.grace_seconds).create()
 
     @cached_property
     def quarantined_events(self) -> Table:
@@ -77,10 +84,9 @@ class Warehouse:
         """Incoming trip rows that break a rule of the trips table, with the reasons."""
         return self.side_table(QUARANTINED_TRIPS)
 
-    @cached_property
-    def oversized_trip_slots(self) -> Table:
-        """The pickup and dropoff lists, one row per slot, of trips whose lists cannot fit in a single row."""
-        return self.side_table(OVERSIZED_TRIP_SLOTS)
+    def tables_of_taken_ids(self) -> list[Table]:
+        """The tables that together hold the event id and feed position of everything ingested."""
+        return [self.staging, self.archive, *([self.removed_events] if self.removed_events.exists() else [])]
 
     def events(self) -> DataFrame:
         """Every stored event once.

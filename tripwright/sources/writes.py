@@ -58,7 +58,8 @@ class WriteFolders:
         self.files = Files(spark, location)
         self._grace_seconds = grace_seconds
         self._own: set[Write] = set()
-        self._replaced_at: dict[Write, float] = {}
+        self._emptied: set[Write] = set()
+        self._replaced_at: dict[str, float] = {}
 
     def folder(self, write: Write) -> str:
         """Where the files of a write go."""
@@ -78,20 +79,31 @@ class WriteFolders:
         """Remove the folder of a write that this run started and will not finish."""
         self.files.remove(self.folder(write))
 
-    def retire(self, replaced: Iterable[Write]) -> None:
-        """Note that some writes are no longer needed, and remove those whose grace period is over.
+    def write_of(self, path: str) -> Write:
+        """The write whose folder is, or holds, ``path``."""
+        return Write.named(path.removeprefix(f"{self.location}/").partition("/")[0])
 
-        Only writes finished through this object are ever removed. The newest tagged one stays, because its marker
-        is what tells a restarted stream that its last trigger was stored.
+    def retire(self, replaced: Iterable[str]) -> int:
+        """Note that some folders or files are unused, remove those whose grace period is over, and sum their bytes.
+
+        Only what was finished through this object is ever removed. The marker of the newest tagged write stays,
+        because it is what tells a restarted stream that its last trigger was stored.
         """
-        now, own = time.monotonic(), self._own.copy()
+        now, own, freed = time.monotonic(), self._own.copy(), 0
         newest_tagged = max((write for write in own if write.tag), default=None)
-        for write in own.intersection(replaced) - {newest_tagged}:
-            if now - self._replaced_at.setdefault(write, now) >= self._grace_seconds:
-                self.files.remove(self._marker(write))
-                self.files.remove(self.folder(write))
-                self._own.remove(write)
-                del self._replaced_at[write]
+        for path in replaced:
+            write = self.write_of(path)
+            if write in own and now - self._replaced_at.setdefault(path, now) >= self._grace_seconds:
+                freed += self.files.size(path)
+                self.files.remove(path)
+                del self._replaced_at[path]
+                if path == self.folder(write):
+                    self._emptied.add(write)
+        for write in self._emptied - {newest_tagged}:
+            self.files.remove(self._marker(write))
+            self._own.remove(write)
+            self._emptied.remove(write)
+        return freed
 
     def _marker(self, write: Write) -> str:
         return f"{self.location}/_finished/{write.name}"
