@@ -28,17 +28,21 @@ def _parse(lines: DataFrame) -> DataFrame:
     # A line is exactly one value if a list of it and its own hash reads back as two items that end in that hash.
     seal = "CAST(xxhash64(raw_line) AS STRING)"
     typed = f"{_fields(_TEXT_FIELDS, 'variant')}, location struct<{_fields(schemas.LOCATION.names, 'variant')}>"
+    # Only a string that begins with a brace can be mistaken for an object, so few lines need the last reading.
+    may_quote_object = r"""contains(raw_line, '"{') OR contains(raw_line, r'"\u007')"""
     parsed = lines.selectExpr(
         "*",
         _from_json(f"concat('[', raw_line, ',', {seal}, ']')", "array<string>") + " AS _sealed",
         _from_json("raw_line", typed) + " AS _typed",
         _from_json("raw_line", _fields(schemas.SENT_EVENT.names, "string")) + " AS _text",
+        _from_json(f"IF({may_quote_object}, raw_line, NULL)", "location variant") + " AS _quoted",
     )
+    is_object = f"startswith(_text.location, '{{') AND NOT {_is_string('_quoted.location', '_text.location')}"
     return parsed.selectExpr(
         "*",
         rf"""CASE WHEN (size(_sealed) = 2 AND get(_sealed, 1) = {seal}) IS NOT TRUE THEN 'not_json'
                   WHEN raw_line NOT RLIKE r'^\s*\{{' THEN 'not_object' END AS _defect""",
-        "(_typed.location IS NOT NULL AND startswith(_text.location, '{')) IS TRUE AS _has_location",
+        f"(_typed.location IS NOT NULL AND {is_object}) IS TRUE AS _has_location",
     )
 
 
