@@ -110,11 +110,12 @@ def hourly_checkpoint_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def matched_rides(events: DataFrame) -> DataFrame:
+def matched_rides(events: DataFrame, salts: int = 4) -> DataFrame:
     """Pickups paired with the dropoffs of the same trip and rider that follow within the longest ride.
 
     A period of that length is part of the join key. So a reused trip id is spread over tasks, and its events meet
-    only those close in time.
+    only those close in time. Within a period, pickups are dealt over ``salts`` keys and each dropoff is copied to
+    all of them, which keeps every pair. The number cannot change once a stream has state.
     """
     timed = events.withColumn("micros", epoch_micros("timestamp")).selectExpr(
         "*", f"micros DIV {LONGEST_RIDE_MINUTES * MICROS_PER_MINUTE} AS period"
@@ -123,14 +124,20 @@ def matched_rides(events: DataFrame) -> DataFrame:
         "trip_id",
         "rider_id",
         "explode(array(period, period + 1)) AS period",
+        f"pmod(hash(event_id), {salts:d}) AS salt",
         "event_id AS pickup_event_id",
         "timestamp AS pickup_time",
     )
     dropoffs = timed.where("checkpoint = 'dropoff'").selectExpr(
-        "trip_id", "rider_id", "period", "event_id AS dropoff_event_id", "timestamp AS dropoff_time"
+        "trip_id",
+        "rider_id",
+        "period",
+        f"explode(sequence(0, {salts - 1:d})) AS salt",
+        "event_id AS dropoff_event_id",
+        "timestamp AS dropoff_time",
     )
     return (
-        pickups.join(dropoffs, ["trip_id", "rider_id", "period"])
+        pickups.join(dropoffs, ["trip_id", "rider_id", "period", "salt"])
         .where(f"dropoff_time >= pickup_time AND dropoff_time <= pickup_time + {_LONGEST_RIDE}")
         .withColumn("duration_seconds", seconds_between("pickup_time", "dropoff_time"))
     )
