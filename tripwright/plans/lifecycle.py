@@ -1,6 +1,6 @@
 """Tracking complete trips and flushing their events from staging to the archive."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from tripwright.operators.events import with_canonical_ids
 from tripwright.plans.steps import IdRange, reported, side_by_side
 from tripwright.schemas import EVENTS_PER_TRIP, FEED_POSITION
 from tripwright.sources.scratch import cached
+from tripwright.sources.table import PART
 from tripwright.sources.warehouse import Warehouse
 
 
@@ -33,8 +34,8 @@ def add_to_tracker(warehouse: Warehouse, complete: DataFrame, flushed_at: str |
     """Insert those ``complete`` trips that the tracker lacks, and return their number."""
     # An anti join would shuffle every id ever tracked. A semi join first lets Spark filter them in place
     # whenever the complete trips are few enough to broadcast.
-    known = warehouse.tracker.read().join(complete, "trip_id", "left_semi")
-    return warehouse.tracker.append(lifecycle.new_tracker_rows(complete, known, flushed_at))
+    known = warehouse.tracker.versions().join(complete, "trip_id", "left_semi")
+    return warehouse.tracker.append(lifecycle.new_tracker_rows(complete, known, flushed_at), merge=True)
 
 
 def track_completed_trips(
@@ -57,6 +58,21 @@ def track_completed_trips(
         return reported(TrackReport(add_to_tracker(warehouse, complete, flushed_at), malformed))
 
 
+def trips_to_flush(warehouse: Warehouse) -> DataFrame:
+    """The tracker rows that are complete and have no stamp.
+
+    A stamp is final, so the versions of a row need not be ordered: the scan finds the few unstamped ones, and only
+    their keys are looked for among the stamps.
+    """
+    snapshot = warehouse.tracker.snapshot()
+    unstamped = lifecycle.pending_trips(warehouse.tracker.versions("completed_batch_id", snapshot=snapshot))
+    if not snapshot.upserts:
+        return unstamped
+    changes = warehouse.tracker.versions(snapshot=replace(snapshot, folders=[], adopted=None))
+    stamped = changes.where("flushed_at IS NOT NULL").join(unstamped, "trip_id", "left_semi")
+    return unstamped.join(stamped, "trip_id", "left_anti")
+
+
 def flush_completed_trips(
     warehouse: Warehouse, now: str | datetime | None = None, up_to_completion: bool = False
 ) -> FlushReport:
@@ -67,13 +83,13 @@ def flush_completed_trips(
     refuses ids it has, so the next flush finishes the job. With ``up_to_completion``, events sent after the batch
     that completed their trip stay in staging, as they would if a flush followed every batch.
     """
-    with cached(lifecycle.pending_trips(warehouse.tracker.read("completed_batch_id"))) as pending:
+    with cached(trips_to_flush(warehouse)) as pending:
         stamped = lifecycle.mark_flushed(pending, now or datetime.now(UTC))
         if not pending.count():
             return reported(FlushReport())
         events_archived, stamps = side_by_side(
             warehouse.spark,
-            lambda: _move_to_archive(warehouse, pending, up_to_completion),
+            lambda: move_to_archive(warehouse, pending, up_to_completion),
             lambda: warehouse.tracker.draft_upsert(stamped),
         )
     return reported(FlushReport(stamps.publish(), events_archived))
@@ -83,23 +99,25 @@ def archive_silent_trips(warehouse: Warehouse, since: str | datetime) -> FlushRe
     """Move the trips that have had no event since a time to the archive, complete or not. The tracker is untouched.
 
     Trips with one event or too many, and events that came after their trip's flush, otherwise stay in staging for
-    good and are read and rewritten by every flush. The rollup finds them in the archive just the same.
+    good and are read by every flush. The rollup finds them in the archive just the same.
     """
     silent = lifecycle.silent_trips(warehouse.staging.read(), since)
-    return reported(FlushReport(events_archived=_move_to_archive(warehouse, silent)))
+    return reported(FlushReport(events_archived=move_to_archive(warehouse, silent)))
 
 
-def _move_to_archive(warehouse: Warehouse, trips: DataFrame, up_to_completion: bool = False) -> int:
+def move_to_archive(warehouse: Warehouse, trips: DataFrame, up_to_completion: bool = False) -> int:
     """Archive the staged events of some trips and then evict them. Returns how many the archive did not have."""
     staging, archive, snapshot = warehouse.staging, warehouse.archive, warehouse.staging.snapshot()
-    staged = staging.read(*FEED_POSITION.names, snapshot=snapshot)
+    staged = staging.read(*FEED_POSITION.names, PART, snapshot=snapshot)
     with cached(lifecycle.match_events(staged, trips, up_to_completion)) as matched:
-        leaving, staying = lifecycle.split_events(matched)
+        leaving, _ = lifecycle.split_events(matched)
         added, remaining = side_by_side(
             warehouse.spark,
             lambda: archive.draft_append(IdRange.of(leaving, "event_id").not_stored_in(leaving, archive.read())),
-            lambda: staging.draft_replacement(snapshot, staying),
+            lambda: staging.draft_removal(snapshot, matched, "leaves_as IS NOT NULL"),
         )
     events_archived = added.publish()
     remaining.publish()
+    staging.merge_small_writes()
+    archive.merge_small_writes()
     return events_archived
