@@ -1,10 +1,11 @@
 """Tracking, flushing and whole service cycles."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
-from tests.builders import at, column, event, frame, records, sent, trip_id
+from tests.builders import at, column, event, frame, plan_of, records, sent, trip_id
 from tripwright import schemas
 from tripwright.operators.lifecycle import evict_flushed_events
 from tripwright.operators.search import TripSearch
@@ -14,9 +15,12 @@ from tripwright.plans.lifecycle import (
     archive_silent_trips,
     flush_completed_trips,
     track_completed_trips,
+    trips_to_flush,
 )
+from tripwright.plans.repair import RepairReport, repair_trip_tables
 from tripwright.plans.service import feed_to_search, run_service_cycle
 from tripwright.sources.export import read_export
+from tripwright.sources.warehouse import Warehouse
 
 NOW = datetime(2024, 2, 5)
 # Trips 1 and 7 are pending, but 7 has no events. Trip 6 has no tracker row.
@@ -102,3 +106,35 @@ def test_going_from_feed_to_search_twice_gives_the_same_result(spark, tmp_path):
     assert [row["event_count"] for row in first] == [2, 1]
     assert records(feed_to_search(*arguments), "trip_id") == first
     assert column(read_export(spark, arguments[-1]), "trip_id") == [trip_id(2), trip_id(3)]
+
+
+def test_many_flushes_keep_few_folders_and_leave_stuck_trips_in_place(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tripwright.sources.table.MAX_SMALL_WRITES", 3)
+    warehouse = Warehouse(spark, str(tmp_path), grace_seconds=0).create_missing()
+    warehouse.staging.append(frame(spark, [event(-n, 1000 + n) for n in range(1, 2000)]))
+    stuck = set(warehouse.staging.read().inputFiles())
+    for number in range(8):
+        arrivals = [event(3 * number, number), event(3 * number + 1, number), event(3 * number + 2, 100 + number)]
+        warehouse.staging.append(frame(spark, arrivals).coalesce(1))
+        track_completed_trips(warehouse)
+        assert "Window" not in plan_of(trips_to_flush(warehouse))
+        assert flush_completed_trips(warehouse) == FlushReport(1, 2)
+        assert all(len(list(Path(table.location).glob("write=*"))) <= 7 for table in warehouse.main_tables.values())
+    assert stuck <= set(warehouse.staging.read().inputFiles())
+    assert column(warehouse.placed_events(), "event_id") == list(range(-1999, 24))
+    assert warehouse.tracker.read().where("flushed_at IS NOT NULL").count() == 8
+
+
+@pytest.mark.parametrize("stop", [None, "archived_events", "staged_events", "trip_tracker"])
+def test_a_repair_makes_the_tables_agree_even_if_it_stops(spark, tracked, stopped, stop):
+    tracked.archive.append(frame(spark, [event(1, 1), event(20, trip_id(6).upper())]))
+    if stop:
+        with stopped("after", stop):
+            repair_trip_tables(tracked, NOW)
+    report = repair_trip_tables(tracked, NOW)
+    assert stop or report == RepairReport(events_moved=4, rows_added=1, rows_stamped=1, rows_removed=1)
+    assert stop or repair_trip_tables(tracked) == RepairReport()
+    assert column(tracked.staging.read(), "event_id") == [3, 4, 9]
+    assert column(tracked.archive.read(), "event_id") == [1, 2, 5, 6, 8, 20]
+    states = [(row["is_complete"], row["flushed_at"]) for row in records(tracked.tracker.read(), "trip_id")]
+    assert states == [(True, NOW), *(STATES[n] for n in (2, 3, 4, 5)), (True, NOW)]

@@ -8,7 +8,7 @@ from tripwright.functions.ids import canonical_trip_id
 from tripwright.operators import lifecycle as rules
 from tripwright.operators.keyed import lookup
 from tripwright.plans import lifecycle as jobs
-from tripwright.plans import maintenance, service
+from tripwright.plans import maintenance, repair, retention, service
 from tripwright.queries.shared import (
     CHECKED_FEED,
     FLAT_COLUMNS,
@@ -19,9 +19,12 @@ from tripwright.queries.shared import (
     uuid_sql,
 )
 from tripwright.sources.datasets import load
+from tripwright.sources.scratch import materialize
+from tripwright.sources.warehouse import Warehouse
 
 ARCHIVE_APPENDS = 3
 SILENT_SINCE = "2024-01-22"
+KEEP_FROM = "2023-12-25"
 
 _PENDING = "pending AS (SELECT trip_id FROM trip_tracker WHERE is_complete AND flushed_at IS NULL)"
 
@@ -189,3 +192,84 @@ SELECT timestamp::DATE AS event_date, count(*) AS events, count(DISTINCT trip_id
     min(timestamp) AS first_time, max(timestamp) AS last_time
 FROM archived_events GROUP BY event_date
 """
+
+
+def _tracked_whereabouts(warehouse: Warehouse) -> DataFrame:
+    tracker = warehouse.tracker.read()
+    trips = trip_whereabouts(warehouse.staging.read(), warehouse.archive.read(), tracker)
+    return trips.join(tracker.selectExpr("trip_id", "true AS is_tracked"), "trip_id", "left")
+
+
+def repair_trip_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a repair of staging, archive and tracker did for each trip, and where the trip then stands."""
+    warehouse = tables_from(spark, data_dir, "staged_events", "archived_events", "trip_tracker")
+    before = materialize(_tracked_whereabouts(warehouse).selectExpr("trip_id", "struct(*) AS before"))
+    repair.repair_trip_tables(warehouse, FLUSH_TIME)
+    compared = before.join(_tracked_whereabouts(warehouse), "trip_id", "left")
+    return compared.fillna(0, ["staged_count", "archived_count"]).selectExpr(
+        "trip_id",
+        """CASE WHEN before.is_tracked AND is_tracked IS NULL THEN 'removed'
+                WHEN is_tracked AND before.is_tracked IS NULL THEN 'added'
+                WHEN flushed_at <=> before.flushed_at THEN 'none' ELSE 'stamped' END AS tracker_action""",
+        "archived_count - before.archived_count AS moved_events",
+        "staged_count",
+        "archived_count",
+        "is_complete",
+        "flushed_at",
+    )
+
+
+REPAIR_TRIP_TABLES_SQL = f"""
+WITH staging AS (
+    SELECT {uuid_sql()} AS trip_id, count(*) AS staged,
+        count(*) FILTER (event_id NOT IN (SELECT event_id FROM archived_events)) AS unarchived
+    FROM staged_events GROUP BY 1
+), archive AS (
+    SELECT {uuid_sql()} AS trip_id, count(*) AS archived FROM archived_events GROUP BY 1
+), moved AS (
+    SELECT trip_id, tracked, is_complete, flushed_at, flushed_at IS NOT NULL OR archived IS NOT NULL AS moves,
+        if(moves, coalesce(unarchived, 0), 0) AS moved_events, if(moves, 0, coalesce(staged, 0)) AS staged_count,
+        coalesce(archived, 0) + moved_events AS archived_count, archived_count > 0 AND flushed_at IS NULL AS stamps
+    FROM staging FULL JOIN archive USING (trip_id)
+        FULL JOIN (SELECT *, true AS tracked FROM trip_tracker) USING (trip_id)
+    WHERE trip_id IS NOT NULL
+)
+SELECT trip_id,
+    CASE WHEN stamps THEN if(tracked, 'stamped', 'added')
+         WHEN tracked AND staged_count + archived_count = 0 THEN 'removed' ELSE 'none' END AS tracker_action,
+    moved_events, staged_count, archived_count,
+    CASE WHEN stamps THEN true WHEN tracker_action = 'none' THEN is_complete END AS is_complete,
+    CASE WHEN stamps THEN TIMESTAMP '{FLUSH_TIME}' WHEN tracker_action = 'none' THEN flushed_at END AS flushed_at
+FROM moved
+"""
+
+
+def purge_expired_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which trips a retention date of 25 December 2023 deletes, and the rows that each trip has afterwards."""
+    warehouse = tables_from(spark, data_dir, "staged_events", "archived_events", "trip_tracker", "trips")
+    counts = ["archived_rows", "tracker_rows", "trip_rows"]
+    verdict, total = ["trip_id", "last_activity", "expired"], f"({' + '.join(counts)})"
+    before = materialize(retention.trip_footprints(warehouse, KEEP_FROM).selectExpr(*verdict, f"{total} AS had"))
+    retention.purge_expired_trips(warehouse, KEEP_FROM)
+    after = retention.trip_footprints(warehouse, KEEP_FROM).select("trip_id", *counts)
+    compared = before.join(after, "trip_id", "left").fillna(0, counts)
+    return compared.selectExpr(*verdict, f"had - {total} AS removed_rows", *counts)
+
+
+PURGE_EXPIRED_TRIPS_SQL = f"""
+WITH traces AS (
+    SELECT coalesce({uuid_sql()}, trip_id) AS trip_id, 'staging' AS kind, NULL::TIMESTAMP AS time FROM staged_events
+    UNION ALL SELECT coalesce({uuid_sql()}, trip_id), 'archive', timestamp FROM archived_events
+    UNION ALL SELECT trip_id, 'tracker', flushed_at FROM trip_tracker
+    UNION ALL SELECT trip_id, 'trips', greatest(start_time, end_time) FROM trips
+), verdicts AS (
+    SELECT trip_id, max(time) AS last_activity,
+        NOT bool_or(kind = 'staging') AND coalesce(max(time) < '{KEEP_FROM}', true) AS expired
+    FROM traces GROUP BY trip_id
+)
+SELECT trip_id, last_activity, expired, count(*) FILTER (expired) AS removed_rows,
+    count(*) FILTER (kind = 'archive' AND NOT expired) AS archived_rows,
+    count(*) FILTER (kind = 'tracker' AND NOT expired) AS tracker_rows,
+    count(*) FILTER (kind = 'trips' AND NOT expired) AS trip_rows
+FROM traces JOIN verdicts USING (trip_id) GROUP BY trip_id, last_activity, expired
+"""
