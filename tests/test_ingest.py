@@ -6,7 +6,8 @@ import pytest
 
 from tests.builders import column, event, frame, records, sent
 from tripwright import schemas
-from tripwright.plans.ingest import IngestReport, OnInvalid, ingest_events
+from tripwright.operators.json_lines import check_lines, validate_event_shape
+from tripwright.plans.ingest import IngestReport, OnInvalid, ReplayReport, ingest_events, replay_quarantine
 from tripwright.streaming.ingest import ingest_json_files
 
 FEED = [sent(9, 1, 1), sent(2, 2, 1, "dropoff"), sent(3, 2, 2, timestamp="junk"), sent(5, 3, 3), sent(4, 3, 3)]
@@ -67,3 +68,33 @@ def test_each_json_file_is_loaded_once(warehouse, tmp_path, stopped):
     (rejected,) = records(warehouse.quarantined_lines.read())
     assert rejected["source_file"].endswith("first.jsonl")
     assert (rejected["raw_line"], rejected["errors"][0]["problem"]) == ("{oops\r", "not_json")
+
+
+@pytest.mark.parametrize("position", ["feed_id", "batch_id"])
+def test_a_feed_without_positions_is_refused(spark, warehouse, position):
+    with pytest.raises(ValueError, match="no feed_id or batch_id"):
+        ingest_events(warehouse, frame(spark, [sent(1, 1, 1), sent(2, 1, 1) | {position: None}], schemas.FEED))
+    assert warehouse.staging.read().isEmpty()
+
+
+def test_text_is_no_location_even_after_an_object_under_the_same_key(spark):
+    good, place = json.dumps(sent(1, 1, 1)), json.dumps(sent(1, 1, 1)["location"])
+    last_values = ['"{}"', json.dumps(place), '"\\u007B}"', f'"{{}}", "location": {place}']
+    rows = [{"line_id": n, "raw_line": f'{good[:-1]}, "location": {last}}}'} for n, last in enumerate(last_values)]
+    lines = frame(spark, rows, schemas.LINE)
+    assert [row["errors"] for row in records(validate_event_shape(lines), "line_id")] == ["location"] * 3 + [""]
+    assert [bool(row["errors"]) for row in records(check_lines(lines), "line_id")] == [True] * 3 + [False]
+
+
+@pytest.mark.parametrize("stop", [None, "staged_events"])
+def test_a_replay_recovers_each_correctable_event_once(spark, warehouse, stopped, stop):
+    hopeless = sent(3, 1, 3, status="Canceled\xa0")
+    feed = frame(spark, [sent(1, 1, 1), sent(2, 1, 2, "PICKUP\n", status=" Canceled"), hopeless], schemas.FEED)
+    ingest_events(warehouse, feed, OnInvalid.QUARANTINE)
+    if stop:
+        with stopped("after", stop):
+            replay_quarantine(warehouse)
+    assert replay_quarantine(warehouse) == ReplayReport(events_recovered=0 if stop else 1, events_quarantined=1)
+    assert ingest_events(warehouse, feed, OnInvalid.QUARANTINE) == IngestReport()
+    assert [row["status"] for row in records(warehouse.staging.read(), "event_id")] == ["completed", "cancelled"]
+    assert records(warehouse.quarantined_events.read().drop("errors")) == [hopeless]

@@ -1,11 +1,13 @@
-"""Removing resent events and compacting the archive."""
+"""Removing resent events and expired trips, and compacting the archive."""
 
 import pytest
 
-from tests.builders import at, event, frame, records, write_file
+from tests.builders import at, column, event, frame, records, sent, trip, trip_id, write_file
 from tests.comparison import assert_matches_sql
 from tripwright import schemas
+from tripwright.plans.ingest import ingest_events
 from tripwright.plans.maintenance import RowCountMismatch, compact_archive, deduplicate_staging
+from tripwright.plans.retention import PurgeReport, purge_expired_trips
 from tripwright.plans.setup import adopt_tables
 from tripwright.queries import lifecycle as queries
 from tripwright.sources.table import Table
@@ -76,3 +78,50 @@ def test_a_compacted_dataset_has_the_same_rows_in_fewer_files(spark, datasets):
     days = result.collect()
     assert all(1 <= day.files_after <= day.files_before for day in days)
     assert sum(day.files_after for day in days) < sum(day.files_before for day in days)
+
+
+def test_ingesting_a_feed_again_does_not_bring_removed_copies_back(spark, warehouse):
+    feed = [sent(1, 1, 1), sent(1, 1, 1) | {"feed_id": 2}]
+    ingest_events(warehouse, frame(spark, feed, schemas.FEED))
+    deduplicate_staging(warehouse)
+    assert ingest_events(warehouse, frame(spark, [*feed, sent(3, 2, 2)], schemas.FEED)).events_inserted == 1
+    assert column(warehouse.staging.read(), "event_id") == [1, 3]
+
+
+@pytest.fixture
+def aged(spark, tmp_path):
+    """Trips 1, 5 and "odd" are old. Trip 2 is still staged, 3 has a recent event and 4 a recent stamp."""
+    warehouse = Warehouse(spark, str(tmp_path), grace_seconds=0).create_missing()
+    archived = [event(1, trip_id(1).upper()), event(2, 2), event(3, 3), event(4, 4), event(5, "odd"), event(5000, 3)]
+    stamps = [{"trip_id": trip_id(n), "flushed_at": time} for n, time in ((1, at(9)), (4, at(4000)), (5, None))]
+    warehouse.staging.append(frame(spark, [event(6, 2)]))
+    warehouse.archive.append(frame(spark, archived))
+    warehouse.tracker.append(frame(spark, stamps, schemas.TRACKER))
+    warehouse.trips.append(frame(spark, [trip(1), trip(3)], schemas.TRIP))
+    return warehouse
+
+
+def assert_purged(warehouse):
+    assert column(warehouse.archive.read(), "event_id") == [2, 3, 4, 5000]
+    assert column(warehouse.tracker.read(), "trip_id") == [trip_id(4)]
+    assert column(warehouse.trips.read(), "trip_id") == [trip_id(3)]
+
+
+def test_a_purge_deletes_whole_trips_and_leaves_other_dates_alone(aged):
+    recent = set(aged.archive.read().where("event_id = 5000").selectExpr("input_file_name()").first())
+    report = purge_expired_trips(aged, at(4000))
+    assert (report.archived_rows, report.tracker_rows, report.trip_rows, report.bytes_unused) == (2, 2, 1, 0)
+    assert report.bytes_freed > 0
+    assert recent <= set(aged.archive.read().inputFiles())
+    assert purge_expired_trips(aged, at(4000)) == PurgeReport()
+    compact_archive(aged)
+    assert_purged(aged)
+
+
+def test_a_stopped_purge_is_finished_by_a_later_run_that_reports_the_old_files(spark, aged, stopped):
+    with stopped("before", "trip_tracker"):
+        purge_expired_trips(aged, at(4000))
+    report = purge_expired_trips(Warehouse(spark, aged.root, grace_seconds=0), at(4000))
+    assert (report.tracker_rows, report.bytes_freed) == (2, 0)
+    assert report.bytes_unused > 0
+    assert_purged(aged)

@@ -1,18 +1,30 @@
 """Checking arriving events and appending them to staging."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripwright.operators.events import FEED_ORDER, assign_event_ids, check_feed, reject_whole_batches
 from tripwright.operators.json_lines import check_lines
 from tripwright.operators.validation import FAULTY, SOUND
 from tripwright.plans.steps import IdRange, reported, side_by_side
-from tripwright.sources.scratch import cached
+from tripwright.sources.scratch import cached, materialize
+from tripwright.sources.table import PART
 from tripwright.sources.warehouse import Warehouse
 
+_STRIPPED = r"btrim({}, ' \t\r\n')"
+_LOWERED = f"translate({_STRIPPED}, '{ascii_uppercase}', '{ascii_lowercase}')"
+_RESPELLED = rf"regexp_replace({_LOWERED}, r'\Acanceled\z', 'cancelled')"
+# SQL for the slips that senders make most: outer white space, capitals, and "canceled" with one l.
+USUAL_CORRECTIONS = {
+    **{name: _STRIPPED.format(name) for name in ("trip_id", "timestamp")},
+    **{name: _RESPELLED.format(name) for name in ("status", "checkpoint")},
+}
+
 
 class OnInvalid(StrEnum):
     """What an invalid event takes with it into quarantine."""
@@ -30,38 +42,52 @@ class IngestReport:
     batches_rejected: int = 0
 
 
+@dataclass(frozen=True)
+class ReplayReport:
+    """The quarantined events that were staged after all, and those that are still invalid."""
+
+    events_recovered: int
+    events_quarantined: int
+
+
 class Ingester:
     """The one job that is appending to a staging table.
 
     It looks up the highest stored event id once and counts on from there, so a stream keeps one for all triggers.
+    It also merges staging's small writes, unless ``merge`` is off because another job is rewriting that table.
     """
 
-    def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
+    def __init__(self, warehouse: Warehouse, merge: bool = True):
+        self._warehouse, self._merge = warehouse, merge
         self._next_id: int | None = None
 
     def add_feed(self, feed: DataFrame, on_invalid: OnInvalid, tag: str = "") -> IngestReport:
         """Stage the acceptable events of a feed in a single write, and quarantine the others with their reasons.
 
         Nothing is stored twice. A stream passes its trigger's ``tag``, which is checked without reading any data.
-        Without a tag, events are recognised by ``feed_id``, so the feed may overlap an earlier one.
+        Without a tag, events are recognised by ``feed_id``, so the feed may overlap an earlier one. A feed in which
+        any event lacks its ``feed_id`` or ``batch_id`` is refused.
         """
         warehouse, quarantine = self._warehouse, self._warehouse.quarantined_events
         whole_batches = OnInvalid(on_invalid) is OnInvalid.REJECT_BATCH
         feed_ids = None if tag else IdRange.of(feed, "feed_id")
         if feed_ids:
-            feed = feed_ids.not_stored_in(feed, warehouse.staging.read("feed_id"), warehouse.archive.read("feed_id"))
+            taken = (table.read(*table.spec.bookkeeping.names) for table in warehouse.tables_of_taken_ids())
+            feed = feed_ids.not_stored_in(feed, *taken)
         checked = check_feed(feed)
         with cached(reject_whole_batches(checked) if whole_batches else checked) as vetted:
+            kinds = (SOUND, FAULTY, "feed_id IS NULL OR batch_id IS NULL")
+            sound, unsound, unplaced = vetted.selectExpr(*(f"count_if({kind})" for kind in kinds)).first()
+            if unplaced:
+                raise ValueError(f"{unplaced} events have no feed_id or batch_id; ingest such events as JSON lines")
             faulty = vetted.where(FAULTY).select("feed_id", "batch_id", "sent.*", "errors")
             unreported = feed_ids.not_stored_in(faulty, quarantine.read()) if feed_ids else faulty
             counts = side_by_side(
                 warehouse.spark,
-                lambda: self._stage(vetted.where(SOUND), FEED_ORDER, tag),
-                lambda: quarantine.append(unreported, tag),
-                lambda: faulty.select("batch_id").distinct().count() if whole_batches else 0,
+                lambda: self._stage(vetted.where(SOUND), FEED_ORDER, tag, sound),
+                lambda: quarantine.append(unreported, tag, merge=True) if unsound else 0,
+                lambda: faulty.select("batch_id").distinct().count() if unsound and whole_batches else 0,
             )
-        quarantine.merge_small_writes()
         return reported(IngestReport(*counts))
 
     def add_lines(self, lines: DataFrame, tag: str) -> IngestReport:
@@ -73,21 +99,21 @@ class Ingester:
             counts = side_by_side(
                 self._warehouse.spark,
                 lambda: self._stage(checked.where(SOUND), ["position"], tag),
-                lambda: quarantine.append(checked.where(FAULTY), tag),
+                lambda: quarantine.append(checked.where(FAULTY), tag, merge=True),
             )
         return reported(IngestReport(*counts))
 
-    def _stage(self, events: DataFrame, order: Sequence[str], tag: str) -> int:
+    def _stage(self, events: DataFrame, order: Sequence[str], tag: str, count: int | None = None) -> int:
         first_id = self._next_id or self._highest_stored_id() + 1
         # Should the write fail, nobody knows whether it finished, so the next one must look the ids up again.
         self._next_id = None
-        inserted = self._warehouse.staging.append(assign_event_ids(events, first_id, order), tag)
+        inserted = self._warehouse.staging.append(assign_event_ids(events, first_id, order, count), tag, self._merge)
         self._next_id = first_id + inserted
         return inserted
 
     def _highest_stored_id(self) -> int:
         highest = 0
-        for table in (self._warehouse.staging, self._warehouse.archive):
+        for table in self._warehouse.tables_of_taken_ids():
             # Staging's highest id is nearly always the answer, and as a filter it skips most of the archive.
             highest = table.read().where(f"event_id > {highest}L").selectExpr("max(event_id)").first()[0] or highest
         return highest
@@ -98,3 +124,20 @@ def ingest_events(
 ) -> IngestReport:
     """Validate, flatten and number nested events and append them to staging; by default each batch all or nothing."""
     return Ingester(warehouse).add_feed(feed, on_invalid)
+
+
+def replay_quarantine(warehouse: Warehouse, corrections: Mapping[str, str] = USUAL_CORRECTIONS) -> ReplayReport:
+    """Correct the quarantined events with an SQL expression per field, and stage each one that is then valid.
+
+    The others stay as they were sent. Staging comes first and knows an event by its ``feed_id``, so neither a
+    restart nor another ingest of the same feed stores one twice.
+    """
+    quarantine = warehouse.quarantined_events
+    snapshot = quarantine.snapshot()
+    held = quarantine.read(PART, snapshot=snapshot)
+    corrected = check_feed(held.withColumns({name: F.expr(sql) for name, sql in corrections.items()}))
+    valid = materialize(corrected.where(SOUND).select("feed_id", "batch_id", "sent.*"))
+    recovered = ingest_events(warehouse, valid, OnInvalid.QUARANTINE).events_inserted
+    marked = held.join(valid.selectExpr("feed_id", "true AS recovered"), "feed_id", "left")
+    quarantine.draft_removal(snapshot, marked, "recovered").publish()
+    return reported(ReplayReport(recovered, quarantine.read().count()))

@@ -25,10 +25,13 @@ def deduplicate_staging(warehouse: Warehouse) -> DataFrame:
 
     A resent pickup makes an open trip look complete, and a resent dropoff hides a finished one. So the kept events
     are returned with their number of ``copies``, and with whether their trip was complete before and is after.
+    The ids of the other copies are noted first, so that ingesting their feed again does not bring them back.
     """
     snapshot = warehouse.staging.snapshot()
-    kept = materialize(distinct_events(warehouse.staging.read(*FEED_POSITION.names, snapshot=snapshot)))
-    warehouse.staging.replace(snapshot, kept)
+    staged = warehouse.staging.read(*FEED_POSITION.names, snapshot=snapshot)
+    kept = materialize(distinct_events(staged))
+    if warehouse.removed_events.create().append(staged.join(kept, "event_id", "left_anti")):
+        warehouse.staging.replace(snapshot, kept)
     completeness = kept.groupBy("trip_id").agg(
         F.expr(f"sum(copies) = {EVENTS_PER_TRIP} AS complete_before"),
         F.expr(f"count(*) = {EVENTS_PER_TRIP} AS complete_after"),

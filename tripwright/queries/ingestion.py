@@ -1,5 +1,7 @@
 """Checking, cleaning and staging events."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,9 +75,9 @@ def _json_number_sql(path: str) -> str:
 
 _DOCUMENTS = "documents AS (SELECT *, CASE WHEN json_valid(raw_line) THEN raw_line END AS doc FROM event_lines)"
 
-INGEST_JSON_FILES_SQL = f"""
-WITH {_DOCUMENTS}, fields AS (
-    SELECT raw_line, {uuid_sql(_json_text_sql("trip_id"))} AS trip_id, {_json_text_sql("rider_id")} AS rider_id,
+VETTED_LINES = f"""{_DOCUMENTS}, fields AS (
+    SELECT line_id, raw_line, {uuid_sql(_json_text_sql("trip_id"))} AS trip_id,
+        {_json_text_sql("rider_id")} AS rider_id,
         {_json_text_sql("driver_id")} AS driver_id, {time_sql(_json_text_sql("timestamp"))} AS timestamp,
         {_json_number_sql("location.lat")} AS location_lat, {_json_number_sql("location.lon")} AS location_lon,
         {_json_text_sql("location.address")} AS address, doc ->> '$.status' AS status,
@@ -88,13 +90,50 @@ WITH {_DOCUMENTS}, fields AS (
         AND coalesce(status IN ('in_progress', 'completed', 'cancelled'), true)
         AND coalesce(checkpoint IN ('pickup', 'dropoff', 'cancelled'), true) AS accepted
     FROM fields
-)
+)"""
+
+INGEST_JSON_FILES_SQL = f"""
+WITH {VETTED_LINES}
 SELECT accepted, {FLAT_COLUMNS} FROM vetted WHERE accepted
 UNION ALL BY NAME
 SELECT accepted, raw_line AS rejected_line FROM vetted WHERE NOT accepted
 """
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each event of the feed after ingest and a replay of the quarantine with the usual corrections."""
+    warehouse = empty_tables(spark)
+    accepted = ingest.ingest_events(warehouse, load(spark, data_dir, "event_feed"), ingest.OnInvalid.QUARANTINE)
+    ingest.replay_quarantine(warehouse)
+    outcome = f"IF(event_id <= {accepted.events_inserted}L, 'accepted', 'recovered') AS outcome"
+    stored = warehouse.staging.read("feed_id").selectExpr("feed_id", outcome, *schemas.FLAT_EVENT.names)
+    held = warehouse.quarantined_events.read().selectExpr("feed_id", "'quarantined' AS outcome")
+    return stored.unionByName(held, allowMissingColumns=True)
+
+
+def _stripped_sql(text: str) -> str:
+    return f"trim({text}, ' ' || chr(9) || chr(10) || chr(13))"
+
+
+def _respelled_sql(text: str) -> str:
+    lowered = f"translate({_stripped_sql(text)}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return f"if({lowered} = 'canceled', 'cancelled', {lowered})"
+
+
+REPLAY_QUARANTINE_SQL = f"""
+WITH accepted AS (WITH {CHECKED_FEED} SELECT feed_id FROM valid), corrected_feed AS (
+    SELECT * REPLACE ({_stripped_sql("trip_id")} AS trip_id, {_stripped_sql("timestamp")} AS timestamp,
+        {_respelled_sql("status")} AS status, {_respelled_sql("checkpoint")} AS checkpoint)
+    FROM event_feed
+), stored AS (WITH {CHECKED_FEED.replace("event_feed", "corrected_feed")} FROM valid)
+SELECT feed_id,
+    CASE WHEN feed_id IN (FROM accepted) THEN 'accepted' WHEN trip_id IS NULL THEN 'quarantined' ELSE 'recovered' END
+        AS outcome,
+    {FLAT_COLUMNS}
+FROM (SELECT feed_id FROM event_feed) LEFT JOIN stored USING (feed_id)
+"""
+
+
 def validate_event_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each event line has the shape of an event, and which fields fail if not."""
     return json_lines.validate_event_shape(load_spread(spark, data_dir, "event_lines")).drop("raw_line")
