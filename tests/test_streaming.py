@@ -1,5 +1,7 @@
 """Streams that are stopped, restarted and replayed."""
 
+import json
+import os
 import time
 from functools import partial
 from pathlib import Path
@@ -10,8 +12,9 @@ from tests.builders import at, column, event, frame, records, sent, trip_id, wri
 from tests.comparison import assert_matches_sql
 from tripwright import schemas
 from tripwright.queries import streams
+from tripwright.sources.warehouse import Warehouse
 from tripwright.streaming import monitors
-from tripwright.streaming.ingest import stream_completion, stream_flush, stream_ingest
+from tripwright.streaming.ingest import stream_completion, stream_flush, stream_ingest, stream_plain_events
 from tripwright.streaming.loops import Intervals, TimedLoops
 from tripwright.streaming.replay import Replay
 from tripwright.streaming.runner import UNTIL_DRAINED, read_stream, start_stream
@@ -33,7 +36,7 @@ class Inbox:
         self.stream = read_stream(spark, str(folder), schema)
 
     def drop(self, rows):
-        write_file(self._folder / f"{time.monotonic_ns()}.parquet", rows, self._schema)
+        return write_file(self._folder / f"{time.monotonic_ns()}.parquet", rows, self._schema)
 
     def drain(self, start, warehouse, **options):
         start(warehouse, self.stream, trigger=UNTIL_DRAINED, **options).awaitTermination()
@@ -178,3 +181,63 @@ def test_the_loops_lose_and_double_no_event(spark, datasets):
     assert result.where("is_complete AND NOT flushed").isEmpty()
     totals = result.selectExpr("trip_id", "staged_count + archived_count AS events").where("events > 0")
     assert_matches_sql(totals, datasets["awkward"], streams.EVENTS_PER_TRIP_AFTER_FEED_SQL)
+
+
+def make_a_month_old(path):
+    os.utime(path, (time.time() - 30 * 86_400,) * 2)
+
+
+def test_a_file_with_an_old_modification_time_is_still_read(warehouse, feed):
+    for number in (1, 2, 3):
+        path = feed.drop([sent(number, number, number)])
+        if number == 2:
+            make_a_month_old(path)
+        feed.drain(stream_ingest, warehouse)
+        feed.drain(monitors.DISTINCT_EVENTS.start, warehouse, state_partitions=1)
+    assert feed_ids(warehouse.staging) == [1, 2, 3]
+    assert monitors.DISTINCT_EVENTS.read(warehouse).count() == 3
+
+
+def test_a_long_ingest_keeps_few_folders_and_markers(spark, tmp_path, feed, monkeypatch):
+    monkeypatch.setattr("tripwright.sources.table.MAX_SMALL_WRITES", 2)
+    warehouse = Warehouse(spark, str(tmp_path / "tables"), grace_seconds=0).create_missing()
+    for number in range(12):
+        feed.drop([sent(number, number, number)])
+    one_by_one = read_stream(spark, str(tmp_path / "feed"), max_files_per_trigger=1)
+    stream_ingest(warehouse, one_by_one, UNTIL_DRAINED).awaitTermination()
+    assert feed_ids(warehouse.staging) == list(range(12))
+    assert len(list(Path(warehouse.staging.location).glob("write=*"))) <= 5
+    assert len(list(Path(warehouse.staging.location).glob("_finished/write=*"))) <= 6
+
+
+def test_a_hot_trip_gives_every_pair_from_state_in_several_partitions(spark, warehouse, events):
+    for numbers in (range(30), range(30, 60)):
+        events.drop([event(n, 1, ["pickup", "dropoff"][n % 2]) for n in numbers])
+        events.drain(monitors.MATCHED_RIDES.start, warehouse)
+    pairs = monitors.MATCHED_RIDES.read(warehouse).select("pickup_event_id", "dropoff_event_id").collect()
+    assert sorted(pairs) == [(pickup, dropoff) for pickup in range(0, 60, 2) for dropoff in range(pickup + 1, 60, 2)]
+    progress = warehouse.progress_folder(monitors.MATCHED_RIDES.table.name)
+    state = spark.read.format("statestore").option("joinSide", "left").load(progress)
+    assert min(column(state.select("value.period", "partition_id").distinct().groupBy("period").count(), "count")) > 1
+
+
+@pytest.mark.parametrize("table", ["staged_events", "archived_events"])
+def test_the_service_on_plain_events_stores_each_line_once(warehouse, tmp_path, stopped, table):
+    def deliver(name, *trips):
+        lines = [json.dumps({field: sent(1, 1, trip)[field] for field in schemas.SENT_EVENT.names}) for trip in trips]
+        (inbox / name).write_text("\n".join(lines))
+        return inbox / name
+
+    def drain():
+        stream_plain_events(warehouse, str(inbox), UNTIL_DRAINED).awaitTermination()
+
+    (inbox := tmp_path / "lines").mkdir()
+    deliver("first.jsonl", 1, 1, 2, None)
+    with stopped("after", table):
+        drain()
+    drain()
+    make_a_month_old(deliver("second.jsonl", 2, 1))
+    drain()
+    places = [(row["event_id"], row["place"]) for row in records(warehouse.placed_events(), "event_id")]
+    assert places == [(1, "archive"), (2, "archive"), (3, "archive"), (4, "archive"), (5, "staging")]
+    assert warehouse.quarantined_lines.read().count() == 1

@@ -8,6 +8,7 @@ from tripwright import schemas
 from tripwright.analytics.health import trip_whereabouts
 from tripwright.operators.events import only_staged
 from tripwright.operators.keyed import lookup
+from tripwright.queries.ingestion import VETTED_LINES
 from tripwright.queries.shared import (
     CHECKED_FEED,
     FLAT_COLUMNS,
@@ -19,13 +20,16 @@ from tripwright.queries.shared import (
     tables_from,
     usable_sql,
 )
-from tripwright.sources.datasets import load
+from tripwright.sources.datasets import load, load_spread
 from tripwright.sources.scratch import scratch_folder
 from tripwright.sources.warehouse import Warehouse
 from tripwright.streaming import ingest, monitors
 from tripwright.streaming.loops import TimedLoops
 from tripwright.streaming.monitors import Monitor
-from tripwright.streaming.replay import Replay
+from tripwright.streaming.replay import LineReplay, Replay
+from tripwright.streaming.runner import UNTIL_DRAINED
+
+LINE_DELIVERIES = 4
 
 
 def _feed(spark: SparkSession, data_dir: str) -> Replay:
@@ -89,6 +93,30 @@ FROM valid LEFT JOIN ({STREAM_COMPLETION_SQL}) USING (trip_id)
 """
 
 
+def stream_plain_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each event line ended up after the lines, without their positions, went through the whole service."""
+    warehouse, replay = empty_tables(spark), LineReplay(load_spread(spark, data_dir, "event_lines"), LINE_DELIVERIES)
+    for _ in replay.deliver():
+        ingest.stream_plain_events(warehouse, replay.inbox, UNTIL_DRAINED).awaitTermination()
+    rejected = warehouse.quarantined_lines.read().selectExpr("'quarantine' AS place", "raw_line AS rejected_line")
+    return warehouse.placed_events().drop("event_id").unionByName(rejected, allowMissingColumns=True)
+
+
+STREAM_PLAIN_EVENTS_SQL = f"""
+WITH {VETTED_LINES}, delivered AS (
+    SELECT *, {LINE_DELIVERIES} * (line_id - low) // (high - low + 1) AS delivery
+    FROM vetted, (SELECT min(line_id)::HUGEINT AS low, max(line_id) AS high FROM event_lines) WHERE accepted
+), completions AS (
+    SELECT trip_id, delivery AS completed_in FROM delivered GROUP BY trip_id, delivery
+    QUALIFY sum(count(*)) OVER (PARTITION BY trip_id ORDER BY delivery) = 2
+)
+SELECT if(delivery <= completed_in, 'archive', 'staging') AS place, {FLAT_COLUMNS}
+FROM delivered LEFT JOIN completions USING (trip_id)
+UNION ALL BY NAME
+SELECT 'quarantine' AS place, raw_line AS rejected_line FROM vetted WHERE NOT accepted
+"""
+
+
 def run_timed_loops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each trip stands after the feed arrived while the three loops ran on the existing tables.
 

@@ -1,6 +1,6 @@
 """The ingestion service on a live feed: staging alone, completion alone, or everything in one stream.
 
-Each expects batches to arrive whole and in ascending order, and passes every trigger's report to ``on_report``.
+A feed's batches must arrive whole and in ascending order. Each job passes every trigger's report to ``on_report``.
 Only one job at a time may append to a staging table.
 """
 
@@ -20,7 +20,7 @@ from tripwright.plans.steps import reported
 from tripwright.sources.files import Files
 from tripwright.sources.scratch import cached
 from tripwright.sources.warehouse import Warehouse
-from tripwright.streaming.runner import UNTIL_DRAINED, start_stream
+from tripwright.streaming.runner import UNTIL_DRAINED, read_lines, start_stream
 
 # How often the live service ingests, tracks and flushes.
 INGEST_INTERVAL, TRACK_INTERVAL, FLUSH_INTERVAL = "1 second", "5 seconds", "30 seconds"
@@ -35,9 +35,13 @@ def stream_ingest(
     feed: DataFrame,
     trigger: str = INGEST_INTERVAL,
     on_report: Callable[[IngestReport], None] = _unheard,
+    merge: bool = True,
 ) -> StreamingQuery:
-    """Keep appending a feed's valid events to staging, exactly once, and quarantining the others singly."""
-    ingester = Ingester(warehouse)
+    """Keep appending a feed's valid events to staging, exactly once, and quarantining the others singly.
+
+    Turn ``merge`` off if a flush may run at the same time. The flush then merges staging's small writes.
+    """
+    ingester = Ingester(warehouse, merge)
 
     def ingest(arrivals: DataFrame, tag: str) -> None:
         on_report(ingester.add_feed(arrivals, OnInvalid.QUARANTINE, tag))
@@ -65,7 +69,6 @@ def stream_completion(
         counts = changes.groupBy("trip_id", "batch_id").agg(F.expr("sum(events) AS events")).where("events > 0")
         with cached(completing_batches(counts)) as complete:
             on_report(reported(TrackReport(add_to_tracker(warehouse, complete) if complete.count() else 0)))
-        warehouse.tracker.merge_small_writes()
 
     progress = warehouse.progress_folder("completion")
     return start_stream(totals.unionByName(arrivals), track, progress, trigger, "update", state_partitions)
@@ -89,23 +92,46 @@ def stream_flush(
             track_completed_trips(warehouse, after_each_batch=True),
             flush_completed_trips(warehouse, up_to_completion=True),
         )
-        warehouse.tracker.merge_small_writes()
         on_report(report)
 
     return start_stream(feed, cycle, warehouse.progress_folder("ingest"), trigger)
 
 
+def stream_lines(
+    warehouse: Warehouse,
+    folder: str,
+    trigger: str = INGEST_INTERVAL,
+    on_report: Callable[[IngestReport], None] = _unheard,
+) -> StreamingQuery:
+    """Keep staging the plain events, which need no feed position, in the JSON Lines files that appear in ``folder``.
+
+    Each file is loaded once. Lines are taken as text, so that a rejected one is quarantined exactly as it came.
+    """
+    ingester, lines = Ingester(warehouse), read_lines(warehouse.spark, folder)
+    uri = Files(warehouse.spark, folder).absolute(folder)
+    progress = warehouse.progress_folder(f"lines-{sha256(uri.encode()).hexdigest()[:16]}")
+    return start_stream(lines, lambda new, tag: on_report(ingester.add_lines(new, tag)), progress, trigger)
+
+
+def stream_plain_events(
+    warehouse: Warehouse,
+    folder: str,
+    trigger: str = FLUSH_INTERVAL,
+    on_report: Callable[[CycleReport], None] = _unheard,
+) -> StreamingQuery:
+    """The whole service on JSON Lines files: every trigger of :func:`stream_lines` goes on to track and flush."""
+
+    def finish_cycle(ingested: IngestReport) -> None:
+        on_report(CycleReport(ingested, track_completed_trips(warehouse), flush_completed_trips(warehouse)))
+
+    return stream_lines(warehouse.create_missing(), folder, trigger, finish_cycle)
+
+
 def ingest_json_files(warehouse: Warehouse, folder: str) -> IngestReport:
     """Ingest the JSON Lines files in ``folder`` that no earlier run has, quarantining lines that cannot be stored.
 
     This is a stream that stops when drained, because a stream's progress is Spark's own record of the files read.
-    Lines are taken as text, so that a rejected one can be kept exactly as it came.
     """
-    files = warehouse.spark.readStream.option("lineSep", "\n").option("maxFileAge", "36500d").text(folder)
-    lines = files.selectExpr("_metadata.file_path AS source_file", "value AS raw_line")
-    ingester, reports = Ingester(warehouse), []
-    uri = Files(warehouse.spark, folder).absolute(folder)
-    progress = warehouse.progress_folder(f"lines-{sha256(uri.encode()).hexdigest()[:16]}")
-    query = start_stream(lines, lambda new, tag: reports.append(ingester.add_lines(new, tag)), progress, UNTIL_DRAINED)
-    query.awaitTermination()
+    reports = []
+    stream_lines(warehouse, folder, UNTIL_DRAINED, reports.append).awaitTermination()
     return IngestReport(sum(each.events_inserted for each in reports), sum(each.events_quarantined for each in reports))

@@ -42,7 +42,7 @@ class TimedLoops:
     def __enter__(self) -> "TimedLoops":
         self._warehouse.create_missing()
         try:
-            self.queries["ingest"] = stream_ingest(self._warehouse, self._feed, self._intervals.ingest)
+            self.queries["ingest"] = stream_ingest(self._warehouse, self._feed, self._intervals.ingest, merge=False)
             self.queries["track"] = self._every(self._intervals.track, self._track)
             self.queries["flush"] = self._every(self._intervals.flush, self._flush)
         except BaseException:
@@ -77,7 +77,7 @@ class TimedLoops:
 
     def _flush(self) -> None:
         flush_completed_trips(self._warehouse)
-        self._warehouse.tracker.merge_small_writes()
+        self._warehouse.staging.merge_small_writes()
 
     def _every(self, interval: str, step: Callable[[], None]) -> StreamingQuery:
         def on_tick(*_: object) -> None:

@@ -13,7 +13,35 @@ DELIVERIES = 3
 ROWS_PER_STATE_PARTITION = 1_000_000
 
 
-class Replay:
+class _Deliveries:
+    """Folders that wait in scratch space, and the ``inbox`` into which they are moved one after the other."""
+
+    def __init__(self, rows: DataFrame, number: str, columns: list[str], file_format: str):
+        folder = scratch_folder(rows.sparkSession, "replay")
+        self._files = Files(rows.sparkSession, folder)
+        self._waiting, self.inbox = f"{folder}/waiting", f"{folder}/inbox"
+        numbered = rows.selectExpr(*columns, f"format_string('%05d', {number}) AS delivery")
+        numbered.write.partitionBy("delivery").format(file_format).save(self._waiting)
+        self._files.make_folder(self.inbox)
+
+    def deliver(self) -> Iterator[str]:
+        """Move one delivery at a time into the inbox, yielding its name."""
+        for name in self._files.names(self._waiting):
+            if name.startswith("delivery="):
+                self._files.move(f"{self._waiting}/{name}", f"{self.inbox}/{name.removeprefix('delivery=')}")
+                yield name
+
+
+class LineReplay(_Deliveries):
+    """Every ``raw_line``, unchanged, as text files, cut into deliveries that span equal ranges of ``line_id``."""
+
+    def __init__(self, lines: DataFrame, deliveries: int):
+        low, high = lines.selectExpr("coalesce(min(line_id), 0)", "coalesce(max(line_id), 0)").first()
+        number = f"{deliveries} * (line_id - {low}BD) DIV {high - low + 1}BD"
+        super().__init__(lines, number, ["raw_line"], "text")
+
+
+class Replay(_Deliveries):
     """All of ``rows``, unchanged, cut into deliveries of similar size by the numeric column ``arrival``.
 
     Rows with the same value arrive together, so a batch is never split. A delivery is a folder with as many files
@@ -21,18 +49,12 @@ class Replay:
     """
 
     def __init__(self, rows: DataFrame, arrival: str, deliveries: int = DELIVERIES):
-        spark = rows.sparkSession
-        folder = scratch_folder(spark, "replay")
-        self._files = Files(spark, folder)
-        self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
         shares = ", ".join(f"{(part + 1) / deliveries}D" for part in range(deliveries))
         quantiles = f"percentile_approx({arrival}, array({shares}), 100)"
         ends, self._row_count = rows.selectExpr(quantiles, "count(*)").first()
         number = " + ".join(f"CAST({arrival} > {end}L AS INT)" for end in ends or [0])
-        numbered = rows.selectExpr("*", f"format_string('%05d', {number}) AS delivery")
-        numbered.write.partitionBy("delivery").parquet(self._waiting)
-        self._files.make_folder(self._inbox)
-        self.stream = read_stream(spark, self._inbox, rows.schema)
+        super().__init__(rows, number, rows.columns, "parquet")
+        self.stream = read_stream(rows.sparkSession, self.inbox, rows.schema)
 
     @property
     def state_partitions(self) -> int:
@@ -41,13 +63,6 @@ class Replay:
         needed = max(spark.sparkContext.defaultParallelism, self._row_count // ROWS_PER_STATE_PARTITION)
         return min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    def deliver(self) -> Iterator[str]:
-        """Move one delivery at a time into the stream's folder, yielding its name."""
-        for name in self._files.names(self._waiting):
-            if name.startswith("delivery="):
-                self._files.move(f"{self._waiting}/{name}", f"{self._inbox}/{name.removeprefix('delivery=')}")
-                yield name
-
     def through(self, start: Callable[..., StreamingQuery]) -> None:
         """Run ``start(stream, trigger=...)`` until drained after each delivery, so that it restarts in between."""
         for _ in self.deliver():

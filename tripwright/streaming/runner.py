@@ -28,6 +28,9 @@ _LOCAL_DISK_DEFAULTS = {
     ),
 }
 
+# By default Spark passes over a file that is a week older than the newest, such as one copied with its times.
+_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def read_stream(
     spark: SparkSession,
@@ -37,12 +40,18 @@ def read_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The files that appear anywhere under ``folder``, oldest first, as a stream with a declared schema."""
-    reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.format(file_format).schema(schema).options(**_EVERY_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder)
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``raw_line`` of the text files that appear anywhere under ``folder``, with its ``source_file``."""
+    files = spark.readStream.options(**_EVERY_FILE, lineSep="\n").text(folder)
+    return files.selectExpr("_metadata.file_path AS source_file", "value AS raw_line")
+
+
 def start_stream(
     stream: DataFrame,
     handle: Callable[[DataFrame, str], object],
