@@ -69,6 +69,20 @@ def test_service_commands_take_over_from_each_other(run, tmp_path):
     assert run("feed-to-search", root, inbox, "--export", tmp_path / "export") == [{"matches": 3}]
 
 
+def test_plain_events_can_be_followed_repaired_and_purged(run, tmp_path):
+    root, inbox = tmp_path / "tables", tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "first.jsonl").write_text(f"{json.dumps(sent(1, 1, 1))}\n" * 2)
+    (cycle,) = run("stream-lines", root, inbox, "--trigger", "until-drained")
+    assert cycle["flush"] == {"trips_flushed": 1, "events_archived": 2}
+    (inbox / "late.jsonl").write_text(json.dumps(sent(1, 1, 1)))
+    assert run("ingest-lines", root, inbox, "--trigger", "until-drained")[0]["events_inserted"] == 1
+    run("ingest", root, write_file(tmp_path / "feed.parquet", [sent(1, 1, 1, status="done")], schemas.FEED))
+    assert run("replay-quarantine", root, "--set", "status", "'completed'")[0]["events_recovered"] == 1
+    assert run("repair", root)[0]["events_moved"] == 2
+    assert run("purge", root, "2999-01-01", "--grace-seconds", 0)[0]["archived_rows"] == 4
+
+
 def test_a_monitor_can_be_drained_and_viewed(run, tmp_path):
     write_file(tmp_path / "events" / "1.parquet", [event(1, 1)], schemas.EVENT)
     run("monitor", tmp_path / "tables", tmp_path / "events", "driver-positions", "--trigger", "until-drained")

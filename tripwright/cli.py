@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripwright import schemas
 from tripwright.operators.search import DEFAULT_LIMIT, TripSearch
-from tripwright.plans import ingest, lifecycle, maintenance, service, setup, trips
+from tripwright.plans import ingest, lifecycle, maintenance, repair, retention, service, setup, trips
 from tripwright.queries.catalog import all_queries
 from tripwright.session import build_session
 from tripwright.sources.export import as_json_lines, export_trips_json
 from tripwright.sources.table import TableNotFound
-from tripwright.sources.warehouse import MAIN_TABLES, Warehouse, create_tables, read_trips
+from tripwright.sources.warehouse import MAIN_TABLES, Warehouse, read_trips
+from tripwright.sources.writes import READER_GRACE_SECONDS
 from tripwright.streaming import ingest as live
 from tripwright.streaming.loops import TimedLoops
 from tripwright.streaming.monitors import MONITORS
@@ -25,6 +26,10 @@ from tripwright.streaming.runner import UNTIL_DRAINED, read_stream
 _STREAMS = {"ingest": live.stream_ingest, "completion": live.stream_completion, "flush": live.stream_flush}
 
 
+def _tables(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.root, args.grace_seconds)
+
+
 def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(schemas.FEED).format(args.format).load(args.source)
 
@@ -40,65 +45,78 @@ def _timing(args: Namespace) -> dict[str, str]:
 def _create_tables(spark: SparkSession, args: Namespace) -> object:
     """Set up the tables that are missing: empty, on top of a dataset's files, or with a copy of them."""
     if args.adopt:
-        setup.adopt_tables(Warehouse(spark, args.root), args.adopt)
-    warehouse = create_tables(spark, args.root)
+        setup.adopt_tables(_tables(spark, args), args.adopt)
+    warehouse = _tables(spark, args).create_missing()
     return setup.load_tables(warehouse, args.load_from) if args.load_from else list(warehouse.main_tables)
 
 
 def _import_postgres(spark: SparkSession, args: Namespace) -> object:
     """Copy a PostgreSQL table into one of the main tables."""
-    return {args.table: setup.import_from_postgres(create_tables(spark, args.root), args.url, args.source, args.table)}
+    warehouse = _tables(spark, args).create_missing()
+    return {args.table: setup.import_from_postgres(warehouse, args.url, args.source, args.table)}
 
 
 def _describe(spark: SparkSession, args: Namespace) -> object:
     """Show the columns, rows and nulls of the main tables; fails if one cannot be read."""
-    return setup.describe_tables(Warehouse(spark, args.root))
+    return setup.describe_tables(_tables(spark, args))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> object:
     """Append a feed of nested events to staging."""
-    return ingest.ingest_events(Warehouse(spark, args.root), _feed(spark, args), args.on_invalid)
+    return ingest.ingest_events(_tables(spark, args), _feed(spark, args), args.on_invalid)
 
 
 def _ingest_lines(spark: SparkSession, args: Namespace) -> object:
-    """Append the events in the new JSON Lines files of a folder to staging."""
-    return live.ingest_json_files(Warehouse(spark, args.root), args.folder)
+    """Append the events in the new JSON Lines files of a folder to staging, once or at an interval."""
+    if not args.trigger:
+        return live.ingest_json_files(_tables(spark, args), args.folder)
+    return live.stream_lines(_tables(spark, args), args.folder, args.trigger, _show).awaitTermination()
+
+
+def _stream_lines(spark: SparkSession, args: Namespace) -> None:
+    """Follow a folder of JSON Lines files of plain events: stage, track and flush."""
+    live.stream_plain_events(_tables(spark, args), args.folder, on_report=_show, **_timing(args)).awaitTermination()
+
+
+def _replay_quarantine(spark: SparkSession, args: Namespace) -> object:
+    """Correct quarantined events and stage those that are then valid."""
+    return ingest.replay_quarantine(_tables(spark, args), dict(args.set or ingest.USUAL_CORRECTIONS))
 
 
 def _track(spark: SparkSession, args: Namespace) -> object:
     """Add the trips with exactly two staged events to the tracker."""
-    return lifecycle.track_completed_trips(Warehouse(spark, args.root))
+    return lifecycle.track_completed_trips(_tables(spark, args))
 
 
 def _flush(spark: SparkSession, args: Namespace) -> object:
     """Move the events of complete trips to the archive."""
-    return lifecycle.flush_completed_trips(Warehouse(spark, args.root))
+    return lifecycle.flush_completed_trips(_tables(spark, args))
 
 
 def _archive_silent(spark: SparkSession, args: Namespace) -> object:
     """Move the trips without a recent event to the archive, complete or not."""
-    return lifecycle.archive_silent_trips(Warehouse(spark, args.root), args.since)
+    return lifecycle.archive_silent_trips(_tables(spark, args), args.since)
 
 
 def _cycle(spark: SparkSession, args: Namespace) -> object:
     """Ingest a feed, track and flush."""
-    return service.run_service_cycle(Warehouse(spark, args.root), _feed(spark, args))
+    return service.run_service_cycle(_tables(spark, args), _feed(spark, args))
 
 
 def _rollup(spark: SparkSession, args: Namespace) -> object:
     """Insert a row for every trip that has events but is not stored."""
-    return trips.rollup_trips(Warehouse(spark, args.root))
+    return trips.rollup_trips(_tables(spark, args))
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> object:
     """Insert missing trip rows and repair outdated ones."""
-    return trips.refresh_stale_trips(Warehouse(spark, args.root)).groupBy("action").count()
+    return trips.refresh_stale_trips(_tables(spark, args)).groupBy("action").count()
 
 
 def _merge_trips(spark: SparkSession, args: Namespace) -> object:
     """Insert trip rows made elsewhere; the first write of each trip wins."""
     incoming = spark.read.schema(schemas.INCOMING_TRIP).format(args.format).load(args.source)
-    return trips.insert_trips_if_absent(Warehouse(spark, args.root), incoming)
+    return trips.insert_trips_if_absent(_tables(spark, args), incoming)
 
 
 def _search(spark: SparkSession, args: Namespace) -> object:
@@ -114,29 +132,39 @@ def _feed_to_search(spark: SparkSession, args: Namespace) -> object:
 
 def _deduplicate(spark: SparkSession, args: Namespace) -> object:
     """Remove resent events from staging."""
-    kept = maintenance.deduplicate_staging(Warehouse(spark, args.root))
+    kept = maintenance.deduplicate_staging(_tables(spark, args))
     return kept.selectExpr("count(*) AS events_kept", "coalesce(sum(copies - 1), 0) AS events_removed")
 
 
 def _compact(spark: SparkSession, args: Namespace) -> object:
     """Rewrite the archive's scattered dates into few files."""
-    return {"dates_compacted": maintenance.compact_archive(Warehouse(spark, args.root))}
+    return {"dates_compacted": maintenance.compact_archive(_tables(spark, args))}
+
+
+def _repair(spark: SparkSession, args: Namespace) -> object:
+    """Archive stranded events and bring the tracker into line with them."""
+    return repair.repair_trip_tables(_tables(spark, args))
+
+
+def _purge(spark: SparkSession, args: Namespace) -> object:
+    """Delete the trips that have no staged event and no activity from a date on."""
+    return retention.purge_expired_trips(_tables(spark, args), args.keep_from)
 
 
 def _unused_folders(spark: SparkSession, args: Namespace) -> object:
-    """List the folders that may be deleted while no job is running."""
-    return {name: table.unused_folders() for name, table in Warehouse(spark, args.root).main_tables.items()}
+    """List the folders and files that may be deleted while no job is running."""
+    return {name: table.unused_folders() for name, table in _tables(spark, args).main_tables.items()}
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Follow a folder of feed files: stage them, detect complete trips, or stage, track and flush."""
     feed = read_stream(spark, args.source, schemas.FEED, args.format)
-    _STREAMS[args.job](create_tables(spark, args.root), feed, on_report=_show, **_timing(args)).awaitTermination()
+    _STREAMS[args.job](_tables(spark, args).create_missing(), feed, on_report=_show, **_timing(args)).awaitTermination()
 
 
 def _loops(spark: SparkSession, args: Namespace) -> None:
     """Ingest, track and flush side by side, every 1, 5 and 30 seconds."""
-    with TimedLoops(Warehouse(spark, args.root), read_stream(spark, args.source, schemas.FEED, args.format)) as loops:
+    with TimedLoops(_tables(spark, args), read_stream(spark, args.source, schemas.FEED, args.format)) as loops:
         loops.wait(args.seconds)
 
 
@@ -144,12 +172,13 @@ def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Keep a live view up to date from a folder of event files."""
     monitor = MONITORS[args.view]
     events = read_stream(spark, args.source, monitor.source, args.format)
-    monitor.start(Warehouse(spark, args.root), events, **_timing(args)).awaitTermination()
+    monitor.start(_tables(spark, args), events, **_timing(args)).awaitTermination()
 
 
 def _view(spark: SparkSession, args: Namespace) -> object:
-    """Print a live view as it stands."""
-    return MONITORS[args.view].read(Warehouse(spark, args.root))
+    """Print or write a live view as it stands."""
+    view = MONITORS[args.view].read(_tables(spark, args))
+    return view.write.parquet(args.output) if args.output else view
 
 
 def _query(spark: SparkSession, args: Namespace) -> object:
@@ -170,8 +199,12 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    tables, source, wanted, timing = (ArgumentParser(add_help=False) for _ in range(4))
+    tables, source, wanted, timing, output = (ArgumentParser(add_help=False) for _ in range(5))
     tables.add_argument("root", help="the folder of the stored tables")
+    tables.add_argument(
+        "--grace-seconds", type=float, default=READER_GRACE_SECONDS, help="how long replaced files stay for readers"
+    )
+    output.add_argument("--output", metavar="FOLDER", help="write Parquet to this new folder instead of printing")
     source.add_argument("source", help="the file or folder to read")
     source.add_argument("--format", default="parquet", choices=["parquet", "orc", "json"])
     wanted.add_argument("--start-time", help="earliest start, as an ISO date or time")
@@ -190,8 +223,13 @@ def build_parser() -> ArgumentParser:
     command(_ingest, tables, source).add_argument(
         "--on-invalid", type=ingest.OnInvalid, choices=list(ingest.OnInvalid), default=ingest.OnInvalid.REJECT_BATCH
     )
-    command(_ingest_lines, tables).add_argument("folder")
-    for run in (_track, _flush, _rollup, _refresh, _deduplicate, _compact, _describe, _unused_folders):
+    for run in (_ingest_lines, _stream_lines):
+        command(run, tables, timing).add_argument("folder")
+    command(_replay_quarantine, tables).add_argument(
+        "--set", nargs=2, action="append", metavar=("FIELD", "SQL"), help="a correction, in place of the usual ones"
+    )
+    command(_purge, tables).add_argument("keep_from", help="an ISO date or time")
+    for run in (_track, _flush, _rollup, _refresh, _deduplicate, _compact, _repair, _describe, _unused_folders):
         command(run, tables)
     command(_archive_silent, tables).add_argument("since", help="an ISO date or time")
     command(_cycle, tables, source)
@@ -201,11 +239,10 @@ def build_parser() -> ArgumentParser:
     command(_stream, tables, source, timing).add_argument("--job", choices=_STREAMS, default="flush")
     command(_loops, tables, source).add_argument("--seconds", type=float, help="drain and stop after this long")
     command(_monitor, tables, source, timing).add_argument("view", choices=MONITORS)
-    command(_view, tables).add_argument("view", choices=MONITORS)
-    query = command(_query)
+    command(_view, tables, output).add_argument("view", choices=MONITORS)
+    query = command(_query, output)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("data_dir")
-    query.add_argument("--output", metavar="FOLDER", help="write Parquet to this new folder instead of printing")
     return parser
 
 
