@@ -10,7 +10,8 @@ from tripwright.llm.bpe import decode_documents, encode_documents
 from tripwright.llm.datasets import load_vocabulary
 
 FRAGMENTS = [
-    "'s", "'ll", "'", "re", " ", " ", "  ", "\n", "\n\n", "\t", "\xa0", "\x1c", "word", "É", "日本語", "😀", "1", "2024", "!",
+    "'s", "'ll", "'", "re", " ", " ", "  ", "\n", "\n\n", "\t", "\xa0", "\x1c", "word", "É",
+    "日本語", "😀", "1", "2024", "!",
     "<|endoftext|>", "e\u0301", "\0", "a" * 45, " " * 45, "7" * 45, "'" * 21,
 ]
 DIGIT_GROUPS = r" ?\p{L}+|\p{N}{1,3}| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -18,7 +19,9 @@ DIGIT_GROUPS = r" ?\p{L}+|\p{N}{1,3}| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 def whole_text_encoder(vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens)}
-    return tiktoken.Encoding("whole", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return tiktoken.Encoding(
+        "whole", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
 
 
 def assert_round_trip(spark, rows, vocabulary, **layout):
@@ -47,5 +50,7 @@ def test_odd_rows(spark):
 def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark):
     vocabulary = load_vocabulary()
     lists = [[vocabulary.tokens.index(b"\xc3")], [], None, [None], [-1], [1, 99_999]]
-    decoded = decode_documents(spark.createDataFrame([(ids,) for ids in lists], "ids array<int>").coalesce(1), vocabulary)
+    decoded = decode_documents(
+        spark.createDataFrame([(ids,) for ids in lists], "ids array<int>").coalesce(1), vocabulary
+    )
     assert [row.decoded for row in decoded.collect()] == [b"\xc3", b"", None, None, None, None]

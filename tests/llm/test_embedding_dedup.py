@@ -42,10 +42,14 @@ def test_a_crowd_with_copies_is_counted_exactly_in_tiles(spark):
 
 
 def test_odd_vectors_link_with_nothing(spark):
-    odd = [None, None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, None], [np.nan, 1.0], [np.inf, 1.0], [np.inf, 1.0]]
+    odd = [
+        None, None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, None], [np.nan, 1.0], [np.inf, 1.0], [np.inf, 1.0]
+    ]
     rows = [*enumerate(odd), (20, [1e300, 0.0]), (21, [1e-300]), (22, [2.0, 0.1]), (22, [2.0, 0.1]), (None, [1.0, 0.0])]
     found = near_duplicate_vectors(with_clashing_columns(vectors_of(spark, rows)))
-    expected = [(number, 0, number, True) for number in range(10)] + [(20, 2, 20, True), (21, 2, 20, False), (22, 2, 20, False)]
+    expected = [(number, 0, number, True) for number in range(10)] + [
+        (20, 2, 20, True), (21, 2, 20, False), (22, 2, 20, False)
+    ]
     assert sorted(map(tuple, found.collect())) == expected
     assert near_duplicate_vectors(vectors_of(spark, [])).dtypes == found.dtypes
 

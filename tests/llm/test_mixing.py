@@ -28,7 +28,9 @@ def test_excess_is_shared_again_until_no_target_is_too_large(spark):
         by_source[row.source].append(row)
     targets = {"B": 300, "a": 2400, "é": 10_300 / 6, None: 10_300 * 5 / 6}
     assert {source: rows[0].target for source, rows in by_source.items()} == pytest.approx(targets)
-    assert {source: sum(row.taken for row in rows) for source, rows in by_source.items()} == pytest.approx(targets, abs=5)
+    assert {source: sum(row.taken for row in rows) for source, rows in by_source.items()} == pytest.approx(
+        targets, abs=5
+    )
     copies = {source: {row.copies for row in rows} for source, rows in by_source.items()}
     assert copies == {"B": {3}, "a": {3}, "é": {0, 1}, None: {2, 3}}
     assert sorted(planned(documents.repartition(3)).collect()) == sorted(plan)
@@ -43,11 +45,15 @@ def test_documents_are_drawn_in_proportion_to_their_quality(spark):
 
 
 def test_odd_rows_are_measured_planned_and_repeated(spark):
-    rows = [(1, None, "a"), (2, "", "b"), (3, "x\x0by\xa0z\x1c \r", "c"), (4, "p q", "d"), (4, "p q", "d"), (4, "r", "d")]
+    rows = [
+        (1, None, "a"), (2, "", "b"), (3, "x\x0by\xa0z\x1c \r", "c"), (4, "p q", "d"), (4, "p q", "d"), (4, "r", "d")
+    ]
     documents = with_clashing_columns(sourced(spark, [*rows, (None, "w " * 200_000, None)]))
     plan = planned(documents)
     found = [(row.doc_id, row.size, row.copies) for row in plan.collect()]
-    assert Counter(found) == Counter([(1, 0, 0), (2, 0, 0), (3, 2, 3), (4, 2, 3), (4, 2, 3), (4, 1, 3), (None, 200_000, 1)])
+    assert Counter(found) == Counter(
+        [(1, 0, 0), (2, 0, 0), (3, 2, 3), (4, 2, 3), (4, 2, 3), (4, 1, 3), (None, 200_000, 1)]
+    )
     mixed = apply_mix(documents, plan)
     assert mixed.columns == documents.columns
     assert Counter(row.text[0] for row in mixed.collect()) == {"x": 3, "p": 6, "r": 3, "w": 1}

@@ -27,7 +27,9 @@ def test_it_learns_an_interaction_that_no_linear_model_can(spark):
     rows = [(doc, ["cats purr", "dogs bark"][doc % 2], ["feline", "canine"][doc // 2 % 2]) for doc in range(200)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, forum string")
     labels = [(doc, int(doc % 2 == doc // 2 % 2)) for doc in range(200)]
-    model = fit_quality_model(documents, labels_of(spark, labels[:160]), ["forum"], max_rows=120, max_features=300, steps=2000)
+    model = fit_quality_model(
+        documents, labels_of(spark, labels[:160]), ["forum"], max_rows=120, max_features=300, steps=2000
+    )
     assert sorted(score_quality(documents, model, 0.5).select("doc_id", "predicted").collect()) == labels
 
 

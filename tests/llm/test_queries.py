@@ -32,7 +32,8 @@ def with_copies(datasets, tmp_path_factory):
     folder, sample = tmp_path_factory.mktemp("copies"), datasets["small"]
     additions = {
         "pages": "page_id + 9000, nullif(upper(url), url), if(page_id % 7 = 0, NULL, html)",
-        "embeddings": "vec_id + 9000, if(vec_id % 7 = 0, NULL, [x + vec_id % 5 / 50 FOR x IN embedding]::FLOAT[]), label",
+        "embeddings": """vec_id + 9000,
+            if(vec_id % 7 = 0, NULL, [x + vec_id % 5 / 50 FOR x IN embedding]::FLOAT[]), label""",
     }
     for table, added in additions.items():
         source = f"'{sample}/{table}.parquet'"
@@ -60,7 +61,9 @@ def test_a_classifier_finds_the_rare_class_among_held_out_documents(spark, datas
     assert len(scored) == pq.read_metadata(f"{datasets['large']}/documents.parquet").num_rows
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == fold) for row in scored)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored)
-    outcomes = Counter((labels[row.doc_id] == rare, row.predicted == rare) for row in scored if row.held_out and row.doc_id in labels)
+    outcomes = Counter(
+        (labels[row.doc_id] == rare, row.predicted == rare) for row in scored if row.held_out and row.doc_id in labels
+    )
     assert outcomes[True, True] >= 9 * max(outcomes[True, False], outcomes[False, True], 1)
 
 

@@ -17,8 +17,12 @@ FRAGMENTS = [
 
 
 def spans_of(text, rules=DEFAULT_RULES):
-    matches = ((number, rule, match) for number, rule in enumerate(rules) for match in re.finditer(rule.pattern, text or "", re.A))
-    return sorted((m.start(), number, m.end(), rule.kind) for number, rule, m in matches if len(m[rule.group]) >= rule.min_length)
+    return sorted(
+        (match.start(), number, match.end(), rule.kind)
+        for number, rule in enumerate(rules)
+        for match in re.finditer(rule.pattern, text or "", re.ASCII)
+        if len(match[rule.group]) >= rule.min_length
+    )
 
 
 def holds(query, text):
@@ -31,7 +35,9 @@ def holds(query, text):
 def test_spans_equal_those_of_a_full_scan(spark, stored_index):
     draw = random.Random(0)
     rows = [(doc - 300, "".join(draw.choices(FRAGMENTS, k=draw.randint(0, 40)))) for doc in range(600)]
-    rows += [(None, "token=" + "q" * 12), (1, None), rows[5], (7, "token: secret: " + "q" * 20), (2**62, "é AKIA" + "7" * 14)]
+    rows += [
+        (None, "token=" + "q" * 12), (1, None), rows[5], (7, "token: secret: " + "q" * 20), (2**62, "é AKIA" + "7" * 14)
+    ]
     rows += [(900, "é" * 1_000_000 + " 0123456789abcdef" * 20_000)]
     documents = with_clashing_columns(documents_of(spark, rows))
     scanned = scan_secrets(documents, index=trigram_index(documents) if stored_index else None)

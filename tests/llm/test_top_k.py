@@ -19,9 +19,13 @@ def best_of_all(matrix, queries, k):
 def test_results_equal_those_of_scoring_everything(spark, scale):
     random = np.random.default_rng(0)
     clusters = random.normal(size=(12, 6))[random.integers(12, size=600)] + 0.1 * random.normal(size=(600, 6))
-    matrix = scale * random.permutation(np.vstack([clusters * random.uniform(0.3, 2, (600, 1)), [clusters[0] * 2] * 300]))
+    matrix = scale * random.permutation(
+        np.vstack([clusters * random.uniform(0.3, 2, (600, 1)), [clusters[0] * 2] * 300])
+    )
     vectors = quantise(vectors_of(spark, list(enumerate(matrix.tolist()))))
-    found = search_index(build_index(vectors, page_size=6, shard_size=90), vectors.where("vec_id % 7 = 0"), 5, block_size=30)
+    found = search_index(
+        build_index(vectors, page_size=6, shard_size=90), vectors.where("vec_id % 7 = 0"), 5, block_size=30
+    )
     assert sorted(map(tuple, found.collect())) == best_of_all(matrix, range(0, 900, 7), 5)
 
 
@@ -40,7 +44,9 @@ def test_stored_distances_spare_most_inner_products():
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
-    rows = [(0, [1.0, -0.001]), (1, None), (2, [np.nan, 1.0]), (3, [None, 1.0]), (4, [-np.inf]), (5, []), (6, [0.0, 0.0])]
+    rows = [
+        (0, [1.0, -0.001]), (1, None), (2, [np.nan, 1.0]), (3, [None, 1.0]), (4, [-np.inf]), (5, []), (6, [0.0, 0.0])
+    ]
     rows += [(7, [-1.0]), (7, [-1.0]), (None, [9.0, 9.0])]
     vectors = quantise(with_clashing_columns(vectors_of(spark, rows)))
     index, queries = build_index(vectors), vectors.where("vec_id < 5")

@@ -17,7 +17,9 @@ def segments_by_definition(scores, start, end):
     if best[0] <= 0:
         return []
     score, _, first, last = best
-    return [*segments_by_definition(scores, start, first), (first, last, score), *segments_by_definition(scores, last + 1, end)]
+    return [
+        *segments_by_definition(scores, start, first), (first, last, score), *segments_by_definition(scores, last + 1, end)
+    ]
 
 
 def test_the_linear_scan_finds_all_maximal_segments():
@@ -51,7 +53,9 @@ def test_every_passage_of_a_very_long_text_is_located(spark, model):
 
 
 def test_clean_and_odd_rows_stay_and_toxic_ones_go(spark, model):
-    clean = [(1, None), (2, ""), (None, "?!"), (3, made_up_text(7, 100_000)), (4, "a harmless oddity"), (4, "a harmless oddity")]
+    clean = [
+        (1, None), (2, ""), (None, "?!"), (3, made_up_text(7, 100_000)), (4, "a harmless oddity"), (4, "a harmless oddity")
+    ]
     clean += [(doc, made_up_text(doc, 100)) for doc in range(5000, 5100)]
     documents = with_clashing_columns(documents_of(spark, clean + [(doc, insulting(doc)) for doc in range(6000, 6030)]))
     kept = drop_toxic(documents, model)

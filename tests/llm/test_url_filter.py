@@ -9,7 +9,8 @@ from tests.llm.corpus import physical_plan, with_clashing_columns
 from tripwright.llm.url_filter import UrlRule, judge_urls, rule_table
 
 ODD_URLS = [
-    None, "", "a.b/x", "://", "x://A.B", "x://a.b?/x", "x://a.b#/x", "x://a.b:80/x", "x://É.a/x\n/y", "x://.a/", "x://a./",
+    None, "", "a.b/x", "://", "x://A.B", "x://a.b?/x", "x://a.b#/x", "x://a.b:80/x",
+    "x://É.a/x\n/y", "x://.a/", "x://a./",
     "a?u=y://a.b/x://b/", "x://" + "a." * 20_000 + "b/" + "x/" * 20_000, "x://ba/x", "x://ba/x",
 ]
 

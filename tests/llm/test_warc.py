@@ -28,11 +28,15 @@ def resource(number, block):
 def test_pages_come_back_with_large_repeats_as_revisits(spark, tmp_path):
     large, small, tricky = "é" * 500, "x" * 999, "a\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\0😀"
     rows = [(1, "http://a/", large), (9, None, large), (4, "http://a/\r\nWARC-Type: revisit", large), (4, "", large)]
-    rows += [(2, "b", small), (3, "b", small), (5, "c", None), (6, "c", ""), (7, "d", tricky), (8, "e", "y" * 9_000_000)]
+    rows += [
+        (2, "b", small), (3, "b", small), (5, "c", None), (6, "c", ""), (7, "d", tricky), (8, "e", "y" * 9_000_000)
+    ]
     rows += [(9, None, large), (None, "f", large)]
     found = warc.describe_pages(round_trip(spark, tmp_path, rows)).collect()
     expected = [
-        (page, len(payload), hashlib.sha1(payload).hexdigest(), *(("revisit", 9) if page in (1, 4) else ("response", None)))
+        (
+            page, len(payload), hashlib.sha1(payload).hexdigest(), *(("revisit", 9) if page in (1, 4) else ("response", None))
+        )
         for page, payload in ((page, (html or "").encode()) for page, _, html in rows)
     ]
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
@@ -53,7 +57,9 @@ def test_every_record_becomes_a_member_at_its_indexed_offset(spark, tmp_path):
     content, entries = archive.read_bytes(), map(json.loads, sidecar.read_text().splitlines())
     assert [gzip.decompress(content[entry["offset"] :][: entry["length"]]) for entry in entries] == records
     assert gzip.decompress(content) == b"".join(records)
-    [chosen] = warc.read_records(warc.read_index(spark, f"{tmp_path}/out").where("record_id = '<urn:test:2>'")).collect()
+    [chosen] = warc.read_records(
+        warc.read_index(spark, f"{tmp_path}/out").where("record_id = '<urn:test:2>'")
+    ).collect()
     assert (chosen.payload, chosen.headers["note"]) == (blocks[2], "folded value")
     with pytest.raises(FileExistsError):
         warc.normalise_archives(spark, f"{tmp_path}/in", f"{tmp_path}/out")
@@ -68,4 +74,6 @@ def test_damage_is_reported_and_the_records_before_it_are_kept(spark, tmp_path):
         (tmp_path / f"in/{name}.gz").write_bytes(content)
     report = warc.normalise_archives(spark, f"{tmp_path}/in", f"{tmp_path}/out").orderBy("source").collect()
     assert [(row.records, bool(row.error)) for row in report] == [(1, True), (0, True), (1, True)]
-    assert [row.payload for row in warc.read_records(warc.read_index(spark, f"{tmp_path}/out")).collect()] == [b"first"] * 2
+    assert [
+        row.payload for row in warc.read_records(warc.read_index(spark, f"{tmp_path}/out")).collect()
+    ] == [b"first"] * 2

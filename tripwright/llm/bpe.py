@@ -33,7 +33,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _REMEMBERED_PIECES, _REMEMBERED_LENGTH = 300_000, 40
 _IDS_AT_ONCE = 1 << 18
 _CHUNK = "doc_id long, digest binary, number long, text string"
-_ENCODED_CHUNK = "doc_id long, digest binary, number long, copies long, head string, begins long, ends long, ids array<int>"
+_ENCODED_CHUNK = (
+    "doc_id long, digest binary, number long, copies long, head string, begins long, ends long, ids array<int>"
+)
 
 
 @dataclass(frozen=True)
@@ -224,4 +226,5 @@ class _Layout:
         if position < ends:
             read_on(position, ends)
         copies = chunks["copies"][0].as_py()
-        return pa.table({"doc_id": pa.repeat(chunks["doc_id"][0], copies), "ids": _id_lists([b"".join(packed)] * copies)})
+        whole = _id_lists([b"".join(packed)] * copies)
+        return pa.table({"doc_id": pa.repeat(chunks["doc_id"][0], copies), "ids": whole})

@@ -69,7 +69,7 @@ def near_duplicate_vectors(
 
 def _compare_within_leaves(distinct: DataFrame, forest: Forest, threshold: float, block_size: int) -> DataFrame:
     """For each tile in which a ``node`` has new links: their number, and the ``root`` of its component there."""
-    schema = f"{distinct.schema.toDDL().replace(' NOT NULL', '')}, leaves array<long>"
+    schema = f"embedding {dict(distinct.dtypes)['embedding']}, node long, copies long, leaves array<long>"
     routed = store(map_batches(distinct, partial(_route, forest=forest), schema))
     members = routed.select("*", F.explode("leaves").alias("leaf"))
     crowded = members.groupBy("leaf").agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")

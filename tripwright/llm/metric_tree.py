@@ -59,7 +59,9 @@ class Page(NamedTuple):
     children: np.ndarray
 
 
-def bulk_load(sphere: Sphere, vec_ids: np.ndarray, vectors: np.ndarray, to_root: np.ndarray, page_size: int) -> list[Page]:
+def bulk_load(
+    sphere: Sphere, vec_ids: np.ndarray, vectors: np.ndarray, to_root: np.ndarray, page_size: int
+) -> list[Page]:
     """Gather vectors around sampled routing entries until each set fits into a page. Page 0 is the root."""
     random = np.random.default_rng(0)
     waiting, pages = [(np.arange(len(vectors)), to_root)], []

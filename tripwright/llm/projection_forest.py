@@ -41,7 +41,8 @@ class Forest:
             rows, nodes, ways = rows[~done], nodes[~done], ways[~done]
             offsets = projections[rows, self.axes[nodes]] - self.cuts[nodes]
             going, sides = np.nonzero(np.column_stack([offsets <= self.margin, offsets >= -self.margin]))
-            rows, nodes, ways = rows[going], self.children[nodes[going], sides], mix(ways[going] + sides.view(np.uint64))
+            rows, nodes = rows[going], self.children[nodes[going], sides]
+            ways = mix(ways[going] + sides.view(np.uint64))
         rows = np.concatenate(arrived_rows)
         leaves = np.concatenate(arrived_ways)[np.argsort(rows, kind="stable")]
         return leaves.view(np.int64), ragged.bounds_of(np.bincount(rows))

@@ -87,7 +87,8 @@ def fit_quality_model(
     def describe(texts: pa.Array, tags: pa.Array) -> pa.Array:
         found = extract_features(texts, tags, buckets)
         lists = [ragged.to_arrow(values, found.bounds) for values in (found.hashed, found.values)]
-        return pa.StructArray.from_arrays([*lists, ragged.from_matrix(found.statistics)], ["hashed", "values", "statistics"])
+        lists.append(ragged.from_matrix(found.statistics))
+        return pa.StructArray.from_arrays(lists, ["hashed", "values", "statistics"])
 
     labelled = labelled_documents(documents.select("doc_id", "text", _tags(metadata).alias("tags")), labels, max_rows)
     described = text_function(documents.sparkSession, describe, _FEATURES, F.col("tags"))
@@ -146,7 +147,9 @@ def extract_features(texts: pa.Array, tags: pa.Array, buckets: int) -> Features:
     characters = ragged.reduce_lists(np.add, found.ends - found.starts, found.bounds)
     owners = ragged.owners(found.bounds)
     stutters = owners[1:][(hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])]
-    kinds = np.array([np.bincount(part, minlength=words.LETTER + 1) for part in np.split(block.kinds, block.bounds[1:-1])])
+    by_text = np.split(block.kinds, block.bounds[1:-1])
+    kinds = np.array([np.bincount(part, minlength=words.LETTER + 1) for part in by_text])
+    closed_lines = ragged.reduce_lists(np.add, block.kinds[lines.ends - 1] == words.PUNCTUATION, lines.bounds, int)
     statistics = [
         np.log1p(n_words),
         np.log1p(share(n_words, n_lines)),
@@ -157,7 +160,7 @@ def extract_features(texts: pa.Array, tags: pa.Array, buckets: int) -> Features:
         repeated_share(pairs, pair_bounds),
         repeated_share(block.hashes(lines), lines.bounds),
         share(np.bincount(owners[block.kinds[found.ends - 1] == words.SYMBOL], minlength=size), n_words),
-        share(ragged.reduce_lists(np.add, block.kinds[lines.ends - 1] == words.PUNCTUATION, lines.bounds, int), n_lines),
+        share(closed_lines, n_lines),
         *(share(kinds[:, kind], characters) for kind in (words.SYMBOL, words.PUNCTUATION, words.DIGIT, words.UPPER)),
     ]
 
@@ -165,7 +168,7 @@ def extract_features(texts: pa.Array, tags: pa.Array, buckets: int) -> Features:
     after_words = bounds[1:][ragged.owners(tag_bounds)]
     hashed = np.insert(distinct, after_words, tag_hashes.view(np.uint64)) % buckets
     values = np.insert(np.repeat(np.maximum(n_distinct, 1) ** -0.5, n_distinct), after_words, 1)
-    return Features(hashed.astype(np.int32), values.astype(np.float32), bounds + tag_bounds, np.column_stack(statistics))
+    return Features(np.int32(hashed), np.float32(values), bounds + tag_bounds, np.column_stack(statistics))
 
 
 def _descend(
@@ -178,7 +181,8 @@ def _descend(
     for table in (model.hashed, model.dense):
         table[:, 1:] = random.normal(0, 0.01, table[:, 1:].shape)
     pace = np.array([1] + [_FACTOR_RATE_SHARE] * (model.dense.shape[1] - 1))
-    seen_bias, seen_hashed, seen_dense = (np.full_like(table, 1e-4) for table in (model.bias, model.hashed, model.dense))
+    tables = (model.bias, model.hashed, model.dense)
+    seen_bias, seen_hashed, seen_dense = (np.full_like(table, 1e-4) for table in tables)
 
     def move(table: np.ndarray, seen: np.ndarray, rows: np.ndarray | slice, slope: np.ndarray, rate: object) -> None:
         slope = slope + _PENALTY * table[rows]

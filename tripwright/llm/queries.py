@@ -144,7 +144,11 @@ def score_document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = load_documents(spark, sf_dir).select("doc_id", "text")
     model = toxicity.fit_toxicity_model(documents, TOXICITY_LABELS.training_labels(spark, sf_dir))
     return toxicity.score_toxicity(documents, model).select(
-        "doc_id", TOXICITY_LABELS.held_out.alias("held_out"), "score", "predicted", F.size("passages").alias("n_passages")
+        "doc_id",
+        TOXICITY_LABELS.held_out.alias("held_out"),
+        "score",
+        "predicted",
+        F.size("passages").alias("n_passages"),
     )
 
 

@@ -91,7 +91,8 @@ def redact_secrets(
 
         def up_to(span: Column, place: Column) -> Column:
             clear_from = F.coalesce(F.get(covered, place - 1), F.lit(0))
-            return F.when(span.byte_start >= clear_from, F.concat(stretch(clear_from, span.byte_start), F.lit(placeholder)))
+            replacement = F.concat(stretch(clear_from, span.byte_start), F.lit(placeholder))
+            return F.when(span.byte_start >= clear_from, replacement)
 
         return F.concat(F.array_join(F.transform(spans, up_to), ""), stretch(F.array_max(covered), F.length(text)))
 
@@ -113,8 +114,8 @@ def _matches(text: Column, rule: SecretRule, number: int) -> Column:
     def spans(matches: Column, tested: Column, ends: Column, byte_ends: Column) -> Column:
         def span(match: Column, place: Column) -> Column:
             end, byte_end = ends[place], byte_ends[place]
-            fields = (end - F.length(match), F.lit(number), end, F.lit(rule.kind), byte_end - F.octet_length(match), byte_end)
-            return F.struct(*fields)
+            start, byte_start = end - F.length(match), byte_end - F.octet_length(match)
+            return F.struct(start, F.lit(number), end, F.lit(rule.kind), byte_start, byte_end)
 
         return F.filter(F.transform(matches, span), lambda _, place: F.length(tested[place]) >= rule.min_length)
 
@@ -147,4 +148,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
             totals, lambda total, place: F.when(place >= reach, combine(totals[place - reach], total)).otherwise(total)
         )
 
-    return _with_values(lambda terms: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(terms)).cast("int")), terms, widen), values)
+    def all_passes(terms: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(terms)).cast("int")), terms, widen)
+
+    return _with_values(all_passes, values)

@@ -77,12 +77,14 @@ def _count_in_blocks(batch: pa.RecordBatch, length: int, buckets: int) -> Iterat
         documents = np.zeros(len(shingles), np.int32)
         documents[order[runs[:-1]]] = np.diff(runs)
         sent = documents > 0
-        yield _parcels(shingles[sent], buckets, shingles=shingles[sent], documents=documents[sent], holders=holders[sent])
+        shingles, documents, holders = shingles[sent], documents[sent], holders[sent]
+        yield _parcels(shingles, buckets, shingles=shingles, documents=documents, holders=holders)
 
 
 def _sum_bucket(parcels: pa.Table, buckets: int) -> pa.Table:
     """Rows with the counts of shared shingles, and parcels that tell each holder how many unique ones it has here."""
-    shingles, documents, holders = (ragged.from_arrow(parcels[name])[0] for name in ("shingles", "documents", "holders"))
+    lists = parcels.select(["shingles", "documents", "holders"])
+    shingles, documents, holders = (ragged.from_arrow(column)[0] for column in lists)
     order = np.argsort(shingles)
     runs = ragged.run_bounds(shingles[order])
     totals, entries = ragged.reduce_lists(np.add, documents[order], runs, np.int64), order[runs[:-1]]

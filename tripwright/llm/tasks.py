@@ -85,9 +85,7 @@ def text_function(spark: SparkSession, function: Callable[..., pa.Array], return
     return F.arrow_udf(by_blocks, returns).asNondeterministic()(whole_text(), *others)
 
 
-def map_batches(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Iterator[dict]], schema: str
-) -> DataFrame:
+def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterator[dict]], schema: str) -> DataFrame:
     """The rows that ``function`` yields, as mappings from names to columns, for each batch of ``rows``."""
     prepare_workers(rows.sparkSession)
 

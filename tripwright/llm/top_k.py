@@ -116,7 +116,7 @@ def search_index(
         planned = store(map_batches(floored, plan, "vec_id long, vector array<long>, floor long, shards array<long>"))
         visits = planned.select("vec_id", "vector", "floor", F.explode("shards").alias("shard"))
         blocks = store(visits.groupBy("shard").agg(F.ceil(F.count("*") / block_size).alias("blocks")))
-        visits = lookup(visits, blocks, ["shard"], "inner").withColumn("block", F.expr("pmod(xxhash64(vec_id), blocks)"))
+        visits = lookup(visits, blocks, ["shard"], "inner").selectExpr("*", "pmod(xxhash64(vec_id), blocks) AS block")
         pages = lookup(index.pages, blocks.toDF("shard", "wanted"), ["shard"], "inner")
         pages = pages.withColumn("block", F.expr("explode(sequence(0L, wanted - 1))"))
         together = pages.groupBy("shard", "block").cogroup(visits.groupBy("shard", "block"))
@@ -164,4 +164,5 @@ def _search_shard(stored: pa.Table, visitors: pa.Table, directory: Directory, k:
     to_root = sphere.away(queries, sphere.scores(queries, directory.pivots[[pivot]]))[:, 0]
     found = best_first(sphere, pages, queries, to_root, visitors["floor"].to_numpy(), ids if skip_own_id else None, k)
     filled = found.scores != NO_SCORE
-    return pa.table({"query_id": ids[filled.nonzero()[0]], "vec_id": found.vec_ids[filled], "score": found.scores[filled]})
+    query_ids = ids[filled.nonzero()[0]]
+    return pa.table({"query_id": query_ids, "vec_id": found.vec_ids[filled], "score": found.scores[filled]})

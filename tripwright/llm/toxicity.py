@@ -138,7 +138,8 @@ def _without_copies(examples: DataFrame) -> DataFrame:
             block = words.TextBlock(batch["text"][rows])
             found = block.runs(words.DIGIT)
             shingles, bounds = words.shingles(block.hashes(found), found.bounds, 3)
-            least = [ragged.reduce_lists(np.minimum, words.mix(shingles + salt), bounds) for salt in range(2 * _COPY_BANDS)]
+            salted = (words.mix(shingles + salt) for salt in range(2 * _COPY_BANDS))
+            least = [ragged.reduce_lists(np.minimum, hashes, bounds) for hashes in salted]
             bands = (np.column_stack(least[::2]) + np.column_stack(least[1::2])).view(np.int64)
             yield {"doc_id": batch["doc_id"][rows], "label": batch["label"][rows], "bands": ragged.from_matrix(bands)}
 
@@ -224,14 +225,16 @@ def _scan(texts: pa.Array, score_rows: np.ndarray, lexicon: Lexicon) -> pa.Array
             for first, last, score in maximal_segments(terms[start:end].ravel().tolist())
         ]
     segment = pa.struct({"start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
-    return pa.StructArray.from_arrays([np.diff(found.bounds), pa.array(segments, pa.list_(segment))], ["words", "segments"])
+    columns = [np.diff(found.bounds), pa.array(segments, pa.list_(segment))]
+    return pa.StructArray.from_arrays(columns, ["words", "segments"])
 
 
 def _passages(found: Column, model: ToxicityModel) -> Column:
     """The segments of which a clean text of the same length is expected to have less than one."""
 
     def weighed(segment: Column) -> Column:
-        return segment.withField("evidence", model.decay * (segment.score - MIN_LOG_ODDS) - F.log(model.rate * found.words))
+        evidence = model.decay * (segment.score - MIN_LOG_ODDS) - F.log(model.rate * found.words)
+        return segment.withField("evidence", evidence)
 
     return F.filter(F.transform(found.segments, weighed), lambda segment: segment.evidence > 0)
 

@@ -77,7 +77,8 @@ def _ascii_lower(text: Column | str) -> Column:
 
 def _hashed(host: Column, path: Column, prefix_bytes: int, digest_name: str) -> tuple[Column, Column]:
     digest = F.sha2(F.concat(host, path), 256)
-    return F.conv(F.left(digest, F.lit(2 * prefix_bytes)), 16, 10).cast("long").alias("prefix"), digest.alias(digest_name)
+    prefix = F.conv(F.left(digest, F.lit(2 * prefix_bytes)), 16, 10).cast("long")
+    return prefix.alias("prefix"), digest.alias(digest_name)
 
 
 def _survey_rules(rules: DataFrame) -> tuple[Column, int]:

@@ -152,7 +152,9 @@ def _classes(sketches: DataFrame, method: WeightedMinHash) -> DataFrame:
 
     members = sketches.select("doc_id", "load", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.expr("bit_xor(xxhash64(doc_id)) AS company"), blocks(F.sum("load")).alias("blocks")
+        F.count("*").alias("size"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("company"),
+        blocks(F.sum("load")).alias("blocks"),
     )
     # Close copies agree in most bands. Of the buckets with the same members, one is enough.
     buckets = buckets.where("size > 1").groupBy("company", "size", "blocks").agg(F.min("bucket").alias("bucket"))
@@ -178,7 +180,8 @@ def _classes(sketches: DataFrame, method: WeightedMinHash) -> DataFrame:
     members = lookup(members, divided.where("outer_blocks > 0"), ["bucket"], "inner")
     is_main, outer, main = F.expr("label = main"), F.col("outer_blocks"), F.col("main_blocks")
     block = F.when(is_main, outer + some_block(main)).otherwise(some_block(outer))
-    across = members.select("doc_id", "label", "bucket", tiles_of(block, F.when(is_main, outer).otherwise(outer + main)))
+    partners = F.when(is_main, outer).otherwise(outer + main)
+    across = members.select("doc_id", "label", "bucket", tiles_of(block, partners))
     return _merge_labels(labels, across, sketches, method.threshold)
 
 
@@ -208,7 +211,8 @@ def _spanning_links(tile: pa.Table, threshold: float) -> pa.Table:
         if len(others):
             own, (theirs, their_bounds) = slice(bounds[row], bounds[row + 1]), ragged.pick_lists(bounds, others)
             own_weights[features[own]] = weights[own]
-            common = ragged.reduce_lists(np.add, np.minimum(own_weights[features[theirs]], weights[theirs]), their_bounds)
+            minima = np.minimum(own_weights[features[theirs]], weights[theirs])
+            common = ragged.reduce_lists(np.add, minima, their_bounds)
             own_weights[features[own]] = 0
             joined = labels[np.append(others[common >= needed[row, others]], row)]
             labels[np.isin(labels, joined)] = joined.min()
