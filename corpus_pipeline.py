@@ -4,6 +4,8 @@ Every stage takes the session, the documents that the stage before it kept, and
 return the columns they were given. Null texts count as empty throughout, and an empty table gives an empty result.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tripwright.llm import bpe, mixing, secret_scan, toxicity, weighted_minhash
 from tripwright.llm.datasets import TOXICITY_LABELS, load_documents, load_vocabulary
 from tripwright.llm.queries import SOURCE_WEIGHTS
 from tripwright.llm.tasks import store
+from tripwright.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a dataset folder and write the token ids."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
