@@ -1,7 +1,7 @@
 """Spark sessions and their settings."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from threading import Lock
 
 from pyspark.sql import SparkSession
@@ -20,10 +20,13 @@ _changing_settings = Lock()
 
 @contextmanager
 def temporary_settings(
-    spark: SparkSession, defaults: Mapping[str, str], overrides: Mapping[str, str] | None = None
+    spark: SparkSession, defaults: Mapping[str, str], overrides: Mapping[str, str] | None = None, alone: bool = True
 ) -> Iterator[None]:
-    """Change the settings for one call that copies them. ``defaults`` apply only where the session has no value."""
-    with _changing_settings:
+    """Change the settings for one call that copies them. ``defaults`` apply only where the session has no value.
+
+    Such calls take turns, unless ``alone`` is off, as suits a long call with settings that harm no other.
+    """
+    with _changing_settings if alone else nullcontext():
         changes = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
         changes.update(overrides or {})
         earlier = {key: spark.conf.get(key, None) for key in changes}

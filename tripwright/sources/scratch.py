@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -47,7 +47,7 @@ def materialize(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    with temporary_settings(spark, _FREE_SHUFFLES) if free_shuffles else nullcontext():
+    with temporary_settings(spark, _FREE_SHUFFLES if free_shuffles else {}, alone=False):
         rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
