@@ -92,7 +92,9 @@ def test_zones_are_near_and_each_pickup_gets_its_nearest(spark, data_dir):
 def test_zones_reach_every_one_of_many_wide_towns_among_stray_points(spark):
     random = np.random.default_rng(0)
     towns = np.repeat(random.uniform((-50, -170), (50, 170), (30, 2)), [1500] * 15 + [200] * 15, axis=0)
-    points = np.vstack([towns + random.laplace(0, 0.027, towns.shape), random.uniform((-90, -180), (90, 180), (900, 2))])
+    points = np.vstack(
+        [towns + random.laplace(0, 0.027, towns.shape), random.uniform((-90, -180), (90, 180), (900, 2))]
+    )
     rows = [event(n, n, location_lat=lat, location_lon=lon) for n, (lat, lon) in enumerate(points)]
     found = zones.cluster_pickup_zones(frame(spark, rows)).toPandas()
     assert found.distance_km.median() <= 5

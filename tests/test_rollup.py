@@ -104,7 +104,9 @@ def test_a_much_reused_id_has_one_slot_per_event_in_order(spark, warehouse):
 
 def test_a_refresh_repairs_a_row_whose_lists_are_null(spark, warehouse):
     warehouse.staging.append(frame(spark, [event(1, 1)]))
-    warehouse.trips.append(rollup.build_trips(warehouse.staging.read()).selectExpr("* EXCEPT (pickup)", "NULL AS pickup"))
+    warehouse.trips.append(
+        rollup.build_trips(warehouse.staging.read()).selectExpr("* EXCEPT (pickup)", "NULL AS pickup")
+    )
     assert column(refresh_stale_trips(warehouse), "action") == ["updated"]
 
 

@@ -116,7 +116,9 @@ def test_nearest_dropoffs_in_a_crowd_some_way_off_match_comparing_all_pairs(spar
     def at_airport(event_id):
         checkpoint, lat = [("pickup", 10.0), ("dropoff", 10.01)][event_id % 2]
         place = {"location_lat": lat + draw.random() / 1000, "location_lon": 20 + draw.random() / 1000}
-        return event(event_id, event_id, checkpoint, driver_id=str(event_id), timestamp=at(draw.uniform(0, 20)), **place)
+        return event(
+            event_id, event_id, checkpoint, driver_id=str(event_id), timestamp=at(draw.uniform(0, 20)), **place
+        )
 
     write_file(tmp_path / "staged_events.parquet", map(at_airport, range(3000)), schemas.EVENT)
     found = nearest_recent_dropoff(load(spark, str(tmp_path), "staged_events"))

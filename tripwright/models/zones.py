@@ -46,7 +46,7 @@ def _with_nearest_candidate(pools: DataFrame, candidates: list[Row]) -> DataFram
         spots = spots.selectExpr("*", f"explode(sequence({cube} - 1, {cube} + 1)) AS cube_{axis}")
     near = pools.selectExpr("*", *_cubes(REACH_KM)).join(F.broadcast(spots), [f"cube_{axis}" for axis in AXES], "left")
     line = " + ".join(f"pow({axis} - at[{index}], 2)" for index, axis in enumerate(AXES))
-    nearest = [f"least(min(km), {REACH_KM}D) AS way", f"IF(min(km) < {REACH_KM}, min_by(number, km), NULL) AS candidate"]
+    nearest = [f"least(min(km), {REACH_KM}D) AS way", f"min_by(number, km) FILTER (WHERE km < {REACH_KM}) AS candidate"]
     return near.selectExpr("*", f"sqrt({line}) AS km").groupBy(*pools.columns).agg(*map(F.expr, nearest))
 
 
