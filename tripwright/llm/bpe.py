@@ -30,7 +30,7 @@ from tripwright.llm.tasks import map_batches, prepare_workers, slices, text_slic
 # The pre-tokeniser of the 50k byte-level vocabularies: contractions, then letters, digits, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES, _REMEMBERED_LENGTH = 300_000, 40
+_REMEMBERED_PIECES, _REMEMBERED_LENGTH = 100_000, 40
 _IDS_AT_ONCE = 1 << 18
 _CHUNK = "doc_id long, digest binary, number long, text string"
 _ENCODED_CHUNK = (

@@ -92,5 +92,7 @@ def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterator[d
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from map(pa.record_batch, function(batch))
+        # The worker lives on, and would otherwise keep its buffers while it idles.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(convert, schema)
