@@ -115,6 +115,20 @@ def test_removing_rows_rewrites_and_frees_only_the_files_that_held_them(spark, t
     assert table.unused_folders() == []
 
 
+def test_a_write_that_finishes_during_a_clean_up_is_kept(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path), NUMBERS, grace_seconds=0).create()
+    slow_append, list_unused = table.draft_append(numbers(spark, 0, 2)), table.unused_folders
+
+    def list_and_be_overtaken():
+        unused = list_unused()
+        slow_append.publish()
+        return unused
+
+    monkeypatch.setattr(table, "unused_folders", list_and_be_overtaken)
+    table.free_replaced()
+    assert column(table.read(), "id") == [0, 1]
+
+
 def test_replacing_a_date_leaves_the_other_dates(spark, warehouse):
     archive = warehouse.archive
     archive.append(frame(spark, [event(1, 1), event(2, 1, timestamp=at(1440))]))

@@ -237,7 +237,10 @@ class Table:
 
     def free_replaced(self) -> None:
         """Remove what this object wrote and later replaced, once the grace period is over. See ``bytes_freed``."""
-        self.bytes_freed += self._writes.retire(self.unused_folders())
+        # Listed first: a write that another thread finishes meanwhile looks unused, but has not been replaced.
+        finished = set(self._finished())
+        replaced = [path for path in self.unused_folders() if self._writes.write_of(path) in finished]
+        self.bytes_freed += self._writes.retire(replaced)
 
     def _merge_smaller_half(self, snapshot: Snapshot) -> None:
         sizes = Counter()
