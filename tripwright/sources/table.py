@@ -37,7 +37,8 @@ class TableSpec:
     """A table's name and columns.
 
     ``key`` identifies a row for upserts. ``bookkeeping`` columns are stored, but read only on request. With
-    ``date_column``, files are laid out by the date of ``dated_by``. Files are sorted by ``sorted_by``.
+    ``date_column``, files are laid out by the date of ``dated_by``; without, that date only decides which
+    rewritten rows share a file. Files are sorted by ``sorted_by``.
     """
 
     name: str
@@ -252,8 +253,11 @@ class Table:
         self._draft_rest(snapshot, self.read(*self.spec.bookkeeping.names, snapshot=small), kept).publish()
 
     def _draft_rest(self, snapshot: Snapshot, rows: DataFrame, kept: list[str]) -> Draft:
-        write = snapshot.last.rewritten_as(_REST)
-        draft = self._draft(self._balanced(rows), write)
+        write, stored = snapshot.last.rewritten_as(_REST), self._balanced(rows)
+        if self.spec.dated_by and not self._layout:
+            # Old rows that stay for good end up in files of their own, which later removals leave alone.
+            stored = stored.withColumn("_day", F.to_date(self.spec.dated_by)).hint("rebalance", "_day").drop("_day")
+        draft = self._draft(stored, write)
         listing = "\n".join(path.removeprefix(f"{self.location}/") for path in kept)
         self._writes.files.write_text(f"{self._writes.folder(write)}/{_KEPT_PARTS}", listing)
         return draft

@@ -11,7 +11,7 @@ from tripwright.sources.table import Table, TableSpec
 from tripwright.sources.writes import READER_GRACE_SECONDS
 
 # Events remember their position in the feed, which is how a rerun recognises what it has stored.
-STAGING = TableSpec("staged_events", schemas.EVENT, bookkeeping=schemas.FEED_POSITION)
+STAGING = TableSpec("staged_events", schemas.EVENT, bookkeeping=schemas.FEED_POSITION, dated_by="timestamp")
 ARCHIVE = TableSpec(
     "archived_events",
     schemas.EVENT,
