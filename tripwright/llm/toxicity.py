@@ -71,14 +71,15 @@ def fit_toxicity_model(
     lexicon = _fit_lexicon(examples, max_words, prior)
     scanned = examples.select("label", _segments(examples, lexicon, F.col("label")).alias("found"))
     excess = f"aggregate(found.segments, 0D, (total, segment) -> total + segment.score - {MIN_LOG_ODDS})"
+    # Summed in whole thousandths, the excess does not depend on the order in which tasks finish.
     scanned, clean = store_with(
         scanned.selectExpr("*", f"{excess} AS excess"),
         words="sum((1 - label) * found.words)",
         segments="sum((1 - label) * size(found.segments))",
-        excess="sum((1 - label) * decimal(excess * 1000)) / 1000",
+        excess="sum((1 - label) * bigint(excess * 1000)) / 1000",
     )
     segments = clean["segments"] + 1
-    model = ToxicityModel(lexicon, segments / (clean["words"] + 1), segments / (float(clean["excess"]) + 1))
+    model = ToxicityModel(lexicon, segments / (clean["words"] + 1), segments / (clean["excess"] + 1))
     evidence = F.least(F.round(_evidence(_passages(F.col("found"), model)), 1), F.lit(_MAX_FITTED_EVIDENCE))
     intercept, slope = _fit_link(sorted(scanned.groupBy(evidence, "label").count().collect()))
     return replace(model, intercept=intercept, slope=slope)

@@ -47,7 +47,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
     if default not in VERDICTS or not 1 <= prefix_bytes <= 7:
         raise ValueError("the default must be allow or block, and a hash prefix has 1 to 7 bytes")
     rules = rules.select("verdict", _ascii_lower("host").alias("host"), F.coalesce("path", F.lit("")).alias("path"))
-    shapes, rule_bytes = _survey_rules(rules)
+    shapes, rule_bytes = _measure_rules(rules)
     hashed_rules = rules.select(
         *_hashed(F.col("host"), F.col("path"), prefix_bytes, "rule_digest"),
         F.expr("struct(length(host || path), length(host), verdict, host || path AS rule) AS standing"),
@@ -81,7 +81,7 @@ def _hashed(host: Column, path: Column, prefix_bytes: int, digest_name: str) ->
     return prefix.alias("prefix"), digest.alias(digest_name)
 
 
-def _survey_rules(rules: DataFrame) -> tuple[Column, int]:
+def _measure_rules(rules: DataFrame) -> tuple[Column, int]:
     """The distinct shapes of the rules (labels in the host, length and ending of the path), and their size in bytes."""
     well_formed = (
         F.col("verdict").isin(*VERDICTS)
