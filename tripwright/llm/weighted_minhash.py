@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripwright.llm import ragged, words
 from tripwright.llm.shingle_counts import count_shingles, shingle_frequencies
@@ -31,6 +32,10 @@ from tripwright.operators.keyed import first_per_key, lookup
 _MIN_LOAD = 256
 _SCREEN_CELLS = 1 << 21
 _ROUNDING = 1e-9
+_LONGS = pa.list_(pa.int64())
+_SKETCH = pa.schema(
+    {"doc_id": pa.int64(), "load": pa.int64(), "shingles": _LONGS, "weights": pa.list_(pa.float32()), "buckets": _LONGS}
+)
 
 
 @dataclass(frozen=True)
@@ -115,7 +120,10 @@ def _originals(outlines: DataFrame) -> DataFrame:
 
 
 def _sketch(texts: DataFrame, shared: DataFrame, corpus_size: int, method: WeightedMinHash) -> DataFrame:
-    """The ``shingles`` of each ``doc_id``, their ``weights``, and the ``buckets`` that its bands name."""
+    """The ``shingles`` of each ``doc_id``, their ``weights``, and the ``buckets`` that its bands name.
+
+    With the weights known, the bound from unique shingles is tighter, and the documents that fail it are left out.
+    """
 
     def list_shingles(batch: pa.RecordBatch) -> Iterator[dict]:
         for rows in text_slices(batch["text"]):
@@ -125,7 +133,9 @@ def _sketch(texts: DataFrame, shared: DataFrame, corpus_size: int, method: Weigh
     def draw(document: pa.Table) -> pa.Table:
         document = document.sort_by([("shingle", "ascending"), ("weight", "descending")])
         firsts = ragged.run_bounds(document["shingle"].to_numpy())[:-1]
-        shingles, weights = (document[name].to_numpy()[firsts] for name in ("shingle", "weight"))
+        shingles, weights, is_shared = (document[name].to_numpy()[firsts] for name in ("shingle", "weight", "shared"))
+        if weights[is_shared].sum(dtype=float) < (method.threshold - _ROUNDING) * weights.sum(dtype=float):
+            return _SKETCH.empty_table()
         samples = weighted_samples(shingles, weights, method.bands * method.band_samples, method.seed)
         buckets = samples.reshape(method.bands, -1).sum(axis=1).view(np.int64)
         lists = {"shingles": shingles, "weights": weights, "buckets": buckets}
@@ -135,10 +145,10 @@ def _sketch(texts: DataFrame, shared: DataFrame, corpus_size: int, method: Weigh
     uses = lookup(map_batches(texts, list_shingles, "doc_id long, shingle long, uses long"), shared, ["shingle"])
     commonness = F.log(F.coalesce("documents", F.lit(1))) / math.log(max(corpus_size, 2))
     weight = F.col("uses") * (1 - (1 - method.idf_floor) * commonness)
-    weighted = uses.select("doc_id", "shingle", weight.cast("float").alias("weight"))
-    return weighted.groupBy("doc_id").applyInArrow(
-        draw, "doc_id long, load long, shingles array<long>, weights array<float>, buckets array<long>"
+    weighted = uses.select(
+        "doc_id", "shingle", weight.cast("float").alias("weight"), F.isnotnull("documents").alias("shared")
     )
+    return weighted.groupBy("doc_id").applyInArrow(draw, from_arrow_schema(_SKETCH))
 
 
 def _classes(sketches: DataFrame, method: WeightedMinHash) -> DataFrame:
