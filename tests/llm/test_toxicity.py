@@ -52,6 +52,14 @@ def test_every_passage_of_a_very_long_text_is_located(spark, model):
     assert found.predicted == 1
 
 
+def test_unseen_forms_of_an_insult_are_found_by_their_stem(spark, model):
+    passage = "Grobniks and grobning grobnikery"
+    text = f"{made_up_text(3, 50)} {passage} {made_up_text(4, 50)} grob"
+    found = score_toxicity(documents_of(spark, [(1, text)]), model).first()
+    assert [text[part.start : part.end] for part in found.passages] == [passage]
+    assert found.predicted == 1
+
+
 def test_clean_and_odd_rows_stay_and_toxic_ones_go(spark, model):
     clean = [
         (1, None), (2, ""), (None, "?!"), (3, made_up_text(7, 100_000)), (4, "a harmless oddity"), (4, "a harmless oddity")

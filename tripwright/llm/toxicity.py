@@ -5,6 +5,9 @@ Each word scores the log-odds, under a Dirichlet prior, of standing in a toxic d
 in clean text have an exponential tail, so the best of a text follows an extreme-value law (Karlin and Altschul,
 1990), which says how many segments as good a clean text of that length would have by chance. The evidence of the
 segments that are not to be expected is summed, so a short passage in a long text is neither diluted nor overrated.
+
+The stems of a word are scored like words, and the highest score counts. This finds the forms of an inflected or
+compounded insult that the labelled documents hold too seldom, or not at all.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,10 +24,13 @@ from tripwright.llm.tasks import map_batches, store, store_with, text_function,
 
 # A word has a score of its own if its log-odds, and the log-likelihood ratio against chance, are at least these.
 MIN_LOG_ODDS, MIN_SIGNIFICANCE = 1.5, 5.0
+# The stems of a longer word are its first so many characters.
+STEM_LENGTHS = (5, 7)
 
 _SEGMENTS = "struct<words:long,segments:array<struct<start:long,end:long,score:double>>>"
 _COUNTING_BYTES = 4 << 20
 _COPY_BANDS = 4
+_ENDING_MASK = (1 << 18) - 1
 # The log-odds of a document before any labels are seen: one in twenty, plus its evidence.
 _PRIOR_LINK = (-3.0, 1.0)
 # However common toxic labels are, a text without a significant passage scores at most one in five.
@@ -34,7 +40,7 @@ _MAX_FITTED_EVIDENCE = 20
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The ascending hashes of telling ``words``, and the negative score of all ``other`` words, pooled.
+    """The ascending hashes of telling ``words`` and stems, and the negative score of all ``other`` words, pooled.
 
     ``scores`` has three rows: as fitted without one clean document that holds the word, without one toxic document,
     and on all. A word whose score there is 0 counts among the others.
@@ -152,16 +158,25 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(originals), "doc_id", "left_semi")
 
 
+def _forms(block: words.TextBlock, found: words.Runs) -> np.ndarray:
+    """A row for each word with its hash and those of its stems. A word too short for a stem repeats its own."""
+    whole, lengths = block.hashes(found), found.ends - found.starts
+    # Inverting the bits tells a stem from the whole word of the same letters.
+    stems = [np.where(lengths > length, ~block.hashes(found, length), whole) for length in STEM_LENGTHS]
+    return np.column_stack([whole, *stems]).view(np.int64)
+
+
 def _count_words(batch: pa.RecordBatch) -> Iterator[dict]:
-    """In how many toxic and clean documents of each stretch of a batch a word stands."""
+    """In how many toxic and clean documents of each stretch of a batch a word or stem stands."""
     for rows in text_slices(batch["text"], _COUNTING_BYTES):
         texts, labels = batch["text"][rows], batch["label"][rows].to_numpy()
         present, is_toxic = [], []
         for part in text_slices(texts):
             block = words.TextBlock(texts[part])
             found = block.runs(words.DIGIT)
-            distinct, _, bounds = ragged.count_distinct(block.hashes(found), found.bounds)
-            present.append(distinct.view(np.int64))
+            forms = _forms(block, found)
+            distinct, _, bounds = ragged.count_distinct(forms.ravel(), found.bounds * forms.shape[1])
+            present.append(distinct)
             is_toxic.append(np.repeat(labels[part] == 1, np.diff(bounds)))
         vocabulary, numbers, counts = np.unique(np.concatenate(present), return_inverse=True, return_counts=True)
         toxic = np.bincount(numbers[np.concatenate(is_toxic)], minlength=len(vocabulary))
@@ -205,16 +220,27 @@ def _segments(documents: DataFrame, lexicon: Lexicon, score_row: Column) -> Colu
     return text_function(documents.sparkSession, scan, _SEGMENTS, score_row)
 
 
+def _word_scores(forms: np.ndarray, score_rows: np.ndarray, lexicon: Lexicon) -> np.ndarray:
+    """The highest score among the forms of each word; 0 if none of them is telling."""
+    hashes, best = forms.ravel(), np.zeros(len(forms))
+    # Nearly all forms are ruled out by their last bits, which is much cheaper than searching for them.
+    endings = np.zeros(_ENDING_MASK + 1, bool)
+    endings[lexicon.words & _ENDING_MASK] = True
+    places = np.flatnonzero(endings[hashes & _ENDING_MASK])
+    entries = np.searchsorted(lexicon.words, hashes[places]).clip(max=len(lexicon.words) - 1)
+    known = lexicon.words[entries] == hashes[places]
+    hits = places[known] // forms.shape[1]
+    np.maximum.at(best, hits, lexicon.scores[score_rows[hits], entries[known]])
+    return best
+
+
 def _scan(texts: pa.Array, score_rows: np.ndarray, lexicon: Lexicon) -> pa.Array:
     block = words.TextBlock(texts)
     found = block.runs(words.DIGIT)
-    hashes = block.hashes(found).view(np.int64)
-    entries = np.searchsorted(lexicon.words, hashes)
-    hits = np.flatnonzero(entries < len(lexicon.words))
-    hits = hits[lexicon.words[entries[hits]] == hashes[hits]]
-    owners = np.searchsorted(found.bounds, hits, side="right") - 1
-    scores = lexicon.scores[score_rows[owners], entries[hits]]
-    hits, owners, scores = hits[scores > 0], owners[scores > 0], scores[scores > 0]
+    owners = ragged.owners(found.bounds)
+    scores = _word_scores(_forms(block, found), score_rows[owners], lexicon)
+    hits = np.flatnonzero(scores)
+    owners, scores = owners[hits], scores[hits]
     # A run of other words is one negative term, so the scan takes two steps per telling word.
     terms = np.column_stack([(np.diff(hits, prepend=-1) - 1) * lexicon.other, scores])
     segments = [[] for _ in range(len(texts))]
