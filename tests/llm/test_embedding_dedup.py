@@ -3,6 +3,7 @@
 import numpy as np
 
 from tests.llm.corpus import smallest_connected, vectors_of, with_clashing_columns
+from tripwright.llm import embedding_dedup, ragged
 from tripwright.llm.embedding_dedup import near_duplicate_vectors
 from tripwright.llm.projection_forest import grow_forest
 
@@ -17,6 +18,17 @@ def compare(spark, matrix, **options):
     return found.toArrow().sort_by("vec_id"), close
 
 
+def results_of(monkeypatch, step):
+    results, function = [], getattr(embedding_dedup, step)
+
+    def recorded(*arguments):
+        results.append(function(*arguments))
+        return results[-1]
+
+    monkeypatch.setattr(embedding_dedup, step, recorded)
+    return results
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     random = np.random.default_rng(0)
     base, noise = units(random.normal(size=(1500, 32))), random.normal(size=(1500, 32))
@@ -41,6 +53,38 @@ def test_a_crowd_with_copies_is_counted_exactly_in_tiles(spark):
     assert found["kept"].to_pylist() == [node == root for node, root in components.items()]
 
 
+def test_crowds_that_touch_and_fray_count_every_link_of_a_leaf_or_crowd_once(spark, monkeypatch):
+    forests, memberships = results_of(monkeypatch, "grow_forest"), results_of(monkeypatch, "find_crowds")
+    random = np.random.default_rng(3)
+    centres = np.pad([[np.cos(angle), np.sin(angle)] for angle in (0, 0.4, 2)], ((0, 0), (0, 14)))
+    spreads = random.choice([0.01, 0.05, 0.09], size=(900, 1))
+    crowds = np.repeat(centres, 300, axis=0) + spreads * random.normal(size=(900, 16))
+    matrix = random.permutation(np.vstack([crowds, crowds[::7], random.normal(size=(300, 16))]))
+    found, close = compare(spark, matrix, leaf_size=60, block_size=64)
+
+    leaves, bounds = forests[0].leaves(units(matrix))
+    names, numbers = np.unique(leaves, return_inverse=True)
+    reached = np.zeros((len(matrix), len(names)))
+    reached[ragged.owners(bounds), numbers] = 1
+    crowd_of = {tuple(matrix[node]): crowd for node, crowd in memberships[0].collect()}
+    crowd = np.array([crowd_of.get(tuple(vector), np.nan) for vector in matrix])
+    links = close & ((reached @ reached.T > 0) | (crowd[:, None] == crowd))
+    assert links.sum() >= 0.999 * close.sum()
+    assert found["n_links"].to_pylist() == links.sum(axis=1).tolist()
+    components = smallest_connected(list(range(len(matrix))), list(zip(*np.nonzero(links))))
+    assert found["component_id"].to_pylist() == list(components.values())
+
+
+def test_the_members_of_a_crowd_do_not_meet_each_other_in_tiles(spark, monkeypatch):
+    placements = results_of(monkeypatch, "_place_in_tiles")
+    random = np.random.default_rng(4)
+    matrix = np.vstack([random.normal(size=32) + 0.1 * random.normal(size=(1500, 32)), random.normal(size=(3000, 32))])
+    found, close = compare(spark, matrix, leaf_size=100, block_size=128)
+    assert found["n_links"].to_pylist() == close.sum(axis=1).tolist()
+    blocks = placements[0].where("node < 1500").select("leaf", "low", "high", "block").distinct()
+    assert blocks.count() == blocks.drop("block").distinct().count()
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [
         None, None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, None], [np.nan, 1.0], [np.inf, 1.0], [np.inf, 1.0]

@@ -1,7 +1,8 @@
 """Near-duplicate embeddings, found in the leaves of a random-projection forest.
 
 No list of pairs is ever shuffled. Two vectors are counted in the first leaf they share, and a leaf reports only how
-many links each member has there and which component it joins. A leaf too dense to split is compared in tiles.
+many links each member has there and which component it joins. The links inside a crowd of near copies are counted
+without comparing them, and whatever else a large leaf holds is compared in tiles.
 """
 
 from collections.abc import Iterator
@@ -13,11 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.llm import ragged
+from tripwright.llm.crowds import find_crowds
 from tripwright.llm.projection_forest import Forest, grow_forest
 from tripwright.llm.samples import bounded_sample
 from tripwright.llm.tasks import map_batches, store, store_with
-from tripwright.llm.tiles import tiles_of
-from tripwright.llm.vectors import finite_vectors
+from tripwright.llm.tiles import blocks_around_main, tiles_of
+from tripwright.llm.vectors import finite_vectors, scaled_vectors, unit_vectors
 from tripwright.operators.graphs import connected_components
 from tripwright.operators.keyed import lookup
 
@@ -51,9 +53,9 @@ def near_duplicate_vectors(
         return rows.selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id", "true AS kept")
 
     sample = bounded_sample(distinct, "node", found["rows"], sample_size).toArrow().sort_by("node")
-    units = _units(sample["embedding"], found["width"])
+    units = unit_vectors(sample["embedding"], found["width"])
     forest = grow_forest(units, found["rows"], threshold, recall, leaf_size, spill, seed)
-    links = store(_compare_within_leaves(distinct, forest, threshold, block_size))
+    links = store(_find_links(distinct, forest, threshold, block_size))
     components = connected_components(
         links.where("node != root").select("node", "root").distinct().toDF("source", "target"), smallest=True
     )
@@ -67,46 +69,59 @@ def near_duplicate_vectors(
     )
 
 
-def _compare_within_leaves(distinct: DataFrame, forest: Forest, threshold: float, block_size: int) -> DataFrame:
-    """For each tile in which a ``node`` has new links: their number, and the ``root`` of its component there."""
+def _find_links(distinct: DataFrame, forest: Forest, threshold: float, block_size: int) -> DataFrame:
+    """For each crowd or tile in which a ``node`` has new links: their number, and its component's ``root`` there."""
     schema = f"embedding {dict(distinct.dtypes)['embedding']}, node long, copies long, leaves array<long>"
-    routed = store(map_batches(distinct, partial(_route, forest=forest), schema))
-    members = routed.select("*", F.explode("leaves").alias("leaf"))
-    crowded = members.groupBy("leaf").agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")
-    blocks = F.coalesce("blocks", F.lit(1))
-    placed = lookup(members, store(crowded), ["leaf"]).withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-    tiled = placed.select("*", tiles_of(F.col("block"), blocks)).drop("blocks")
-    width = len(forest.directions)
+    routed, width = store(map_batches(distinct, partial(_route, forest=forest), schema)), len(forest.directions)
+    crowds = find_crowds(routed, threshold, width, block_size)
 
     def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, *(part.as_py() for part in key), width, threshold)
 
-    return tiled.groupBy("leaf", "low", "high").applyInArrow(compare, "node long, links long, root long")
+    tiles = _place_in_tiles(routed.join(crowds, "node", "left"), block_size).groupBy("leaf", "low", "high")
+    compared = tiles.applyInArrow(compare, "node long, links long, root long")
+    return compared.union(_links_within_crowds(crowds.join(routed.select("node", "copies"), "node")))
 
 
-def _scaled(embeddings: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors and their lengths, after scaling by powers of two, which is exact and keeps squares from overflowing."""
-    matrix = ragged.to_matrix(embeddings, width)
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix, np.linalg.norm(matrix, axis=1)
+def _links_within_crowds(members: DataFrame) -> DataFrame:
+    totals = members.groupBy("crowd").agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
+    return lookup(members, totals, ["crowd"], "inner").selectExpr("node", "size - copies AS links", "root")
 
 
-def _units(embeddings: pa.Array, width: int) -> np.ndarray:
-    matrix, lengths = _scaled(embeddings, width)
-    return matrix / lengths[:, None]
+def _place_in_tiles(nodes: DataFrame, block_size: int) -> DataFrame:
+    """Each node once for every tile of its leaves. The largest crowd of a cut leaf meets only the rest of that leaf."""
+    members = nodes.select("*", F.explode("leaves").alias("leaf"))
+    parties = members.groupBy("leaf", "crowd").agg(F.count("*").alias("size"))
+    leaves = parties.groupBy("leaf").agg(
+        F.sum("size").alias("size"), F.expr("max(struct(IF(crowd IS NULL, 0, size) AS size, crowd)) AS largest")
+    )
+    cut = leaves.where(F.col("size") > block_size).selectExpr(
+        "leaf",
+        "largest.crowd AS main",
+        f"ceil((size - largest.size) / {block_size:d}) AS outer_blocks",
+        f"ceil(largest.size / {block_size:d}) AS main_blocks",
+    )
+    placed = lookup(members, store(cut), ["leaf"]).fillna({"outer_blocks": 1, "main_blocks": 0})
+    block, partners = blocks_around_main(
+        F.expr("crowd = main"), F.xxhash64("node"), F.col("outer_blocks"), F.col("main_blocks")
+    )
+    return placed.where("outer_blocks > 0").select(*members.columns, block.alias("block"), tiles_of(block, partners))
 
 
 def _route(batch: pa.RecordBatch, forest: Forest) -> Iterator[dict]:
-    leaves = forest.leaves(_units(batch["embedding"], len(forest.directions)))
+    leaves = forest.leaves(unit_vectors(batch["embedding"], len(forest.directions)))
     yield {**dict(zip(batch.column_names, batch.columns)), "leaves": ragged.to_arrow(*leaves)}
 
 
 def _compare_tile(tile: pa.Table, leaf: int, low: int, high: int, width: int, threshold: float) -> pa.Table:
     tile = tile.sort_by("node")
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    matrix, lengths = _scaled(tile["embedding"], width)
+    matrix, lengths = scaled_vectors(tile["embedding"], width)
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     close = matrix[left] @ matrix[right].T / np.outer(lengths[left], lengths[right]) >= threshold
+    if tile["crowd"].null_count < len(tile):
+        crowds, has_crowd = tile["crowd"].fill_null(0).to_numpy(), tile["crowd"].is_valid().to_numpy()
+        close &= (crowds[left, None] != crowds[right]) | ~(has_crowd[left, None] & has_crowd[right])
     one, other = np.nonzero(np.triu(close, 1) if low == high else close)
     one, other = left[one], right[other]
     if len(one):

@@ -5,11 +5,15 @@ from dataclasses import dataclass
 import numpy as np
 
 from tripwright.llm import ragged
+from tripwright.llm.vectors import half_angle_cosine
 from tripwright.llm.words import mix
 
 _LEAF = -1
 _DIRECTIONS = 256
 _PROBES = 1000
+# Recall is also measured on at most so many true links, found by brute force among so many sample vectors.
+_KNOWN_LINKS, _KNOWN_VECTORS = 10_000, 2000
+_ROWS_AT_ONCE = 512
 # The share of a node that lies below each cut it may choose.
 _CUT_SHARES = np.array([0.5, 0.45, 0.55, 0.4, 0.6, 0.3, 0.7])
 # A node that would copy more than this share to both sides is too dense to split. It becomes a large leaf.
@@ -54,7 +58,11 @@ def grow_forest(
     """Fit trees to a ``sample`` of ``row_count`` unit vectors, with leaves of about ``leaf_size`` of those rows.
 
     The margin is ``spill`` times the usual gap between the projections of two vectors at the cosine ``threshold``.
-    Trees are added until such a pair shares a leaf with probability ``recall``, measured on rotated sample vectors.
+    Trees are added until such a pair shares a leaf with probability ``recall``, measured on rotated sample vectors,
+    and until that share of the true links between sample vectors is found too.
+
+    Of near copies, only one takes part in choosing the cuts. The trees thus go on splitting around a crowd, and few
+    other vectors are left in its leaves.
     """
     random = np.random.default_rng(seed)
     width = sample.shape[1]
@@ -92,18 +100,39 @@ def grow_forest(
     noise = random.standard_normal(probes.shape)
     across = _unit(noise - probes * (noise * probes).sum(axis=1, keepdims=True))
     partners = _unit(threshold * probes + np.sqrt(1 - threshold**2) * across)
-    roots, missed = [], 1.0
-    while missed > 1 - recall:
-        roots.append(split(np.arange(len(sample)), row_count))
-        missed *= 1 - _share_together(forest_of(roots[-1:]), probes, partners)
+    fitted, unfound = _first_of_near_copies(sample, threshold), _known_links(sample, threshold, random)
+    roots, missed, allowed = [], 1.0, (1 - recall) * len(unfound)
+    while missed > 1 - recall or len(unfound) > allowed:
+        roots.append(split(fitted, row_count))
+        tree = forest_of(roots[-1:])
+        missed *= 1 - _together(tree, probes, partners).mean()
+        if len(unfound):
+            unfound = unfound[~_together(tree, *sample[unfound.T])]
     return forest_of(roots)
 
 
+def _first_of_near_copies(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """The rows that have no earlier one within half the linking angle."""
+    rough, is_first = sample.astype(np.float32), []
+    for start in range(0, len(rough), _ROWS_AT_ONCE):
+        end = start + _ROWS_AT_ONCE
+        close = rough[start:end] @ rough[:end].T >= half_angle_cosine(threshold)
+        is_first.append(~(close[:, :start].any(axis=1) | np.tril(close[:, start:], -1).any(axis=1)))
+    return np.flatnonzero(np.concatenate(is_first))
+
+
+def _known_links(sample: np.ndarray, threshold: float, random: np.random.Generator) -> np.ndarray:
+    """Some pairs of rows whose cosine is clearly above the threshold."""
+    rows = random.permutation(len(sample))[:_KNOWN_VECTORS]
+    links = np.argwhere(np.triu(sample[rows] @ sample[rows].T > threshold + 1e-9, 1))
+    return rows[links[random.permutation(len(links))[:_KNOWN_LINKS]]]
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(float).tiny)
 
 
-def _share_together(forest: Forest, left: np.ndarray, right: np.ndarray) -> float:
-    """The share of the pairs of rows that reach a common leaf."""
+def _together(forest: Forest, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each pair of rows, whether they reach a common leaf."""
     reached = [set(zip(ragged.owners(bounds), leaves)) for leaves, bounds in map(forest.leaves, (left, right))]
-    return len({row for row, _ in reached[0] & reached[1]}) / len(left)
+    return np.isin(np.arange(len(left)), [row for row, _ in reached[0] & reached[1]])

@@ -4,6 +4,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def blocks_around_main(is_main: Column, spread: Column, outer: Column, main: Column) -> tuple[Column, Column]:
+    """A member's block and its number of partners, in a group whose main part need not be compared with itself.
+
+    The hash ``spread`` deals the other members into the first ``outer`` blocks, and the main part into ``main`` more.
+    """
+    block = F.when(is_main, outer + F.pmod(spread, main)).otherwise(F.pmod(spread, outer))
+    return block, F.when(is_main, outer).otherwise(outer + main)
+
+
 def tiles_of(block: Column, partners: Column) -> Column:
     """One row for each tile in which ``block`` meets one of the first ``partners`` blocks of its group.
 

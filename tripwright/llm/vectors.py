@@ -1,8 +1,14 @@
 """Reading embeddings."""
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripwright.llm import ragged
+
 
 def finite_vectors(vectors: DataFrame) -> DataFrame:
     """One row per non-null ``vec_id``. Its ``embedding`` is null unless every component is a finite number.
@@ -12,3 +18,21 @@ def finite_vectors(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda component: F.abs(component.cast("double")) < float("inf"))
     identified = vectors.where("vec_id IS NOT NULL").groupBy(F.col("vec_id").cast("long").alias("vec_id"))
     return identified.agg(F.min(F.when(is_finite, F.col("embedding"))).alias("embedding"))
+
+
+def scaled_vectors(embeddings: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors and their lengths, after scaling by powers of two, which is exact and keeps squares from overflowing."""
+    matrix = ragged.to_matrix(embeddings, width)
+    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    return matrix, np.linalg.norm(matrix, axis=1)
+
+
+def unit_vectors(embeddings: pa.Array, width: int) -> np.ndarray:
+    """One row of length 1 for each of the embeddings, none of which may be zero."""
+    matrix, lengths = scaled_vectors(embeddings, width)
+    return matrix / lengths[:, None]
+
+
+def half_angle_cosine(cosine: float) -> float:
+    """The cosine of half the angle that has this cosine."""
+    return math.sqrt((1 + cosine) / 2)

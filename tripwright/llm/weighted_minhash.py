@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tripwright.llm import ragged, words
 from tripwright.llm.shingle_counts import count_shingles, shingle_frequencies
 from tripwright.llm.tasks import map_batches, store, store_with, text_slices, whole_text
-from tripwright.llm.tiles import tiles_of
+from tripwright.llm.tiles import blocks_around_main, tiles_of
 from tripwright.llm.weighted_sampling import weighted_samples
 from tripwright.operators.graphs import connected_components
 from tripwright.operators.keyed import first_per_key, lookup
@@ -157,9 +157,7 @@ def _classes(sketches: DataFrame, method: WeightedMinHash) -> DataFrame:
     def blocks(load: Column) -> Column:
         return F.ceil(load / method.block_shingles)
 
-    def some_block(count: Column) -> Column:
-        return F.pmod(F.xxhash64("bucket", "doc_id"), count)
-
+    spread = F.xxhash64("bucket", "doc_id")
     members = sketches.select("doc_id", "load", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("size"),
@@ -172,7 +170,7 @@ def _classes(sketches: DataFrame, method: WeightedMinHash) -> DataFrame:
     members, largest = store_with(members, blocks="max(blocks)")
 
     # Every band cuts a large group into other blocks, so comparing within blocks already connects most of it.
-    within = members.select("doc_id", "bucket", some_block(F.col("blocks")).alias("low"), F.lit(0).alias("high"))
+    within = members.select("doc_id", "bucket", F.pmod(spread, "blocks").alias("low"), F.lit(0).alias("high"))
     labels = sketches.selectExpr("doc_id", "doc_id AS label")
     labels = _merge_labels(labels, within.withColumn("label", F.col("doc_id")), sketches, method.threshold)
     if largest["blocks"] <= 1:
@@ -188,9 +186,7 @@ def _classes(sketches: DataFrame, method: WeightedMinHash) -> DataFrame:
         blocks(F.max("load")).alias("main_blocks"),
     )
     members = lookup(members, divided.where("outer_blocks > 0"), ["bucket"], "inner")
-    is_main, outer, main = F.expr("label = main"), F.col("outer_blocks"), F.col("main_blocks")
-    block = F.when(is_main, outer + some_block(main)).otherwise(some_block(outer))
-    partners = F.when(is_main, outer).otherwise(outer + main)
+    block, partners = blocks_around_main(F.expr("label = main"), spread, F.col("outer_blocks"), F.col("main_blocks"))
     across = members.select("doc_id", "label", "bucket", tiles_of(block, partners))
     return _merge_labels(labels, across, sketches, method.threshold)
 
