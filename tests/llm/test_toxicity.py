@@ -60,6 +60,20 @@ def test_unseen_forms_of_an_insult_are_found_by_their_stem(spark, model):
     assert found.predicted == 1
 
 
+def test_many_forms_in_few_documents_establish_a_stem_but_a_repeated_word_does_not(spark):
+    def inflected(seed):
+        return " ".join(f"blarg{ending}" for ending in made_up_words(seed, 4))
+
+    toxic = [(doc, f"{made_up_text(doc, 90)} {inflected(doc)}" + " teapot" * 50 * (doc == 0)) for doc in range(4)]
+    toxic += [(doc, insulting(doc)) for doc in range(4, 30)]
+    clean = [(doc, made_up_text(doc, 100) + " blargish" * (doc < 38)) for doc in range(30, 240)]
+    labels = labels_of(spark, [(doc, int(doc < 30)) for doc in range(240)])
+    model = fit_toxicity_model(documents_of(spark, toxic + clean), labels)
+    endings = [inflected(1000), "teapot " * 9, "blargish"]
+    texts = [(doc, f"{made_up_text(1000, 100)} {ending}") for doc, ending in enumerate(endings)]
+    assert [row.predicted for row in score_toxicity(documents_of(spark, texts), model).collect()] == [1, 0, 0]
+
+
 def test_clean_and_odd_rows_stay_and_toxic_ones_go(spark, model):
     clean = [
         (1, None), (2, ""), (None, "?!"), (3, made_up_text(7, 100_000)), (4, "a harmless oddity"), (4, "a harmless oddity")

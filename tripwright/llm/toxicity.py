@@ -7,7 +7,8 @@ in clean text have an exponential tail, so the best of a text follows an extreme
 segments that are not to be expected is summed, so a short passage in a long text is neither diluted nor overrated.
 
 The stems of a word are scored like words, and the highest score counts. This finds the forms of an inflected or
-compounded insult that the labelled documents hold too seldom, or not at all.
+compounded insult that the labelled documents hold too seldom, or not at all. A document uses a stem once for each
+different word that has it, so a few toxic documents can establish a stem, while repeating a word adds nothing.
 """
 
 from collections.abc import Iterator, Sequence
@@ -23,9 +24,11 @@ from tripwright.llm.samples import labelled_documents
 from tripwright.llm.tasks import map_batches, store, store_with, text_function, text_slices, whole_text
 
 # A word has a score of its own if its log-odds, and the log-likelihood ratio against chance, are at least these.
-MIN_LOG_ODDS, MIN_SIGNIFICANCE = 1.5, 5.0
+MIN_LOG_ODDS, MIN_SIGNIFICANCE = 2.0, 5.0
 # The stems of a longer word are its first so many characters.
 STEM_LENGTHS = (5, 7)
+# The uses of a stem in one labelled document saturate here, so that the subject of a long text does not pass for abuse.
+SATURATED_USES = 6
 
 _SEGMENTS = "struct<words:long,segments:array<struct<start:long,end:long,score:double>>>"
 _COUNTING_BYTES = 4 << 20
@@ -42,8 +45,8 @@ _MAX_FITTED_EVIDENCE = 20
 class Lexicon:
     """The ascending hashes of telling ``words`` and stems, and the negative score of all ``other`` words, pooled.
 
-    ``scores`` has three rows: as fitted without one clean document that holds the word, without one toxic document,
-    and on all. A word whose score there is 0 counts among the others.
+    The middle row of ``scores`` is fitted on all documents. Each row after it leaves out one more use in a toxic
+    document, and each row before it one more in a clean one. A word whose score is 0 counts among the others.
     """
 
     words: np.ndarray
@@ -67,7 +70,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label``), where 1 is toxic, on at most ``max_rows`` labelled documents.
 
-    The counting is distributed. The prior gives every word ``prior`` documents, shared between the classes like all
+    The counting is distributed. The prior gives every word ``prior`` uses, shared between the classes like all
     words together. The ``max_words`` most significant words make the lexicon. For calibration, each document is
     scored as if it had been left out. Null labels are ignored, and of conflicting ones 1 wins. Without both kinds of
     label, no text has a toxic passage.
@@ -75,7 +78,7 @@ def fit_toxicity_model(
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     examples = _without_copies(store(labelled_documents(texts, labels, max_rows)))
     lexicon = _fit_lexicon(examples, max_words, prior)
-    scanned = examples.select("label", _segments(examples, lexicon, F.col("label")).alias("found"))
+    scanned = examples.select("label", _segments(examples, lexicon, 2 * F.col("label") - 1).alias("found"))
     excess = f"aggregate(found.segments, 0D, (total, segment) -> total + segment.score - {MIN_LOG_ODDS})"
     # Summed in whole thousandths, the excess does not depend on the order in which tasks finish.
     scanned, clean = store_with(
@@ -99,7 +102,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     Null and empty texts have no passages and the lowest score. Every row comes back once, and input columns of the
     three names are replaced.
     """
-    scanned = documents.withColumn("passages", _segments(documents, model.lexicon, F.lit(2)))
+    scanned = documents.withColumn("passages", _segments(documents, model.lexicon, F.lit(0)))
     scanned = scanned.withColumn("passages", _passages(F.col("passages"), model))
     log_odds = model.intercept + model.slope * _evidence(F.col("passages"))
     scored = scanned.withColumn("score", 1 / (1 + F.exp(-log_odds)))
@@ -166,21 +169,31 @@ def _forms(block: words.TextBlock, found: words.Runs) -> np.ndarray:
     return np.column_stack([whole, *stems]).view(np.int64)
 
 
+def _uses(forms: np.ndarray, owners: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often its text uses the form at each of some flat ``places``, and the first of them for each text and form."""
+    rows = places // forms.shape[1]
+    _, firsts, groups = np.unique(forms.take(places) + owners[rows], return_index=True, return_inverse=True)
+    _, different_words = np.unique(forms[rows, 0] + groups, return_index=True)
+    return np.bincount(groups[different_words]).clip(max=SATURATED_USES)[groups], firsts
+
+
 def _count_words(batch: pa.RecordBatch) -> Iterator[dict]:
-    """In how many toxic and clean documents of each stretch of a batch a word or stem stands."""
+    """How often the toxic and the clean documents of each stretch of a batch use a word or stem."""
+
+    def count(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        block = words.TextBlock(texts)
+        found = block.runs(words.DIGIT)
+        forms, owners = _forms(block, found), ragged.owners(found.bounds)
+        uses, firsts = _uses(forms, owners, np.arange(forms.size))
+        return forms.take(firsts), uses[firsts], labels[owners[firsts // forms.shape[1]]]
+
     for rows in text_slices(batch["text"], _COUNTING_BYTES):
         texts, labels = batch["text"][rows], batch["label"][rows].to_numpy()
-        present, is_toxic = [], []
-        for part in text_slices(texts):
-            block = words.TextBlock(texts[part])
-            found = block.runs(words.DIGIT)
-            forms = _forms(block, found)
-            distinct, _, bounds = ragged.count_distinct(forms.ravel(), found.bounds * forms.shape[1])
-            present.append(distinct)
-            is_toxic.append(np.repeat(labels[part] == 1, np.diff(bounds)))
-        vocabulary, numbers, counts = np.unique(np.concatenate(present), return_inverse=True, return_counts=True)
-        toxic = np.bincount(numbers[np.concatenate(is_toxic)], minlength=len(vocabulary))
-        yield {"word": vocabulary, "toxic": toxic, "clean": counts - toxic}
+        parts = (count(texts[part], labels[part]) for part in text_slices(texts))
+        forms, uses, is_toxic = map(np.concatenate, zip(*parts))
+        vocabulary, numbers = np.unique(forms, return_inverse=True)
+        toxic, both = (np.bincount(numbers, counted).astype(np.int64) for counted in (uses * is_toxic, uses))
+        yield {"word": vocabulary, "toxic": toxic, "clean": both - toxic}
 
 
 def _fit_lexicon(examples: DataFrame, max_words: int, prior: float) -> Lexicon:
@@ -194,33 +207,41 @@ def _fit_lexicon(examples: DataFrame, max_words: int, prior: float) -> Lexicon:
         classes = ((toxic, toxic_share), (clean, 1 - toxic_share))
         return sum(count * F.log(F.greatest(count, F.lit(1)) / (both * share)) for count, share in classes)
 
-    def score(toxic: Column, clean: Column) -> Column:
+    def score(left_out: Column) -> Column:
+        toxic, clean = (
+            F.greatest(F.col(label) - F.greatest(uses, F.lit(0)), F.lit(0))
+            for label, uses in (("toxic", left_out), ("clean", -left_out))
+        )
         log_odds = F.log(toxic / toxic_share + prior) - F.log(clean / (1 - toxic_share) + prior)
         is_telling = (log_odds >= MIN_LOG_ODDS) & (significance(toxic, clean) >= MIN_SIGNIFICANCE)
         return F.when(is_telling, log_odds).otherwise(0.0)
 
-    toxic, clean = F.col("toxic"), F.col("clean")
-    scores = F.array(score(toxic, F.greatest(clean - 1, F.lit(0))), score(toxic - 1, clean), score(toxic, clean))
-    telling = counts.where(toxic > 0).withColumn("scores", scores).where(F.array_max("scores") > 0)
-    chosen = telling.orderBy(significance(toxic, clean).desc(), "word").limit(max_words).toArrow().sort_by("word")
-    table = ragged.to_matrix(chosen["scores"], 3).T
+    telling = counts.where(score(F.lit(-SATURATED_USES)) > 0)
+    chosen = telling.orderBy(significance(F.col("toxic"), F.col("clean")).desc(), "word").limit(max_words)
+    scores = F.transform(F.sequence(F.lit(-SATURATED_USES), F.lit(SATURATED_USES)), score)
+    chosen = chosen.withColumn("scores", scores).toArrow().sort_by("word")
+    table = ragged.to_matrix(chosen["scores"], 2 * SATURATED_USES + 1).T
     toxic_rest, clean_rest = (
-        1 - chosen[label].to_numpy()[table[2] > 0].sum() / (totals[label] + 1) for label in ("toxic", "clean")
+        1 - chosen[label].to_numpy()[table[SATURATED_USES] > 0].sum() / (totals[label] + 1)
+        for label in ("toxic", "clean")
     )
     return Lexicon(chosen["word"].to_numpy(), table, min(np.log(toxic_rest / clean_rest), -1e-3))
 
 
-def _segments(documents: DataFrame, lexicon: Lexicon, score_row: Column) -> Column:
-    """The number of ``words`` of each text and its maximal ``segments``, under a row of the lexicon's scores."""
+def _segments(documents: DataFrame, lexicon: Lexicon, side: Column) -> Column:
+    """The number of ``words`` of each text and its maximal ``segments``.
+
+    A text's own uses are left out of the toxic counts where its ``side`` is 1, and of the clean ones where it is -1.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(lexicon)
 
-    def scan(texts: pa.Array, score_rows: pa.Array) -> pa.Array:
-        return _scan(texts, score_rows.to_numpy(), shared.value)
+    def scan(texts: pa.Array, sides: pa.Array) -> pa.Array:
+        return _scan(texts, sides.to_numpy(), shared.value)
 
-    return text_function(documents.sparkSession, scan, _SEGMENTS, score_row)
+    return text_function(documents.sparkSession, scan, _SEGMENTS, side)
 
 
-def _word_scores(forms: np.ndarray, score_rows: np.ndarray, lexicon: Lexicon) -> np.ndarray:
+def _word_scores(forms: np.ndarray, owners: np.ndarray, sides: np.ndarray, lexicon: Lexicon) -> np.ndarray:
     """The highest score among the forms of each word; 0 if none of them is telling."""
     hashes, best = forms.ravel(), np.zeros(len(forms))
     # Nearly all forms are ruled out by their last bits, which is much cheaper than searching for them.
@@ -230,15 +251,16 @@ def _word_scores(forms: np.ndarray, score_rows: np.ndarray, lexicon: Lexicon) ->
     entries = np.searchsorted(lexicon.words, hashes[places]).clip(max=len(lexicon.words) - 1)
     known = lexicon.words[entries] == hashes[places]
     hits = places[known] // forms.shape[1]
-    np.maximum.at(best, hits, lexicon.scores[score_rows[hits], entries[known]])
+    left_out = sides[owners[hits]] * _uses(forms, owners, places[known])[0]
+    np.maximum.at(best, hits, lexicon.scores[SATURATED_USES + left_out, entries[known]])
     return best
 
 
-def _scan(texts: pa.Array, score_rows: np.ndarray, lexicon: Lexicon) -> pa.Array:
+def _scan(texts: pa.Array, sides: np.ndarray, lexicon: Lexicon) -> pa.Array:
     block = words.TextBlock(texts)
     found = block.runs(words.DIGIT)
     owners = ragged.owners(found.bounds)
-    scores = _word_scores(_forms(block, found), score_rows[owners], lexicon)
+    scores = _word_scores(_forms(block, found), owners, sides, lexicon)
     hits = np.flatnonzero(scores)
     owners, scores = owners[hits], scores[hits]
     # A run of other words is one negative term, so the scan takes two steps per telling word.
