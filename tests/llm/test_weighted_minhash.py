@@ -10,7 +10,12 @@ import pytest
 
 from tests.llm.corpus import documents_of, made_up_text, made_up_words, smallest_connected, with_clashing_columns
 from tripwright.llm.shingle_counts import count_shingles
-from tripwright.llm.weighted_minhash import WeightedMinHash, drop_near_duplicates, near_duplicate_classes
+from tripwright.llm.weighted_minhash import (
+    WeightedMinHash,
+    drop_near_duplicates,
+    linkable_members,
+    near_duplicate_classes,
+)
 from tripwright.llm.weighted_sampling import weighted_samples
 
 
@@ -55,6 +60,23 @@ def test_classes_equal_those_of_all_pairs(spark, method):
     assert sorted(map(tuple, found)) == [(doc, root, doc == root) for doc, root in expected.items()]
 
 
+def test_filled_templates_are_linked_exactly_up_to_the_threshold(spark):
+    texts = [f"{made_up_text(0, 200)} {made_up_text(size, size)}" for size in range(4, 36)]
+    expected = classes_by_all_pairs(texts, WeightedMinHash().idf_floor)
+    assert 5 < len(set(expected.values())) < 25
+    found = near_duplicate_classes(documents_of(spark, list(enumerate(texts))))
+    assert dict(found.select("doc_id", "class_id").collect()) == expected
+
+
+def test_a_bucket_keeps_only_the_members_whose_weights_allow_a_link(spark):
+    too_distinct = [(doc, 1, 100.0, 15.0, [7]) for doc in range(10, 2000)]
+    at_the_threshold = [(1, 1, 100.0, 12.5, [7, 8]), (2, 1, 100.0, 12.5, [7, 9])]
+    original_and_edits = [(3, 1, 100.0, 0.0, [5]), (4, 1, 90.0, 10.0, [5]), (5, 1, 85.0, 15.0, [5])]
+    schema = "doc_id long, load long, shared_weight double, unique_weight double, buckets array<long>"
+    members = linkable_members(spark.createDataFrame(too_distinct + at_the_threshold + original_and_edits, schema), 0.8)
+    assert sorted((row.doc_id, row.bucket) for row in members.collect()) == [(1, 7), (2, 7), (3, 5), (4, 5)]
+
+
 def test_shingles_are_counted_over_all_documents(spark):
     texts = edited_families()
     documents = Counter(shingle for text in texts for shingle in shingles_of(text))

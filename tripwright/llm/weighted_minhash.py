@@ -3,9 +3,11 @@
 1. Documents with the same words are reduced to one of them, and all shingles of the corpus are counted.
 2. A document whose unique shingles alone keep it below the threshold is settled. This bound is exact.
 3. The others get consistent weighted samples, and each band of samples puts a document into a bucket.
-4. Documents that share a bucket are verified, in blocks of bounded size, and what is linked forms a class.
+4. A document leaves each bucket in which no member's weights allow a link to it. This bound is exact too.
+5. Documents that share a bucket are verified, in blocks of bounded size, and what is linked forms a class.
 
-Two documents that are already connected are not compared, so a huge group of close copies takes linear work.
+Two documents that are already connected are not compared, so a huge group of close copies takes linear work. By the
+fourth step, so does a huge group that fills one template with too much text of its own to be linked.
 """
 
 import hashlib
@@ -34,7 +36,15 @@ _SCREEN_CELLS = 1 << 21
 _ROUNDING = 1e-9
 _LONGS = pa.list_(pa.int64())
 _SKETCH = pa.schema(
-    {"doc_id": pa.int64(), "load": pa.int64(), "shingles": _LONGS, "weights": pa.list_(pa.float32()), "buckets": _LONGS}
+    {
+        "doc_id": pa.int64(),
+        "load": pa.int64(),
+        "shared_weight": pa.float64(),
+        "unique_weight": pa.float64(),
+        "shingles": _LONGS,
+        "weights": pa.list_(pa.float32()),
+        "buckets": _LONGS,
+    }
 )
 
 
@@ -134,13 +144,16 @@ def _sketch(texts: DataFrame, shared: DataFrame, corpus_size: int, method: Weigh
         document = document.sort_by([("shingle", "ascending"), ("weight", "descending")])
         firsts = ragged.run_bounds(document["shingle"].to_numpy())[:-1]
         shingles, weights, is_shared = (document[name].to_numpy()[firsts] for name in ("shingle", "weight", "shared"))
-        if weights[is_shared].sum(dtype=float) < (method.threshold - _ROUNDING) * weights.sum(dtype=float):
+        shared_weight, unique_weight = weights[is_shared].sum(dtype=float), weights[~is_shared].sum(dtype=float)
+        if shared_weight < (method.threshold - _ROUNDING) * (shared_weight + unique_weight):
             return _SKETCH.empty_table()
         samples = weighted_samples(shingles, weights, method.bands * method.band_samples, method.seed)
         buckets = samples.reshape(method.bands, -1).sum(axis=1).view(np.int64)
         lists = {"shingles": shingles, "weights": weights, "buckets": buckets}
         sketch = {name: ragged.from_matrix(values[None]) for name, values in lists.items()}
-        return pa.table({"doc_id": document["doc_id"][:1], "load": [max(len(shingles), _MIN_LOAD)], **sketch})
+        sketch |= {"shared_weight": [shared_weight], "unique_weight": [unique_weight]}
+        sketch |= {"doc_id": document["doc_id"][:1], "load": [max(len(shingles), _MIN_LOAD)]}
+        return pa.table(sketch, schema=_SKETCH)
 
     uses = lookup(map_batches(texts, list_shingles, "doc_id long, shingle long, uses long"), shared, ["shingle"])
     commonness = F.log(F.coalesce("documents", F.lit(1))) / math.log(max(corpus_size, 2))
@@ -151,6 +164,23 @@ def _sketch(texts: DataFrame, shared: DataFrame, corpus_size: int, method: Weigh
     return weighted.groupBy("doc_id").applyInArrow(draw, from_arrow_schema(_SKETCH))
 
 
+def linkable_members(sketches: DataFrame, threshold: float) -> DataFrame:
+    """Each ``doc_id`` and its ``load`` once for every ``bucket`` in which the weights leave a link to it possible.
+
+    Two documents have at most the smaller ``shared_weight`` in common, and the ``unique_weight`` of both counts against
+    them. So a member is held against the least total weight and the least unique share that its bucket has.
+    """
+    members = sketches.selectExpr("doc_id", "load", "shared_weight", "unique_weight", "explode(buckets) AS bucket")
+    unique_share, limit = "try_divide(unique_weight, shared_weight)", f"{1 / threshold + 1e3 * _ROUNDING}D"
+    easiest = members.groupBy("bucket").agg(
+        F.count("*").alias("size"),
+        F.expr("min(shared_weight + unique_weight) AS least_total"),
+        F.expr(f"min({unique_share}) AS least_share"),
+    )
+    in_reach = f"unique_weight + least_total <= {limit} * shared_weight AND 1 + {unique_share} + least_share <= {limit}"
+    return lookup(members, easiest.where("size > 1"), ["bucket"], "inner", in_reach).select("doc_id", "load", "bucket")
+
+
 def _classes(sketches: DataFrame, method: WeightedMinHash) -> DataFrame:
     """Each sketched ``doc_id`` with the smallest id that verified links connect it to."""
 
@@ -158,7 +188,7 @@ def _classes(sketches: DataFrame, method: WeightedMinHash) -> DataFrame:
         return F.ceil(load / method.block_shingles)
 
     spread = F.xxhash64("bucket", "doc_id")
-    members = sketches.select("doc_id", "load", F.explode("buckets").alias("bucket"))
+    members = store(linkable_members(sketches, method.threshold))
     buckets = members.groupBy("bucket").agg(
         F.count("*").alias("size"),
         F.bit_xor(F.xxhash64("doc_id")).alias("company"),
