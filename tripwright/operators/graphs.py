@@ -2,7 +2,7 @@
 
 Each hop is one join and one aggregation that uses the hop before exactly once, so several run as a single query.
 After every few, the result is written to shared scratch space, which keeps plans short and bounds what a lost
-executor can cost.
+executor can cost. It takes the place of the result before it.
 """
 
 from itertools import count
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.operators.keyed import lookup
-from tripwright.sources.scratch import materialize, materialize_with
+from tripwright.sources.scratch import Iteration, materialize, materialize_with
 
 HOPS_PER_QUERY = 5
 
@@ -32,7 +32,8 @@ def connected_components(edges: DataFrame, smallest: bool = False) -> DataFrame:
     factor each time whatever its shape, so even a long chain takes only logarithmically many steps.
     """
     both_ways = "stack(2, source, target, target, source) AS (source, target)"
-    edges, renamings = materialize(edges.selectExpr(both_ways)), []
+    contraction, renamings = Iteration(), []
+    edges, _ = contraction.advance(edges.selectExpr(both_ways))
     for step in count():
         source, target = (f"struct(xxhash64({step}, {end}) AS rank, {end} AS node)" for end in ("source", "target"))
         lowest = edges.groupBy(F.expr("target AS node")).agg(F.expr(f"min(least({source}, {target})) AS lowest"))
@@ -42,7 +43,7 @@ def connected_components(edges: DataFrame, smallest: bool = False) -> DataFrame:
         for end in ("source", "target"):
             edges = lookup(edges, renamings[-1].toDF(end, f"new_{end}"), [end], "inner")
         renamed = edges.where("new_source != new_target").select("new_source", "new_target").toDF("source", "target")
-        edges, remaining = materialize_with(renamed.distinct(), "count(*)")
+        edges, remaining = contraction.advance(renamed.distinct())
         if not remaining:
             break
 
@@ -76,11 +77,12 @@ def page_rank(edges: DataFrame, steps: int, damping: float) -> DataFrame:
     transfers = materialize(shares.where("share > 0").union(common))
 
     held = transfers.where("source IS NULL AND target IS NULL").selectExpr("source AS node", f"{1 / size}D AS amount")
+    walk = Iteration()
     for step in range(1, steps + 1):
         held = _hop(transfers, held, f"sum(share * amount) + IF(target IS NULL, {(1 - damping) / size}D, 0) AS amount")
         if step % HOPS_PER_QUERY == 0 and step < steps:
-            held = materialize(held)
-    held, in_common = materialize_with(held, "coalesce(sum(IF(node IS NULL, amount, 0)), 0)")
+            held, _ = walk.advance(held)
+    held, in_common = walk.advance(held, "coalesce(sum(IF(node IS NULL, amount, 0)), 0)")
     return nodes.join(held, "node", "left").selectExpr(*nodes.columns, f"coalesce(amount, 0) + {in_common}D AS score")
 
 
@@ -95,8 +97,9 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     # With all else equal the loop wins, so a path counts as having moved only if it beats the known one.
     shortest = "min(struct(path.cost + cost AS cost, path.hops + moved AS hops, moved)) AS path"
     best, improved = origins.selectExpr("node", "struct(0L AS cost, 0 AS hops, 1 AS moved) AS path"), True
+    search = Iteration()
     while improved:
         for _ in range(HOPS_PER_QUERY):
             best = _hop(moves, best, shortest, only_if="moved = 0 OR path.moved = 1")
-        best, improved = materialize_with(best, "sum(path.moved)")
+        best, improved = search.advance(best, "sum(path.moved)")
     return best.select("node", "path.cost", "path.hops")

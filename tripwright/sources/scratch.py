@@ -45,8 +45,11 @@ def materialize(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
     prune columns and tells the planner the true size. With ``free_shuffles``, the shuffle files behind ``rows`` go at
     once and not at some later garbage collection, which matters where one large step follows another.
     """
+    return _stored_in(scratch_folder(rows.sparkSession, "rows"), rows, free_shuffles)
+
+
+def _stored_in(folder: str, rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
     with temporary_settings(spark, _FREE_SHUFFLES if free_shuffles else {}, alone=False):
         rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
@@ -59,6 +62,23 @@ def materialize_with(rows: DataFrame, measure: str) -> tuple[DataFrame, Any]:
     return stored, observation.get["measure"]
 
 
+class Iteration:
+    """The stored state of a loop. However many steps it takes, scratch space holds at most two states at a time."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def advance(self, state: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, Any]:
+        """Like :func:`materialize_with`, and then remove the state before, which can no longer be read."""
+        spark, observation = state.sparkSession, Observation()
+        folder = scratch_folder(spark, "state")
+        stored = _stored_in(folder, state.observe(observation, F.expr(f"{measure} AS measure")))
+        if self._folder:
+            Files(spark, self._folder).remove(self._folder)
+        self._folder = folder
+        return stored, observation.get.get("measure")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are recomputed."""
