@@ -67,6 +67,13 @@ def test_a_classifier_finds_the_rare_class_among_held_out_documents(spark, datas
     assert outcomes[True, True] >= 9 * max(outcomes[True, False], outcomes[False, True], 1)
 
 
+def test_a_few_hundred_labels_are_enough_to_find_most_toxic_documents(spark, datasets):
+    labels = column_by_id(datasets["small"], "labels", "toxic")
+    held_out = queries.score_document_toxicity(spark, datasets["small"]).where("held_out").collect()
+    outcomes = Counter((labels[row.doc_id], row.predicted) for row in held_out if row.doc_id in labels)
+    assert outcomes[1, 1] >= 6 * max(outcomes[1, 0], outcomes[0, 1], 1)
+
+
 def test_secret_and_token_digests(spark, datasets):
     texts, encode = column_by_id(datasets["small"], "documents", "text"), whole_text_encoder(load_vocabulary())
     secrets = {row.doc_id: row[1:5] for row in queries.find_secrets(spark, datasets["small"]).collect()}
