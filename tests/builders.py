@@ -1,5 +1,6 @@
 """Small inputs with sensible defaults, so that a test states only what it is about. All values are made up."""
 
+import random
 import uuid
 from collections.abc import Iterable
 from datetime import datetime, timedelta
@@ -26,6 +27,11 @@ def at(minutes: float) -> datetime:
     return MONDAY + timedelta(minutes=minutes)
 
 
+def noise(seed: int, length: int = 2000) -> str:
+    """Long text that does not compress, so that every shuffle which carries it shows."""
+    return random.Random(seed).randbytes(length // 2).hex()
+
+
 def event(event_id: int, trip: int | str, checkpoint: str | None = "pickup", **values: object) -> dict:
     """A stored event whose time, position and address follow from its id."""
     return {

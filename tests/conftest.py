@@ -2,7 +2,8 @@
 
 import os
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, suppress
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -70,6 +71,27 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def shuffled_bytes(spark: SparkSession, settings) -> Callable[[Callable[[], object]], int]:
+    """The size of the shuffle files that a job leaves when, as with large tables, no side of a join is small."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (file for folder in folders for file in Path(folder).rglob("shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    def measure(job: Callable[[], object]) -> int:
+        earlier = sizes()
+        job()
+        return sum(size for file, size in sizes().items() if file not in earlier)
+
+    return measure
+
+
 @pytest.fixture
 def stopped() -> Callable[[str, str], AbstractContextManager[None]]:
     """``with stopped("before", table):`` requires a job to die just before, or ``"after"``, it publishes there."""

@@ -7,7 +7,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, column, event, frame, plan_of, records, write_file
+from tests.builders import at, column, event, frame, noise, plan_of, records, write_file
 from tests.comparison import assert_matches_sql
 from tripwright import schemas
 from tripwright.analytics.proximity import Crowding, nearest_recent_dropoff
@@ -123,3 +123,24 @@ def test_nearest_dropoffs_in_a_crowd_some_way_off_match_comparing_all_pairs(spar
     write_file(tmp_path / "staged_events.parquet", map(at_airport, range(3000)), schemas.EVENT)
     found = nearest_recent_dropoff(load(spark, str(tmp_path), "staged_events"))
     assert_matches_sql(found, str(tmp_path), NEAREST_RECENT_DROPOFF_SQL)
+
+
+def town_events(count):
+    draw = random.Random(2)
+    for number in range(count):
+        place = {"location_lat": draw.gauss(10, 0.02), "location_lon": draw.gauss(20, 0.02)}
+        when, checkpoint = at(draw.uniform(0, 120)), ["pickup", "dropoff"][number % 2]
+        yield event(number, number // 2, checkpoint, driver_id=noise(number, 500), timestamp=when, **place)
+
+
+def test_finding_nearest_dropoffs_shuffles_each_event_only_a_few_times(spark, tmp_path, shuffled_bytes):
+    write_file(tmp_path / "staged_events.parquet", town_events(8000), schemas.EVENT)
+    events = load(spark, str(tmp_path), "staged_events")
+    assert shuffled_bytes(lambda: nearest_recent_dropoff(events).collect()) < 2.5 * 8000 * 500
+    assert_matches_sql(nearest_recent_dropoff(events), str(tmp_path), NEAREST_RECENT_DROPOFF_SQL)
+
+
+def test_nearest_dropoffs_for_a_crowd_of_pickups_match_comparing_all_pairs(spark, tmp_path):
+    write_file(tmp_path / "staged_events.parquet", town_events(3000), schemas.EVENT)
+    found = nearest_recent_dropoff(load(spark, str(tmp_path), "staged_events"), crowding=Crowding(pickups_per_cube=100))
+    assert_matches_sql(found, str(tmp_path), NEAREST_RECENT_DROPOFF_SQL)

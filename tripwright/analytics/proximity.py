@@ -1,31 +1,37 @@
 """The nearest recent dropoff to each pickup: an exact nearest-neighbour join in space and time.
 
-Events meet in the cubes of a grid around the Earth's centre, per time slot. A pickup is compared with every dropoff
-of a quiet cube. The dropoffs of a crowded cube are ordered along a space-filling curve and packed into nested boxes.
-A pickup descends them level by level: a few dropoffs kept with each box give it a bound, and it opens only the boxes
-that could match that bound. Dropoffs on one exact point are ordered by time, so they are boxed like any others.
+Events meet in the cubes of a grid around the Earth's centre, per time slot. Cubes and slots are much larger than a
+pickup's reach, so most pickups travel to one cube only. A cube's dropoffs are ordered along a space-filling curve and
+packed into nested boxes. A pickup descends them level by level: a few dropoffs kept with each box give it a bound, and
+it opens only the boxes that could match that bound. Dropoffs on one exact point are ordered by time, so they are boxed
+like any others. The descent happens inside a task, or, for a cube too crowded for one, as a join per level.
 
-Times are in microseconds. ``window`` is how far back a dropoff counts, and also the length of a slot.
+Times are in microseconds. ``window`` is how far back a dropoff counts.
 """
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripwright.analytics.box_search import MARGIN_KM, nearest_pairs
 from tripwright.functions.geo import AXES, EVENT_POINT, Point, cartesian_km, great_circle_km
 from tripwright.functions.times import MICROS_PER_MINUTE, epoch_micros
 from tripwright.operators.events import located_events
 from tripwright.operators.keyed import lookup
 from tripwright.operators.ordered import OrderedGroups
+from tripwright.schemas import record
 from tripwright.sources.scratch import materialize, materialize_with
+from tripwright.sources.workers import send_library
 
 NEARBY_KM, RECENT_MINUTES = 3.0, 15
 
 # A cube's side in search radii, and the bits per axis of the curve through it.
-_RADII_PER_CUBE, _CURVE_BITS = 3, 20
-# A straight line is never longer than the way over the surface. This margin absorbs floating-point error.
-_MARGIN_KM = 1e-9
+_RADII_PER_CUBE, _CURVE_BITS = 32, 20
+_WINDOWS_PER_SLOT = 4
+# Small cubes are searched together, in bundles of about this many events.
+_EVENTS_PER_BUNDLE = 50_000
 _SITE, _SITE_AXES = Point("site_lat", "site_lon"), [f"site_{axis}" for axis in AXES]
 _DROPOFF = ["dropoff_event_id", "other_driver_id", "other_trip_id", "dropped_at", *_SITE]
 # The dropoffs kept with each box: those at the extremes of whatever can make a dropoff ineligible or break a tie.
@@ -40,10 +46,14 @@ _EXTREMES = {
 
 @dataclass(frozen=True)
 class Crowding:
-    """How many dropoffs make a cube crowded, and how many entries fill a box. The answer is the same for any."""
+    """How many events make a cube too crowded for one task, and how many entries then fill a box.
 
-    dropoffs_per_cube: int = 256
+    The answer is the same for any.
+    """
+
+    dropoffs_per_cube: int = 200_000
     box_size: int = 8
+    pickups_per_cube: int = 200_000
 
     def __post_init__(self) -> None:
         if self.box_size < 2:
@@ -58,19 +68,19 @@ def nearest_recent_dropoff(
     Of equally close dropoffs, the one with the smaller id wins.
     """
     window, crowding = minutes * MICROS_PER_MINUTE, crowding or Crowding()
-    pickups = _placed(events, "pickup", window).withColumnRenamed("event_id", "pickup_event_id")
-    dropoffs = _placed(events, "dropoff", window).selectExpr("*", f"xxhash64({', '.join(_cube(max_km))}, slot)")
-    dropoffs = dropoffs.drop("slot").toDF(*_DROPOFF, *_SITE_AXES, "cube")
-    probes = _probes(pickups, max_km, window)
-
-    sizes = dropoffs.groupBy("cube").count().where(f"count > {crowding.dropoffs_per_cube:d}")
-    crowded, fullest = materialize_with(sizes, "max(count)")
+    pickups = _placed(events, "pickup").withColumnRenamed("event_id", "pickup_event_id")
+    home = f"xxhash64({', '.join(_cube(max_km))}, {_slot('micros', window)})"
+    dropoffs = _placed(events, "dropoff").selectExpr("*", home).toDF(*_DROPOFF, *_SITE_AXES, "cube")
+    dropoffs = dropoffs.dropna(subset=["other_driver_id", "other_trip_id", "dropped_at"])
+    probes = _probes(pickups.dropna(subset=["driver_id", "trip_id", "micros"]), max_km, window)
+    bundles = max(events.count() // _EVENTS_PER_BUNDLE, events.sparkSession.sparkContext.defaultParallelism)
+
+    crowded, fullest = materialize_with(_crowded_cubes(probes, dropoffs, crowding), "max(dropoffs)")
+    quiet = [rows if fullest is None else lookup(rows, crowded, ["cube"], "left_anti") for rows in (probes, dropoffs)]
+    offers = _offers_from_bundles(*quiet, bundles, max_km, window)
     if fullest:
-        packed = _packed(lookup(dropoffs, crowded, ["cube"], "left_semi"), max_km)
-        offers = _offers(probes, lookup(dropoffs, crowded, ["cube"], "left_anti"), ["cube"])
-        offers = offers.union(_offers_from_boxes(probes, packed, fullest, crowding.box_size))
-    else:
-        offers = _offers(probes, dropoffs, ["cube"])
+        probes, dropoffs = (lookup(rows, crowded, ["cube"], "left_semi") for rows in (probes, dropoffs))
+        offers = offers.union(_offers_from_boxes(probes, _packed(dropoffs, max_km, window), fullest, crowding.box_size))
     # As a plain filter, this would be moved into the join and work out every distance a second time.
     nearest = F.expr(f"min(offer) FILTER (WHERE offer.distance_km <= {max_km}D) AS best")
     return pickups.join(offers.groupBy("pickup_event_id").agg(nearest), "pickup_event_id", "left").select(
@@ -78,10 +88,14 @@ def nearest_recent_dropoff(
     )
 
 
-def _placed(events: DataFrame, checkpoint: str, window: int) -> DataFrame:
+def _placed(events: DataFrame, checkpoint: str) -> DataFrame:
     columns = ["event_id", "driver_id", "trip_id", epoch_micros("timestamp").alias("micros"), *EVENT_POINT]
-    timed = located_events(events, checkpoint).select(*columns, *cartesian_km(EVENT_POINT))
-    return timed.selectExpr("*", f"(micros - pmod(micros, {window})) DIV {window} AS slot")
+    return located_events(events, checkpoint).select(*columns, *cartesian_km(EVENT_POINT))
+
+
+def _slot(micros: str, window: int) -> str:
+    length = _WINDOWS_PER_SLOT * window
+    return f"({micros} - pmod({micros}, {length})) DIV {length}"
 
 
 def _cube(max_km: float, offset_km: float = 0.0) -> list[str]:
@@ -90,35 +104,63 @@ def _cube(max_km: float, offset_km: float = 0.0) -> list[str]:
 
 def _probes(pickups: DataFrame, max_km: float, window: int) -> DataFrame:
     """Each pickup once per ``cube`` in reach, with the ``bound`` that no dropoff worth looking at can exceed."""
-    reach, probes = max_km + _MARGIN_KM, pickups
+    reach, probes = max_km + MARGIN_KM, pickups
     for axis, low, high in zip(AXES, _cube(max_km, -reach), _cube(max_km, reach), strict=True):
         probes = probes.selectExpr("*", f"explode(sequence({low}, {high})) AS cube_{axis}")
-    return probes.selectExpr(
-        *pickups.drop("slot").columns,
+    slots = f"sequence({_slot(f'micros - {window}', window)}, {_slot('micros', window)})"
+    return probes.selectExpr("*", f"explode({slots}) AS slot").selectExpr(
+        *pickups.columns,
         f"micros - {window} AS since",
         f"struct({max_km}D AS km, {2**63 - 1}L AS id) AS bound",
-        "explode(array(xxhash64(cube_x, cube_y, cube_z, slot), xxhash64(cube_x, cube_y, cube_z, slot - 1))) AS cube",
+        "xxhash64(cube_x, cube_y, cube_z, slot) AS cube",
     )
 
 
+def _crowded_cubes(probes: DataFrame, dropoffs: DataFrame, crowding: Crowding) -> DataFrame:
+    visits = probes.selectExpr("cube", "true AS is_pickup").union(dropoffs.selectExpr("cube", "false"))
+    counts = F.expr("count_if(is_pickup) AS pickups"), F.expr("count_if(NOT is_pickup) AS dropoffs")
+    sizes = visits.groupBy("cube").agg(*counts)
+    return sizes.where(f"dropoffs > {crowding.dropoffs_per_cube:d} OR pickups > {crowding.pickups_per_cube:d}")
+
+
+def _offers_from_bundles(probes: DataFrame, dropoffs: DataFrame, bundles: int, max_km: float, window: int) -> DataFrame:
+    """Shuffle both sides once, and offer each pickup the best dropoff of every bundle of cubes that it visits."""
+    send_library(probes.sparkSession)
+    start, site = ["event_id", *EVENT_POINT], ["event_id", *EVENT_POINT, "driver_id"]
+    bundle = f"pmod(cube, {bundles:d})"
+    probes = probes.selectExpr("pickup_event_id", *EVENT_POINT, "driver_id", "trip_id", "micros", bundle)
+    dropoffs = dropoffs.selectExpr("dropoff_event_id", *_SITE, "other_driver_id", "other_trip_id", "dropped_at", bundle)
+    schema = record(probes.schema[: len(start)], dropoffs.schema[: len(site)])
+
+    def search(pickups: pa.Table, candidates: pa.Table) -> pa.Table:
+        served, nearest = nearest_pairs(pickups, candidates, max_km, window)
+        return pa.table(served.select(start).columns + nearest.select(site).columns, schema.names)
+
+    left, right = (rows.toDF(*site, "trip_id", "micros", "bundle").groupBy("bundle") for rows in (probes, dropoffs))
+    return _as_offers(left.cogroup(right).applyInArrow(search, schema))
+
+
 def _is_eligible(prefix: str = "") -> str:
     return f"""{prefix}dropped_at >= since AND {prefix}dropped_at <= micros
                AND {prefix}other_driver_id != driver_id AND {prefix}other_trip_id != trip_id"""
 
 
 def _at_least_km(gaps: list[str]) -> str:
-    return f"sqrt({' + '.join(f'({gap}) * ({gap})' for gap in gaps)}) - {_MARGIN_KM}D"
+    return f"sqrt({' + '.join(f'({gap}) * ({gap})' for gap in gaps)}) - {MARGIN_KM}D"
 
 
 def _offers(probes: DataFrame, dropoffs: DataFrame, keys: list[str]) -> DataFrame:
     line = _at_least_km([f"{axis} - site_{axis}" for axis in AXES])
-    close = lookup(probes, dropoffs, keys, "inner", f"{line} <= bound.km AND {_is_eligible()}")
+    return _as_offers(lookup(probes, dropoffs, keys, "inner", f"{line} <= bound.km AND {_is_eligible()}"))
+
+
+def _as_offers(pairs: DataFrame) -> DataFrame:
     offer = F.struct(great_circle_km(EVENT_POINT, _SITE).alias("distance_km"), "dropoff_event_id", "other_driver_id")
-    return close.select("pickup_event_id", offer.alias("offer"))
+    return pairs.select("pickup_event_id", offer.alias("offer"))
 
 
-def _packed(dropoffs: DataFrame, max_km: float) -> DataFrame:
-    """Add each dropoff's ``position`` in its cube, from 0, along a Z-order curve and then by time."""
+def _packed(dropoffs: DataFrame, max_km: float, window: int) -> DataFrame:
+    """Add each dropoff's ``position`` in its cube, from 0: by period, along a Z-order curve and then by time."""
     steps = {
         f"step_{axis}": F.expr(f"floor(pmod(site_{axis} / {_RADII_PER_CUBE * max_km}D, 1) * {1 << _CURVE_BITS})")
         for axis in AXES
@@ -128,8 +170,8 @@ def _packed(dropoffs: DataFrame, max_km: float) -> DataFrame:
         for bit in range(_CURVE_BITS)
     ]
     curved = dropoffs.withColumns(steps).selectExpr(*dropoffs.columns, f"({') | ('.join(bits)}) AS curve")
-    curved, count = materialize_with(curved, "count(*)")
-    order = ["curve", *_SITE, "dropped_at", "dropoff_event_id"]
+    curved, count = materialize_with(curved.selectExpr("*", f"dropped_at DIV {window} AS period"), "count(*)")
+    order = ["period", "curve", *_SITE, "dropped_at", "dropoff_event_id"]
     numbered = OrderedGroups.of(curved, ["cube"], order, count).numbered("position").rows
     return materialize(numbered.selectExpr(*dropoffs.columns, "position - 1 AS position"))
 
