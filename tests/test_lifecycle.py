@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import at, column, event, frame, plan_of, records, sent, trip_id
+from tests.builders import at, column, event, frame, noise, plan_of, records, sent, trip_id
 from tripwright import schemas
 from tripwright.operators.lifecycle import evict_flushed_events
 from tripwright.operators.search import TripSearch
@@ -21,6 +21,7 @@ from tripwright.plans.repair import RepairReport, repair_trip_tables
 from tripwright.plans.service import feed_to_search, run_service_cycle
 from tripwright.sources.export import read_export
 from tripwright.sources.warehouse import Warehouse
+from tripwright.streaming.loops import TimedLoops
 
 NOW = datetime(2024, 2, 5)
 # Trips 1 and 7 are pending, but 7 has no events. Trip 6 has no tracker row.
@@ -138,3 +139,53 @@ def test_a_repair_makes_the_tables_agree_even_if_it_stops(spark, tracked, stoppe
     assert column(tracked.archive.read(), "event_id") == [1, 2, 5, 6, 8, 20]
     states = [(row["is_complete"], row["flushed_at"]) for row in records(tracked.tracker.read(), "trip_id")]
     assert states == [(True, NOW), *(STATES[n] for n in (2, 3, 4, 5)), (True, NOW)]
+
+
+def test_a_flush_does_not_shuffle_the_events_that_stay(spark, tracked, shuffled_bytes):
+    tracked.staging.append(frame(spark, [event(n, n, address=noise(n)) for n in range(100, 600)]))
+    assert shuffled_bytes(lambda: flush_completed_trips(tracked, NOW)) < 0.1 * 500 * 2000
+    assert column(tracked.archive.read(), "event_id") == [1, 8]
+    assert column(tracked.staging.read(), "event_id") == [2, 3, 4, 5, 6, 9, *range(100, 600)]
+
+
+def test_a_flush_shuffles_the_events_that_leave_only_by_date(spark, tracked, shuffled_bytes):
+    tracked.archive.append(frame(spark, [event(100, 1)]))
+    tracked.staging.append(frame(spark, [event(n, 1, address=noise(n)) for n in range(100, 600)]))
+    assert shuffled_bytes(lambda: flush_completed_trips(tracked, NOW)) < 1.5 * 500 * 2000
+    assert column(tracked.archive.read(), "event_id") == [1, 8, *range(100, 600)]
+
+
+def test_a_flush_is_exact_even_with_an_overfull_sieve(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tripwright.operators.keyed._SIEVE_INDEX_BITS", 1)
+    warehouse.staging.append(frame(spark, [event(n, n // 2 if n < 100 else n) for n in range(200)]))
+    warehouse.archive.append(frame(spark, [event(n, n // 2) for n in range(50)]))
+    assert track_completed_trips(warehouse).trips_tracked == 50
+    assert flush_completed_trips(warehouse) == FlushReport(trips_flushed=50, events_archived=50)
+    assert column(warehouse.archive.read(), "event_id") == list(range(100))
+    assert column(warehouse.staging.read(), "event_id") == list(range(100, 200))
+
+
+def test_tracking_new_events_counts_their_whole_trips_and_reports_all_malformed_ids(spark, warehouse):
+    earlier, later = [event(1, 1), event(2, 2), event(3, "trip-7")], [event(4, 1), event(5, 2), event(6, 2)]
+    warehouse.staging.append(frame(spark, earlier + later))
+    assert track_completed_trips(warehouse, after_event=3) == TrackReport(trips_tracked=1, malformed_events=1)
+    assert column(warehouse.tracker.read(), "trip_id") == [trip_id(1)]
+
+
+def test_later_ticks_of_the_loops_shuffle_only_what_is_new(spark, warehouse, shuffled_bytes, monkeypatch):
+    monkeypatch.setattr("tripwright.sources.table.MAX_SMALL_WRITES", 3)
+    warehouse.staging.append(frame(spark, [event(-n, noise(n, 32)) for n in range(1, 10_000)]))
+    warehouse.staging.rewrite()
+    loops = TimedLoops(warehouse, feed=None)
+
+    def tick():
+        loops._track()
+        loops._flush()
+
+    first = shuffled_bytes(tick)
+    assert shuffled_bytes(tick) < 1000
+    for number in range(4):
+        warehouse.staging.append(frame(spark, [event(2 * number, number), event(2 * number + 1, number + 1)]))
+        assert shuffled_bytes(tick) < 30_000, f"the first tick shuffled {first} bytes"
+    assert column(warehouse.archive.read(), "event_id") == [1, 2, 3, 4, 5, 6]
+    assert column(warehouse.tracker.read().where("flushed_at IS NOT NULL"), "trip_id") == [*map(trip_id, (1, 2, 3))]

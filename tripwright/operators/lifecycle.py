@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripwright.functions.ids import canonical_trip_id
 from tripwright.functions.times import time_literal
 from tripwright.operators.events import identified_events
-from tripwright.operators.keyed import lookup, top_per_key
+from tripwright.operators.keyed import lookup, sift, top_per_key
 from tripwright.schemas import EVENTS_PER_TRIP
 
 PENDING = "is_complete AND flushed_at IS NULL"
@@ -66,7 +66,13 @@ def match_events(staging: DataFrame, trips: DataFrame, up_to_completion: bool =
     cutoff = ["completed_batch_id"] if up_to_completion else []
     in_time = "(batch_id > completed_batch_id) IS NOT TRUE" if up_to_completion else "true"
     keys = trips.selectExpr("trip_id AS trip_key", "true AS leaves", *cutoff)
-    matched = lookup(staging.withColumn("trip_key", canonical_trip_id()), keys, ["trip_key"], only_if=in_time)
+    candidates, others = sift(staging.withColumn("trip_key", canonical_trip_id()), keys, "trip_key")
+    if not up_to_completion:
+        # The ids alone show which few trips passed the sieve by chance. All other events are sure to match.
+        strays = candidates.select("trip_key").distinct().join(keys, "trip_key", "left_anti")
+        candidates, certain = sift(candidates, strays, "trip_key")
+        others = others.unionByName(certain.selectExpr("*", "true AS leaves"), allowMissingColumns=True)
+    matched = lookup(candidates, keys, ["trip_key"], only_if=in_time).unionByName(others, allowMissingColumns=True)
     return matched.selectExpr(*staging.columns, "IF(leaves, trip_key, NULL) AS leaves_as")
 
 

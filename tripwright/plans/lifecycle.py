@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 
 from tripwright.operators import lifecycle
 from tripwright.operators.events import with_canonical_ids
+from tripwright.operators.keyed import sift, without_matches
 from tripwright.plans.steps import IdRange, reported, side_by_side
 from tripwright.schemas import EVENTS_PER_TRIP, FEED_POSITION
 from tripwright.sources.scratch import cached
-from tripwright.sources.table import PART
+from tripwright.sources.table import PART, Snapshot
 from tripwright.sources.warehouse import Warehouse
 
 
@@ -32,22 +33,29 @@ class FlushReport:
 
 def add_to_tracker(warehouse: Warehouse, complete: DataFrame, flushed_at: str | datetime | None = None) -> int:
     """Insert those ``complete`` trips that the tracker lacks, and return their number."""
-    # An anti join would shuffle every id ever tracked. A semi join first lets Spark filter them in place
-    # whenever the complete trips are few enough to broadcast.
-    known = warehouse.tracker.versions().join(complete, "trip_id", "left_semi")
+    # On its own, the anti join would shuffle every id ever tracked.
+    known, _ = sift(warehouse.tracker.versions(), complete, "trip_id")
     return warehouse.tracker.append(lifecycle.new_tracker_rows(complete, known, flushed_at), merge=True)
 
 
 def track_completed_trips(
-    warehouse: Warehouse, after_each_batch: bool = False, flushed_at: str | datetime | None = None
+    warehouse: Warehouse,
+    after_each_batch: bool = False,
+    flushed_at: str | datetime | None = None,
+    after_event: int | None = None,
 ) -> TrackReport:
     """Add the trips with exactly two staged events to the tracker. Existing tracker rows never change.
 
     With ``after_each_batch``, a trip also counts if it had exactly two events at the end of any earlier batch, so
     the outcome does not depend on how often tracking runs. ``flushed_at`` stamps the new rows at once, which keeps
-    their events out of every flush.
+    their events out of every flush. If an earlier run saw all events up to the id ``after_event``, only the trips
+    with a later one are counted again.
     """
     staged = with_canonical_ids(warehouse.staging.read("batch_id"))
+    if after_event is not None:
+        touched = staged.where(f"event_id > {after_event:d}L").select("trip_id")
+        # The null keeps the events with malformed ids, which are reported.
+        staged, _ = sift(staged, touched.union(warehouse.spark.sql("SELECT NULL")), "trip_id")
     with cached(lifecycle.count_events(staged, *(["batch_id"] if after_each_batch else []))) as counts:
         malformed = counts.where("trip_id IS NULL").selectExpr("coalesce(sum(events), 0)").first()[0]
         identified = counts.where("trip_id IS NOT NULL")
@@ -58,13 +66,13 @@ def track_completed_trips(
         return reported(TrackReport(add_to_tracker(warehouse, complete, flushed_at), malformed))
 
 
-def trips_to_flush(warehouse: Warehouse) -> DataFrame:
-    """The tracker rows that are complete and have no stamp.
+def trips_to_flush(warehouse: Warehouse, among: Snapshot | None = None) -> DataFrame:
+    """The tracker rows that are complete and have no stamp, of all or only ``among`` the tracker's latest writes.
 
     A stamp is final, so the versions of a row need not be ordered: the scan finds the few unstamped ones, and only
     their keys are looked for among the stamps.
     """
-    snapshot = warehouse.tracker.snapshot()
+    snapshot = among or warehouse.tracker.snapshot()
     unstamped = lifecycle.pending_trips(warehouse.tracker.versions("completed_batch_id", snapshot=snapshot))
     if not snapshot.upserts:
         return unstamped
@@ -74,16 +82,20 @@ def trips_to_flush(warehouse: Warehouse) -> DataFrame:
 
 
 def flush_completed_trips(
-    warehouse: Warehouse, now: str | datetime | None = None, up_to_completion: bool = False
+    warehouse: Warehouse,
+    now: str | datetime | None = None,
+    up_to_completion: bool = False,
+    among: Snapshot | None = None,
 ) -> FlushReport:
     """Move the events of complete, unflushed trips to the archive and stamp those trips ``now`` (default: UTC now).
 
     All three changes come from one reading of the tracker. They are written side by side and published in an order
     that is safe to interrupt: archive, staging, tracker. A trip stays pending until the last, and the archive
     refuses ids it has, so the next flush finishes the job. With ``up_to_completion``, events sent after the batch
-    that completed their trip stay in staging, as they would if a flush followed every batch.
+    that completed their trip stay in staging, as they would if a flush followed every batch. A flush leaves nothing
+    pending, so the next need only look ``among`` what the tracker has gained since.
     """
-    with cached(trips_to_flush(warehouse)) as pending:
+    with cached(trips_to_flush(warehouse, among)) as pending:
         stamped = lifecycle.mark_flushed(pending, now or datetime.now(UTC))
         if not pending.count():
             return reported(FlushReport())
@@ -111,9 +123,10 @@ def move_to_archive(warehouse: Warehouse, trips: DataFrame, up_to_completion: bo
     staged = staging.read(*FEED_POSITION.names, PART, snapshot=snapshot)
     with cached(lifecycle.match_events(staged, trips, up_to_completion)) as matched:
         leaving, _ = lifecycle.split_events(matched)
+        archived = IdRange.of(leaving, "event_id").ids_in(archive.read())
         added, remaining = side_by_side(
             warehouse.spark,
-            lambda: archive.draft_append(IdRange.of(leaving, "event_id").not_stored_in(leaving, archive.read())),
+            lambda: archive.draft_append(without_matches(leaving, archived, "event_id")),
             lambda: staging.draft_removal(snapshot, matched, "leaves_as IS NOT NULL"),
         )
     events_archived = added.publish()

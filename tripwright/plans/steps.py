@@ -40,11 +40,14 @@ class IdRange(NamedTuple):
         return cls(column, *rows.selectExpr(f"coalesce(min({column}), 1)", f"coalesce(max({column}), 0)").first())
 
     def not_stored_in(self, rows: DataFrame, *stored: DataFrame) -> DataFrame:
-        """Those incoming ``rows`` whose id occurs in none of the ``stored`` tables.
+        """Those incoming ``rows`` whose id occurs in none of the ``stored`` tables."""
+        return rows.join(self.ids_in(*stored), self.column, "left_anti")
+
+    def ids_in(self, *stored: DataFrame) -> DataFrame:
+        """The ids within this range that the ``stored`` tables hold.
 
         Ids grow with arrival, so filtering the stored side to the range lets Parquet statistics skip nearly all of
         a long history.
         """
         ids = reduce(DataFrame.union, (table.select(self.column) for table in stored))
-        in_range = ids.where(f"{self.column} >= {self.low}L AND {self.column} <= {self.high}L")
-        return rows.join(in_range, self.column, "left_anti")
+        return ids.where(f"{self.column} >= {self.low}L AND {self.column} <= {self.high}L")

@@ -129,7 +129,8 @@ def run_timed_loops(spark: SparkSession, data_dir: str) -> DataFrame:
         for _ in replay.deliver():
             loops.catch_up()
     archived = warehouse.archive.read()
-    trips = trip_whereabouts(only_staged(warehouse.staging.read(), archived), archived, warehouse.tracker.read())
+    # The versions of a tracker row differ only by its one stamp, so grouping them by trip gives the current row.
+    trips = trip_whereabouts(only_staged(warehouse.staging.read(), archived), archived, warehouse.tracker.versions())
     return trips.selectExpr("* EXCEPT (flushed_at)", "flushed_at IS NOT NULL AS flushed")
 
 

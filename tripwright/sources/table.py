@@ -117,6 +117,14 @@ class Table:
         """Fix the table's present contents, to read them and later replace exactly them."""
         return self._snapshot_of(_in_force(self._finished()))
 
+    def snapshot_after(self, write: Write) -> Snapshot | None:
+        """A part of the table that holds all rows written after ``write`` and their later versions, if there are any.
+
+        Merges and rewrites can bring older rows into it.
+        """
+        later = [other for other in _in_force(self._finished()) if other > write]
+        return self._snapshot_of(later) if later else None
+
     def read(self, *extra: str, snapshot: Snapshot | None = None) -> DataFrame:
         """The declared columns, followed by the bookkeeping, date or ``PART`` columns named in ``extra``."""
         snapshot, key = snapshot or self.snapshot(), list(self.spec.key)

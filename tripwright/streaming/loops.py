@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripwright.plans.lifecycle import flush_completed_trips, track_completed_trips
 from tripwright.sources.scratch import scratch_folder
 from tripwright.sources.warehouse import Warehouse
+from tripwright.sources.writes import Write
 from tripwright.streaming.ingest import FLUSH_INTERVAL, INGEST_INTERVAL, TRACK_INTERVAL, stream_ingest
 from tripwright.streaming.runner import UNTIL_DRAINED, start_stream
 
@@ -31,12 +32,17 @@ class TimedLoops:
     Ingest never waits: a flush replaces only the part of staging that it read. Tracking and flush both write the
     tracker, so they take turns. Unlike in ``stream_flush``, a trip with three events is tracked only if tracking
     happens to see it at two.
+
+    The first tracking and the first flush take in the whole tables. Later ones start from what has been added since,
+    so a tick that finds nothing new costs next to nothing.
     """
 
     def __init__(self, warehouse: Warehouse, feed: DataFrame, intervals: Intervals | None = None):
         self._warehouse, self._feed, self._intervals = warehouse, feed, intervals or Intervals()
         self._tracker_turn = Lock()
         self._stopping = Event()
+        self._tracked_event: int | None = None
+        self._flushed_write: Write | None = None
         self.queries: dict[str, StreamingQuery] = {}
 
     def __enter__(self) -> "TimedLoops":
@@ -73,10 +79,21 @@ class TimedLoops:
             self.queries["ingest"].awaitTermination(1)
 
     def _track(self) -> None:
-        track_completed_trips(self._warehouse)
+        arrivals = self._warehouse.staging.read()
+        if self._tracked_event is not None:
+            # Ingest is the only job that appends to staging, and it numbers events upwards.
+            arrivals = arrivals.where(f"event_id > {self._tracked_event}L")
+        newest, count = arrivals.selectExpr("max(event_id)", "count(*)").first()
+        if count:
+            track_completed_trips(self._warehouse, after_event=self._tracked_event)
+            self._tracked_event = newest
 
     def _flush(self) -> None:
-        flush_completed_trips(self._warehouse)
+        tracker = self._warehouse.tracker
+        unseen = tracker.snapshot_after(self._flushed_write) if self._flushed_write else tracker.snapshot()
+        if unseen:
+            flush_completed_trips(self._warehouse, among=unseen)
+            self._flushed_write = tracker.snapshot().last
         self._warehouse.staging.merge_small_writes()
 
     def _every(self, interval: str, step: Callable[[], None]) -> StreamingQuery:
