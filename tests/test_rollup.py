@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.builders import at, column, event, frame, plan_of, records, trip, trip_id
+from tests.builders import at, column, event, frame, noise, plan_of, records, trip, trip_id
 from tripwright import schemas
 from tripwright.operators import rollup
 from tripwright.operators.lifecycle import detect_complete_trips
@@ -132,3 +132,23 @@ def test_merging_trip_rows_reports_and_quarantines_once(spark, warehouse):
     (refused,) = records(warehouse.quarantined_trips.read())
     assert refused["trip_id"] == trip_id(2).upper()
     assert refused["errors"] == [{"field": "status", "problem": "not_allowed", "bad_value": "done"}]
+
+
+@pytest.fixture
+def address_bytes(spark, warehouse):
+    """The size of the addresses of 500 staged trips, of which one is stored and one has an event in the archive too."""
+    events = [event(n, n // 2, ["pickup", "dropoff"][n % 2], address=noise(n)) for n in range(1000)]
+    warehouse.staging.append(frame(spark, events))
+    warehouse.archive.append(frame(spark, events[-1:]))
+    warehouse.trips.append(frame(spark, [trip(0)], schemas.TRIP))
+    return sum(len(row["address"]) for row in events)
+
+
+def test_reading_the_history_does_not_shuffle_whole_events(warehouse, address_bytes, shuffled_bytes):
+    assert shuffled_bytes(warehouse.events().collect) < 0.1 * address_bytes
+    assert column(warehouse.events(), "event_id") == list(range(1000))
+
+
+def test_a_refresh_shuffles_places_once_by_trip_and_once_by_date(warehouse, address_bytes, shuffled_bytes):
+    assert shuffled_bytes(lambda: refresh_stale_trips(warehouse)) < 2.6 * address_bytes
+    assert column(warehouse.trips.read("event_count"), "event_count") == [2] * 500

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 from tripwright.functions.trips import DISTANCE_SEED
 from tripwright.operators import rollup
 from tripwright.operators.events import identified_events, with_canonical_ids
-from tripwright.operators.keyed import insert_if_absent, lookup
+from tripwright.operators.keyed import insert_if_absent, lookup, sift
 from tripwright.operators.validation import FAULTY, SOUND, check_trips
 from tripwright.plans.steps import reported, side_by_side
 from tripwright.sources.scratch import cached, materialize
 from tripwright.sources.warehouse import Warehouse
 
+# A task can sort and gather this many events in memory.
+_EVENTS_PER_TASK = 200_000
+
 
 @dataclass(frozen=True)
 class RollupReport:
@@ -51,14 +54,31 @@ def refresh_stale_trips(warehouse: Warehouse, seed: int = DISTANCE_SEED) -> Data
     """
     events, stored = identified_events(warehouse.events()), warehouse.trips.read()
     actions = materialize(rollup.compare_with_stored(events, stored))
-    changed = actions.where("action IN ('inserted', 'updated')").select("trip_id")
-    changed_events = lookup(events, changed, ["trip_id"], "left_semi")
-    with cached(changed_events), cached(rollup.build_trips(changed_events, seed)) as rebuilt:
-        warehouse.trips.upsert(rebuilt.drop("distance_km").join(stored.select("trip_id", "distance_km"), "trip_id"))
-        warehouse.trips.append(rebuilt.join(stored, "trip_id", "left_anti"), merge=True)
+    event_counts = dict(actions.groupBy("action").sum("slots").collect())
+
+    def rebuilt(action: str) -> DataFrame:
+        wanted = actions.where(f"action = '{action}'").select("trip_id")
+        candidates, _ = sift(events, wanted, "trip_id")
+        candidates, wanted = _by_trip(event_counts.get(action, 0), candidates, wanted)
+        return rollup.build_trips(candidates.join(wanted.distinct(), "trip_id"), seed)
+
+    distances = stored.select("trip_id", "distance_km")
+    warehouse.trips.upsert(rebuilt("updated").drop("distance_km").join(distances, "trip_id"))
+    warehouse.trips.append(rebuilt("inserted"), merge=True)
     return actions
 
 
+def _by_trip(event_count: int, *tables: DataFrame) -> list[DataFrame]:
+    """Shuffle tables alike, so that joining them and then building trips takes no further shuffle.
+
+    The join must be an inner or outer one, since Spark would move a semi or anti join ahead of this shuffle.
+    """
+    tasks = event_count // _EVENTS_PER_TASK
+    if tasks <= tables[0].sparkSession.sparkContext.defaultParallelism:
+        return [table.repartition("trip_id") for table in tables]
+    return [table.repartition(tasks, "trip_id") for table in tables]
+
+
 def insert_trips_if_absent(warehouse: Warehouse, incoming: DataFrame) -> InsertReport:
     """Merge trip rows from elsewhere: of a trip not stored yet, the acceptable row with the lowest ``write_id``.
 
