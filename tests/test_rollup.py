@@ -152,3 +152,12 @@ def test_reading_the_history_does_not_shuffle_whole_events(warehouse, address_by
 def test_a_refresh_shuffles_places_once_by_trip_and_once_by_date(warehouse, address_bytes, shuffled_bytes):
     assert shuffled_bytes(lambda: refresh_stale_trips(warehouse)) < 2.6 * address_bytes
     assert column(warehouse.trips.read("event_count"), "event_count") == [2] * 500
+
+
+def test_a_rollup_shuffles_places_once_by_trip_and_once_by_date(warehouse, address_bytes, shuffled_bytes):
+    assert shuffled_bytes(lambda: rollup_trips(warehouse)) < 2.6 * address_bytes
+    assert [row["event_count"] for row in records(warehouse.trips.read("event_count"), "trip_id")] == [None] + [2] * 499
+
+
+def test_marking_the_new_trips_takes_no_shuffle(spark, datasets):
+    assert "Exchange" not in plan_of(queries.rollup_trips(spark, datasets["awkward"]))

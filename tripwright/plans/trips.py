@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from tripwright.functions.trips import DISTANCE_SEED
 from tripwright.operators import rollup
 from tripwright.operators.events import identified_events, with_canonical_ids
-from tripwright.operators.keyed import insert_if_absent, lookup, sift
+from tripwright.operators.keyed import insert_if_absent, sift
 from tripwright.operators.validation import FAULTY, SOUND, check_trips
 from tripwright.plans.steps import reported, side_by_side
-from tripwright.sources.scratch import cached, materialize
+from tripwright.sources.scratch import materialize
 from tripwright.sources.warehouse import Warehouse
 
 # A task can sort and gather this many events in memory.
@@ -41,10 +41,12 @@ def rollup_trips(warehouse: Warehouse, seed: int = DISTANCE_SEED) -> RollupRepor
     :func:`refresh_stale_trips` runs.
     """
     stored = warehouse.create_missing().trips.versions().select("trip_id")
-    with cached(lookup(with_canonical_ids(warehouse.events()), stored, ["trip_id"], "left_anti")) as unstored:
-        malformed = unstored.where("trip_id IS NULL").count()
-        trips = rollup.build_trips(unstored.where("trip_id IS NOT NULL"), seed)
-        return reported(RollupReport(warehouse.trips.append(trips, merge=True), malformed))
+    history = warehouse.events()
+    identified, total = with_canonical_ids(history).selectExpr("count(trip_id)", "count(*)").first()
+    events, stored = _by_trip(identified, identified_events(history), stored)
+    unstored = events.join(stored.selectExpr("trip_id", "true AS stored"), "trip_id", "left").where("stored IS NULL")
+    inserted = warehouse.trips.append(rollup.build_trips(unstored, seed), merge=True)
+    return reported(RollupReport(inserted, total - identified))
 
 
 def refresh_stale_trips(warehouse: Warehouse, seed: int = DISTANCE_SEED) -> DataFrame:

@@ -17,6 +17,7 @@ from tripwright.queries.shared import (
     uuid_sql,
 )
 from tripwright.sources.datasets import load
+from tripwright.sources.table import WRITTEN_HERE
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +124,8 @@ BUILD_TRIPS_SQL = _per_trip_sql(f"""{_TIMES},
 def rollup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips table after every trip with events but no row was rolled up into it; ``is_new`` marks those."""
     warehouse = tables_from(spark, data_dir, "staged_events", "archived_events", "trips")
-    before = warehouse.trips.read().selectExpr("trip_id", "false AS is_new")
     jobs.rollup_trips(warehouse)
-    return warehouse.trips.read().join(before, "trip_id", "left").fillna({"is_new": True})
+    return warehouse.trips.read(f"{WRITTEN_HERE} AS is_new")
 
 
 ROLLUP_TRIPS_SQL = f"""

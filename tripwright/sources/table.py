@@ -26,6 +26,8 @@ _REST, _KEPT_PARTS = "rest", "_kept_parts"
 MAX_SMALL_WRITES = 64
 # A column to ask ``read`` for: the smallest piece that can be rewritten alone, a date's folder or else a file.
 PART = "stored_part"
+# Another: whether a row lies in files that the table wrote, and not in adopted ones.
+WRITTEN_HERE = f"{PART} != '{_ADOPTED}'"
 
 
 class TableNotFound(LookupError):
